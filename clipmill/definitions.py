@@ -1,18 +1,44 @@
-"""Plain SQL definitions of the queries.
+"""The library's ready-made queries, and their plain SQL definitions.
 
-Where SQL can state a query's result, a file named after the query lies beside its module. It is
-written for DuckDB, over the input tables, with no thought of scale, and the tests hold the Spark
-job to it.
+A query is a function of a session and a folder of input tables that returns a DataFrame. Where
+SQL can state its result, a file named after the query lies beside its module. That SQL is written
+for DuckDB with no thought of scale, and the tests hold the Spark job to it.
 """
 
 from __future__ import annotations
 
+import inspect
+import pkgutil
 from collections.abc import Callable
+from importlib import import_module
 from importlib.resources import files
 
+from pyspark.sql import DataFrame, SparkSession
 
-def sql_definition(query: Callable) -> str | None:
-    """The SQL that gives the same rows as a query function, if there is one."""
+import clipmill
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def all_queries() -> dict[str, Query]:
+    """Every query by name, grouped by package."""
+    modules = (info.name for info in pkgutil.walk_packages(clipmill.__path__, "clipmill."))
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(import_module(module), inspect.isfunction)
+        if function.__module__ == module and _is_query(function)
+    }
+
+
+def sql_definition(query: Query) -> str | None:
+    """The SQL that gives the same rows as a query, if there is one."""
     package = query.__module__.rpartition(".")[0]
     definition = files(package) / f"{query.__name__}.sql"
     return definition.read_text(encoding="utf-8") if definition.is_file() else None
+
+
+def _is_query(function: Callable) -> bool:
+    signature = inspect.signature(function)
+    required = [p.name for p in signature.parameters.values() if p.default is p.empty]
+    return required == ["spark", "data_dir"] and signature.return_annotation == "DataFrame"

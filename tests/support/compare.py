@@ -1,42 +1,21 @@
-"""Finding the library's queries, and comparing them with SQL run by DuckDB."""
+"""Comparing DataFrames with expected rows, and with SQL run by DuckDB."""
 
 from __future__ import annotations
 
-import inspect
 import json
 import math
-import pkgutil
-from collections.abc import Callable
-from importlib import import_module
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-import clipmill
-from clipmill.definitions import sql_definition
+from clipmill.definitions import Query, sql_definition
 
 # Columns that hold JSON, whose spelling may differ between engines.
 JSON_COLUMNS = {"raw_json", "stats", "extra"}
 
 
-def all_queries() -> list[Callable[[SparkSession, str], DataFrame]]:
-    """Every function of (spark, data_dir) in the library that returns a DataFrame."""
-    found = []
-    for info in pkgutil.walk_packages(clipmill.__path__, "clipmill."):
-        for _, function in inspect.getmembers(import_module(info.name), inspect.isfunction):
-            signature = inspect.signature(function)
-            required = [p.name for p in signature.parameters.values() if p.default is p.empty]
-            is_query = (required, signature.return_annotation) == (
-                ["spark", "data_dir"],
-                "DataFrame",
-            )
-            if is_query and function.__module__ == info.name:
-                found.append(function)
-    return found
-
-
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as database:
         for path in Path(data_dir).glob("*.parquet"):
@@ -48,7 +27,7 @@ def sql_rows(data_dir: str, sql: str) -> list[tuple]:
     return [tuple(row.values()) for row in run_sql(data_dir, sql).to_pylist()]
 
 
-def assert_matches_definition(spark: SparkSession, query: Callable, data_dir: str) -> None:
+def assert_matches_definition(spark: SparkSession, query: Query, data_dir: str) -> None:
     assert_same_table(query(spark, data_dir).toArrow(), run_sql(data_dir, sql_definition(query)))
 
 

@@ -2,11 +2,11 @@
 
 import pytest
 
-from clipmill.definitions import sql_definition
-from tests.support.compare import all_queries, assert_matches_definition
+from clipmill.definitions import all_queries, sql_definition
+from tests.support.compare import assert_matches_definition
 
 each_defined_query = pytest.mark.parametrize(
-    "query", list(filter(sql_definition, all_queries())), ids=lambda query: query.__name__
+    "query", list(filter(sql_definition, all_queries().values())), ids=lambda query: query.__name__
 )
 
 
