@@ -1,3 +1,10 @@
 """Turns crawled short-video metadata into a warehouse, and analyses it, on Apache Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Tasks carry the few Python helpers they need, so executors need not have the library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

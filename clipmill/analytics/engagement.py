@@ -52,12 +52,13 @@ def plays_by_posting_time(facts: DataFrame, videos: DataFrame, zone: str) -> Dat
         latest_snapshots(facts)
         .join(videos.where("create_time IS NOT NULL"), "video_id")
         .withColumns(slot)
-        .select(*slot, "play_count")
+        .select(*slot, "video_id", "play_count")
     )
     means = plays.groupBy(*slot).agg(
         F.count("*").alias("videos"), F.avg("play_count").alias("mean_plays")
     )
-    return means.join(exact_median(plays, list(slot), "play_count", "median_plays"), list(slot))
+    medians = exact_median(plays, list(slot), "play_count", "video_id", "median_plays")
+    return means.join(medians, list(slot))
 
 
 def like_rate_outliers(facts: DataFrame, authors: DataFrame) -> DataFrame:
@@ -81,7 +82,7 @@ def like_rate_outliers(facts: DataFrame, authors: DataFrame) -> DataFrame:
     )
 
     def with_median(rows: DataFrame, value: str, name: str) -> DataFrame:
-        medians = materialize(exact_median(rows, ["peers"], value, name))
+        medians = materialize(exact_median(rows, ["peers"], value, "video_id", name))
         return lookup(rows, {"peers": medians}, spread_by="video_id")
 
     offset = F.col("x") - F.col("centre")

@@ -43,7 +43,7 @@ def tag_performance(items: DataFrame) -> DataFrame:
             known_total("digg_count").alias("likes"),
             F.min_by("video_id", best_first).alias("top_video_id"),
         )
-        .join(exact_median(uses, ["tag"], "play_count", "median_plays"), "tag", "left")
+        .join(exact_median(uses, ["tag"], "play_count", "video_id", "median_plays"), "tag", "left")
         .select("tag", "videos", "authors", "plays", "likes", "median_plays", "top_video_id")
     )
 

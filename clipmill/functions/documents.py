@@ -1,28 +1,30 @@
 """Strict JSON parsing, and typed access to the parsed documents.
 
-A document is parsed once into a variant, which keeps 19-digit ids exact and tells JSON null from
-a missing key. Spark's parsers stop after the first value and ignore what follows it, so the text
-is parsed inside an array that ends with the text's own hash: only a text that is exactly one
-value leaves that seal in second place.
+Only the top-level members that a job needs are built, each as a variant, which keeps 19-digit ids
+exact and tells JSON null from a missing key. Paths are keys joined by dots, such as ``creator.id``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-STRICT_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+from clipmill.functions.times import from_epoch_seconds
+from clipmill.schemas import INT, LONG, TEXT, TIME
 
-# A JSON value's type by its first character. Any other character starts a number.
-TYPE_BY_FIRST_CHARACTER = {
-    "{": "object",
-    "[": "array",
-    '"': "string",
-    "t": "boolean",
-    "f": "boolean",
-    "n": "null",
+STRICT_SYNTAX = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "corrupt",
+}
+
+# The variant types that may be read as each SQL type. Other SQL types take whatever casts to them.
+FITTING_TYPES = {
+    INT: ["BIGINT"],
+    LONG: ["BIGINT"],
+    TEXT: ["STRING", "BIGINT", "DECIMAL", "DOUBLE"],
 }
 
 
@@ -31,42 +33,42 @@ def evaluated_once(value: Column) -> Column:
     return F.explode_outer(F.array(value))
 
 
-def parse_document(text: Column) -> Column:
-    """The text as a variant; null unless all of it is one strict JSON value."""
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+def is_valid_json(text: Column) -> Column:
+    """Whether all of the text is one JSON value of any type."""
+    return _parse_whole(text, TEXT, "%d", lambda seal: seal).isNotNull()
 
-    def unseal(pair: Column) -> Column:
-        return F.when(F.try_variant_get(pair, "$[1]", "bigint") == seal, json_value(pair, "$[0]"))
 
-    return _with_value(sealed, unseal)
+def parse_object(text: Column, paths: Iterable[str]) -> Column:
+    """The members that ``paths`` lie in; null unless all of the text is one JSON object."""
+    keys = dict.fromkeys(path.partition(".")[0] for path in paths)
+    members = ", ".join(f"`{key}`: variant" for key in (*keys, "_seal"))
+    pair = _parse_whole(text, f"struct<{members}>", '{"_seal": %d}', lambda seal: seal["_seal"])
+    return pair[0]
 
 
 def parse_array(text: Column) -> Column:
-    """The elements of the text as variants; null unless all of it is one strict JSON array.
+    """The text of each element; null unless all of the text is one JSON array.
 
-    Each element is a variant of its own, so the size limit of variants is not one on files.
+    Exactly the elements that are objects start with a brace.
     """
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(",["), seal, F.lit("]]"))
 
-    def unseal(pair: Column) -> Column:
-        found = F.get(F.get(pair, 1), 0).try_cast("bigint")
-        return F.when(found == seal, F.get(pair, 0))
+    def elements(kind: str) -> Column:
+        return _parse_whole(text, f"array<{kind}>", "[%d]", lambda seal: F.get(seal, 0))[0]
 
-    return _with_value(F.from_json(sealed, "array<array<variant>>", STRICT_SYNTAX), unseal)
+    def requoted(element: Column, value: Column) -> Column:
+        return F.when(F.schema_of_variant(value) == "STRING", F.to_json(value)).otherwise(element)
 
+    # Spark unquotes the elements that are strings, which matters only if one starts with a brace.
+    ambiguous = text.contains('"{') | text.contains('"\\u007')
+    return F.when(~ambiguous, elements(TEXT)).otherwise(
+        F.zip_with(elements(TEXT), elements("variant"), requoted)
+    )
 
-def json_value(document: Column, path: str) -> Column:
-    """The variant at a path; SQL null only if the path is missing."""
-    return F.try_variant_get(document, path, "variant")
 
-
-def json_type(value: Column) -> Column:
-    """``object``, ``array``, ``string``, ``number``, ``boolean`` or ``null``; null if missing."""
-    types = {**TYPE_BY_FIRST_CHARACTER, **dict.fromkeys("-0123456789", "number")}
-    entries = ",".join(f"{character}:{kind}" for character, kind in types.items())
-    return F.str_to_map(F.lit(entries))[F.substring(F.to_json(value), 1, 1)]
+def json_value(document: Column, path: str, kind: str = "variant") -> Column:
+    """The value at a path, cast to ``kind``. As a variant it is null only if it is missing."""
+    key, dot, rest = path.partition(".")
+    return F.try_variant_get(document[key], f"${dot}{rest}", kind)
 
 
 def json_text(document: Column, path: str, null_as_text: bool = False) -> Column:
@@ -75,33 +77,60 @@ def json_text(document: Column, path: str, null_as_text: bool = False) -> Column
     JSON null counts as missing, or with ``null_as_text`` gives the text ``null`` as it does in
     relational databases.
     """
-    text = F.try_variant_get(document, path, "string")
-    if null_as_text:
-        return F.when(F.is_variant_null(json_value(document, path)), "null").otherwise(text)
-    return text
+    text = json_value(document, path, TEXT)
+    return F.coalesce(text, F.to_json(json_value(document, path))) if null_as_text else text
 
 
 def json_subtree(document: Column, path: str, null_as_text: bool = False) -> Column:
     """The value at a path as JSON. JSON null is treated as by ``json_text``."""
-    subtree = F.to_json(json_value(document, path))
-    return subtree if null_as_text else F.nullif(subtree, F.lit("null"))
+    value = json_value(document, path)
+    return F.when(F.lit(null_as_text) | ~F.is_variant_null(value), F.to_json(value))
 
 
 def json_field(document: Column, path: str, kind: str) -> Column:
     """The value at a path as the SQL type ``kind``; null unless its JSON type fits.
 
     Text takes strings and numbers. ``int`` and ``bigint`` take integers in their range, but
-    neither ``"12"`` nor ``12.0``. Other types take whatever Spark can cast to them.
+    neither ``"12"`` nor ``12.0``. Times are read from epoch seconds.
+    """
+    if kind == TIME:
+        return from_epoch_seconds(json_field(document, path, LONG))
+    typed = json_value(document, path, kind)
+    if kind not in FITTING_TYPES:
+        return typed
+    found = F.substring_index(F.schema_of_variant(json_value(document, path)), "(", 1)
+    return F.when(found.isin(FITTING_TYPES[kind]), typed)
+
+
+def with_json_fields(
+    rows: DataFrame, text: str, fields: Mapping[str, tuple[str, str]]
+) -> DataFrame:
+    """``rows`` with the columns that ``fields`` declares as (path, SQL type), in place of ``text``.
+
+    An unfit value nulls its own column only.
+    """
+    document = parse_object(F.col(text), [path for path, _ in fields.values()])
+    typed = {name: json_field(F.col(text), *field) for name, field in fields.items()}
+    return rows.withColumn(text, evaluated_once(document)).withColumns(typed).drop(text)
+
+
+def _parse_whole(
+    text: Column, kind: str, seal_format: str, read_seal: Callable[[Column], Column]
+) -> Column:
+    """An array that starts with the text's value as ``kind``; null if anything else is in the text.
+
+    Spark's parser stops after the first value and ignores what follows. So the text is parsed
+    inside an array that ends with a seal, the text's own hash written as another ``kind``: only a
+    text that is exactly one value leaves the seal in second place.
     """
-    typed = F.try_variant_get(document, path, kind)
-    found = F.schema_of_variant(json_value(document, path))
-    if kind in ("int", "bigint"):
-        return F.when(found == "BIGINT", typed)
-    if kind == "string":
-        return F.when(found.rlike("^(STRING|BIGINT|DECIMAL|DOUBLE)"), typed)
-    return typed
-
-
-def _with_value(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with the value computed once however often ``use`` names it."""
-    return F.transform(F.array(value), use)[0]
+    seal = F.xxhash64(text)
+    before, after = seal_format.split("%d")
+    sealed = F.concat(F.lit('{"pair": ['), text, F.lit(f",{before}"), seal, F.lit(after + "]}"))
+
+    def checked(parsed: Column) -> Column:
+        found = read_seal(F.get(parsed["pair"], 1)).try_cast(LONG)
+        return F.when(parsed["corrupt"].isNull() & (found == seal), parsed["pair"])
+
+    # Passing the result through a lambda makes Spark parse once, however often it is named.
+    parsed = F.from_json(sealed, f"pair array<{kind}>, corrupt string", STRICT_SYNTAX)
+    return F.transform(F.array(parsed), checked)[0]

@@ -21,8 +21,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def materialize_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
-    """``materialize``, and the value of one aggregate taken during the same pass."""
+def materialize_and_measure(rows: DataFrame, *measures: Column) -> tuple[Any, ...]:
+    """``materialize``, followed by the values of some aggregates taken during the same pass."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, measure.alias("measure")))
-    return stored, observation.get["measure"]
+    named = {f"measure{index}": measure for index, measure in enumerate(measures)}
+    stored = materialize(rows.observe(observation, *(m.alias(name) for name, m in named.items())))
+    values = observation.get
+    return stored, *(values[name] for name in named)

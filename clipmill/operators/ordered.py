@@ -1,11 +1,9 @@
 """Window calculations over groups of any size.
 
-A plain window sends each group to one task. Here the sorted rows are cut into blocks of similar
-size at sampled positions, and the window runs inside each block. Only a group that contains a cut
-spans several blocks, so what must be carried from block to block is at most two rows per cut,
-however large the input. The sample affects the balance only, never the result.
-
-The input is read several times, mostly by single columns; ``materialize`` it if it is costly.
+A plain window sends each group to one task. Here a group that is too large for that is cut into
+blocks at sampled positions, and the window runs inside each block. What must be carried from
+block to block is one row per block, however large the input. The sample affects the balance only,
+never the result.
 """
 
 from __future__ import annotations
@@ -14,119 +12,166 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from clipmill.operators.lineage import materialize
 from clipmill.session import parallelism
 
-MAX_BLOCKS = 16_384
-SAMPLES_PER_BLOCK = 8
-EARLIER_ROWS = (Window.unboundedPreceding, -1)
-WHOLE_GROUP = (Window.unboundedPreceding, Window.unboundedFollowing)
+# A group of about this many rows or fewer is never worth cutting.
+MIN_BLOCK_ROWS_SETTING = "spark.clipmill.minBlockRows"
+DEFAULT_MIN_BLOCK_ROWS = 10_000
+
+BLOCKS_PER_TASK = 16
+MAX_BLOCKS = 8_192
+SAMPLES_PER_BLOCK = 16
+
+# The block of all rows whose group is not cut.
+UNCUT = -1
 
 
 @dataclass(frozen=True)
 class Running:
-    """An aggregate that can be taken block by block.
+    """A window aggregate that can be taken block by block.
 
-    ``over_window`` aggregates sorted values. ``per_block`` gives the same from unsorted values
-    and their positions. ``combine`` joins the result inside a row's block to the result of the same
-    ``frame`` over the group's blocks, which is null if the group has only one.
+    ``over`` applies it to sorted values. ``per_block`` reduces a block's unsorted values, given
+    their positions, to the one value that stands for them. ``combine`` joins the result inside a
+    row's block to the result over the group's blocks, which is null if the group is not cut.
     """
 
     value: Column
-    over_window: Callable[[Column], Column]
+    over: Callable[[Column, WindowSpec], Column]
     per_block: Callable[[Column, Column], Column]
     combine: Callable[[Column, Column], Column]
-    frame: tuple[int, int] = EARLIER_ROWS
 
 
 def previous(value: Column) -> Running:
     """The last non-null value among the group's earlier rows."""
     return Running(
         value,
-        lambda values: F.last(values, ignorenulls=True),
+        lambda values, window: F.last(values, ignorenulls=True).over(_earlier_rows(window)),
         lambda values, position: F.max_by(values, F.when(values.isNotNull(), position)),
         F.coalesce,
     )
 
 
+def following(value: Column) -> Running:
+    """The value of the group's next row. It must never be null."""
+    return Running(value, lambda values, window: F.lead(values).over(window), F.min_by, F.coalesce)
+
+
 def max_before(value: Column) -> Running:
     """The greatest value among the group's earlier rows."""
-    return Running(value, F.max, lambda values, _: F.max(values), F.greatest)
+    return Running(
+        value,
+        lambda values, window: F.max(values).over(_earlier_rows(window)),
+        lambda values, _: F.max(values),
+        F.greatest,
+    )
 
 
 def sum_before(value: Column) -> Running:
     """The sum over the group's earlier rows; 0 if there are none."""
-    return Running(value, F.sum, lambda values, _: F.sum(values), _add)
+    return Running(
+        value,
+        lambda values, window: F.zeroifnull(F.sum(values).over(_earlier_rows(window))),
+        lambda values, _: F.sum(values),
+        lambda own_block, earlier_blocks: own_block + F.zeroifnull(earlier_blocks),
+    )
 
 
 def group_sum(value: Column) -> Running:
     """The sum over all rows of the group."""
+    everything = (Window.unboundedPreceding, Window.unboundedFollowing)
     return Running(
         value,
-        F.sum,
+        lambda values, window: F.sum(values).over(window.rowsBetween(*everything)),
         lambda values, _: F.sum(values),
         lambda own_block, all_blocks: F.coalesce(all_blocks, own_block),
-        WHOLE_GROUP,
     )
 
 
-def scan(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Running
-) -> DataFrame:
-    """Add running aggregates over each group of ``keys``, in ascending ``order``.
+class OrderedGroups:
+    """Where to cut the large groups of ``keys``, sorted by ascending ``order``.
 
-    ``order`` must tell the rows of a group apart. Null is a key like any other.
+    The cuts are found by counting and sampling ``rows``, and then serve any table with the same
+    columns. So ``rows`` may be a cheap stand-in, such as the scan from which a costly table is
+    derived. Null is a key like any other.
     """
-    group, position = F.struct(*keys), F.struct(*order)
-    placed, cuts = _place(rows, F.struct(group.alias("group"), position.alias("position")))
-    placed = placed.withColumn("_group", group)
-
-    in_block = Window.partitionBy("_block", *keys).orderBy(*order)
-    inside = placed.withColumns(
-        {
-            name: column.over_window(column.value).over(in_block.rowsBetween(*column.frame))
-            for name, column in columns.items()
-        }
-    )
 
-    lower_cut, upper_cut = F.get(cuts, F.col("_block") - 1), F.get(cuts, F.col("_block"))
-    across_blocks = Window.partitionBy("_group").orderBy("_block")
-    outside = (
-        placed.where((lower_cut["group"] == group) | (upper_cut["group"] == group))
-        .groupBy("_block", "_group")
-        .agg(*(c.per_block(c.value, position).alias(name) for name, c in columns.items()))
-        .select(
-            "_block",
-            "_group",
-            *(
-                column.over_window(F.col(name))
-                .over(across_blocks.rowsBetween(*column.frame))
-                .alias(f"_outside_{name}")
-                for name, column in columns.items()
-            ),
+    def __init__(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        min_block_rows: int | None = None,
+    ) -> None:
+        self._keys, self._order = keys, order
+        self._group_hash = F.xxhash64(F.lit(0), *keys)
+        self._place = F.struct(self._group_hash.alias("group_hash"), *order)
+        places = rows.select(self._place.alias("place"))
+        self._place_type = places.schema["place"].dataType
+        setting = rows.sparkSession.conf.get(MIN_BLOCK_ROWS_SETTING, str(DEFAULT_MIN_BLOCK_ROWS))
+        self._cuts = _sample_cuts(places, min_block_rows or int(setting))
+
+    def with_block(self, rows: DataFrame, name: str) -> DataFrame:
+        """``rows`` with a block number that rises along each cut group, and else is ``UNCUT``."""
+        if not self._cuts:
+            return rows.withColumn(name, F.lit(UNCUT))
+        text = f"[{','.join(cut.json for cut in self._cuts)}]"
+        cuts = F.sort_array(F.from_json(F.lit(text), ArrayType(self._place_type)))
+        rows, block = rows.withColumns({"_place": self._place, name: F.lit(0)}), F.col(name)
+        # A binary search with one projection per step, which stays in generated code.
+        for power in reversed(range(len(self._cuts).bit_length())):
+            passed = F.get(cuts, block + (2**power - 1)) <= F.col("_place")
+            rows = rows.withColumn(name, F.when(passed, block + 2**power).otherwise(block))
+        return rows.withColumn(name, F.when(self._is_cut(), block).otherwise(UNCUT)).drop("_place")
+
+    def scan(self, rows: DataFrame, **columns: Running) -> DataFrame:
+        """``rows`` with running aggregates. The order must tell the rows of a group apart."""
+        if not self._cuts:
+            return self._inside(rows, self._keys, columns)
+        placed = self.with_block(rows, "_block").withColumn("_group", F.struct(*self._keys))
+        position, in_order = F.struct(*self._order), Window.partitionBy("_group").orderBy("_block")
+        carried = (
+            placed.where(self._is_cut())
+            .groupBy("_block", "_group")
+            .agg(*(c.per_block(c.value, position).alias(name) for name, c in columns.items()))
+            .withColumns({f"_{name}": c.over(F.col(name), in_order) for name, c in columns.items()})
+            .drop(*columns)
         )
-    )
-    # At most 2 * MAX_BLOCKS rows are broadcast.
-    return inside.join(F.broadcast(outside), ["_block", "_group"], "left").select(
-        *rows.columns,
-        *(
-            column.combine(F.col(name), F.col(f"_outside_{name}")).alias(name)
-            for name, column in columns.items()
-        ),
-    )
+        totals = (c.combine(F.col(n), F.col(f"_{n}")).alias(n) for n, c in columns.items())
+        # Each cut adds at most two blocks, so at most 2 * MAX_BLOCKS rows are broadcast.
+        return (
+            self._inside(placed, [*self._keys, "_block"], columns)
+            .join(F.broadcast(carried), ["_block", "_group"], "left")
+            .select(*rows.columns, *totals)
+        )
+
+    def _inside(
+        self, rows: DataFrame, partition: Sequence[str], columns: dict[str, Running]
+    ) -> DataFrame:
+        window = Window.partitionBy(*partition).orderBy(*self._order)
+        return rows.withColumns({name: c.over(c.value, window) for name, c in columns.items()})
+
+    def _is_cut(self) -> Column:
+        return self._group_hash.isin(sorted({cut.group_hash for cut in self._cuts}))
+
+
+def scan(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Running
+) -> DataFrame:
+    """``OrderedGroups.scan`` for rows that are cheap enough to be sampled themselves."""
+    return OrderedGroups(rows, keys, order).scan(rows, **columns)
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:
     """Number all rows without gaps from ``after + 1``, in an ``order`` that tells them apart."""
-    placed, _ = _place(rows, F.struct(*order))
+    placed = OrderedGroups(rows, [], order, min_block_rows=1).with_block(rows, "_block")
     sizes = dict(placed.groupBy("_block").count().collect())
     blocks = range(max(sizes, default=0))
     offsets = list(accumulate((sizes.get(block, 0) for block in blocks), initial=after))
-    offset = F.from_json(F.lit(str(offsets)), "array<bigint>")[F.col("_block")]
+    offset = F.get(F.from_json(F.lit(str(offsets)), "array<bigint>"), "_block")
     in_block = F.row_number().over(Window.partitionBy("_block").orderBy(*order))
     return placed.withColumn(name, offset + in_block).drop("_block")
 
@@ -139,45 +184,38 @@ def with_surrogate_keys(
     return number_rows(rows, order, name, highest or 0)
 
 
-def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+def exact_median(
+    rows: DataFrame, keys: Sequence[str], value: str, row_id: str, name: str
+) -> DataFrame:
     """The median of the non-null values per group; for an even count, the mean of the middle two.
 
     Spark's own ``median`` gathers all values of a group in the memory of one task. This one ranks
-    them with ``scan`` instead.
+    them with ``scan`` instead, equal values by their ``row_id``.
     """
-    counts = materialize(rows.dropna(subset=value).groupBy(*keys, value).count())
-    count, below, total = F.col("count"), F.col("below"), F.col("total")
-    ranked = scan(counts, keys, [value], below=sum_before(count), total=group_sum(count))
-    middle = ranked.where(total.between(2 * below, 2 * (below + count)))
+    values, one = rows.select(*keys, value, row_id).dropna(subset=value), F.lit(1)
+    ranked = scan(values, keys, [value, row_id], below=sum_before(one), total=group_sum(one))
+    middle = ranked.where("total BETWEEN 2 * below AND 2 * below + 2")
     return middle.groupBy(*keys).agg(F.avg(value).alias(name))
 
 
-def _place(rows: DataFrame, position: Column) -> tuple[DataFrame, Column]:
-    """``rows`` with their ``_block``, which counts the cuts at or before them; and the cuts."""
-    cuts, cut_count = _sample_cuts(rows.select(position.alias("cut")))
-    strides = [2**power for power in reversed(range(max(cut_count.bit_length(), 1)))]
-
-    def advance(block: Column, stride: Column) -> Column:
-        passed = F.try_element_at(cuts, block + stride) <= position
-        return F.when(passed, block + stride).otherwise(block)
-
-    return rows.withColumn("_block", F.aggregate(F.lit(strides), F.lit(0), advance)), cuts
-
-
-def _sample_cuts(positions: DataFrame) -> tuple[Column, int]:
-    """A constant, sorted array of evenly spread positions, and its length."""
-    blocks = min(4 * parallelism(positions.sparkSession), MAX_BLOCKS)
-    fraction = min(1.0, blocks * SAMPLES_PER_BLOCK / max(positions.count(), 1))
-    thinned = F.filter(
-        F.sort_array(F.collect_list("cut")),
-        lambda _, index: index % SAMPLES_PER_BLOCK == SAMPLES_PER_BLOCK - 1,
-    )
-    text, length = (
-        positions.sample(fraction, seed=0).agg(F.to_json(thinned), F.size(thinned)).first()
+def _sample_cuts(places: DataFrame, min_block_rows: int) -> list[Row]:
+    """The ``group_hash`` and ``json`` of one place per block's worth of rows in a single group."""
+    size = places.count()
+    wanted = min(BLOCKS_PER_TASK * parallelism(places.sparkSession), MAX_BLOCKS)
+    samples = SAMPLES_PER_BLOCK * min(wanted, size // min_block_rows)
+    if not samples:
+        return []
+    sample = (
+        places.sample(min(1.0, samples / size), seed=0)
+        .orderBy("place")
+        .limit(SAMPLES_PER_BLOCK * MAX_BLOCKS)
+        .select("place.group_hash", F.to_json("place").alias("json"))
+        .collect()
     )
-    cuts = F.from_json(F.lit(text), ArrayType(positions.schema["cut"].dataType))
-    return F.sort_array(cuts), length
+    span = min(SAMPLES_PER_BLOCK, len(sample)) - 1
+    stretches = zip(sample[::SAMPLES_PER_BLOCK], sample[span::SAMPLES_PER_BLOCK])
+    return [last for first, last in stretches if first.group_hash == last.group_hash]
 
 
-def _add(left: Column, right: Column) -> Column:
-    return F.zeroifnull(left) + F.zeroifnull(right)
+def _earlier_rows(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)

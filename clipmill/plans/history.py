@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from clipmill.functions.text import without_query
 from clipmill.operators.lineage import materialize
-from clipmill.operators.ordered import previous, scan, sum_before
-from clipmill.plans.extract import extract_fields, pending_rows
+from clipmill.operators.ordered import OrderedGroups, following, previous, scan, sum_before
+from clipmill.plans.extract import pending_rows, with_fields
 from clipmill.schemas import CRAWL_ITEMS, CREATORS, FLAG, LONG, STAGING_RAW, TEXT, TIME, TableSpec
 from clipmill.sources.tables import Warehouse, read_table
 
@@ -38,13 +38,17 @@ AUTHOR_VERSIONS = TableSpec(
 )
 
 
-def creator_changes(creators: DataFrame, fields: DataFrame) -> DataFrame:
-    """Each insert and real change that extracted rows would cause in ``creators``.
+def creator_changes(creators: DataFrame, staged: DataFrame) -> DataFrame:
+    """Each insert and real change that staged documents would cause in ``creators``.
 
     A stored creator takes part as a row without a staging id, which sorts before all others.
     """
     state = F.struct("name", "followers").alias("new")
-    offered = fields.dropna(subset="creator_id").select("creator_id", "staging_id", state)
+    offered = (
+        with_fields(staged, ["creator_id", "name", "followers"])
+        .dropna(subset="creator_id")
+        .select("creator_id", F.col("id").alias("staging_id"), state)
+    )
     states = materialize(
         offered.unionByName(creators.select("creator_id", state), allowMissingColumns=True)
     )
@@ -73,30 +77,28 @@ def author_versions(items: DataFrame) -> DataFrame:
         F.col("author_meta.verified").alias("verified"),
         without_query(F.col("author_meta.avatar")).alias("avatar_path"),
     )
-    readings = materialize(
-        items.groupBy(F.col("author_meta.id").alias("author_id"), "fetched_at")
-        .agg(F.max_by(profile, "seq").alias("profile"))
-        .dropna(subset="author_id")
+    sightings = items.where("author_meta.id IS NOT NULL").withColumns(
+        {"author_id": F.col("author_meta.id"), "valid_from": F.col("fetched_at")}
     )
+    key, order = ["author_id"], ["valid_from"]
+    readings = sightings.groupBy(*order, *key).agg(F.max_by(profile, "seq").alias("profile"))
     starts = materialize(
-        scan(readings, ["author_id"], ["fetched_at"], before=previous(F.col("profile")))
+        OrderedGroups(sightings, key, order)
+        .scan(readings, before=previous(F.col("profile")))
         .where("before IS DISTINCT FROM profile")
-        .select("author_id", "profile.*", F.col("fetched_at").alias("valid_from"))
+        .select(*key, *order, "profile.*")
     )
-    versions = scan(starts, ["author_id"], ["valid_from"], earlier=sum_before(F.lit(1)))
-    ends = versions.selectExpr("author_id", "earlier AS version_no", "valid_from AS valid_to")
-    return (
-        versions.withColumn("version_no", F.col("earlier") + 1)
-        .join(ends, ["author_id", "version_no"], "left")
-        .select(*AUTHOR_VERSIONS.columns)
+    versions = scan(
+        starts, key, order, earlier=sum_before(F.lit(1)), valid_to=following(F.col("valid_from"))
     )
+    return versions.withColumn("version_no", F.col("earlier") + 1).select(*AUTHOR_VERSIONS.columns)
 
 
 def creator_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the feed of changes that the pending staged rows cause in ``creators``."""
-    fields = extract_fields(pending_rows(read_table(spark, data_dir, STAGING_RAW)))
+    pending = pending_rows(read_table(spark, data_dir, STAGING_RAW))
     feed = Warehouse.scratch(spark)[CREATOR_CHANGES]
-    feed.append(creator_changes(read_table(spark, data_dir, CREATORS), fields))
+    feed.append(creator_changes(read_table(spark, data_dir, CREATORS), pending))
     return feed.read()
 
 

@@ -9,13 +9,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipmill.functions.documents import parse_document
+from clipmill.functions.documents import is_valid_json
 from clipmill.functions.text import numeric_id
 from clipmill.operators.constraints import broken_rules, union_all
 from clipmill.schemas import CRAWL_ITEMS, STAGING_RAW
 from clipmill.session import concurrently
 from clipmill.sources.folders import scratch_folder
-from clipmill.sources.tables import read_table
+from clipmill.sources.tables import read_distinct, read_table
 
 # The limits of the relational columns. Lengths are in characters unless they say bytes.
 MAX_NAME_LENGTH = 255
@@ -51,7 +51,7 @@ def staging_rules() -> dict[str, Column]:
     """Each way in which a staged row can be unfit, by name."""
     too_long = [F.length(name) > limit for name, limit in MAX_LINEAGE_LENGTHS.items()]
     return {
-        "invalid_json": parse_document(F.col("raw_json")).isNull(),
+        "invalid_json": ~is_valid_json(F.col("raw_json")),
         "lineage_too_long": F.greatest(*too_long),
     }
 
@@ -81,7 +81,7 @@ def domain_violations(spark: SparkSession, data_dir: str) -> DataFrame:
             F.explode("reasons").alias("reason"),
         )
 
-    items = read_table(spark, data_dir, CRAWL_ITEMS).distinct()
+    items = read_distinct(spark, data_dir, CRAWL_ITEMS)
     staged = read_table(spark, data_dir, STAGING_RAW)
     return union_all(
         concurrently(

@@ -2,79 +2,43 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import json
+from collections.abc import Iterator
+from typing import Any
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clipmill.functions.documents import json_type, parse_document
 from clipmill.schemas import STAGING_RAW
-from clipmill.session import parallelism
 from clipmill.sources.tables import read_table
 
-_STRING_REST = r'(?:[^"\\]++|\\.)*+"'
-# In compact JSON: a key, kept whole; or a string, boolean or number, reduced to a mark of its type.
-KEY_OR_SCALAR = rf'("{_STRING_REST}:)|("){_STRING_REST}|(?:tru|fals)(e)|-?\d[\d.eE+-]*+'
-
-
-def shape(document: Column) -> Column:
-    """A document with its values blanked out. Equal shapes have equal paths and types."""
-    return F.regexp_replace(F.to_json(document), KEY_OR_SCALAR, "$1$2$3#")
-
-
-def typed_paths(text: Column) -> Column:
-    """The distinct (json_path, json_type) of all values inside a valid document, at any depth."""
-
-    def node(path: Column, value: Column) -> Column:
-        kind = json_type(value).alias("json_type")
-        return F.struct(path.alias("json_path"), kind, value.alias("value"))
-
-    def children(parent: Column) -> Column:
-        members = F.transform(
-            F.map_entries(parent["value"].cast("map<string, variant>")),
-            lambda member: node(
-                F.concat(parent["json_path"], F.lit("."), member["key"]), member["value"]
-            ),
-        )
-        elements = F.transform(
-            parent["value"].cast("array<variant>"),
-            lambda element: node(F.concat(parent["json_path"], F.lit("[]")), element),
-        )
-        return F.when(parent["json_type"] == "object", members).otherwise(elements)
-
-    def descend(levels: Column, _: Column) -> Column:
-        deepest = F.element_at(levels, -1)
-        containers = F.filter(deepest, lambda value: value["json_type"].isin("object", "array"))
-        below = F.flatten(F.transform(containers, children))
-        return F.when(F.size(deepest) == 0, levels).otherwise(F.array_append(levels, below))
-
-    level_type = "array<array<struct<json_path: string, json_type: string, value: variant>>>"
-    root = F.array(F.array(node(F.lit("$"), F.parse_json(text)))).cast(level_type)
-    depth_bound = F.regexp_count(text, F.lit(r"[\[{]"))
-    values = F.flatten(F.aggregate(F.sequence(F.lit(1), depth_bound), root, descend))
-    inside = F.filter(values, lambda _, index: index > 0)
-    return F.array_distinct(F.transform(inside, lambda value: value.dropFields("value")))
+# The JSON type behind each Python type that occurs in a shape; see ``_shape``.
+JSON_TYPES = {
+    tuple: "object",
+    frozenset: "array",
+    str: "string",
+    float: "number",
+    bool: "boolean",
+    type(None): "null",
+}
+TYPED_PATHS = pa.list_(pa.struct({"json_path": pa.string(), "json_type": pa.string()}))
+SHAPE_COUNTS = (
+    "paths array<struct<json_path: string, json_type: string>>,"
+    " document_count bigint, first_seen timestamp_ntz, last_seen timestamp_ntz"
+)
 
 
 def profile_documents(staging: DataFrame) -> DataFrame:
     """Per JSON path and type: how many staged objects have it, when, and if the type varies.
 
-    Documents are many but their shapes are few, so they are counted by shape, and only one
-    example of each shape is taken apart.
+    No built-in function walks JSON of unknown depth, so each task does that itself. Documents are
+    many but their shapes are few, and only the counts per shape leave the task.
     """
-    shapes = (
-        staging.groupBy(shape(parse_document(F.col("raw_json"))).alias("shape"))
-        .agg(
-            F.any_value("raw_json").alias("example"),
-            F.count("*").alias("document_count"),
-            F.min("fetched_at").alias("first_seen"),
-            F.max("fetched_at").alias("last_seen"),
-        )
-        .withColumn("example", F.when(F.col("shape").startswith("{"), F.col("example")))
-        .dropna(subset="example")
-        .repartition(parallelism(staging.sparkSession), "example")
-    )
+    shapes = staging.select("raw_json", "fetched_at").mapInArrow(_count_shapes, SHAPE_COUNTS)
     types_of_path = F.count_if(F.col("json_type") != "null").over(Window.partitionBy("json_path"))
     return (
-        shapes.select("*", F.inline(typed_paths(F.col("example"))))
+        shapes.select("*", F.inline("paths"))
         .groupBy("json_path", "json_type")
         .agg(
             F.sum("document_count").alias("document_count"),
@@ -85,6 +49,46 @@ def profile_documents(staging: DataFrame) -> DataFrame:
     )
 
 
+def _count_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # ``int`` refuses the constants NaN and Infinity, which are no JSON.
+    decoder = json.JSONDecoder(parse_int=float, parse_constant=int)
+
+    def shape_of(text: str) -> tuple:
+        try:
+            document = decoder.decode(text)
+            return _shape(document) if isinstance(document, dict) else ()
+        except (ValueError, RecursionError):
+            return ()
+
+    for batch in batches:
+        numbers: dict[tuple, int] = {}
+        shapes = [numbers.setdefault(shape_of(text), len(numbers)) for text in batch[0].to_pylist()]
+        paths = pa.array([list(set(_typed_paths(shape, "$"))) for shape in numbers], TYPED_PATHS)
+        counts = (
+            pa.table({"shape": shapes, "time": batch[1]})
+            .group_by("shape", use_threads=False)
+            .aggregate([("shape", "count"), ("time", "min"), ("time", "max")])
+        )
+        yield from counts.set_column(0, "paths", paths.take(counts["shape"])).to_batches()
+
+
+def _shape(value: Any) -> Any:
+    """An object as a tuple of (key, shape), an array as a set of shapes, a scalar as its type."""
+    kind = type(value)
+    if kind is dict:
+        return tuple(zip(value, map(_shape, value.values())))
+    return frozenset(map(_shape, value)) if kind is list else kind
+
+
+def _typed_paths(shape: tuple | frozenset, path: str) -> Iterator[tuple[bytes, str]]:
+    for child in shape:
+        step, inner = (f".{child[0]}", child[1]) if isinstance(shape, tuple) else ("[]", child)
+        is_scalar = isinstance(inner, type)
+        yield (path + step).encode(errors="replace"), JSON_TYPES[inner if is_scalar else type(inner)]
+        if not is_scalar:
+            yield from _typed_paths(inner, path + step)
+
+
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every JSON path and type in staging, to reveal new keys and mixed types."""
     return profile_documents(read_table(spark, data_dir, STAGING_RAW))

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from clipmill.functions.text import non_negative
 from clipmill.functions.times import seconds_between
-from clipmill.operators.lineage import materialize
-from clipmill.operators.ordered import max_before, previous, scan
+from clipmill.operators.ordered import OrderedGroups, max_before, previous, scan
 from clipmill.schemas import COUNTERS, CRAWL_ITEMS, FACT_VIDEOS
 from clipmill.sources.tables import read_table
 
@@ -19,16 +18,15 @@ def late_sightings(items: DataFrame) -> DataFrame:
     ``is_stale`` marks those whose last arrival is late, so that a merge by arrival keeps old
     counters.
     """
-    sightings = materialize(
-        items.select(F.col("id").alias("video_id"), "seq", "fetched_at", "play_count")
-        .dropna(subset="video_id")
-        .distinct()
+    sightings = items.where("id IS NOT NULL").select(
+        F.col("id").alias("video_id"), "seq", "fetched_at", "play_count"
     )
     fetched_at, newest_before = F.col("fetched_at"), F.col("newest_before")
     late = F.coalesce(newest_before > fetched_at, F.lit(False))
     lateness = F.when(late, seconds_between(fetched_at, newest_before).cast("bigint"))
     return (
-        scan(sightings, ["video_id"], ["seq"], newest_before=max_before(fetched_at))
+        OrderedGroups(sightings, ["video_id"], ["seq"])
+        .scan(sightings.distinct(), newest_before=max_before(fetched_at))
         .groupBy("video_id")
         .agg(
             F.count("*").alias("sightings"),

@@ -167,9 +167,11 @@ def json_key(name: str) -> str:
     return IRREGULAR_JSON_KEYS.get(name, first + "".join(word.title() for word in rest))
 
 
-# Two spellings of one struct; a cast from either to the other renames every nested field.
-PAYLOAD_TYPE = struct_of(**PAYLOAD)
-PAYLOAD_JSON_TYPE = re.sub(r"\w+(?=:)", lambda name: json_key(name[0]), PAYLOAD_TYPE)
+# The payload under its JSON keys. A cast between the two spellings renames every nested field.
+JSON_PAYLOAD = {
+    json_key(name): re.sub(r"\w+(?=:)", lambda nested: json_key(nested[0]), kind)
+    for name, kind in PAYLOAD.items()
+}
 
 # What the crawlers deliver.
 
@@ -199,10 +201,15 @@ CRAWL_RUNS = TableSpec(
     ),
     key=("attempt_id",),
 )
+# Items and files can be delivered more than once. Rows with equal keys are then copies.
 CRAWL_ITEMS = TableSpec(
-    "crawl_items", dict(seq=LONG, attempt_id=LONG, pos=INT, fetched_at=TIME, **PAYLOAD)
+    "crawl_items",
+    dict(seq=LONG, attempt_id=LONG, pos=INT, fetched_at=TIME, **PAYLOAD),
+    key=("seq",),
+)
+LANDING_FILES = TableSpec(
+    "landing_files", dict(file_path=TEXT, modified_at=TIME, file_text=TEXT), key=("file_path",)
 )
-LANDING_FILES = TableSpec("landing_files", dict(file_path=TEXT, modified_at=TIME, file_text=TEXT))
 
 # The source registry and the run log.
 

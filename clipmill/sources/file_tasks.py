@@ -1,53 +1,45 @@
-"""File access that runs inside Spark tasks, as ``mapInArrow`` functions.
-
-Spark's own writers choose the names of their files, and its readers pass over empty files and
-take their list of paths from one process. Landing files need all three to be otherwise.
-"""
+"""The parts of ``files`` that run inside Spark tasks, as ``mapInArrow`` functions."""
 
 from __future__ import annotations
 
 import re
-import shutil
-import sys
 import uuid
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
-from itertools import chain, groupby
+from itertools import groupby
 from operator import itemgetter
+from typing import NamedTuple
 from urllib.parse import quote
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
-from pyspark import cloudpickle
-
-# Tasks carry this module with them, so executors need not have the library installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Batches = Iterator[pa.RecordBatch]
 
 MAX_NAME_LENGTH = 240
 CONTINUED = "%-/"
-BUFFER_BYTES = 1 << 20
-BATCH_BYTES = 16 << 20
+CHUNK_BYTES = 8 << 20
 
+# In a listing, folders are the entries without a size.
+LISTING = pa.schema({"stored_path": pa.string(), "size": pa.int64()})
+CONTENTS = pa.schema({"file_path": pa.string(), "content": pa.binary()})
+PIECES = pa.schema({"file_path": pa.string(), "block": pa.int32(), "piece": pa.string()})
 
-def stored_path(file_path: str) -> str:
-    """Where a file goes below the landing root; for an ordinary absolute path, that same path.
 
-    Paths come from data, so whatever could leave the root, hide the file from Spark or upset a
-    file system is percent-encoded. ``CONTINUED`` is a folder break that is no part of the path:
-    it folds overlong names, and stands in front of relative paths.
-    """
-    absolute = re.match("/[^/]", file_path)
-    names = re.split("(?s)(?<=[^/])/(?=.)", file_path[1:] if absolute else file_path)
-    return "/" + ("" if absolute else CONTINUED) + "/".join(map(_stored_name, names))
+class Framing(NamedTuple):
+    """What a file holds before, between and after its records."""
 
+    opening: bytes
+    separator: bytes
+    closing: bytes
 
-def _stored_name(name: str) -> str:
-    text = quote(name, safe=" ()") or "%"
-    ends = range(len(text), 0, -MAX_NAME_LENGTH)
-    pieces = (text[max(end - MAX_NAME_LENGTH, 0) : end] for end in reversed(ends))
-    return CONTINUED.join(re.sub("^[._]", lambda c: f"%{ord(c[0]):X}", piece) for piece in pieces)
+    def around(self, parts: Iterable[Iterable[bytes]]) -> Iterator[bytes]:
+        yield self.opening
+        for index, chunks in enumerate(parts):
+            yield self.separator if index else b""
+            yield from chunks
+        yield self.closing
 
 
 class Folder:
@@ -56,17 +48,18 @@ class Folder:
     def __init__(self, uri: str) -> None:
         self.system, self.root = fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
 
-    def open(self, path: str) -> pa.NativeFile:
-        return self.system.open_input_stream(self.root + path, compression=None)
+    def read(self, path: str) -> Iterator[bytes]:
+        with self.system.open_input_file(self.root + path) as source:
+            for start in range(0, source.size(), CHUNK_BYTES):
+                yield source.read(min(CHUNK_BYTES, source.size() - start))
 
-    @contextmanager
-    def create(self, path: str) -> Iterator[pa.NativeFile]:
+    def write(self, path: str, chunks: Iterable[bytes]) -> None:
         """Write under a hidden name and rename, so that a lost task leaves no partial file."""
         parent = (self.root + path).rpartition("/")[0]
         hidden = f"{parent}/.{uuid.uuid4().hex}.tmp"
         self.system.create_dir(parent)
-        with self.system.open_output_stream(hidden, None, BUFFER_BYTES) as output:
-            yield output
+        with self.system.open_output_stream(hidden, compression=None) as output:
+            output.writelines(filter(len, chunks))
         self.system.move(hidden, self.root + path)
 
     def entries(self, path: str, recursive: bool) -> list[dict]:
@@ -79,10 +72,16 @@ class Folder:
         return [entry for entry in found if not re.search("/[._]", entry["stored_path"])]
 
 
-# In a listing, folders are the entries without a size.
-LISTING = pa.schema({"stored_path": pa.string(), "size": pa.int64()})
-CONTENTS = pa.schema({"file_path": pa.string(), "content": pa.binary()})
-PIECES = pa.schema({"file_path": pa.string(), "place": pa.int64(), "piece": pa.string()})
+def stored_path(file_path: str) -> str:
+    """Where a file goes below its root; for an ordinary absolute path, that same path.
+
+    Paths come from data, so whatever could leave the root, hide the file from Spark or upset a
+    file system is percent-encoded. ``CONTINUED`` is a folder break that is no part of the path:
+    it folds overlong names, and stands in front of relative paths.
+    """
+    absolute = re.match("/[^/]", file_path)
+    names = re.split("(?s)(?<=[^/])/(?=.)", file_path[1:] if absolute else file_path)
+    return "/" + ("" if absolute else CONTINUED) + "/".join(map(_stored_name, names))
 
 
 def list_top(_: Batches, root: str, enough: int) -> Batches:
@@ -110,10 +109,9 @@ def read_files(listing: Batches, root: str) -> Batches:
     folder = Folder(root)
     files, held = [], 0
     for file_path, path in _rows(listing):
-        with folder.open(path) as source:
-            files.append({"file_path": file_path, "content": source.read()})
+        files.append({"file_path": file_path, "content": b"".join(folder.read(path))})
         held += len(files[-1]["content"])
-        if held >= BATCH_BYTES:
+        if held >= CHUNK_BYTES:
             yield pa.RecordBatch.from_pylist(files, CONTENTS)
             files, held = [], 0
     yield pa.RecordBatch.from_pylist(files, CONTENTS)
@@ -123,46 +121,52 @@ def write_files(files: Batches, root: str) -> Batches:
     """Write rows of (file_path, content)."""
     folder = Folder(root)
     for file_path, content in _rows(files):
-        with folder.create(stored_path(file_path)) as output:
-            output.write(content)
+        folder.write(stored_path(file_path), [content])
     return iter(())
 
 
-def write_arrays(items: Batches, root: str, piece_root: str) -> Batches:
-    """Write sorted rows of (file_path, is_large, place, item) as one JSON array per file.
+def write_records(records: Batches, framing: Framing, root: str, piece_root: str) -> Batches:
+    """Write sorted rows of (file_path, block, record).
 
-    The items of a large file are spread over tasks. Each task writes its share as a piece, and
-    returns it for ``join_pieces``.
+    Rows with a negative block are all of their file. Any other block is written as a piece, and
+    returned for ``join_pieces``.
     """
     folder, piece_folder = Folder(root), Folder(piece_root)
-    for (file_path, is_large, place), rows in groupby(_rows(items), itemgetter(0, 1, 2)):
-        lines = (item for *_, item in rows if item is not None)
-        if is_large:
-            piece = {"file_path": file_path, "place": place, "piece": f"/{uuid.uuid4().hex}"}
-            with piece_folder.create(piece["piece"]) as output:
-                output.writelines(_separated(lines, first=b""))
-            yield pa.RecordBatch.from_pylist([piece], PIECES)
+    for (file_path, block), runs in groupby(_runs(records, framing.separator), itemgetter(0, 1)):
+        parts = ([text] for *_, text in runs)
+        if block < 0:
+            folder.write(stored_path(file_path), framing.around(parts))
         else:
-            with folder.create(stored_path(file_path)) as output:
-                output.writelines(chain([b"["], _separated(lines, first=b"\n"), [b"]"]))
+            piece = f"/{uuid.uuid4().hex}"
+            piece_folder.write(piece, Framing(b"", framing.separator, b"").around(parts))
+            yield pa.record_batch([[file_path], [block], [piece]], schema=PIECES)
 
 
-def join_pieces(pieces: Batches, root: str, piece_root: str) -> Batches:
-    """Copy sorted rows of (file_path, place, piece) into one JSON array per file."""
+def join_pieces(pieces: Batches, framing: Framing, root: str, piece_root: str) -> Batches:
+    """Copy sorted rows of (file_path, block, piece) into their files."""
     folder, piece_folder = Folder(root), Folder(piece_root)
     for file_path, rows in groupby(_rows(pieces), itemgetter(0)):
-        with folder.create(stored_path(file_path)) as output:
-            for index, (*_, piece) in enumerate(rows):
-                output.write(b",\n" if index else b"[\n")
-                with piece_folder.open(piece) as source:
-                    shutil.copyfileobj(source, output, BUFFER_BYTES)
-            output.write(b"]")
+        parts = (piece_folder.read(piece) for *_, piece in rows)
+        folder.write(stored_path(file_path), framing.around(parts))
     return iter(())
 
 
-def _separated(lines: Iterable[bytes], first: bytes) -> Iterator[bytes]:
-    for index, line in enumerate(lines):
-        yield (b",\n" if index else first) + line
+def _stored_name(name: str) -> str:
+    text = quote(name, safe=" ()=") or "%"
+    ends = range(len(text), 0, -MAX_NAME_LENGTH)
+    pieces = (text[max(end - MAX_NAME_LENGTH, 0) : end] for end in reversed(ends))
+    return CONTINUED.join(re.sub("^[._]", lambda c: f"%{ord(c[0]):X}", piece) for piece in pieces)
+
+
+def _runs(records: Batches, separator: bytes) -> Iterator[tuple[str, int, bytes]]:
+    """The joined records of each stretch of rows that are equal in file and block."""
+    for batch in records:
+        paths, blocks, texts = batch.columns
+        differs = pc.or_(pc.not_equal(paths[1:], paths[:-1]), pc.not_equal(blocks[1:], blocks[:-1]))
+        starts = [0, *(np.flatnonzero(differs) + 1).tolist()]
+        stretches = pa.ListArray.from_arrays([*starts, len(batch)], texts)
+        joined = pc.binary_join(stretches, pa.scalar(separator, texts.type))
+        yield from zip(*(c.to_pylist() for c in (paths.take(starts), blocks.take(starts), joined)))
 
 
 def _rows(batches: Batches) -> Iterator[tuple]:

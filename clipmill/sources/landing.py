@@ -1,168 +1,60 @@
 """The landing folder: one JSON array per crawl run, under the run's own file name.
 
-A file's ``file_path`` is its path below the landing root, with a leading slash, so lineage stays
-valid when the folder moves. Files must appear in the folder whole, by a rename.
+Crawlers that deliver files themselves must make them appear whole, by a rename.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Mapping, Sequence
-from functools import partial
-from urllib.parse import urlsplit
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
-
-from clipmill.functions.documents import json_field, parse_array
-from clipmill.functions.run_files import EXTENSION
-from clipmill.functions.times import from_epoch_seconds
-from clipmill.schemas import LANDING_FILES, LONG, TIME
-from clipmill.session import parallelism
-from clipmill.sources import file_tasks, folders
-from clipmill.sources.tables import read_table
-
-JSON_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": f"*{EXTENSION}"}
-
-
-def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """``file_path``, ``stored_path`` and ``size`` of every JSON file, listed by the executors."""
-    root, tasks = folders.qualified_uri(spark, root), parallelism(spark)
-    schema = from_arrow_schema(file_tasks.LISTING)
-    return (
-        spark.range(1, numPartitions=1)
-        .mapInArrow(partial(file_tasks.list_top, root=root, enough=2 * tasks), schema)
-        .repartition("stored_path")
-        .mapInArrow(partial(file_tasks.list_below, root=root), schema)
-        .where(F.col("size").isNotNull() & F.col("stored_path").endswith(EXTENSION))
-        .select(_file_path(F.col("stored_path")), "stored_path", "size")
-    )
-
-
-def read_files(listing: DataFrame, root: str) -> DataFrame:
-    """``file_path`` and ``file_text`` of just the files in a filtered ``list_files``."""
-    spark = listing.sparkSession
-    read = partial(file_tasks.read_files, root=folders.qualified_uri(spark, root))
-    return (
-        listing.select("file_path", "stored_path")
-        .repartition(parallelism(spark), "stored_path")
-        .mapInArrow(read, from_arrow_schema(file_tasks.CONTENTS))
-        .select("file_path", _file_text(F.col("content")))
-    )
-
-
-def watch_files(spark: SparkSession, root: str, max_files: int) -> DataFrame:
-    """A stream of ``file_path`` and ``file_text`` for new, non-empty JSON files of any age."""
-    folders.make_folder(spark, root)
-    files = spark.readStream.options(
-        **JSON_FILES, maxFilesPerTrigger=max_files, maxFileAge="36500d"
-    ).text(root, wholetext=True)
-    return files.select(_scanned_file_path(spark, root), _file_text(F.col("value")))
 
+from clipmill.functions.documents import parse_array, with_json_fields
+from clipmill.schemas import LANDING_FILES
+from clipmill.sources import files, folders
+from clipmill.sources.file_tasks import Framing
+from clipmill.sources.tables import read_table
 
-def write_files(files: DataFrame, root: str) -> None:
-    """Write each row's ``file_text`` to its ``file_path``. Writing a file again is harmless."""
-    write = partial(file_tasks.write_files, root=folders.qualified_uri(files.sparkSession, root))
-    _run(files.select("file_path", F.col("file_text").cast("binary")), write)
-
-
-def restore_archive(spark: SparkSession, data_dir: str) -> str:
-    """Unpack the ``landing_files`` table into a new landing folder, and return its root."""
-    root = folders.scratch_folder(spark, "landing")
-    write_files(read_table(spark, data_dir, LANDING_FILES), root)
-    return root
+# Each item has a line of its own, which lets ``read_arrays`` split a file among tasks.
+JSON_ARRAY = Framing(b"[", b",\n", b"]")
 
 
 def write_arrays(items: DataFrame, root: str, order: Sequence[str]) -> None:
     """Write the ``item`` structs of each ``file_path`` as one UTF-8 JSON array, nulls kept.
 
-    A file whose only ``item`` is null becomes ``[]``. Each item gets a line of its own, which lets
-    ``read_arrays`` split a file among tasks. No file is ever held in memory. One flagged
-    ``is_large`` is sorted and encoded by many tasks, and only its bytes pass through a single one.
+    A file whose only ``item`` is null becomes ``[]``. For ``block``, see ``files.write_records``.
     """
-    spark = items.sparkSession
-    roots = {
-        "root": folders.qualified_uri(spark, root),
-        "piece_root": folders.qualified_uri(spark, folders.scratch_folder(spark, "pieces")),
-    }
-    line = F.to_json("item", {"ignoreNullFields": "false"}).cast("binary")
-    pieces = (
-        items.repartitionByRange("file_path", F.when(F.col("is_large"), F.struct(*order)))
-        .sortWithinPartitions("file_path", *order)
-        .select("file_path", "is_large", F.spark_partition_id().alias("place"), line.alias("line"))
-        .mapInArrow(partial(file_tasks.write_arrays, **roots), from_arrow_schema(file_tasks.PIECES))
-    )
-    in_order = pieces.repartition("file_path").sortWithinPartitions("file_path", "place")
-    _run(in_order, partial(file_tasks.join_pieces, **roots))
+    record = F.coalesce(F.to_json("item", {"ignoreNullFields": "false"}), F.lit(""))
+    files.write_records(items, root, record, order, JSON_ARRAY)
 
 
 def read_arrays(spark: SparkSession, root: str, item_type: str) -> DataFrame:
     """Read the output of ``write_arrays`` as ``file_path``, ``place`` and ``item``.
 
-    ``place`` sorts a file's items. Every file also gives one row with a null item, so that empty
-    arrays don't vanish.
-    """
-    folders.make_folder(spark, root)
-    line = F.col("value")
-    return (
-        spark.read.options(**JSON_FILES)
-        .text(root, lineSep="\n")
-        .select(
-            _scanned_file_path(spark, root),
-            F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
-            F.from_json(F.when(line.startswith("{"), line), item_type).alias("item"),
-        )
-    )
-
-
-def typed_items(files: DataFrame, fields: Mapping[str, tuple[str, str]]) -> DataFrame:
-    """One row of ``file_path``, ``pos`` and ``fields`` per object in each file's array.
-
-    A corrupt file gives no rows.
+    ``place`` sorts a file's items. An empty array gives one row, with a null item.
     """
-    elements = files.select(
-        "file_path", F.posexplode_outer(parse_array(F.col("file_text"))).alias("pos", "item")
-    )
-    is_object = F.col("item").try_cast("struct<id: variant>").isNotNull()
-    return elements.where(is_object).select(
-        "file_path", "pos", *typed_fields(F.col("item"), fields)
+    line = F.ltrim("value", F.lit("["))
+    return files.scan_files(spark, root, "text", "value string", lineSep="\n").select(
+        "file_path",
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+        F.from_json(F.when(F.col("value") != "[]", line), item_type).alias("item"),
     )
 
 
-def typed_fields(item: Column, fields: Mapping[str, tuple[str, str]]) -> list[Column]:
-    """Columns declared as name: (JSON path, SQL type). An unfit value nulls its own column only.
+def read_typed(spark: SparkSession, root: str, fields: Mapping[str, tuple[str, str]]) -> DataFrame:
+    """``file_path``, ``pos`` and the declared ``fields`` of every object in every file's array.
 
-    Times are read from epoch seconds.
+    The files may come from any writer. A corrupt one gives no rows.
     """
+    contents = files.read_files(files.list_files(spark, root), root)
+    elements = F.posexplode_outer(parse_array(F.col("file_text"))).alias("pos", "item")
+    objects = contents.select("file_path", elements).where(F.col("item").startswith("{"))
+    return with_json_fields(objects, "item", fields)
 
-    def read(path: str, kind: str) -> Column:
-        if kind == TIME:
-            return from_epoch_seconds(json_field(item, path, LONG))
-        return json_field(item, path, kind)
-
-    return [read(path, kind).alias(name) for name, (path, kind) in fields.items()]
-
-
-def _run(rows: DataFrame, task: partial) -> None:
-    rows.mapInArrow(task, "unused int").write.format("noop").mode("append").save()
-
-
-def _file_text(content: Column) -> Column:
-    return F.try_validate_utf8(content.cast("string")).alias("file_text")
 
-
-def _scanned_file_path(spark: SparkSession, root: str) -> Column:
-    root_path = urlsplit(folders.qualified_uri(spark, root)).path.rstrip("/")
-    path = F.regexp_replace("_metadata.file_path", "^[^/]*(//[^/]*)?", "")
-    return _file_path(_percent_decoded(F.substr(path, F.lit(len(root_path) + 1))))
-
-
-def _file_path(stored_path: Column) -> Column:
-    """The inverse of ``file_tasks.stored_path``."""
-    unfolded = F.regexp_replace(stored_path, f"(^/)?{re.escape(file_tasks.CONTINUED)}", "")
-    return _percent_decoded(unfolded).alias("file_path")
-
-
-def _percent_decoded(text: Column) -> Column:
-    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+def restore_archive(spark: SparkSession, data_dir: str) -> str:
+    """Unpack the ``landing_files`` table into a new landing folder, and return its root."""
+    root = folders.scratch_folder(spark, "landing")
+    files.write_files(read_table(spark, data_dir, LANDING_FILES), root)
+    return root

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipmill.operators import merge
+from clipmill.operators.lineage import materialize
+from clipmill.operators.lookup import fits_broadcast
 from clipmill.schemas import TableSpec, ddl
 from clipmill.sources import folders
 
@@ -28,6 +30,25 @@ def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame
     return spark.read.schema(ddl(spec.columns)).parquet(f"{data_dir}/{spec.name}.parquet")
 
 
+def read_distinct(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
+    """``read_table`` without repeats, for a table whose rows with equal keys are copies.
+
+    The repeated keys are found from the key column alone. If they are few enough to broadcast,
+    the surplus copies are dropped during the scan, and the wide rows are not shuffled.
+    """
+    rows, key = read_table(spark, data_dir, spec), list(spec.key)
+    placed = rows.withColumn("place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+    repeated = materialize(
+        placed.groupBy(*key)
+        .agg(F.min("place").alias("kept"), F.count("*").alias("copies"))
+        .where("copies > 1")
+    )
+    if not fits_broadcast(repeated):
+        return rows.distinct()
+    flagged = placed.join(F.broadcast(repeated), key, "left")
+    return flagged.where("kept IS NULL OR kept = place").select(*spec.columns)
+
+
 class Write(NamedTuple):
     """One write to a table, as recorded in the name of its folder."""
 
@@ -60,19 +81,30 @@ class Table:
         self.spec = spec
         self._base = base
 
+    def exists(self) -> bool:
+        """Whether the table has a base or has ever been written."""
+        return self._base is not None or bool(self._finished())
+
     def labels(self) -> list[str]:
         """The labels of all finished writes, oldest first."""
         return [write.label for write in self._finished() if write.label]
 
-    def read(self, without: str | None = None) -> DataFrame:
-        """The current rows, or with ``without`` the rows as if that write had not happened."""
-        writes = self._live(without)
-        rows = None if self._base is None else self.spec.conform(self._base)
-        for mode, group in groupby(writes, lambda write: write.mode):
-            rows = self._apply(rows, mode, list(group))
+    def read(self, without: str | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows, or with ``without`` the rows as if that write had not happened.
+
+        ``keys`` picks rows before deferred upserts are merged, so the others are not shuffled.
+        """
+
+        def picked(rows: DataFrame) -> DataFrame:
+            return rows if keys is None else rows.join(keys, list(self.spec.key), "left_semi")
+
+        rows = None if self._base is None else picked(self.spec.conform(self._base))
+        for mode, group in groupby(self._live(without), lambda write: write.mode):
+            writes = list(group)
+            rows = self._apply(rows, mode, writes, picked(self._scan(writes)))
         return self.spec.conform(self.spark.range(1).limit(0)) if rows is None else rows
 
-    def read_write(self, label: str) -> DataFrame:
+    def read_batch(self, label: str) -> DataFrame:
         """The rows of the write with this label alone."""
         writes = [write for write in self._finished() if write.label == label]
         return self._scan(writes).drop("write")
@@ -80,6 +112,11 @@ class Table:
     def append(self, rows: DataFrame, label: str = "") -> None:
         self._write(rows, APPEND, label)
 
+    def lacking(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key, a serial number, is not in the table; safe to append again."""
+        (serial,) = self.spec.key
+        return merge.without_stored(rows, self.read(), serial) if self.exists() else rows
+
     def replace(self, rows: DataFrame, label: str = "") -> None:
         self._write(rows, REPLACE, label)
 
@@ -98,7 +135,9 @@ class Table:
         key, keep_first = self.spec.key, self.spec.keep_first
         if order:
             rows = merge.collapse(rows, key, order, keep_first)
-        if sum(write.mode == UPSERT for write in self._live()) < defer:
+        if not self.exists():
+            self.replace(rows, label)
+        elif sum(write.mode == UPSERT for write in self._live()) < defer:
             self._write(rows, UPSERT, label)
         else:
             self.replace(merge.upsert(self.read(), self.spec.conform(rows), key, keep_first), label)
@@ -108,9 +147,14 @@ class Table:
         self.replace(self.read())
 
     def superseded_folders(self) -> list[str]:
-        """The folders that new readers no longer open, for a retention policy to clear."""
-        live = set(self._live())
-        return [f"{self.path}/{write.folder}" for write in self._finished() if write not in live]
+        """The folders that neither new readers nor a resumed job need, for retention to clear."""
+        last_label = next(reversed(self.labels()), None)
+        needed = {*self._live(), *self._live(without=last_label)}
+        return [
+            f"{self.path}/{write.folder}"
+            for write in self._finished()
+            if write not in needed and write.label != last_label
+        ]
 
     def _write(self, rows: DataFrame, mode: str, label: str) -> None:
         if label and label in self.labels():
@@ -148,25 +192,33 @@ class Table:
             .selectExpr(*columns)
         )
 
-    def _apply(self, rows: DataFrame | None, mode: str, writes: Sequence[Write]) -> DataFrame:
-        """``rows`` after consecutive writes of one mode."""
+    def _apply(
+        self, rows: DataFrame | None, mode: str, writes: Sequence[Write], written: DataFrame
+    ) -> DataFrame:
+        """``rows`` after consecutive writes of one mode, which hold the ``written`` rows."""
         if mode == UPSERT:
             key, keep_first = self.spec.key, self.spec.keep_first
-            changes = merge.collapse(self._scan(writes), key, ["write"], keep_first).drop("write")
-            return changes if rows is None else merge.upsert(rows, changes, key, keep_first)
+            changes = merge.collapse(written, key, ["write"], keep_first) if writes[1:] else written
+            return merge.upsert(rows, changes, key, keep_first)
         if mode == REPLACE_PARTITIONS:
-            for write in writes:
-                kept = None if rows is None else self._outside_partitions(rows, write)
-                rows = self._apply(kept, APPEND, [write])
-            return rows
-        written = self._scan(writes).drop("write")
+            rows, written = self._without_replaced(rows, writes, written)
+        written = written.drop("write")
         return written if rows is None or mode == REPLACE else rows.unionByName(written)
 
-    def _outside_partitions(self, rows: DataFrame, write: Write) -> DataFrame:
-        names = folders.find(self.spark, f"{self.path}/{write.folder}", "*=*")
-        replaced = [name.partition("=")[2] for name in names]
-        partition = F.coalesce(F.col(self.spec.partition_by).cast("string"), F.lit(NULL_PARTITION))
-        return rows.where(~partition.isin(replaced))
+    def _without_replaced(
+        self, rows: DataFrame | None, writes: Sequence[Write], written: DataFrame
+    ) -> tuple[DataFrame | None, DataFrame]:
+        """Both sides without the partitions that a later write has replaced."""
+        column = self.spec.partition_by
+        newest = {
+            name: f"{write.folder}/{name}"
+            for write in writes
+            for name in folders.find(self.spark, f"{self.path}/{write.folder}", f"{column}=*")
+        }
+        name = F.expr(f"'{column}=' || coalesce(string({column}), '{NULL_PARTITION}')")
+        folder = F.concat(F.lit("write="), "write", F.lit("/"), name)
+        kept = None if rows is None else rows.where(~name.isin(*newest))
+        return kept, written.where(folder.isin(*newest.values()))
 
 
 class Warehouse:

@@ -11,13 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clipmill.functions.times import date_key
-from clipmill.operators.lineage import materialize
 from clipmill.operators.lookup import lookup
-from clipmill.plans.extract import FLAT_ONLY, Layout, extract_fields, pending_rows
+from clipmill.plans.extract import FLAT_ONLY, Layout, pending_rows
 from clipmill.plans.sightings import from_items, quarantine
-from clipmill.plans.staging import FILE_LOG, finish_stopped_batches, stage_files, unseen_files
+from clipmill.plans.staging import FILE_LOG, finish_stopped_batch, stage_files, unseen_files
 from clipmill.plans.star import new_facts
-from clipmill.plans.transform import merge_both
+from clipmill.plans.transform import merge_creators_and_videos
 from clipmill.schemas import (
     CRAWL_ITEMS,
     CREATORS,
@@ -31,7 +30,7 @@ from clipmill.schemas import (
     VIDEOS,
 )
 from clipmill.session import concurrently
-from clipmill.sources import landing
+from clipmill.sources.files import list_files, listing_settings, watch_files, write_files
 from clipmill.sources.folders import scratch_folder
 from clipmill.sources.tables import Warehouse, read_table
 from clipmill.streaming.replay import Feed, delivery_number, replay
@@ -53,13 +52,13 @@ def start_staging(
 
     def store(files: DataFrame, label: str) -> None:
         # A file of no bytes starts a micro-batch, but Spark gives no row for it.
-        empty = landing.list_files(spark, landing_root).where("size = 0")
+        empty = list_files(spark, landing_root).where("size = 0")
         files = files.union(empty.select("file_path", F.lit("")))
-        finish_stopped_batches(warehouse)
+        finish_stopped_batch(warehouse)
         stage_files(warehouse, unseen_files(warehouse, files), label, zone)
 
-    files = landing.watch_files(spark, landing_root, max_files)
-    return start_stream(files, warehouse, "staging", store, every)
+    files = watch_files(spark, landing_root, max_files)
+    return start_stream(files, warehouse, "staging", store, every, settings=listing_settings(spark))
 
 
 def start_transform(
@@ -73,11 +72,10 @@ def start_transform(
     The checkpoint takes the place of the ``processed`` flag.
     """
 
-    def store(fields: DataFrame, label: str) -> None:
-        merge_both(warehouse, materialize(fields), label, DEFERRED_UPSERTS)
+    def store(batch: DataFrame, label: str) -> None:
+        merge_creators_and_videos(warehouse, batch, layouts, label, DEFERRED_UPSERTS)
 
-    fields = extract_fields(pending_rows(staged), layouts)
-    return start_stream(fields, warehouse, "transform", store, every)
+    return start_stream(pending_rows(staged), warehouse, "transform", store, every)
 
 
 def start_fact_append(
@@ -94,7 +92,7 @@ def start_fact_append(
             "author_id": warehouse[DIM_AUTHORS].read().select("author_id", "author_category"),
             "video_id": warehouse[DIM_VIDEOS].read().selectExpr("video_id", "true AS known_video"),
         }
-        facts = lookup(new_facts(batch, table.read()), dimensions, "interaction_id", hot_in=batch)
+        facts = lookup(new_facts(batch, table), dimensions, "interaction_id", hot_in=batch)
         table.append(facts.fillna({"known_video": False}), label)
 
     def store(batch: DataFrame, label: str) -> None:
@@ -114,7 +112,7 @@ def stream_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, root = Warehouse.scratch(spark), scratch_folder(spark, "landing")
     replay(
         partial(start_staging, warehouse, root),
-        lambda number: landing.write_files(files.where(delivery == number), root),
+        lambda number: write_files(files.where(delivery == number), root),
     )
     return warehouse[FILE_LOG].read().drop("total_record")
 
