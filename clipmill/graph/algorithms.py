@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clipmill.operators.lineage import materialize, materialize_and_measure
-from clipmill.operators.lookup import lookup
+from clipmill.operators.lookup import lookup, repeated_lookup
 
 LEVELS_PER_COMPACTION = 16
 
@@ -32,29 +32,31 @@ def degrees(edges: DataFrame) -> DataFrame:
 
 
 def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
-    """``degrees`` with each node's ``rank``. A node without edges out gives its rank to all."""
+    """``degrees`` with each node's ``rank``. A node without edges out gives its rank to all.
+
+    A rank is a part that all nodes get, which is one number, plus what the node has received
+    along edges. The ranks sum to 1, so whatever was not sent along an edge is shared by all.
+    """
     edges = materialize(edges)
     nodes, size = materialize_and_measure(degrees(edges), F.count("*"))
-    size = max(size, 1)
-    stranded_rank = F.zeroifnull(F.sum(F.when(F.col("out_degree") == 0, F.col("rank"))))
-    ranks = nodes.withColumn("rank", F.lit(1 / size))
-    stranded = ranks.agg(stranded_rank).first()[0]
-    nothing_received = nodes.selectExpr("node", "in_degree", "out_degree", "0D AS share")
-    for _ in range(iterations):
-        shares = ranks.selectExpr("node AS source", "try_divide(rank, out_degree) AS share")
-        received = lookup(edges, {"source": shares}, spread_by="target")
-        everyone_gets = (1 - damping + damping * stranded) / size
-        ranks, stranded = materialize_and_measure(
-            nothing_received.union(received.selectExpr("target", "0L", "0L", "share"))
-            .groupBy("node")
-            .agg(
-                F.expr("max(in_degree) AS in_degree"),
-                F.expr("max(out_degree) AS out_degree"),
-                (everyone_gets + damping * F.sum("share")).alias("rank"),
-            ),
-            stranded_rank,
-        )
-    return ranks
+    senders = nodes.selectExpr("node AS source", "out_degree")
+    # A link of no weight from each node to itself keeps the nodes that receive nothing.
+    links = materialize(
+        lookup(edges, {"source": senders}, spread_by="target")
+        .select("source", "target", (damping / F.col("out_degree")).alias("weight"))
+        .union(nodes.selectExpr("node", "node", "0D"))
+    )
+    received, for_all = nodes.selectExpr("node AS source", "0D AS received"), 1 / max(size, 1)
+    with repeated_lookup(links, "source", spread_by="target") as along_links:
+        for _ in range(iterations):
+            share = (F.col("received") + for_all) * F.col("weight")
+            totals = along_links(received).groupBy("target").agg(F.sum(share))
+            received, sent = materialize_and_measure(
+                totals.toDF("source", "received"), F.zeroifnull(F.sum("received"))
+            )
+            for_all = (1 - sent) / max(size, 1)
+    ranks = received.select("source", F.col("received") + for_all).toDF("node", "rank")
+    return nodes.join(ranks, "node")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -98,27 +100,25 @@ def nearest_seeds(edges: DataFrame, seeds: DataFrame) -> DataFrame:
 
     A breadth-first search from all seeds at once, which runs until it finds nothing new.
     """
-    edges = materialize(edges)
     frontier = materialize(seeds.toDF("node").selectExpr("node", "0 AS hops", "node AS seed"))
     reached = frontier
-    for hops in count(1):
-        departures = frontier.selectExpr("node AS source", "seed")
-        arrivals = (
-            lookup(edges, {"source": departures}, spread_by="target", how="inner")
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.lit(hops).alias("hops"), F.min("seed").alias("seed"))
-        )
-        frontier, found = materialize_and_measure(
-            arrivals.join(reached.selectExpr("node", "true AS known"), "node", "left")
-            .where("known IS NULL")
-            .drop("known"),
-            F.count("*"),
-        )
-        if not found:
-            break
-        reached = reached.union(frontier)
-        if hops % LEVELS_PER_COMPACTION == 0:
-            reached = materialize(reached)
+    with repeated_lookup(materialize(edges), "source", spread_by="target") as along_edges:
+        for hops in count(1):
+            arrivals = (
+                along_edges(frontier.withColumnRenamed("node", "source"))
+                .groupBy(F.col("target").alias("node"))
+                .agg((F.min("hops") + 1).alias("hops"), F.min("seed").alias("seed"))
+                # Spark would move an anti join below the aggregation, where hubs skew it.
+                .join(reached.selectExpr("node", "true AS known"), "node", "left")
+            )
+            frontier, found = materialize_and_measure(
+                arrivals.where("known IS NULL").drop("known"), F.count("*")
+            )
+            if not found:
+                break
+            reached = reached.union(frontier)
+            if hops % LEVELS_PER_COMPACTION == 0:
+                reached = materialize(reached)
     return reached
 
 
@@ -130,31 +130,34 @@ def communities(edges: DataFrame, iterations: int) -> DataFrame:
     may move at a time, which keeps neighbours from swapping labels for ever.
     """
     ties, total = materialize_and_measure(both_directions(edges), F.sum("weight"))
-    strength = F.sum("weight").alias("strength")
-    nodes = ties.groupBy(F.col("source").alias("node")).agg(strength)
+    nodes = ties.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("strength"))
     nodes = materialize(nodes.withColumn("community", F.col("node")))
-    for iteration in range(iterations):
-        labels = nodes.selectExpr("node AS target", "community")
-        offers = (
-            lookup(ties, {"target": labels}, spread_by="source")
-            .selectExpr("source AS node", "community", "weight")
-            .union(nodes.selectExpr("node", "community", "0D"))
-            .groupBy("node", "community")
-            .agg(F.sum("weight").alias("tie"))
-            .withColumn("offer", F.xxhash64("node", "community"))
-        )
-        context = {
-            "node": nodes.withColumnRenamed("community", "own"),
-            "community": nodes.groupBy("community").agg(F.sum("strength").alias("volume")),
-        }
-        stays = F.col("community") == F.col("own")
-        others = F.col("volume") - F.when(stays, F.col("strength")).otherwise(0)
-        gain = F.round(F.col("tie") - F.col("strength") * others / total, 9)
-        may_move = F.pmod(F.xxhash64("node", F.lit(iteration // 2)), F.lit(2)) == iteration % 2
-        nodes = materialize(
-            lookup(offers, context, spread_by="offer")
-            .where(stays | may_move)
-            .groupBy("node", "strength")
-            .agg(F.min_by("community", F.struct(-gain, "community")).alias("community"))
-        )
+    with repeated_lookup(ties, "target", spread_by="source") as along_ties:
+        for iteration in range(iterations):
+            half = F.pmod(F.xxhash64("source", F.lit(iteration // 2)), F.lit(2))
+            offers = along_ties(nodes.selectExpr("node AS target", "community"))
+            nodes = materialize(_best_offers(nodes, offers.where(half == iteration % 2), total))
     return nodes.drop("strength")
+
+
+def _best_offers(nodes: DataFrame, offers: DataFrame, total_weight: float) -> DataFrame:
+    """``nodes``, each in its own or an offered community, whichever raises modularity most."""
+    options = (
+        nodes.selectExpr("node", "community", "0D AS weight")
+        .union(offers.select("source", "community", "weight"))
+        .groupBy("node", "community")
+        .agg(F.sum("weight").alias("tie"))
+        .withColumn("option", F.xxhash64("node", "community"))
+    )
+    context = {
+        "node": nodes.withColumnRenamed("community", "own"),
+        "community": nodes.groupBy("community").agg(F.sum("strength").alias("volume")),
+    }
+    strength, stays = F.col("strength"), F.col("community") == F.col("own")
+    others = F.col("volume") - F.when(stays, strength).otherwise(0)
+    gain = F.round(F.col("tie") - strength * others / total_weight, 9)
+    return (
+        lookup(options, context, "option", hot_in=offers.withColumnRenamed("source", "node"))
+        .groupBy("node", "strength")
+        .agg(F.min_by("community", F.struct(-gain, "community")).alias("community"))
+    )

@@ -34,7 +34,8 @@ def topic_mixes(
     """
     captions = materialize(
         current_videos(items, caption="text_content")
-        .repartition(parallelism(items.sparkSession), "video_id")
+        .repartition(parallelism(items.sparkSession), F.xxhash64("video_id"))
+        .sortWithinPartitions("video_id")
         .select("video_id", F.coalesce(caption_terms(F.col("caption")), F.array()).alias("terms"))
     )
     vectorizer = CountVectorizer(

@@ -1,4 +1,4 @@
-"""Comparing what the run log says was fetched with what reached staging."""
+"""What has reached staging, against what the run log says, and what still waits there."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from clipmill.functions.run_files import base_name
 from clipmill.operators.lookup import lookup
+from clipmill.plans.extract import BOTH_LAYOUTS, pending_rows, with_fields
 from clipmill.plans.reports import SUCCESS
 from clipmill.schemas import CONTROL_LOG, LONG, STAGING_RAW, TIME
 from clipmill.sources.tables import Warehouse, read_table
@@ -67,6 +68,26 @@ def recount(log: DataFrame, staging: DataFrame, now: datetime) -> DataFrame:
     ).select(*log.columns)
 
 
+def backlog(staging: DataFrame) -> DataFrame:
+    """The pending rows per device and fetch day, and how many of them offer no key to merge on."""
+    return (
+        with_fields(pending_rows(staging), ["video_id", "creator_id"], BOTH_LAYOUTS)
+        .groupBy("device_id", F.col("fetched_at").cast("date").alias("fetch_day"))
+        .agg(
+            F.count("*").alias("pending_rows"),
+            F.sum(F.octet_length("raw_json")).alias("pending_bytes"),
+            F.min("id").alias("first_id"),
+            F.count_if(F.isnull("video_id")).alias("without_video"),
+            F.count_if(F.isnull("creator_id")).alias("without_creator"),
+        )
+    )
+
+
+def staging_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much waits for the transform, and how much of it will load nothing."""
+    return backlog(read_table(spark, data_dir, STAGING_RAW))
+
+
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find lost, partial, doubled and unlogged loads, file by file."""
     log = read_table(spark, data_dir, CONTROL_LOG)

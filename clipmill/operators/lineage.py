@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
 
-from clipmill.sources.folders import scratch_folder
+from clipmill.sources.folders import scratch_folder, temporary_folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -15,10 +17,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, a table lets later passes read single columns and gives the optimizer
     its true size.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "step")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _stored(rows, scratch_folder(rows.sparkSession, "step"))
+
+
+@contextmanager
+def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for rows that are not needed after the block, and are then removed."""
+    with temporary_folder(rows.sparkSession, "step") as folder:
+        yield _stored(rows, folder)
 
 
 def materialize_and_measure(rows: DataFrame, *measures: Column) -> tuple[Any, ...]:
@@ -28,3 +34,8 @@ def materialize_and_measure(rows: DataFrame, *measures: Column) -> tuple[Any, ..
     stored = materialize(rows.observe(observation, *(m.alias(name) for name, m in named.items())))
     values = observation.get
     return stored, *(values[name] for name in named)
+
+
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

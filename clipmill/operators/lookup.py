@@ -1,15 +1,22 @@
-"""Many-to-one joins that no frequent key can slow down."""
+"""Many-to-one joins that no frequent key can slow down.
+
+A table that passes the size check is broadcast. A larger one is joined by shuffle, with the rows
+of every hot key spread over many tasks by a salt, and only those keys' table rows repeated to
+meet them. The salt is the hash of a ``spread_by`` column, so a retried task makes the same choice.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clipmill.session import parallelism
 
-MAX_SALTS = 512
+MAX_SALTS = 2_048
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -18,16 +25,20 @@ def fits_broadcast(table: DataFrame) -> bool:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[str, list[int]]:
-    """Per column, the hashes of all values, null included, that would overfill one task.
+def salt_counts(rows: DataFrame, keys: Sequence[str]) -> dict[str, Column]:
+    """Per key column, the number of tasks over which each of its values must be spread.
 
-    One pass in bounded memory (Misra-Gries). At most ``MAX_SALTS`` values per column come back,
-    some of them false alarms, which cost little.
+    The hot values, null included, are found in one pass and bounded memory (Misra-Gries). There
+    are at most ``MAX_SALTS`` per column, some of them false alarms, which cost little.
     """
     if not keys:
         return {}
+    salts = min(4 * parallelism(rows.sparkSession), MAX_SALTS)
     hashes = rows.select(*(F.xxhash64(key).alias(key) for key in keys))
-    return dict(zip(keys, hashes.freqItems(list(keys), 1 / _salts(rows)).first()))
+    return {
+        key: F.when(F.xxhash64(key).isin(hot), salts).otherwise(1)
+        for key, hot in zip(keys, hashes.freqItems(list(keys), 1 / salts).first())
+    }
 
 
 def lookup(
@@ -39,30 +50,55 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to each of ``tables``, which maps a key column to a table unique in it.
 
-    A table that passes the size check is broadcast. A larger one is joined by shuffle, with the
-    rows of every hot key spread over many tasks by the hash of ``spread_by``, and only those
-    keys' table rows repeated to meet them. The salt is a function of the row, so a retried task
-    makes the same choice. Finding the hot keys takes a pass over ``rows``; if that is costly, name
-    a cheaper table with the same keys as ``hot_in``.
+    Finding the hot keys takes a pass over ``rows``; if that is costly, name a cheaper table with
+    the same keys as ``hot_in``.
     """
     large = [key for key, table in tables.items() if not fits_broadcast(table)]
-    hot = hot_keys(rows if hot_in is None else hot_in, large)
+    salts = salt_counts(rows if hot_in is None else hot_in, large)
+    # The shuffles come first, while the rows are still narrow.
+    for key in large:
+        rows = _salted_join(_salted(rows, salts[key], spread_by), tables[key], key, salts[key], how)
     for key, table in tables.items():
-        if key in large:
-            rows = _salted_join(rows, table, key, hot[key], spread_by, how)
-        else:
+        if key not in large:
             rows = rows.join(F.broadcast(table), key, how)
     return rows
 
 
-def _salted_join(
-    rows: DataFrame, table: DataFrame, key: str, hot: list[int], spread_by: str, how: str
-) -> DataFrame:
-    salts = F.when(F.xxhash64(key).isin(hot), _salts(rows)).otherwise(1)
-    spread = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts).cast("int"))
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(repeated, [key, "_salt"], how).drop("_salt")
+@contextmanager
+def repeated_lookup(
+    rows: DataFrame, key: str, spread_by: str
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """An inner ``lookup`` of the same rows in one table after another, as iterations need it.
+
+    The rows are salted, shuffled and sorted at most once, and cached until the block ends.
+    """
+
+    @cache
+    def prepared() -> tuple[DataFrame, Column]:
+        salts = salt_counts(rows, [key])[key]
+        placed = (
+            _salted(rows, salts, spread_by)
+            .repartition(parallelism(rows.sparkSession), key, "_salt")
+            .sortWithinPartitions(key, "_salt")
+            .persist()
+        )
+        cleanup.callback(placed.unpersist)
+        return placed, salts
 
+    def join(table: DataFrame) -> DataFrame:
+        if fits_broadcast(table):
+            return rows.join(F.broadcast(table), key)
+        placed, salts = prepared()
+        return _salted_join(placed, table, key, salts, "inner")
 
-def _salts(rows: DataFrame) -> int:
-    return min(4 * parallelism(rows.sparkSession), MAX_SALTS)
+    with ExitStack() as cleanup:
+        yield join
+
+
+def _salted(rows: DataFrame, salts: Column, spread_by: str) -> DataFrame:
+    return rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts).cast("int"))
+
+
+def _salted_join(rows: DataFrame, table: DataFrame, key: str, salts: Column, how: str) -> DataFrame:
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return rows.join(repeated, [key, "_salt"], how).drop("_salt")

@@ -31,11 +31,11 @@ def reached_registry() -> Column:
 
 
 def source_ids(registry: DataFrame) -> DataFrame:
-    """The lowest ``id_config``, active or not, of each ``source``."""
+    """The lowest ``id_config``, active or not, and the ``registrations`` of each ``source``."""
     return (
         registry.dropna(subset=SPELLING)
         .groupBy(_source())
-        .agg(F.min("id_config").alias("id_config"))
+        .agg(F.min("id_config").alias("id_config"), F.count("*").alias("registrations"))
     )
 
 
@@ -46,7 +46,8 @@ def with_source_id(runs: DataFrame, registry: DataFrame) -> DataFrame:
     """
     spelling = F.struct(*SPELLING).alias("spelling")
     spellings = runs.select(*SPELLING).distinct().select(spelling, _source())
-    ids = materialize(spellings.join(source_ids(registry), "source").drop("source"))
+    known = spellings.join(source_ids(registry), "source")
+    ids = materialize(known.select("spelling", "id_config"))
     runs = runs.withColumn("spelling", F.when(reached_registry(), spelling))
     return lookup(runs, {"spelling": ids}, spread_by="attempt_id").drop("spelling")
 
@@ -63,6 +64,18 @@ def register(warehouse: Warehouse, runs: DataFrame) -> None:
         table.append(with_surrogate_keys(unknown, registry, "id_config", ["attempt_id"]))
 
 
+def resolved_spellings(runs: DataFrame, registry: DataFrame) -> DataFrame:
+    """Each spelling of a source that attempts use, with the id it stands for; null if unknown."""
+    return (
+        runs.groupBy(*SPELLING)
+        .agg(F.count("*").alias("attempts"))
+        .select("*", _source())
+        .join(source_ids(registry), "source", "left")
+        .drop("source")
+        .fillna(0, "registrations")
+    )
+
+
 def active_sources(registry: DataFrame) -> DataFrame:
     return registry.where("is_active")
 
@@ -121,6 +134,12 @@ def register_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return flag_new(before, warehouse[CONFIG_LOG].read(), "id_config")
 
 
+def source_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Look up every crawled source, to reveal variant spellings and double registrations."""
+    runs = read_table(spark, data_dir, CRAWL_RUNS)
+    return resolved_spellings(runs, read_table(spark, data_dir, CONFIG_LOG))
+
+
 def active_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each active source, the landing files that still wait to be staged."""
     files = read_table(spark, data_dir, LANDING_FILES)

@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -32,6 +34,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/clipmill/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new ``scratch_folder`` that is removed when the block ends."""
+    folder = scratch_folder(spark, purpose)
+    try:
+        yield folder
+    finally:
+        system, location = _locate(spark, folder)
+        system.delete(location, True)
+
+
 def qualified_uri(spark: SparkSession, path: str) -> str:
     """A path as the absolute, percent-encoded URI by which Spark reports it."""
     system, location = _locate(spark, path)

@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clipmill.operators.lineage import materialize
-from clipmill.operators.ordered import previous, scan
+from clipmill.operators.lineage import temporary_table
+from clipmill.operators.ordered import previous, scan, sum_before
 from clipmill.schemas import CRAWL_RUNS, LONG, TEXT, TIME, TableSpec
 from clipmill.sources.tables import Warehouse, read_table
 from clipmill.streaming.replay import Feed, replay
 from clipmill.streaming.runner import DEFERRED_UPSERTS, start_stream, state_settings
 
+DEVICE, ATTEMPT_ORDER = ("device_id",), ("attempt_id",)
+
 DEVICE_SESSIONS = TableSpec(
     "device_sessions",
     dict(device_id=TEXT, session_start=TIME, session_end=TIME, attempts=LONG, failures=LONG),
@@ -25,9 +27,7 @@ DEVICE_ALERTS = TableSpec(
         attempt_id=LONG, device_id=TEXT, alert=TEXT, alert_at=TIME, failures=LONG, failed_step=TEXT
     ),
 )
-FAILURE_STREAKS = TableSpec(
-    "failure_streaks", dict(device_id=TEXT, failures=LONG), key=("device_id",)
-)
+FAILURE_STREAKS = TableSpec("failure_streaks", dict(device_id=TEXT, failures=LONG), key=DEVICE)
 
 
 def start_device_sessions(
@@ -54,53 +54,44 @@ def start_device_sessions(
     )
 
 
-def failure_streaks(open_streaks: DataFrame, runs: DataFrame, limit: int) -> DataFrame:
-    """The streaks of failures that ``runs`` continue, begin or end, one row each.
+def failure_counts(open_streaks: DataFrame, runs: DataFrame) -> DataFrame:
+    """Attempts with ``failed_before``, which counts the earlier failures of their device.
 
-    ``failures`` is the streak's length so far, ``down`` the attempt that brought it to ``limit``
-    and ``recovered`` the success that ended it, if those are among ``runs``.
+    A stored streak takes part as a row without an attempt, which sorts before all others.
     """
-    failed = F.col("failed_step").isNotNull()
-    attempt = F.struct("attempt_id", F.col("finished_at").alias("alert_at"), "failed_step")
-    last_success = previous(F.when(~failed, F.col("attempt_id")))
-    attempts = materialize(
-        scan(runs, ["device_id"], ["attempt_id"], last_success=last_success).withColumn(
-            "streak", F.struct("device_id", "last_success")
-        )
-    )
-    # Only the first failures of a streak can raise its alert; Spark cuts off the rest early.
-    in_streak = Window.partitionBy("streak").orderBy("attempt_id")
-    first_failures = (
-        attempts.where(failed)
-        .withColumn("place", F.row_number().over(in_streak))
-        .where(F.col("place") <= limit)
-        .groupBy("streak")
-        .agg(F.sort_array(F.collect_list(attempt)).alias("first_failures"))
-    )
-    continued = open_streaks.select(
-        F.struct("device_id", F.lit(None).cast(LONG).alias("last_success")).alias("streak"),
-        F.col("failures").alias("earlier"),
-    )
-    earlier = F.zeroifnull("earlier")
+    attempts = runs.withColumn("failures", F.col("failed_step").isNotNull().cast(LONG))
+    timeline = attempts.unionByName(open_streaks, allowMissingColumns=True)
+    return scan(timeline, DEVICE, ATTEMPT_ORDER, failed_before=sum_before(F.col("failures")))
+
+
+def with_streaks(counted: DataFrame) -> DataFrame:
+    """``failure_counts`` with the ``streak`` of failures that each attempt extends or ends."""
+    at_last_success = previous(F.when(F.col("failures") == 0, F.col("failed_before")))
+    streak = F.col("failed_before") + F.col("failures") - F.zeroifnull("at_last_success")
     return (
-        attempts.groupBy("streak")
-        .agg(
-            F.count_if(failed).alias("added"),
-            F.max(F.when(~failed, attempt)).alias("recovered"),
-            F.max("attempt_id").alias("last_attempt"),
-        )
-        .join(first_failures, "streak", "left")
-        .join(continued, "streak", "left")
-        .select(
-            "streak.device_id",
-            "last_attempt",
-            (earlier + F.col("added")).alias("failures"),
-            F.get("first_failures", (limit - 1 - earlier).try_cast("int")).alias("down"),
-            "recovered",
-        )
+        scan(counted, DEVICE, ATTEMPT_ORDER, at_last_success=at_last_success)
+        .where("attempt_id IS NOT NULL")
+        .withColumn("streak", streak)
     )
 
 
+def raise_alerts(warehouse: Warehouse, limit: int, runs: DataFrame, label: str) -> None:
+    """Store the alerts of one batch of attempts, and then the streaks that it leaves open."""
+    state, failed, streak = warehouse[FAILURE_STREAKS], F.col("failures") > 0, F.col("streak")
+    alert = {
+        "alert": F.when(failed & (streak == limit), "down").when(
+            ~failed & (streak >= limit), "recovered"
+        ),
+        "alert_at": F.col("finished_at"),
+        "failures": streak,
+    }
+    with temporary_table(failure_counts(state.read(), runs)) as counted:
+        attempts = with_streaks(counted)
+        warehouse[DEVICE_ALERTS].append(attempts.withColumns(alert).dropna(subset="alert"), label)
+        left_open = F.when(failed, streak).otherwise(0).alias("failures")
+        state.upsert(attempts.select(*DEVICE, *ATTEMPT_ORDER, left_open), ATTEMPT_ORDER, label)
+
+
 def start_failure_alerts(
     warehouse: Warehouse, runs: DataFrame, every: str | None = None, limit: int = 3
 ) -> StreamingQuery:
@@ -108,26 +99,8 @@ def start_failure_alerts(
 
     ``runs`` must arrive in order of ``attempt_id``. The state is one number per device.
     """
-    failures = F.col("failures")
-
-    def raise_alerts(streaks: DataFrame, label: str) -> None:
-        down = streaks.where("down IS NOT NULL").select(
-            "device_id", "down.*", F.lit("down").alias("alert"), F.lit(limit).alias("failures")
-        )
-        recovered = streaks.where(F.col("recovered").isNotNull() & (failures >= limit)).select(
-            "device_id", "recovered.*", F.lit("recovered").alias("alert"), failures
-        )
-        warehouse[DEVICE_ALERTS].append(down.union(recovered), label)
-
-    def store(batch: DataFrame, label: str) -> None:
-        state = warehouse[FAILURE_STREAKS]
-        streaks = materialize(failure_streaks(state.read(), batch, limit))
-        raise_alerts(streaks, label)
-        still_open = F.when(F.col("recovered").isNull(), failures).otherwise(0).alias("failures")
-        latest = streaks.select("device_id", "last_attempt", still_open)
-        state.upsert(latest, ["last_attempt"], label, DEFERRED_UPSERTS)
-
     attempts = runs.select("attempt_id", "device_id", "finished_at", "failed_step")
+    store = partial(raise_alerts, warehouse, limit)
     return start_stream(attempts, warehouse, DEVICE_ALERTS.name, store, every)
 
 

@@ -15,7 +15,7 @@ from clipmill.operators.lookup import lookup
 from clipmill.plans.extract import FLAT_ONLY, Layout, pending_rows
 from clipmill.plans.sightings import from_items, quarantine
 from clipmill.plans.staging import FILE_LOG, finish_stopped_batch, stage_files, unseen_files
-from clipmill.plans.star import new_facts
+from clipmill.plans.star import to_facts
 from clipmill.plans.transform import merge_creators_and_videos
 from clipmill.schemas import (
     CRAWL_ITEMS,
@@ -33,7 +33,7 @@ from clipmill.session import concurrently
 from clipmill.sources.files import list_files, listing_settings, watch_files, write_files
 from clipmill.sources.folders import scratch_folder
 from clipmill.sources.tables import Warehouse, read_table
-from clipmill.streaming.replay import Feed, delivery_number, replay
+from clipmill.streaming.replay import DELIVERIES, Feed, delivery_number, replay
 from clipmill.streaming.runner import DEFERRED_UPSERTS, start_stream
 
 # The fact table, with what the dimensions said about each streamed fact when it arrived.
@@ -92,7 +92,7 @@ def start_fact_append(
             "author_id": warehouse[DIM_AUTHORS].read().select("author_id", "author_category"),
             "video_id": warehouse[DIM_VIDEOS].read().selectExpr("video_id", "true AS known_video"),
         }
-        facts = lookup(new_facts(batch, table), dimensions, "interaction_id", hot_in=batch)
+        facts = lookup(table.lacking(to_facts(batch)), dimensions, "interaction_id", hot_in=batch)
         table.append(facts.fillna({"known_video": False}), label)
 
     def store(batch: DataFrame, label: str) -> None:
@@ -106,14 +106,13 @@ def start_fact_append(
 
 
 def stream_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deliver the landing files to a watched folder, and report what became of each."""
+    """Deliver the landing files to a watched folder in parts, and report what became of each."""
     files = read_table(spark, data_dir, LANDING_FILES)
     delivery = delivery_number(files, date_key(F.col("modified_at")))
     warehouse, root = Warehouse.scratch(spark), scratch_folder(spark, "landing")
-    replay(
-        partial(start_staging, warehouse, root),
-        lambda number: write_files(files.where(delivery == number), root),
-    )
+    for number in range(DELIVERIES):
+        write_files(files.where(delivery == number), root)
+        start_staging(warehouse, root).awaitTermination()
     return warehouse[FILE_LOG].read().drop("total_record")
 
 

@@ -13,9 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clipmill.operators.lineage import materialize
+from clipmill.operators.lineage import temporary_table
 from clipmill.operators.lookup import lookup
-from clipmill.operators.merge import without_stored
 from clipmill.schemas import CRAWL_ITEMS, CRAWL_RUNS, FLAG, LONG, TEXT, TIME, TableSpec
 from clipmill.session import concurrently
 from clipmill.sources.tables import Warehouse, read_table
@@ -30,7 +29,9 @@ SEEN_ATTEMPTS = TableSpec(
 WAITING_ITEMS = TableSpec(
     "waiting_items", dict(seq=LONG, attempt_id=LONG, video_id=TEXT, fetched_at=TIME)
 )
-MATCHED_ITEMS = TableSpec("matched_items", dict(**WAITING_ITEMS.columns, **RUN_DETAILS))
+MATCHED_ITEMS = TableSpec(
+    "matched_items", dict(**WAITING_ITEMS.columns, **RUN_DETAILS), key=("seq",)
+)
 
 
 def match_batch(warehouse: Warehouse, items: DataFrame, attempts: DataFrame, label: str) -> None:
@@ -39,16 +40,15 @@ def match_batch(warehouse: Warehouse, items: DataFrame, attempts: DataFrame, lab
     # Reading the tables as they were before this batch makes any partial replay safe.
     all_attempts = seen.read(without=label).unionByName(attempts)
     offered = waiting.read(without=label).unionByName(items)
-    joined = materialize(
-        lookup(offered.distinct(), {"attempt_id": all_attempts}, "seq", hot_in=offered)
-    )
-    matches = joined.where("fetched_at BETWEEN started_at AND finished_at")
-    concurrently(
-        warehouse.spark,
-        lambda: matched.append(without_stored(matches, matched.read(), "seq"), label),
-        lambda: waiting.replace(joined.where("started_at IS NULL"), label),
-        lambda: seen.append(attempts, label),
-    )
+    pairs = lookup(offered.distinct(), {"attempt_id": all_attempts}, "seq", hot_in=offered)
+    with temporary_table(pairs) as joined:
+        matches = joined.where("fetched_at BETWEEN started_at AND finished_at")
+        concurrently(
+            warehouse.spark,
+            lambda: matched.append(matched.lacking(matches), label),
+            lambda: waiting.replace(joined.where("started_at IS NULL"), label),
+            lambda: seen.append(attempts, label),
+        )
 
 
 def start_matching(

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from clipmill.functions.hashtags import distinct_tags
 from clipmill.functions.times import hours_between
 from clipmill.schemas import CRAWL_ITEMS, DOUBLE, LONG, TEXT, TIME, TableSpec
-from clipmill.sources.tables import Warehouse, read_table
+from clipmill.sources.tables import Table, Warehouse, read_table
 from clipmill.streaming.replay import Feed, replay
 from clipmill.streaming.runner import DEFERRED_UPSERTS, start_stream, state_settings
 
@@ -63,12 +63,12 @@ def start_hashtag_windows(
     return start_stream(counts, warehouse, HASHTAG_WINDOWS.name, store, every, "update", settings)
 
 
-def updated_velocities(stored: DataFrame, items: DataFrame) -> DataFrame:
+def updated_velocities(stored: Table, items: DataFrame) -> DataFrame:
     """The new row of each video in ``items``, from those and its two stored readings."""
     new = items.where("id IS NOT NULL AND play_count >= 0").selectExpr(
         "id AS video_id", "fetched_at AS time", "seq", "play_count AS plays"
     )
-    old = stored.join(new.select("video_id").distinct(), "video_id", "left_semi").selectExpr(
+    old = stored.read(keys=new.select("video_id").distinct()).selectExpr(
         "video_id",
         "stack(2, latest_at, latest_seq, latest_plays, previous_at, previous_seq, previous_plays)",
     )
@@ -102,7 +102,7 @@ def start_video_velocity(
 
     def store(batch: DataFrame, label: str) -> None:
         table = warehouse[VIDEO_VELOCITY]
-        table.upsert(updated_velocities(table.read(), batch), label=label, defer=DEFERRED_UPSERTS)
+        table.upsert(updated_velocities(table, batch), label=label, defer=DEFERRED_UPSERTS)
 
     return start_stream(items, warehouse, VIDEO_VELOCITY.name, store, every)
 

@@ -170,6 +170,8 @@ class OddTables:
             **self.holes(
                 run_id=self.pick(["r", "007", "", "a/b=c", " ", "%41", "chạy", "null", "1e3"]),
                 dataset_id=self.pick(["d", "D", "", "2025-01-01", "_x", "a:b\n"]),
+                search_tags=self.some(lambda: self.pick(TAGS[:6]), 3),
+                results_per_page=self.pick([1, 3, 0]),
                 error_text=self.pick([*TEXTS, "e" * 40_000]),
             ),
             **self.settings(),
