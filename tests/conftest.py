@@ -2,41 +2,87 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from clipmill.session import build_session
+from clipmill.session import build_session, session_settings
 from clipmill.sources.tables import Warehouse
+from tests.support.inputs import AS_IF_HUGE, write_tables
+from tests.support.odd_tables import OddTables
 
-pytest.register_assert_rewrite("tests.support")
 
-
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
+        "spark.log.level": "ERROR",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # A zone with daylight saving time, on which no result may depend.
         "spark.sql.session.timeZone": "America/New_York",
     }
     session = build_session("local[*]", settings)
-    session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
 
 
+@pytest.fixture(params=[{}, AS_IF_HUGE], ids=["small", "as_if_huge"])
+def any_size(spark: SparkSession, request: pytest.FixtureRequest) -> Iterator[None]:
+    """Run a test once with the plans for small tables, and once with those for huge ones."""
+    with session_settings(spark, request.param):
+        yield
+
+
+@pytest.fixture
+def as_if_huge(spark: SparkSession) -> Iterator[None]:
+    with session_settings(spark, AS_IF_HUGE):
+        yield
+
+
 @pytest.fixture(scope="session")
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def data_dir(data_root: str) -> str:
+def tiny_dir(data_root: str) -> str:
+    return f"{data_root}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_root: str) -> str:
     return f"{data_root}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def large_dir(data_root: str) -> str:
+    return f"{data_root}/sf0.1"
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), OddTables(seed=1).build())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["large_dir", "odd_dir", "empty_dir"])
+def any_dir(request: pytest.FixtureRequest) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
-def warehouse(spark: SparkSession, tmp_path) -> Warehouse:
+def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def landing(tmp_path: Path) -> Path:
+    (tmp_path / "landing").mkdir()
+    return tmp_path / "landing"

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import io
 import json
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clipmill.definitions import Query, sql_definition
+from clipmill.schemas import TableSpec
+from clipmill.session import session_settings
+from clipmill.sources.tables import Warehouse
 
 # Columns that hold JSON, whose spelling may differ between engines.
 JSON_COLUMNS = {"raw_json", "stats", "extra"}
@@ -45,6 +51,23 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def contents(warehouse: Warehouse, *specs: TableSpec) -> dict[str, list[tuple]]:
+    return {spec.name: rows_of(warehouse[spec].read()) for spec in specs}
+
+
+def physical_plan(frame: DataFrame) -> str:
+    with session_settings(frame.sparkSession, {"spark.sql.maxMetadataStringLength": "10000"}):
+        with redirect_stdout(io.StringIO()) as printed:
+            frame.explain()
+    return printed.getvalue()
+
+
+def largest_partition_share(frame: DataFrame) -> float:
+    """The share of the rows that the busiest task of the last stage computes."""
+    tasks = frame.withColumn("task", F.spark_partition_id()).toPandas().task
+    return tasks.value_counts(normalize=True).max()
+
+
 def _sorted_rows(table: pa.Table) -> list[list]:
     rows = [[_canonical(*cell) for cell in row.items()] for row in table.to_pylist()]
     return sorted(rows, key=lambda row: [repr(v) for v in row if not isinstance(v, float)])

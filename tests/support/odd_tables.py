@@ -9,35 +9,11 @@ from __future__ import annotations
 
 import json
 import random
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import date, datetime, timedelta
-from pathlib import Path
-
-import pyarrow as pa
-import pyarrow.parquet as pq
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
-
-from clipmill import schemas
-from clipmill.schemas import COUNTERS, TableSpec
-
-INPUT_TABLES = (
-    schemas.CRAWL_RUNS,
-    schemas.CRAWL_ITEMS,
-    schemas.LANDING_FILES,
-    schemas.STAGING_RAW,
-    schemas.CREATORS,
-    schemas.VIDEOS,
-    schemas.CONFIG_LOG,
-    schemas.CONTROL_LOG,
-    schemas.DIM_AUTHORS,
-    schemas.DIM_VIDEOS,
-    schemas.DIM_DATE,
-    schemas.FACT_VIDEOS,
-)
-
-# This time does not exist in New York, the zone of the test session.
-START = datetime(2025, 3, 9, 2, 30)
+
+from clipmill.schemas import COUNTERS
+from tests.support.inputs import START
 
 VIDEO_IDS = [7_000_000_000_000_000_001 + n for n in range(30)] + [0, 2**63 - 1]
 AUTHOR_IDS = [6_000_000_000_000_000_001 + n for n in range(12)] + [7]
@@ -65,19 +41,6 @@ TIMES = [
 NOT_OBJECTS = ["", " ", "null", '"gone"', "12", "[]", '[{"id": "1"}]', "{'id': '1'}", '{"id": "1']
 
 
-def write_tables(folder: Path, tables: Mapping[str, Sequence[dict]]) -> str:
-    """Write all input tables. Those not given are empty, and columns not given are null."""
-    for spec in INPUT_TABLES:
-        table = arrow_table(spec, tables.get(spec.name, []))
-        pq.write_table(table, folder / f"{spec.name}.parquet")
-    return str(folder)
-
-
-def arrow_table(spec: TableSpec, rows: Sequence[dict]) -> pa.Table:
-    schema = to_arrow_schema(StructType.fromDDL(schemas.ddl(spec.columns)))
-    return pa.Table.from_pylist(list(rows), schema)
-
-
 class OddTables:
     def __init__(self, seed: int) -> None:
         self.random = random.Random(seed)

@@ -1,15 +1,38 @@
 """Every query that has a SQL definition returns exactly the rows of that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from clipmill.definitions import all_queries, sql_definition
 from tests.support.compare import assert_matches_definition
+from tests.support.inputs import AS_IF_HUGE
+
+QUERIES = {name: query for name, query in all_queries().items() if sql_definition(query)}
+SETTINGS_BY_INPUT = {"sample_dir": {}, "odd_dir": AS_IF_HUGE, "empty_dir": {}}
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected comparisons, run a few at a time because each leaves most cores idle."""
+
+    def compare(name, data_dir, settings):
+        session = spark.newSession()
+        for setting, value in settings.items():
+            session.conf.set(setting, value)
+        assert_matches_definition(session, QUERIES[name], data_dir)
+
+    def start(tables, name):
+        data_dir = request.getfixturevalue(tables)
+        return (tables, name), pool.submit(compare, name, data_dir, SETTINGS_BY_INPUT[tables])
 
-each_defined_query = pytest.mark.parametrize(
-    "query", list(filter(sql_definition, all_queries().values())), ids=lambda query: query.__name__
-)
+    pool = ThreadPoolExecutor(6)
+    selected = (test for test in request.session.items if "comparisons" in test.fixturenames)
+    yield dict(start(**test.callspec.params) for test in selected)
+    pool.shutdown(cancel_futures=True)
 
 
-@each_defined_query
-def test_on_the_sample_tables(spark, data_dir, query):
-    assert_matches_definition(spark, query, data_dir)
+@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("tables", SETTINGS_BY_INPUT)
+def test_query_matches_its_definition(comparisons, tables, name):
+    comparisons[tables, name].result()
