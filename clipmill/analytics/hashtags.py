@@ -108,7 +108,8 @@ def weekly_trend(items: DataFrame) -> DataFrame:
         .withColumn("tag", F.explode(distinct_tags(F.col("names"))))
         .groupBy("tag", "week_start")
         .agg(F.count_distinct("id").alias("videos"))
-        .join(weeks, "week_start")
+        # The calendar bounds this table: it has one row per week.
+        .join(F.broadcast(weeks), "week_start")
         .select(
             "tag",
             "week_start",

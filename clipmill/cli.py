@@ -20,7 +20,7 @@ from clipmill.schemas import CRAWL_ITEMS, CRAWL_RUNS, STAGING_RAW
 from clipmill.session import build_session, concurrently
 from clipmill.sources.catalog import CORE_TABLES, Catalog, existing_tables
 from clipmill.sources.tables import Warehouse, read_distinct, read_table
-from clipmill.streaming.ingest import start_staging
+from clipmill.streaming.ingest import watch_landing
 
 TABLES = (
     *CORE_TABLES,
@@ -69,7 +69,7 @@ def stage(warehouse: Warehouse, landing: str, zone: str) -> None:
 
 def watch(warehouse: Warehouse, landing: str, zone: str, every: str | None) -> None:
     """Stage landing files as a stream, until caught up or continuously."""
-    start_staging(warehouse, landing, every, zone).awaitTermination()
+    watch_landing(warehouse, landing, every, zone)
 
 
 def transform(warehouse: Warehouse, flat_only: bool, batches: int) -> None:

@@ -1,74 +1,145 @@
-"""Discovering what captions are about, in whatever language they are written."""
+"""Discovering what captions are about, in whatever language they are written.
+
+Captions are too short for each word to have a topic of its own, so the model is a mixture of
+unigrams (Nigam et al., 2000), fitted by expectation-maximisation. As in polylingual topic models
+(Mimno et al., 2009), a topic has one distribution for each lexicon: for the words of each
+language, and for the hashtags. Hashtags thus tie the languages together, and neither a language
+nor its filler words can become a topic.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipmill.analytics.snapshots import current_videos
-from clipmill.functions.documents import evaluated_once
 from clipmill.functions.hashtags import caption_terms
-from clipmill.models.features import SEED, store_and_reload
-from clipmill.operators.lineage import materialize
-from clipmill.schemas import CRAWL_ITEMS
-from clipmill.session import parallelism
+from clipmill.models.features import SEED
+from clipmill.operators.lineage import materialize, temporary_table
+from clipmill.schemas import CRAWL_ITEMS, DOUBLE, TEXT, TableSpec, array_of
 from clipmill.sources.tables import Warehouse, read_table
 
-VOCABULARY_SIZE = 2**17
-# A term in more captions than this share says nothing, whichever language it is from.
-MAX_TERM_SHARE = 0.2
+# The model has one weight per topic and term, so this bounds what is sent to every task.
+VOCABULARY_SIZE = 2**18
+# How many uses per topic, spread as in its lexicon, each term is given beforehand.
+PRIOR_USES = 2
+# Nearly equal first weights let the strongest divisions of the captions emerge first.
+INITIAL_SPREAD = 0.01
 TERMS_PER_TOPIC = 8
 
+TOPIC_WEIGHTS = TableSpec("topic_weights", dict(lexicon=TEXT, term=TEXT, weights=array_of(DOUBLE)))
+
+Batches = Iterator[pa.RecordBatch]
+
 
 def topic_mixes(
-    warehouse: Warehouse, items: DataFrame, topics: int, iterations: int = 20
+    warehouse: Warehouse, items: DataFrame, topics: int, iterations: int = 12
 ) -> DataFrame:
-    """Each video's ``topic_mix`` by latent Dirichlet allocation, and its main ``topic``.
+    """Each video's ``topic_mix`` and main ``topic``, with that topic's most telling terms.
 
-    ``topic_terms`` are the main topic's most likely terms. A video without any known term has an
-    even mix, and no main topic.
+    A video without any known term has an even mix, and no main topic. The model is stored.
     """
-    captions = materialize(
-        current_videos(items, caption="text_content")
-        .repartition(parallelism(items.sparkSession), F.xxhash64("video_id"))
-        .sortWithinPartitions("video_id")
-        .select("video_id", F.coalesce(caption_terms(F.col("caption")), F.array()).alias("terms"))
-    )
-    vectorizer = CountVectorizer(
-        inputCol="terms",
-        outputCol="features",
-        vocabSize=VOCABULARY_SIZE,
-        minDF=2,
-        maxDF=max(2, MAX_TERM_SHARE * captions.count()),
-        binary=True,
-    ).fit(captions)
-    vocabulary = vectorizer.vocabulary
-    if vocabulary:
-        lda = LDA(
-            k=topics, maxIter=iterations, subsamplingRate=1.0, learningOffset=1.0, seed=SEED
-        ).fit(vectorizer.transform(captions))
-        model = store_and_reload(warehouse, "caption_topics", PipelineModel([vectorizer, lda]))
-        captions = model.transform(captions)
-        found = vector_to_array(F.col("topicDistribution"))
-        described = lda.describeTopics(TERMS_PER_TOPIC).collect()
-        terms = [[vocabulary[index] for index in topic.termIndices] for topic in sorted(described)]
-    else:
-        found, terms = F.lit([0.0]), [[""]]
-
-    mix = F.col("found")
-    topic = F.when(F.array_max(mix) > 0, F.array_position(mix, F.array_max(mix)) - 1).cast("int")
-    return captions.withColumn("found", evaluated_once(found)).select(
+    indexed, lexicons, terms = _indexed_captions(items)
+    weights = np.random.default_rng(SEED).normal(0, INITIAL_SPREAD, (len(terms), topics))
+    for _ in range(iterations):
+        counts = _expected_counts(indexed, weights)
+        weights = _log_lifts(counts, lexicons)
+
+    model = {
+        "lexicon": pa.array(lexicons, pa.string()),
+        "term": pa.array(terms, pa.string()),
+        "weights": _rows_as_lists(weights),
+    }
+    warehouse[TOPIC_WEIGHTS].replace(warehouse.spark.createDataFrame(pa.table(model)))
+
+    telling = np.argsort(-counts * weights, axis=0)[:TERMS_PER_TOPIC].T
+    descriptions = F.lit([[terms[index] for index in best] for best in telling])
+    mix = F.col("topic_mix")
+    topic = F.when(F.size("terms") > 0, F.array_position(mix, F.array_max(mix)) - 1).cast("int")
+    return indexed.mapInArrow(
+        partial(_with_mixes, weights=weights), f"{indexed.schema.toDDL()}, topic_mix array<double>"
+    ).select(
         "video_id",
         topic.alias("topic"),
-        F.get(F.lit(terms), topic).alias("topic_terms"),
-        F.when(topic.isNull(), F.lit([1 / topics] * topics)).otherwise(mix).alias("topic_mix"),
+        F.get(descriptions, topic).cast(array_of(TEXT)).alias("topic_terms"),
+        mix,
     )
 
 
+def _indexed_captions(items: DataFrame) -> tuple[DataFrame, list[str], list[str]]:
+    """Each video's distinct ``terms`` as numbers; and the lexicon and text of each number."""
+
+    def entry(term: Column) -> Column:
+        lexicon = F.when(term.startswith("#"), "#").otherwise(F.col("language"))
+        return F.concat_ws(" ", lexicon, term)
+
+    entries = F.transform(caption_terms(F.coalesce("caption", F.lit(""))), entry)
+    videos = current_videos(items, caption="text_content", language="text_language")
+    with temporary_table(videos.select("video_id", entries.alias("entries"))) as captions:
+        counter = CountVectorizer(inputCol="entries", vocabSize=VOCABULARY_SIZE, minDF=2)
+        # Equally frequent terms come in any order, which would make the topics differ by run.
+        vocabulary = sorted(counter.fit(captions).vocabulary) or [""]
+        numbering = CountVectorizerModel.from_vocabulary(vocabulary, "entries", "counts")
+        terms = F.unwrap_udt("counts")["indices"].alias("terms")
+        indexed = materialize(numbering.transform(captions).select("video_id", terms))
+    lexicons, _, texts = zip(*(entry.rpartition(" ") for entry in vocabulary))
+    return indexed, list(lexicons), list(texts)
+
+
+def _expected_counts(indexed: DataFrame, weights: np.ndarray) -> np.ndarray:
+    """How many captions of each topic hold each term, under the current weights."""
+    schema = ", ".join(["term bigint", *(f"topic{n} double" for n in range(weights.shape[1]))])
+    per_task = indexed.select("terms").mapInArrow(partial(_count_terms, weights=weights), schema)
+    term, *totals = per_task.groupBy("term").sum(*per_task.columns[1:]).toArrow().columns
+    counts = np.zeros_like(weights)
+    counts[term.to_numpy()] = np.column_stack(totals)
+    return counts
+
+
+def _log_lifts(counts: np.ndarray, lexicons: list[str]) -> np.ndarray:
+    """The log of how much likelier each term is in each topic than in its lexicon as a whole."""
+    names, lexicon = np.unique(np.array(lexicons, dtype=object), return_inverse=True)
+    sizes = _sums_by(lexicon, counts, len(names)) + 1
+    shares = sizes / sizes.sum(axis=1, keepdims=True)
+    prior = PRIOR_USES * counts.shape[1]
+    return np.log((counts / shares[lexicon] + prior) / (counts.sum(axis=1, keepdims=True) + prior))
+
+
+def _count_terms(batches: Batches, weights: np.ndarray) -> Batches:
+    counts = np.zeros_like(weights)
+    for (terms,) in (batch.columns for batch in batches):
+        mixes = _mixes(terms, weights)[terms.value_parent_indices()]
+        counts += _sums_by(terms.flatten(), mixes, len(weights))
+    (used,) = counts.any(axis=1).nonzero()
+    yield pa.record_batch({str(n): values for n, values in enumerate([used, *counts[used].T])})
+
+
+def _with_mixes(batches: Batches, weights: np.ndarray) -> Batches:
+    for batch in batches:
+        yield batch.append_column("topic_mix", _rows_as_lists(_mixes(batch["terms"], weights)))
+
+
+def _mixes(terms: pa.ListArray, weights: np.ndarray) -> np.ndarray:
+    """The probability of each topic, for each list of terms."""
+    scores = _sums_by(terms.value_parent_indices(), weights[terms.flatten()], len(terms))
+    odds = np.exp(scores - scores.max(axis=1, keepdims=True))
+    return odds / odds.sum(axis=1, keepdims=True)
+
+
+def _sums_by(group: np.ndarray | pa.Array, rows: np.ndarray, groups: int) -> np.ndarray:
+    return np.column_stack([np.bincount(group, column, groups) for column in rows.T])
+
+
+def _rows_as_lists(matrix: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(range(0, matrix.size + 1, matrix.shape[1]), matrix.ravel())
+
+
 def caption_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find twelve topics in the captions, and give every video its mix of them."""
     items = read_table(spark, data_dir, CRAWL_ITEMS)

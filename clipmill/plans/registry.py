@@ -95,13 +95,17 @@ def source_backlog(registry: DataFrame, files: DataFrame, staging: DataFrame) ->
     staged = staging.select("file_path", F.lit(True).alias("staged")).distinct()
     path, waiting = F.col("file_path"), F.col("staged").isNull()
     depths = F.sequence(F.lit(1), F.regexp_count(path, F.lit("/")))
-    totals = (
+    patterns = sources.groupBy("folder").agg(F.collect_set("pattern").alias("patterns"))
+    offers = (
         files.distinct()
         .join(staged, "file_path", "left")
         .where(path.contains("/"))
         .withColumn("depth", F.explode(depths))
         .withColumn("folder", F.expr("substring_index(file_path, '/', depth)"))
-        .join(sources.select("folder", "pattern").distinct(), "folder")
+    )
+    totals = (
+        lookup(offers, {"folder": patterns}, spread_by="file_path", how="inner")
+        .withColumn("pattern", F.explode("patterns"))
         .where(matches_glob(base_name(path), F.col("pattern")))
         .groupBy("folder", "pattern")
         .agg(

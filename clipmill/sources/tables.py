@@ -162,9 +162,12 @@ class Table:
         number = max((write.number for write in self._started()), default=0) + 1
         partitions = [self.spec.partition_by] if self.spec.partition_by else []
         rows = self.spec.conform(rows)
-        if layout := [*partitions, *self.spec.sort_by]:
+        if self.spec.sort_by:
             # Ranges split a crowded day or author over many files, and keep files disjoint.
+            layout = [*partitions, *self.spec.sort_by]
             rows = rows.repartitionByRange(*layout).sortWithinPartitions(*layout)
+        elif partitions:
+            rows = rows.hint("rebalance", *partitions)
         (
             rows.write.partitionBy(*partitions)
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")

@@ -13,7 +13,7 @@ from clipmill.operators.ordered import previous, scan, sum_before
 from clipmill.schemas import CRAWL_RUNS, LONG, TEXT, TIME, TableSpec
 from clipmill.sources.tables import Warehouse, read_table
 from clipmill.streaming.replay import Feed, replay
-from clipmill.streaming.runner import DEFERRED_UPSERTS, start_stream, state_settings
+from clipmill.streaming.runner import start_stream
 
 DEVICE, ATTEMPT_ORDER = ("device_id",), ("attempt_id",)
 
@@ -29,6 +29,15 @@ DEVICE_ALERTS = TableSpec(
 )
 FAILURE_STREAKS = TableSpec("failure_streaks", dict(device_id=TEXT, failures=LONG), key=DEVICE)
 
+# Sessions are merged before the shuffle, and their state is kept on disk instead of the heap.
+SESSION_STATE_SETTINGS = {
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def start_device_sessions(
     warehouse: Warehouse, runs: DataFrame, every: str | None = None, gap: str = "30 minutes"
@@ -44,10 +53,8 @@ def start_device_sessions(
         F.count("*").alias("attempts"),
         F.count("failed_step").alias("failures"),
     )
-    settings = {
-        **state_settings(warehouse.spark),
-        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-    }
+    cores = warehouse.spark.sparkContext.defaultParallelism
+    settings = {**SESSION_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(cores)}
     table = warehouse[DEVICE_SESSIONS]
     return start_stream(
         sessions, warehouse, table.spec.name, table.replace, every, "complete", settings

@@ -29,7 +29,7 @@ from clipmill.schemas import (
     TEXT,
     VIDEOS,
 )
-from clipmill.session import concurrently
+from clipmill.session import concurrently, session_settings
 from clipmill.sources.files import list_files, listing_settings, watch_files, write_files
 from clipmill.sources.folders import scratch_folder
 from clipmill.sources.tables import Warehouse, read_table
@@ -58,7 +58,15 @@ def start_staging(
         stage_files(warehouse, unseen_files(warehouse, files), label, zone)
 
     files = watch_files(spark, landing_root, max_files)
-    return start_stream(files, warehouse, "staging", store, every, settings=listing_settings(spark))
+    return start_stream(files, warehouse, "staging", store, every)
+
+
+def watch_landing(
+    warehouse: Warehouse, landing_root: str, every: str | None = None, zone: str = "UTC"
+) -> None:
+    """Run the staging stream until it has caught up, or with ``every`` until it is stopped."""
+    with session_settings(warehouse.spark, listing_settings(warehouse.spark)):
+        start_staging(warehouse, landing_root, every, zone).awaitTermination()
 
 
 def start_transform(
@@ -112,7 +120,7 @@ def stream_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, root = Warehouse.scratch(spark), scratch_folder(spark, "landing")
     for number in range(DELIVERIES):
         write_files(files.where(delivery == number), root)
-        start_staging(warehouse, root).awaitTermination()
+        watch_landing(warehouse, root)
     return warehouse[FILE_LOG].read().drop("total_record")
 
 

@@ -10,16 +10,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clipmill.functions.hashtags import distinct_tags
 from clipmill.functions.times import hours_between
-from clipmill.schemas import CRAWL_ITEMS, DOUBLE, LONG, TEXT, TIME, TableSpec
+from clipmill.operators.lineage import temporary_table
+from clipmill.schemas import CRAWL_ITEMS, DATE, DOUBLE, LONG, TEXT, TIME, TableSpec
 from clipmill.sources.tables import Table, Warehouse, read_table
 from clipmill.streaming.replay import Feed, replay
-from clipmill.streaming.runner import DEFERRED_UPSERTS, start_stream, state_settings
+from clipmill.streaming.runner import DEFERRED_UPSERTS, start_stream
 
 HASHTAG_WINDOWS = TableSpec(
     "hashtag_windows",
     dict(window_start=TIME, tag=TEXT, sightings=LONG, max_play_count=LONG),
     key=("window_start", "tag"),
+    lineage=dict(day=DATE),
+    partition_by="day",
 )
+COUNTED_ITEMS = TableSpec("counted_items", dict(seq=LONG), key=("seq",))
 VIDEO_VELOCITY = TableSpec(
     "video_velocity",
     dict(
@@ -35,6 +39,28 @@ VIDEO_VELOCITY = TableSpec(
 )
 
 
+def window_counts(items: DataFrame, length: str, slide: str) -> DataFrame:
+    """Partial counts of each tag per sliding window, to be summed by ``merged_counts``.
+
+    Tags are counted once per ``slide``, and only those counts are repeated for each window.
+    """
+    slides = (
+        items.withColumn("tag", F.explode(distinct_tags(F.col("names"))))
+        .withColumn("time", F.window("fetched_at", slide)["start"])
+        .groupBy("time", "tag")
+        .agg(F.count("*").alias("sightings"), F.max("play_count").alias("max_play_count"))
+    )
+    return slides.withColumn("window_start", F.window("time", length, slide)["start"]).select(
+        *HASHTAG_WINDOWS.columns, F.col("window_start").cast(DATE).alias("day")
+    )
+
+
+def merged_counts(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("window_start", "tag", "day").agg(
+        F.sum("sightings").alias("sightings"), F.max("max_play_count").alias("max_play_count")
+    )
+
+
 def start_hashtag_windows(
     warehouse: Warehouse,
     items: DataFrame,
@@ -42,25 +68,24 @@ def start_hashtag_windows(
     length: str = "24 hours",
     slide: str = "6 hours",
 ) -> StreamingQuery:
-    """Keep the sightings of each hashtag per sliding window current.
+    """Keep the sightings of each hashtag current, in windows whose length is some whole slides.
 
-    Runs arrive days late and must still count, so there is no watermark. The state, which is the
-    ``seq`` values seen and the open counts, is spread evenly over tasks and kept on disk.
+    Runs arrive days late and must still count, so no watermark could ever close a window. Instead
+    of keeping all of them as state, each batch adds its counts to the stored days it touches.
     """
-    counts = (
-        items.select("seq", "fetched_at", "hashtags", "play_count")
-        .dropDuplicates(["seq"])
-        .withColumn("tag", F.explode(distinct_tags(F.col("hashtags.name"))))
-        .groupBy(F.window("fetched_at", length, slide), "tag")
-        .agg(F.count("*").alias("sightings"), F.max("play_count").alias("max_play_count"))
-        .withColumn("window_start", F.col("window.start"))
-    )
+    windows, counted = warehouse[HASHTAG_WINDOWS], warehouse[COUNTED_ITEMS]
 
-    def store(changed: DataFrame, label: str) -> None:
-        warehouse[HASHTAG_WINDOWS].upsert(changed, label=label, defer=DEFERRED_UPSERTS)
+    def store(batch: DataFrame, label: str) -> None:
+        with temporary_table(counted.lacking(batch.distinct())) as new:
+            starts = new.select(F.window("fetched_at", length, slide)["start"].alias("start"))
+            (days,) = starts.agg(F.collect_set(F.col("start").cast(DATE))).first()
+            stored = windows.read().where(F.col("day").isin(days))
+            counts = merged_counts(window_counts(new, length, slide).unionByName(stored))
+            windows.replace_partitions(counts, label)
+            counted.append(new, label)
 
-    settings = state_settings(warehouse.spark)
-    return start_stream(counts, warehouse, HASHTAG_WINDOWS.name, store, every, "update", settings)
+    sightings = items.selectExpr("seq", "fetched_at", "hashtags.name AS names", "play_count")
+    return start_stream(sightings, warehouse, HASHTAG_WINDOWS.name, store, every)
 
 
 def updated_velocities(stored: Table, items: DataFrame) -> DataFrame:
@@ -113,7 +138,7 @@ def stream_hashtag_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = Feed(items.select("seq", "fetched_at", "hashtags", "play_count"), "seq")
     warehouse = Warehouse.scratch(spark)
     replay(partial(start_hashtag_windows, warehouse, feed.stream), feed.deliver)
-    return warehouse[HASHTAG_WINDOWS].read()
+    return warehouse[HASHTAG_WINDOWS].read().select(*HASHTAG_WINDOWS.columns)
 
 
 def stream_video_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
