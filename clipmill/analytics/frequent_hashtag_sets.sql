@@ -2,7 +2,8 @@ WITH RECURSIVE latest AS (
     SELECT DISTINCT ON (id) * FROM crawl_items WHERE id IS NOT NULL
     ORDER BY fetched_at DESC, seq DESC
 ), uses AS (
-    SELECT *, unnest(list_distinct([lower(h.name) FOR h IN hashtags IF h.name != ''])) AS tag FROM latest
+    SELECT *, unnest(list_distinct([lower(h.name) FOR h IN hashtags IF h.name != ''])) AS tag
+    FROM latest
 ), carried (id, tags, videos) AS (
     SELECT id, []::VARCHAR[], 0::BIGINT FROM latest
     UNION ALL

@@ -11,19 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clipmill.definitions import all_queries
 from clipmill.plans.crawl import RUN_REPORTS, run_crawl
+from clipmill.plans.dimensions import set_categories
 from clipmill.plans.end_to_end import STAR_LOADS, load_staged
 from clipmill.plans.extract import BOTH_LAYOUTS, FLAT_ONLY
 from clipmill.plans.sightings import REJECTED_SIGHTINGS
 from clipmill.plans.staging import FILE_LOG, LANDING_QUARANTINE, run_staging
 from clipmill.plans.transform import PROCESSED_ROWS, flagged_staging, run_transform
-from clipmill.schemas import CRAWL_ITEMS, CRAWL_RUNS, STAGING_RAW
+from clipmill.schemas import CRAWL_ITEMS, CRAWL_RUNS, FACT_VIDEOS, STAGING_RAW
 from clipmill.session import build_session, concurrently
 from clipmill.sources.catalog import CORE_TABLES, Catalog, existing_tables
 from clipmill.sources.tables import Warehouse, read_distinct, read_table
-from clipmill.streaming.ingest import watch_landing
+from clipmill.streaming.ingest import ENRICHED_FACTS, watch_landing
 
 TABLES = (
-    *CORE_TABLES,
+    *(ENRICHED_FACTS if spec is FACT_VIDEOS else spec for spec in CORE_TABLES),
     RUN_REPORTS,
     FILE_LOG,
     LANDING_QUARANTINE,
@@ -35,6 +36,7 @@ TABLES = (
 ARGUMENTS = {
     "warehouse": dict(help="the folder that holds the warehouse's tables"),
     "data": dict(help="a folder of input tables, each as NAME.parquet"),
+    "labels": dict(help="a Parquet table of author_id and author_category, one row per author"),
     "landing": dict(help="the root of the landing files"),
     "name": dict(help="a query; see the list command"),
     "root": dict(help="the folder below which the databases are kept"),
@@ -82,6 +84,11 @@ def load(warehouse: Warehouse) -> None:
     load_staged(warehouse, with_entities=True)
 
 
+def label(warehouse: Warehouse, labels: str) -> None:
+    """Set the categories of known authors."""
+    set_categories(warehouse, warehouse.spark.read.parquet(labels))
+
+
 def run(warehouse: Warehouse, landing: str, zone: str) -> None:
     """Stage, transform and load, one after the other."""
     stage(warehouse, landing, zone)
@@ -135,6 +142,7 @@ COMMANDS = {
     "watch": (watch, "warehouse", "landing", "--zone", "--every"),
     "transform": (transform, "warehouse", "--flat-only", "--batches"),
     "load": (load, "warehouse"),
+    "label": (label, "warehouse", "labels"),
     "run": (run, "warehouse", "landing", "--zone"),
     "compact": (compact, "warehouse"),
     "sql": (sql, "warehouse", "statement", "--out"),

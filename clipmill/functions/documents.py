@@ -49,14 +49,16 @@ def parse_object(text: Column, paths: Iterable[str]) -> Column:
 def parse_array(text: Column) -> Column:
     """The text of each element; null unless all of the text is one JSON array.
 
-    Exactly the elements that are objects start with a brace.
+    Exactly the elements that are objects start with a brace. They keep the order of their keys
+    and all digits of their integers; fractions keep the precision of a double.
     """
 
     def elements(kind: str) -> Column:
         return _parse_whole(text, f"array<{kind}>", "[%d]", lambda seal: F.get(seal, 0))[0]
 
     def requoted(element: Column, value: Column) -> Column:
-        return F.when(F.schema_of_variant(value) == "STRING", F.to_json(value)).otherwise(element)
+        misleading = element.startswith("{") & (F.schema_of_variant(value) == "STRING")
+        return F.when(misleading, F.to_json(value)).otherwise(element)
 
     # Spark unquotes the elements that are strings, which matters only if one starts with a brace.
     ambiguous = text.contains('"{') | text.contains('"\\u007')

@@ -26,30 +26,31 @@ def expected_plays(warehouse: Warehouse, items: DataFrame) -> DataFrame:
 
     None of the video's own counters is a feature. The videos of the newest two weeks are held out.
     """
-    age = hours_between(from_epoch_seconds(F.col("create_time")), F.col("fetched_at"))
-    features = {
-        "followers": _log(F.col("author_meta.fans")),
-        "posts": _log(F.col("author_meta.video")),
-        "verified": F.col("author_meta.verified"),
-        "age": _log(age),
-        "age_squared": _log(age) ** 2,
-        "duration": _log(F.col("video_meta.duration")),
-        "tags": _log(F.array_size("hashtags")),
-        "own_sound": F.col("music_meta.music_original"),
-        "paid": F.col("is_ad") | F.col("is_sponsored"),
-    }
+    described = current_videos(
+        items,
+        plays="play_count",
+        posted="create_time",
+        fetched_at="fetched_at",
+        followers="author_meta.fans",
+        posts="author_meta.video",
+        duration="video_meta.duration",
+        tags=F.array_size("hashtags.name"),
+        verified="author_meta.verified",
+        own_sound="music_meta.music_original",
+        paid=F.col("is_ad") | F.col("is_sponsored"),
+    )
     videos, newest = materialize_and_measure(
-        current_videos(items, posted="create_time", plays="play_count", **features).where(
-            "posted IS NOT NULL AND plays >= 0"
-        ),
-        F.max("posted"),
+        described.where("posted IS NOT NULL AND plays >= 0"), F.max("posted")
     )
+    log_age = _log(hours_between(from_epoch_seconds(F.col("posted")), F.col("fetched_at")))
+    amounts = (_log(F.col(name)) for name in ("followers", "posts", "duration", "tags"))
+    flags = map(F.col, ("verified", "own_sound", "paid"))
     recent = F.try_subtract(F.lit(newest), F.col("posted")) < TEST_PERIOD_SECONDS
     examples = videos.select(
         "video_id",
         F.when(recent, "test").otherwise("train").alias("split"),
         F.log1p("plays").alias("label"),
-        feature_vector(*map(F.col, features)).alias("features"),
+        feature_vector(log_age, log_age**2, *amounts, *flags).alias("features"),
     )
     training = examples.where("split = 'train'")
     scored = _regress(warehouse, "expected_plays", training, examples)

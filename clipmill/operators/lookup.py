@@ -7,17 +7,17 @@ meet them. The salt is the hash of a ``spread_by`` column, so a retried task mak
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clipmill.operators.skew import SAMPLES_PER_BLOCK, block_sample
 from clipmill.session import parallelism
 
-MAX_SALTS = 2_048
-
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
@@ -25,22 +25,6 @@ def fits_broadcast(table: DataFrame) -> bool:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
-def salt_counts(rows: DataFrame, keys: Sequence[str]) -> dict[str, Column]:
-    """Per key column, the number of tasks over which each of its values must be spread.
-
-    The hot values, null included, are found in one pass and bounded memory (Misra-Gries). There
-    are at most ``MAX_SALTS`` per column, some of them false alarms, which cost little.
-    """
-    if not keys:
-        return {}
-    salts = min(4 * parallelism(rows.sparkSession), MAX_SALTS)
-    hashes = rows.select(*(F.xxhash64(key).alias(key) for key in keys))
-    return {
-        key: F.when(F.xxhash64(key).isin(hot), salts).otherwise(1)
-        for key, hot in zip(keys, hashes.freqItems(list(keys), 1 / salts).first())
-    }
-
-
 def lookup(
     rows: DataFrame,
     tables: Mapping[str, DataFrame],
@@ -50,14 +34,13 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to each of ``tables``, which maps a key column to a table unique in it.
 
-    Finding the hot keys takes a pass over ``rows``; if that is costly, name a cheaper table with
-    the same keys as ``hot_in``.
+    The hot keys are found by counting and sampling ``rows``; if that is costly, name a cheaper
+    table with the same keys as ``hot_in``.
     """
     large = [key for key, table in tables.items() if not fits_broadcast(table)]
-    salts = salt_counts(rows if hot_in is None else hot_in, large)
     # The shuffles come first, while the rows are still narrow.
-    for key in large:
-        rows = _salted_join(_salted(rows, salts[key], spread_by), tables[key], key, salts[key], how)
+    for salting in _saltings(rows if hot_in is None else hot_in, large):
+        rows = salting.join(salting.spread(rows, spread_by), tables[salting.key], how)
     for key, table in tables.items():
         if key not in large:
             rows = rows.join(F.broadcast(table), key, how)
@@ -74,31 +57,55 @@ def repeated_lookup(
     """
 
     @cache
-    def prepared() -> tuple[DataFrame, Column]:
-        salts = salt_counts(rows, [key])[key]
+    def prepared() -> tuple[_Salting, DataFrame]:
+        (salting,) = _saltings(rows, [key])
         placed = (
-            _salted(rows, salts, spread_by)
-            .repartition(parallelism(rows.sparkSession), key, "_salt")
-            .sortWithinPartitions(key, "_salt")
+            salting.spread(rows, spread_by)
+            .repartition(parallelism(rows.sparkSession), *salting.join_columns)
+            .sortWithinPartitions(*salting.join_columns)
             .persist()
         )
         cleanup.callback(placed.unpersist)
-        return placed, salts
+        return salting, placed
 
     def join(table: DataFrame) -> DataFrame:
         if fits_broadcast(table):
             return rows.join(F.broadcast(table), key)
-        placed, salts = prepared()
-        return _salted_join(placed, table, key, salts, "inner")
+        salting, placed = prepared()
+        return salting.join(placed, table, "inner")
 
     with ExitStack() as cleanup:
         yield join
 
 
-def _salted(rows: DataFrame, salts: Column, spread_by: str) -> DataFrame:
-    return rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts).cast("int"))
+class _Salting:
+    """Gives each hot value of a key, null included, one salt for every block that it fills."""
 
+    def __init__(self, key: str, sampled_hashes: Iterable[int]) -> None:
+        blocks = {code: n // SAMPLES_PER_BLOCK for code, n in Counter(sampled_hashes).items()}
+        self._salts_by_hash = {code: filled + 1 for code, filled in blocks.items() if filled}
+        self.key = key
+        self.join_columns = [key, "_salt"] if self._salts_by_hash else [key]
 
-def _salted_join(rows: DataFrame, table: DataFrame, key: str, salts: Column, how: str) -> DataFrame:
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return rows.join(repeated, [key, "_salt"], how).drop("_salt")
+    def spread(self, rows: DataFrame, spread_by: str) -> DataFrame:
+        return rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), self._salts()).cast("int"))
+
+    def join(self, spread_rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
+        if self._salts_by_hash:
+            table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._salts() - 1)))
+        return spread_rows.join(table, self.join_columns, how).drop("_salt")
+
+    def _salts(self) -> Column:
+        hashes, counts = list(self._salts_by_hash), list(self._salts_by_hash.values())
+        if not hashes:
+            return F.lit(1)
+        code = F.xxhash64(self.key)
+        count = F.map_from_arrays(F.lit(hashes), F.lit(counts))[code]
+        return F.when(code.isin(hashes), count).otherwise(1)
+
+
+def _saltings(rows: DataFrame, keys: Sequence[str]) -> list[_Salting]:
+    if not keys:
+        return []
+    sample = block_sample(rows.select(*(F.xxhash64(key).alias(key) for key in keys))).collect()
+    return [_Salting(key, (row[key] for row in sample)) for key in keys]

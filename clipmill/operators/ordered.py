@@ -16,15 +16,7 @@ from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from clipmill.session import parallelism
-
-# A group of about this many rows or fewer is never worth cutting.
-MIN_BLOCK_ROWS_SETTING = "spark.clipmill.minBlockRows"
-DEFAULT_MIN_BLOCK_ROWS = 10_000
-
-BLOCKS_PER_TASK = 16
-MAX_BLOCKS = 8_192
-SAMPLES_PER_BLOCK = 16
+from clipmill.operators.skew import SAMPLES_PER_BLOCK, block_sample
 
 # The block of all rows whose group is not cut.
 UNCUT = -1
@@ -111,8 +103,7 @@ class OrderedGroups:
         self._place = F.struct(self._group_hash.alias("group_hash"), *order)
         places = rows.select(self._place.alias("place"))
         self._place_type = places.schema["place"].dataType
-        setting = rows.sparkSession.conf.get(MIN_BLOCK_ROWS_SETTING, str(DEFAULT_MIN_BLOCK_ROWS))
-        self._cuts = _sample_cuts(places, min_block_rows or int(setting))
+        self._cuts = _sample_cuts(places, min_block_rows)
 
     def with_block(self, rows: DataFrame, name: str) -> DataFrame:
         """``rows`` with a block number that rises along each cut group, and else is ``UNCUT``."""
@@ -141,7 +132,7 @@ class OrderedGroups:
             .drop(*columns)
         )
         totals = (c.combine(F.col(n), F.col(f"_{n}")).alias(n) for n, c in columns.items())
-        # Each cut adds at most two blocks, so at most 2 * MAX_BLOCKS rows are broadcast.
+        # Each cut adds at most two blocks, so ``skew.MAX_BLOCKS`` bounds what is broadcast.
         return (
             self._inside(placed, [*self._keys, "_block"], columns)
             .join(F.broadcast(carried), ["_block", "_group"], "left")
@@ -198,17 +189,10 @@ def exact_median(
     return middle.groupBy(*keys).agg(F.avg(value).alias(name))
 
 
-def _sample_cuts(places: DataFrame, min_block_rows: int) -> list[Row]:
+def _sample_cuts(places: DataFrame, min_block_rows: int | None) -> list[Row]:
     """The ``group_hash`` and ``json`` of one place per block's worth of rows in a single group."""
-    size = places.count()
-    wanted = min(BLOCKS_PER_TASK * parallelism(places.sparkSession), MAX_BLOCKS)
-    samples = SAMPLES_PER_BLOCK * min(wanted, size // min_block_rows)
-    if not samples:
-        return []
     sample = (
-        places.sample(min(1.0, samples / size), seed=0)
-        .orderBy("place")
-        .limit(SAMPLES_PER_BLOCK * MAX_BLOCKS)
+        block_sample(places, min_block_rows)
         .select("place.group_hash", F.to_json("place").alias("json"))
         .collect()
     )

@@ -4,7 +4,8 @@ WITH pending AS (
     SELECT id AS staging_id,
            doc ->> '$.creator.id' AS creator_id,
            doc ->> '$.creator.name' AS name,
-           TRY_CAST(regexp_extract(doc ->> '$.creator.followers', '^[0-9]+') AS BIGINT) AS followers,
+           TRY_CAST(regexp_extract(doc ->> '$.creator.followers', '^[0-9]+') AS BIGINT)
+               AS followers,
            (doc -> '$.creator')::VARCHAR AS extra
     FROM pending
     WHERE creator_id IS NOT NULL

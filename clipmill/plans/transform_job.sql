@@ -5,7 +5,8 @@ WITH pending AS (
            doc ->> '$.id' AS video_id,
            doc ->> '$.creator.id' AS creator_id,
            doc ->> '$.creator.name' AS name,
-           TRY_CAST(regexp_extract(doc ->> '$.creator.followers', '^[0-9]+') AS BIGINT) AS followers,
+           TRY_CAST(regexp_extract(doc ->> '$.creator.followers', '^[0-9]+') AS BIGINT)
+               AS followers,
            doc ->> '$.title' AS title,
            doc ->> '$.description' AS description,
            try_strptime(

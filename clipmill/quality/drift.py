@@ -84,7 +84,8 @@ def _typed_paths(shape: tuple | frozenset, path: str) -> Iterator[tuple[bytes, s
     for child in shape:
         step, inner = (f".{child[0]}", child[1]) if isinstance(shape, tuple) else ("[]", child)
         is_scalar = isinstance(inner, type)
-        yield (path + step).encode(errors="replace"), JSON_TYPES[inner if is_scalar else type(inner)]
+        kind = JSON_TYPES[inner if is_scalar else type(inner)]
+        yield (path + step).encode(errors="replace"), kind
         if not is_scalar:
             yield from _typed_paths(inner, path + step)
 

@@ -11,6 +11,9 @@ from clipmill.functions.hashtags import distinct_tags
 from clipmill.schemas import CRAWL_ITEMS, FACT_VIDEOS
 from clipmill.sources.tables import read_table
 
+# The tasks' sketches are first merged in this many groups, so that no task receives them all.
+MERGERS = 256
+
 
 def play_quantiles(facts: DataFrame, percents: Sequence[int], rank_error: float) -> DataFrame:
     """Percentiles of each day's play counts, off by at most ``rank_error`` of the day's rows."""
@@ -35,10 +38,16 @@ def heavy_tags(items: DataFrame, share: float, error: float) -> DataFrame:
     half the allowed error, and the cut is made in the middle of the allowed band.
     """
     cut = share - error / 2
-    top = F.expr(f"approx_top_k(tag, {int(1 / (share - error))}, {int(8 / error)})")
+    counters, most = int(8 / error), int(1 / (share - error))
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {most})")
     return (
         items.select(F.explode(distinct_tags(F.col("hashtags.name"))).alias("tag"))
-        .agg(top.alias("top"), F.count("*").alias("total_uses"))
+        .withColumn("merger", F.spark_partition_id() % MERGERS)
+        .groupBy("merger")
+        .agg(F.expr(f"approx_top_k_accumulate(tag, {counters}) AS sketch"), F.count("*").alias("n"))
+        # Without a group, an empty input would make Spark combine no sketches, which fails.
+        .groupBy(F.lit("all"))
+        .agg(top.alias("top"), F.sum("n").alias("total_uses"))
         .select(F.inline("top").alias("tag", "approx_uses"), "total_uses")
         .where(F.col("approx_uses") >= cut * F.col("total_uses"))
     )

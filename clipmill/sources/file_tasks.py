@@ -20,10 +20,13 @@ Batches = Iterator[pa.RecordBatch]
 MAX_NAME_LENGTH = 240
 CONTINUED = "%-/"
 CHUNK_BYTES = 8 << 20
+# Text that goes on for longer than this without ending an array element is taken as corrupt.
+MAX_ELEMENT_BYTES = 256 << 20
+IS_PUNCTUATION = bytes(code in b'",[]{}' for code in range(256))
 
 # In a listing, folders are the entries without a size.
 LISTING = pa.schema({"stored_path": pa.string(), "size": pa.int64()})
-CONTENTS = pa.schema({"file_path": pa.string(), "content": pa.binary()})
+CONTENTS = pa.schema({"file_path": pa.string(), "part": pa.int32(), "content": pa.binary()})
 PIECES = pa.schema({"file_path": pa.string(), "block": pa.int32(), "piece": pa.string()})
 
 
@@ -48,10 +51,10 @@ class Folder:
     def __init__(self, uri: str) -> None:
         self.system, self.root = fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
 
-    def read(self, path: str) -> Iterator[bytes]:
+    def read(self, path: str, chunk_bytes: int = CHUNK_BYTES) -> Iterator[bytes]:
         with self.system.open_input_file(self.root + path) as source:
-            for start in range(0, source.size(), CHUNK_BYTES):
-                yield source.read(min(CHUNK_BYTES, source.size() - start))
+            for start in range(0, source.size(), chunk_bytes):
+                yield source.read(min(chunk_bytes, source.size() - start))
 
     def write(self, path: str, chunks: Iterable[bytes]) -> None:
         """Write under a hidden name and rename, so that a lost task leaves no partial file."""
@@ -104,17 +107,18 @@ def list_below(listing: Batches, root: str) -> Batches:
             yield pa.RecordBatch.from_pylist(folder.entries(path, True), LISTING)
 
 
-def read_files(listing: Batches, root: str) -> Batches:
-    """Turn rows of (file_path, stored_path) into rows of (file_path, content)."""
+def read_files(listing: Batches, root: str, part_bytes: int) -> Batches:
+    """Turn rows of (file_path, stored_path) into rows of (file_path, part, content)."""
     folder = Folder(root)
-    files, held = [], 0
+    parts, held = [], 0
     for file_path, path in _rows(listing):
-        files.append({"file_path": file_path, "content": b"".join(folder.read(path))})
-        held += len(files[-1]["content"])
-        if held >= CHUNK_BYTES:
-            yield pa.RecordBatch.from_pylist(files, CONTENTS)
-            files, held = [], 0
-    yield pa.RecordBatch.from_pylist(files, CONTENTS)
+        for part, content in enumerate(_array_parts(folder.read(path, part_bytes))):
+            parts.append({"file_path": file_path, "part": part, "content": content})
+            held += len(content)
+            if held >= CHUNK_BYTES:
+                yield pa.RecordBatch.from_pylist(parts, CONTENTS)
+                parts, held = [], 0
+    yield pa.RecordBatch.from_pylist(parts, CONTENTS)
 
 
 def write_files(files: Batches, root: str) -> Batches:
@@ -158,6 +162,31 @@ def _stored_name(name: str) -> str:
     return CONTINUED.join(re.sub("^[._]", lambda c: f"%{ord(c[0]):X}", piece) for piece in pieces)
 
 
+def _array_parts(chunks: Iterator[bytes]) -> Iterator[bytes]:
+    """The text of a JSON array as shorter arrays, about one per chunk. Nothing is validated."""
+    text = next(chunks, b"")
+    for chunk in chunks:
+        if cut := _last_outer_comma(text):
+            yield text[:cut] + b"]"
+            text = b"[" + text[cut + 1 :]
+        elif len(text) > MAX_ELEMENT_BYTES:
+            text = b""
+            break
+        text += chunk
+    yield text
+
+
+def _last_outer_comma(text: bytes) -> int:
+    """The place of the last comma outside strings and one level deep; 0 if there is none."""
+    unescaped = text.replace(b"\\\\", b"__").replace(b'\\"', b"__")
+    places = np.flatnonzero(np.frombuffer(unescaped.translate(IS_PUNCTUATION), bool))
+    marks = np.frombuffer(unescaped, np.uint8)[places]
+    outside = np.cumsum(marks == ord('"')) % 2 == 0
+    steps = np.isin(marks, list(b"[{")).astype(int) - np.isin(marks, list(b"]}"))
+    depths = np.cumsum(steps * outside)
+    return places[(marks == ord(",")) & outside & (depths == 1)].max(initial=0)
+
+
 def _runs(records: Batches, separator: bytes) -> Iterator[tuple[str, int, bytes]]:
     """The joined records of each stretch of rows that are equal in file and block."""
     for batch in records:

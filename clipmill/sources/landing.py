@@ -11,14 +11,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipmill.functions.documents import parse_array, with_json_fields
+from clipmill.operators.lineage import materialize, materialize_and_measure
+from clipmill.operators.lookup import lookup
+from clipmill.operators.ordered import group_sum, scan, sum_before
 from clipmill.schemas import LANDING_FILES
+from clipmill.session import parallelism
 from clipmill.sources import files, folders
 from clipmill.sources.file_tasks import Framing
 from clipmill.sources.tables import read_table
 
-# Each item has a line of its own, which lets ``read_arrays`` split a file among tasks.
+# Each item has a line of its own, which lets ``read_back`` split a file among tasks.
 JSON_ARRAY = Framing(b"[", b",\n", b"]")
 
+# A larger file than this is cut into parts of about this size, which are parsed side by side.
+PART_BYTES_SETTING = "spark.clipmill.landingPartBytes"
+DEFAULT_PART_BYTES = 4 << 20
+
 
 def write_arrays(items: DataFrame, root: str, order: Sequence[str]) -> None:
     """Write the ``item`` structs of each ``file_path`` as one UTF-8 JSON array, nulls kept.
@@ -29,7 +37,7 @@ def write_arrays(items: DataFrame, root: str, order: Sequence[str]) -> None:
     files.write_records(items, root, record, order, JSON_ARRAY)
 
 
-def read_arrays(spark: SparkSession, root: str, item_type: str) -> DataFrame:
+def read_back(spark: SparkSession, root: str, item_type: str) -> DataFrame:
     """Read the output of ``write_arrays`` as ``file_path``, ``place`` and ``item``.
 
     ``place`` sorts a file's items. An empty array gives one row, with a null item.
@@ -42,15 +50,67 @@ def read_arrays(spark: SparkSession, root: str, item_type: str) -> DataFrame:
     )
 
 
+def parse_files(texts: DataFrame) -> DataFrame:
+    """Each ``file_text`` with its ``elements``, null unless it is an array, from ``first_pos``."""
+    return _parsed(texts).select("file_path", "file_text", F.lit(0).alias("first_pos"), "elements")
+
+
+def read_arrays(listing: DataFrame, root: str) -> DataFrame:
+    """``parse_files`` for listed files of any size, from any writer.
+
+    A large file gives several rows if it is an array, and else one. Either way it has no text.
+    """
+    limit = int(listing.sparkSession.conf.get(PART_BYTES_SETTING, str(DEFAULT_PART_BYTES)))
+    is_large = F.col("size") > limit
+    listing, large_files = materialize_and_measure(listing, F.count_if(is_large))
+    arrays = parse_files(files.read_files(listing.where(~is_large), root, limit))
+    if not large_files:
+        return arrays
+    parts = _parse_parts(files.read_files(listing.where(is_large), root, limit))
+    return arrays.unionByName(parts, allowMissingColumns=True)
+
+
+def _parsed(texts: DataFrame) -> DataFrame:
+    decoded = texts.withColumn("file_text", F.try_validate_utf8("file_text"))
+    return decoded.withColumn("elements", parse_array(F.col("file_text")))
+
+
+def _parse_parts(texts: DataFrame) -> DataFrame:
+    """A file is an array if all its parts are, and no cut has left an empty one."""
+    parts = materialize(
+        _parsed(texts.repartition(parallelism(texts.sparkSession), "file_path", "part"))
+        .drop("file_text")
+        .withColumn("length", F.array_size("elements"))
+    )
+    length, key = F.zeroifnull("length"), F.struct("file_path", "part").alias("key")
+    places = scan(
+        parts.drop("elements"),
+        ["file_path"],
+        ["part"],
+        before=sum_before(length),
+        parts=group_sum(F.lit(1)),
+        filled=group_sum((length > 0).cast("int")),
+    ).select(key, F.expr("int(before) AS first_pos"), F.expr("parts IN (1, filled) AS is_whole"))
+    return (
+        lookup(parts.select("*", key), {"key": materialize(places)}, spread_by="part")
+        .where("is_whole OR part = 0")
+        .selectExpr("file_path", "first_pos", "IF(is_whole, elements, NULL) AS elements")
+    )
+
+
+def with_elements(arrays: DataFrame) -> DataFrame:
+    """One row per ``element`` at its ``pos``, or a single row with neither if there are none."""
+    exploded = arrays.select("*", F.posexplode_outer("elements").alias("pos", "element"))
+    return exploded.withColumn("pos", F.expr("first_pos + pos")).drop("first_pos", "elements")
+
+
 def read_typed(spark: SparkSession, root: str, fields: Mapping[str, tuple[str, str]]) -> DataFrame:
     """``file_path``, ``pos`` and the declared ``fields`` of every object in every file's array.
 
-    The files may come from any writer. A corrupt one gives no rows.
+    A corrupt file gives no rows.
     """
-    contents = files.read_files(files.list_files(spark, root), root)
-    elements = F.posexplode_outer(parse_array(F.col("file_text"))).alias("pos", "item")
-    objects = contents.select("file_path", elements).where(F.col("item").startswith("{"))
-    return with_json_fields(objects, "item", fields)
+    elements = with_elements(read_arrays(files.list_files(spark, root), root).drop("file_text"))
+    return with_json_fields(elements.where(F.col("element").startswith("{")), "element", fields)
 
 
 def restore_archive(spark: SparkSession, data_dir: str) -> str:

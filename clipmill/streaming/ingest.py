@@ -14,7 +14,7 @@ from clipmill.functions.times import date_key
 from clipmill.operators.lookup import lookup
 from clipmill.plans.extract import FLAT_ONLY, Layout, pending_rows
 from clipmill.plans.sightings import from_items, quarantine
-from clipmill.plans.staging import FILE_LOG, finish_stopped_batch, stage_files, unseen_files
+from clipmill.plans.staging import FILE_LOG, stage_files
 from clipmill.plans.star import to_facts
 from clipmill.plans.transform import merge_creators_and_videos
 from clipmill.schemas import (
@@ -53,9 +53,7 @@ def start_staging(
     def store(files: DataFrame, label: str) -> None:
         # A file of no bytes starts a micro-batch, but Spark gives no row for it.
         empty = list_files(spark, landing_root).where("size = 0")
-        files = files.union(empty.select("file_path", F.lit("")))
-        finish_stopped_batch(warehouse)
-        stage_files(warehouse, unseen_files(warehouse, files), label, zone)
+        stage_files(warehouse, files.union(empty), landing_root, label, zone)
 
     files = watch_files(spark, landing_root, max_files)
     return start_stream(files, warehouse, "staging", store, every)

@@ -13,11 +13,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from clipmill import schemas
-from clipmill.operators.ordered import MIN_BLOCK_ROWS_SETTING
+from clipmill.operators.skew import MIN_BLOCK_ROWS_SETTING
 from clipmill.schemas import TableSpec
+from clipmill.sources.landing import PART_BYTES_SETTING
 
 # With these settings, small tables get the plans that are meant for huge ones.
-AS_IF_HUGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", MIN_BLOCK_ROWS_SETTING: "1"}
+AS_IF_HUGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    MIN_BLOCK_ROWS_SETTING: "1",
+    PART_BYTES_SETTING: "7",
+}
 
 # This time does not exist in New York, the zone of the test session.
 START = datetime(2025, 3, 9, 2, 30)

@@ -142,7 +142,7 @@ class OddTables:
 
     def item(self, seq: int) -> dict:
         measures = {name: self.counter() for name in ("following", "fans", "heart", "video")}
-        codes = {name: self.pick(["1", "2", "", "unknown"]) for name in ("city_code", "location_id")}
+        codes = {key: self.pick(["1", "2", "", "unknown"]) for key in ("city_code", "location_id")}
         payload = self.holes(
             id=self.id_text(VIDEO_IDS),
             text_content=self.pick([*TEXTS, *TEXTS, "#A #a #b", "é" * 33_000 + " #end"]),

@@ -18,7 +18,7 @@ from clipmill.schemas import (
 from clipmill.session import session_settings
 from clipmill.sources import files
 from clipmill.sources.datasets import export_datasets, read_datasets
-from clipmill.sources.landing import read_arrays
+from clipmill.sources.landing import read_back
 from clipmill.sources.tables import read_distinct, read_table
 from tests.support.compare import rows_of
 from tests.support.inputs import START, attempt, frame, item
@@ -59,20 +59,21 @@ def test_a_huge_run_is_written_and_read_by_many_tasks_in_order(spark, as_if_huge
         (text,) = land(landing, [attempt(1)], [item(int(i), i) for i in reversed(ids)]).values()
     assert [element["id"] for element in json.loads(text)] == ids
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "50k"}):
-        read = read_arrays(spark, str(landing), "id string")
+        read = read_back(spark, str(landing), "id string")
         assert read.rdd.getNumPartitions() > 1
         assert [row.item.id for row in read.orderBy("place").collect()] == ids
 
 
 def test_any_path_comes_back_and_none_leaves_the_root(spark, tmp_path):
-    names = ["/a/b", "/../../x", "rel/x", "//x", "/_a/.b", "/c:1/50%+ %41", "/é/[*]?", "/" + "d" * 600]
+    names = ["/a/b", "/../../x", "rel/x", "//x", "/_a/.b", "/c:1/50%+ %41", "/é/[*]?", "d" * 600]
     given = frame(LANDING_FILES, [dict(file_path=f"{n}.json", file_text=n) for n in names])
     root = tmp_path / "outer" / "the root"
     files.write_files(given, str(root))
 
     expected = rows_of(given, "file_path", "file_text")
     assert all(root in path.parents for path in tmp_path.rglob("*.json"))
-    assert rows_of(files.read_files(files.list_files(spark, str(root)), str(root))) == expected
+    read = files.read_files(files.list_files(spark, str(root)), str(root), part_bytes=1000)
+    assert rows_of(read, "file_path", "file_text") == expected
     scanned = files.scan_files(spark, str(root), "text", "value string")
     assert rows_of(scanned, "file_path", "value") == expected
 

@@ -1,7 +1,6 @@
 """Column functions. The JSON here is made up for the tests, and much of it corrupted on purpose."""
 
 import json
-import random
 from datetime import date
 
 import pyarrow as pa
@@ -9,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clipmill.functions import documents, hashtags, run_files, text, times
+from tests.support.damaged_json import damaged_copies, strictly_parsed
 from tests.support.inputs import START
 
 
@@ -31,23 +31,6 @@ def check(apply):
     return run
 
 
-def damaged_copies(document: str, count: int = 3000) -> set[str]:
-    chance = random.Random(0)
-    copies = {document, f" {document}\n", document * 2, f"{document},{document}", "", "null", "1"}
-    while len(copies) < count:
-        place, cut = chance.randrange(len(document) + 1), chance.choice([0, 1, 1, 2, 500])
-        insert = chance.choice([*"{}[]\",:\\'\t 0-.ex", "", "", "NaN", "/**/"])
-        copies.add(document[:place] + insert + document[place + cut :])
-    return copies
-
-
-def strictly_parsed(document: str):
-    try:
-        return json.loads(document, parse_constant=int)
-    except ValueError:
-        return ValueError
-
-
 OBJECT = '{"id": "7", "skipped": [1.5, {"x": "a\\"b"}], "creator": {"name": "é", "n": null}}'
 ARRAY = '[{"id": 7311123522245589539, "n": 12.0}, null, "{}", "\\u007b", [{}], {"t": "😂\\n"}]'
 

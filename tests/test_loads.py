@@ -28,9 +28,13 @@ from clipmill.schemas import (
     FACT_VIDEOS,
     STAGING_RAW,
 )
+from clipmill.session import session_settings
+from clipmill.sources.files import list_files
+from clipmill.sources.landing import read_arrays, with_elements
 from clipmill.sources.tables import Warehouse, read_table
 from tests.support.compare import contents, rows_of
-from tests.support.inputs import at, frame, item
+from tests.support.damaged_json import damaged_copies
+from tests.support.inputs import AS_IF_HUGE, at, frame, item
 from tests.support.stops import stopped_while_writing
 
 NOVEMBER, DECEMBER = "edge_run_30112025T070000Z.json", "edge_run_01122025T070000Z.json"
@@ -70,6 +74,21 @@ def test_bad_files_and_elements_are_set_aside_once(warehouse, landing):
     assert rows_of(warehouse[STAGING_RAW].read(), "device_id", "raw_json") == [("a", "{}")]
 
 
+def test_files_read_in_parts_equal_files_read_whole(spark, landing):
+    array = r'[{"a": [1, 2], "b": "x,\"],\\"}, null, "é,😂", [3, [4]], {}, 5]'
+    for number, text in enumerate([*damaged_copies(array, 1500), "[          ]", "[1,       ]"]):
+        (landing / f"{number}.json").write_text(text, encoding="utf-8")
+
+    def read():
+        arrays = read_arrays(list_files(spark, str(landing)), str(landing))
+        flagged = arrays.selectExpr("*", "elements IS NULL AS corrupt")
+        return rows_of(with_elements(flagged), "file_path", "corrupt", "pos", "element")
+
+    with session_settings(spark, AS_IF_HUGE):
+        in_parts = read()
+    assert in_parts == read()
+
+
 @pytest.mark.parametrize(
     "stop",
     [STAGING_JOURNAL, STAGING_RAW, FILE_LOG, LOAD_JOURNAL, DIM_VIDEOS, FACT_VIDEOS, STAR_LOADS],
@@ -114,7 +133,8 @@ def test_hand_set_categories_outlive_later_merges(warehouse):
 
 
 def test_entities_do_not_depend_on_batch_borders(spark, warehouse, odd_dir):
-    sightings, at_once = from_items(read_table(spark, odd_dir, CRAWL_ITEMS)), Warehouse.scratch(spark)
+    sightings = from_items(read_table(spark, odd_dir, CRAWL_ITEMS))
+    at_once = Warehouse.scratch(spark)
     load_entities(at_once, sightings)
     for batch in ("seq < 300", "seq >= 300"):
         load_entities(warehouse, sightings.where(batch))

@@ -23,7 +23,7 @@ def reported(warehouse):
     return dict(rows_of(warehouse[MODEL_METRICS].read(), "metric", "value"))
 
 
-def test_categories_beat_the_commonest_label_without_seeing_test_labels(spark, warehouse, large_dir):
+def test_categories_beat_the_commonest_label_without_test_labels(spark, warehouse, large_dir):
     authors, videos = (read_table(spark, large_dir, spec) for spec in (DIM_AUTHORS, DIM_VIDEOS))
     scored = categories.predict_categories(warehouse, authors, videos)
     test = scored.where("split = 'test'").toPandas()
@@ -88,7 +88,8 @@ def test_recommendations_are_unused_ranked_and_as_good_as_popularity(
     for author, tags in sql_rows(data_dir, "SELECT author_id, lower(hashtag_list) FROM dim_videos"):
         if author is not None and (names := set((tags or "").split(",")) - {""}):
             known[author] |= names
-    sql = "SELECT author_meta.id, [lower(h.name) FOR h IN hashtags IF h.name != ''] FROM crawl_items"
+    sql = """SELECT author_meta.id, [lower(h.name) FOR h IN hashtags IF h.name != '']
+        FROM crawl_items"""
     for author, tags in sql_rows(data_dir, sql):
         used[author].update(tags or [])
     users = Counter(tag for tags in known.values() for tag in tags)
@@ -128,7 +129,9 @@ def test_topics_separate_captions_with_different_words(warehouse):
 
 
 SANE_ROWS = {
-    categories.author_category_model: "predicted_category IS NOT NULL AND confidence BETWEEN 0 AND 1",
+    categories.author_category_model: (
+        "predicted_category IS NOT NULL AND confidence BETWEEN 0 AND 1"
+    ),
     plays.play_count_model: "abs(predicted_log_plays) < double('inf')",
     plays.video_play_forecast: "predicted_plays >= 0 AND predicted_plays < double('inf')",
     segments.author_segments: "segment BETWEEN 0 AND 5",

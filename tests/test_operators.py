@@ -103,7 +103,8 @@ def test_exact_median(any_size, rows, readings):
 @pytest.mark.parametrize("how", ["left", "inner", "left_anti"])
 def test_lookup_equals_a_plain_join(spark, any_size, rows, how):
     names = spark.createDataFrame([("hot", 1), (None, 2), ("k7", 3)], "key string, name int")
-    assert rows_of(lookup(rows, {"key": names}, "step", how)) == rows_of(rows.join(names, "key", how))
+    joined = lookup(rows, {"key": names}, "step", how)
+    assert rows_of(joined) == rows_of(rows.join(names, "key", how))
 
 
 def test_repeated_lookup_equals_plain_joins(spark, any_size, rows):

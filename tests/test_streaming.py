@@ -1,5 +1,6 @@
 """The streams under late, repeated and replayed input."""
 
+import json
 import time
 
 import pytest
@@ -57,7 +58,7 @@ def test_a_replayed_transform_batch_changes_nothing(spark, warehouse, tmp_path):
     staged = Inbox(spark, tmp_path / "staged", STAGING_RAW)
 
     def send_and_run(serial, title):
-        document = f'{{"id": "v", "title": "{title}", "duration": {serial}, "creator": {{"id": 5}}}}'
+        document = json.dumps(dict(id="v", title=title, duration=serial, creator={"id": 5}))
         staged.send(dict(id=serial, raw_json=document, processed=False))
         ingest.start_transform(warehouse, staged.stream).awaitTermination()
 
