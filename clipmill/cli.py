@@ -20,7 +20,7 @@ from clipmill.plans.transform import PROCESSED_ROWS, flagged_staging, run_transf
 from clipmill.schemas import CRAWL_ITEMS, CRAWL_RUNS, FACT_VIDEOS, STAGING_RAW
 from clipmill.session import build_session, concurrently
 from clipmill.sources.catalog import CORE_TABLES, Catalog, existing_tables
-from clipmill.sources.tables import Warehouse, read_distinct, read_table
+from clipmill.sources.tables import Warehouse, read_table
 from clipmill.streaming.ingest import ENRICHED_FACTS, watch_landing
 
 TABLES = (
@@ -61,7 +61,7 @@ def import_tables(warehouse: Warehouse, data: str) -> None:
 def crawl(warehouse: Warehouse, data: str, landing: str) -> None:
     """Register, land, log and report the crawl attempts that are new."""
     runs = read_table(warehouse.spark, data, CRAWL_RUNS)
-    run_crawl(warehouse, runs, read_distinct(warehouse.spark, data, CRAWL_ITEMS), landing)
+    run_crawl(warehouse, runs, read_table(warehouse.spark, data, CRAWL_ITEMS), landing)
 
 
 def stage(warehouse: Warehouse, landing: str, zone: str) -> None:

@@ -7,15 +7,14 @@ meet them. The salt is the hash of a ``spread_by`` column, so a retried task mak
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clipmill.operators.skew import SAMPLES_PER_BLOCK, block_sample
+from clipmill.operators.skew import hot_values
 from clipmill.session import parallelism
 
 
@@ -39,8 +38,9 @@ def lookup(
     """
     large = [key for key, table in tables.items() if not fits_broadcast(table)]
     # The shuffles come first, while the rows are still narrow.
-    for salting in _saltings(rows if hot_in is None else hot_in, large):
-        rows = salting.join(salting.spread(rows, spread_by), tables[salting.key], how)
+    for key, hot in hot_values(rows if hot_in is None else hot_in, large).items():
+        salting = _Salting(key, hot)
+        rows = salting.join(salting.spread(rows, spread_by), tables[key], how)
     for key, table in tables.items():
         if key not in large:
             rows = rows.join(F.broadcast(table), key, how)
@@ -58,7 +58,7 @@ def repeated_lookup(
 
     @cache
     def prepared() -> tuple[_Salting, DataFrame]:
-        (salting,) = _saltings(rows, [key])
+        salting = _Salting(key, hot_values(rows, [key])[key])
         placed = (
             salting.spread(rows, spread_by)
             .repartition(parallelism(rows.sparkSession), *salting.join_columns)
@@ -81,11 +81,10 @@ def repeated_lookup(
 class _Salting:
     """Gives each hot value of a key, null included, one salt for every block that it fills."""
 
-    def __init__(self, key: str, sampled_hashes: Iterable[int]) -> None:
-        blocks = {code: n // SAMPLES_PER_BLOCK for code, n in Counter(sampled_hashes).items()}
-        self._salts_by_hash = {code: filled + 1 for code, filled in blocks.items() if filled}
-        self.key = key
-        self.join_columns = [key, "_salt"] if self._salts_by_hash else [key]
+    def __init__(self, key: str, hot: Mapping[int, int]) -> None:
+        self._key = key
+        self._salts_by_hash = {code: blocks + 1 for code, blocks in hot.items()}
+        self.join_columns = [key, "_salt"] if hot else [key]
 
     def spread(self, rows: DataFrame, spread_by: str) -> DataFrame:
         return rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), self._salts()).cast("int"))
@@ -99,13 +98,6 @@ class _Salting:
         hashes, counts = list(self._salts_by_hash), list(self._salts_by_hash.values())
         if not hashes:
             return F.lit(1)
-        code = F.xxhash64(self.key)
+        code = F.xxhash64(self._key)
         count = F.map_from_arrays(F.lit(hashes), F.lit(counts))[code]
         return F.when(code.isin(hashes), count).otherwise(1)
-
-
-def _saltings(rows: DataFrame, keys: Sequence[str]) -> list[_Salting]:
-    if not keys:
-        return []
-    sample = block_sample(rows.select(*(F.xxhash64(key).alias(key) for key in keys))).collect()
-    return [_Salting(key, (row[key] for row in sample)) for key in keys]

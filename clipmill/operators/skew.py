@@ -6,7 +6,11 @@ blocks each key fills. It only ever decides how work is divided, never what is c
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from clipmill.session import parallelism
 
@@ -27,3 +31,23 @@ def block_sample(rows: DataFrame, min_block_rows: int | None = None) -> DataFram
     wanted = SAMPLES_PER_BLOCK * min(most_blocks, size // (min_block_rows or setting))
     sample = rows.sample(min(1.0, wanted / max(size, 1)), seed=0)
     return sample.orderBy(*rows.columns).limit(2 * wanted)
+
+
+def hot_values(rows: DataFrame, keys: Sequence[str]) -> dict[str, dict[int, int]]:
+    """Per column, the ``xxhash64`` of each value that fills blocks, and how many it fills."""
+    if not keys:
+        return {}
+    sample = block_sample(rows.select(*(F.xxhash64(key).alias(key) for key in keys))).collect()
+
+    def filled_blocks(key: str) -> dict[int, int]:
+        counts = Counter(row[key] for row in sample).items()
+        return {code: n // SAMPLES_PER_BLOCK for code, n in counts if n >= SAMPLES_PER_BLOCK}
+
+    return {key: filled_blocks(key) for key in keys}
+
+
+def without_hot_copies(rows: DataFrame, key: str) -> DataFrame:
+    """``rows`` with just one of each row whose copies, equal in ``key``, would overfill a task."""
+    hot = hot_values(rows, [key])[key]
+    is_hot = F.xxhash64(key).isin(list(hot))
+    return rows.where(~is_hot).union(rows.where(is_hot).distinct()) if hot else rows

@@ -31,7 +31,7 @@ DEFAULT_PART_BYTES = 4 << 20
 def write_arrays(items: DataFrame, root: str, order: Sequence[str]) -> None:
     """Write the ``item`` structs of each ``file_path`` as one UTF-8 JSON array, nulls kept.
 
-    A file whose only ``item`` is null becomes ``[]``. For ``block``, see ``files.write_records``.
+    A file whose only ``item`` is null becomes ``[]``. See also ``files.write_records``.
     """
     record = F.coalesce(F.to_json("item", {"ignoreNullFields": "false"}), F.lit(""))
     files.write_records(items, root, record, order, JSON_ARRAY)

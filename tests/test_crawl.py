@@ -6,7 +6,6 @@ import pytest
 
 from clipmill.plans.crawl import CRAWL_JOURNAL, RUN_REPORTS, land_runs, run_crawl
 from clipmill.plans.registry import register
-from clipmill.plans.reports import run_outcomes
 from clipmill.schemas import (
     CONFIG_LOG,
     CONTROL_LOG,
@@ -26,8 +25,7 @@ from tests.support.stops import stopped_while_writing
 
 
 def land(landing, attempts, items):
-    items = frame(CRAWL_ITEMS, items)
-    land_runs(run_outcomes(frame(CRAWL_RUNS, attempts), items), items, str(landing))
+    land_runs(frame(CRAWL_RUNS, attempts), frame(CRAWL_ITEMS, items), str(landing))
     return {path.name: path.read_text(encoding="utf-8") for path in landing.rglob("*.json")}
 
 
@@ -55,8 +53,9 @@ def test_of_two_runs_in_one_second_the_later_file_remains(landing):
 
 def test_a_huge_run_is_written_and_read_by_many_tasks_in_order(spark, as_if_huge, landing):
     ids = [str(seq) for seq in range(600)]
+    items = [item(int(video), video) for video in [*reversed(ids), *ids[::7], *["42"] * 300]]
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
-        (text,) = land(landing, [attempt(1)], [item(int(i), i) for i in reversed(ids)]).values()
+        (text,) = land(landing, [attempt(1)], items).values()
     assert [element["id"] for element in json.loads(text)] == ids
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "50k"}):
         read = read_back(spark, str(landing), "id string")
