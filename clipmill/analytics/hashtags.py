@@ -86,7 +86,7 @@ def _ordered_pairs(tag_lists: DataFrame) -> DataFrame:
     tiles = (
         tag_lists.withColumn("start", F.explode(starts))
         .select("count", F.slice("tags", "start", F.size("tags")).alias("rest"))
-        .repartition(parallelism(tag_lists.sparkSession), "rest")
+        .repartition("rest")
     )
     return tiles.select(
         "*", F.posexplode(F.slice("rest", 1, TAGS_PER_TILE)).alias("index", "a")

@@ -32,6 +32,7 @@ PRIOR_USES = 2
 # Nearly equal first weights let the strongest divisions of the captions emerge first.
 INITIAL_SPREAD = 0.01
 TERMS_PER_TOPIC = 8
+HASHTAG_LEXICON = "#"
 
 TOPIC_WEIGHTS = TableSpec("topic_weights", dict(lexicon=TEXT, term=TEXT, weights=array_of(DOUBLE)))
 
@@ -76,7 +77,7 @@ def _indexed_captions(items: DataFrame) -> tuple[DataFrame, list[str], list[str]
     """Each video's distinct ``terms`` as numbers; and the lexicon and text of each number."""
 
     def entry(term: Column) -> Column:
-        lexicon = F.when(term.startswith("#"), "#").otherwise(F.col("language"))
+        lexicon = F.when(term.startswith("#"), HASHTAG_LEXICON).otherwise(F.col("language"))
         return F.concat_ws(" ", lexicon, term)
 
     entries = F.transform(caption_terms(F.coalesce("caption", F.lit(""))), entry)
@@ -103,12 +104,20 @@ def _expected_counts(indexed: DataFrame, weights: np.ndarray) -> np.ndarray:
 
 
 def _log_lifts(counts: np.ndarray, lexicons: list[str]) -> np.ndarray:
-    """The log of how much likelier each term is in each topic than in its lexicon as a whole."""
-    names, lexicon = np.unique(np.array(lexicons, dtype=object), return_inverse=True)
-    sizes = _sums_by(lexicon, counts, len(names)) + 1
-    shares = sizes / sizes.sum(axis=1, keepdims=True)
-    prior = PRIOR_USES * counts.shape[1]
-    return np.log((counts / shares[lexicon] + prior) / (counts.sum(axis=1, keepdims=True) + prior))
+    """The log of how much likelier each term is in each topic than overall, given its language.
+
+    A topic may lean towards hashtags or towards words, but not towards a language.
+    """
+
+    def topic_shares(group_of_term: list) -> np.ndarray:
+        names, group = np.unique(np.array(group_of_term, dtype=object), return_inverse=True)
+        sizes = _sums_by(group, counts, len(names)) + 1
+        return (sizes / sizes.sum(axis=1, keepdims=True))[group]
+
+    is_hashtag = [lexicon == HASHTAG_LEXICON for lexicon in lexicons]
+    leaning = topic_shares(is_hashtag) / topic_shares([0] * len(lexicons))
+    prior, totals = PRIOR_USES * counts.shape[1], counts.sum(axis=1, keepdims=True)
+    return np.log((counts / topic_shares(lexicons) * leaning + prior) / (totals + prior))
 
 
 def _count_terms(batches: Batches, weights: np.ndarray) -> Batches:

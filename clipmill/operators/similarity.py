@@ -57,13 +57,7 @@ def _candidates(heads: DataFrame, threshold: Fraction) -> DataFrame:
     """The pairs of a ``small`` and a ``large`` set that no bound rules out."""
     # Similar sets share at least this part of the sum of their sizes.
     overlap = threshold / (1 + threshold)
-    # The sets of a frequent token are split into buckets, each joined by a task of its own.
-    buckets = F.ceil(F.col("frequency") / SETS_PER_BUCKET)
-    small = heads.where(_at_least(F.col("remaining"), 2 * overlap, F.col("size"))).withColumn(
-        "bucket", F.pmod(F.xxhash64("set_id"), buckets)
-    )
-    large = heads.withColumn("bucket", F.explode(F.sequence(F.lit(0), buckets - 1)))
-
+    small, large = _bucketed(heads, _at_least(F.col("remaining"), 2 * overlap, F.col("size")))
     sizes = F.col("s.size") + F.col("l.size")
     differing = sum(F.expr(f"bit_count(s.bits{w} ^ l.bits{w})") for w in range(BITMAP_WORDS))
     possible = (
@@ -80,6 +74,21 @@ def _candidates(heads: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
+def _bucketed(heads: DataFrame, as_smaller_set: Column) -> tuple[DataFrame, DataFrame]:
+    """Both sides of the join, with each crowded token split into buckets for separate tasks."""
+    crowded = materialize(
+        heads.where(as_smaller_set)
+        .groupBy("token")
+        .agg(F.ceil(F.count("*") / SETS_PER_BUCKET).alias("buckets"))
+        .where("buckets > 1")
+    )
+    heads = lookup(heads, {"token": crowded}, spread_by="set_id").fillna(1, "buckets")
+    return (
+        heads.where(as_smaller_set).selectExpr("*", "pmod(xxhash64(set_id), buckets) AS bucket"),
+        heads.selectExpr("*", "explode(sequence(0, buckets - 1)) AS bucket"),
+    )
+
+
 def _verified(candidates: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:
     shared = F.col("shared")
     either = F.col("sizes") - shared

@@ -27,6 +27,10 @@ JSON_ARRAY = Framing(b"[", b",\n", b"]")
 PART_BYTES_SETTING = "spark.clipmill.landingPartBytes"
 DEFAULT_PART_BYTES = 4 << 20
 
+# The least that is worth a reading task, and what opening a file counts for.
+MIN_TASK_BYTES = 4 << 20
+OPEN_COST_BYTES = 16 << 10
+
 
 def write_arrays(items: DataFrame, root: str, order: Sequence[str]) -> None:
     """Write the ``item`` structs of each ``file_path`` as one UTF-8 JSON array, nulls kept.
@@ -60,13 +64,17 @@ def read_arrays(listing: DataFrame, root: str) -> DataFrame:
 
     A large file gives several rows if it is an array, and else one. Either way it has no text.
     """
-    limit = int(listing.sparkSession.conf.get(PART_BYTES_SETTING, str(DEFAULT_PART_BYTES)))
-    is_large = F.col("size") > limit
-    listing, large_files = materialize_and_measure(listing, F.count_if(is_large))
-    arrays = parse_files(files.read_files(listing.where(~is_large), root, limit))
+    spark = listing.sparkSession
+    limit = int(spark.conf.get(PART_BYTES_SETTING, str(DEFAULT_PART_BYTES)))
+    is_large, effort = F.col("size") > limit, F.sum(F.col("size") + OPEN_COST_BYTES)
+    listing, large_files, worthwhile_tasks = materialize_and_measure(
+        listing, F.count_if(is_large), F.ceil(effort / MIN_TASK_BYTES)
+    )
+    tasks = min(worthwhile_tasks or 1, parallelism(spark))
+    arrays = parse_files(files.read_files(listing.where(~is_large), root, limit, tasks))
     if not large_files:
         return arrays
-    parts = _parse_parts(files.read_files(listing.where(is_large), root, limit))
+    parts = _parse_parts(files.read_files(listing.where(is_large), root, limit, tasks))
     return arrays.unionByName(parts, allowMissingColumns=True)
 
 
@@ -78,7 +86,7 @@ def _parsed(texts: DataFrame) -> DataFrame:
 def _parse_parts(texts: DataFrame) -> DataFrame:
     """A file is an array if all its parts are, and no cut has left an empty one."""
     parts = materialize(
-        _parsed(texts.repartition(parallelism(texts.sparkSession), "file_path", "part"))
+        _parsed(texts.repartition("file_path", "part"))
         .drop("file_text")
         .withColumn("length", F.array_size("elements"))
     )

@@ -71,7 +71,7 @@ def test_any_path_comes_back_and_none_leaves_the_root(spark, tmp_path):
 
     expected = rows_of(given, "file_path", "file_text")
     assert all(root in path.parents for path in tmp_path.rglob("*.json"))
-    read = files.read_files(files.list_files(spark, str(root)), str(root), part_bytes=1000)
+    read = files.read_files(files.list_files(spark, str(root)), str(root), part_bytes=1000, tasks=2)
     assert rows_of(read, "file_path", "file_text") == expected
     scanned = files.scan_files(spark, str(root), "text", "value string")
     assert rows_of(scanned, "file_path", "value") == expected

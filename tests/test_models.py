@@ -128,6 +128,26 @@ def test_topics_separate_captions_with_different_words(warehouse):
         assert set(row.topic_terms) <= set(vocabularies[number % 2])
 
 
+def test_topics_follow_author_categories_across_languages(spark, large_dir):
+    main_topics = dict(rows_of(topics.caption_topics(spark, large_dir), "video_id", "topic"))
+    labelled = sql_rows(
+        large_dir,
+        """SELECT DISTINCT ON (id) id, author_category, text_language
+        FROM crawl_items JOIN dim_authors ON author_id::VARCHAR = author_meta.id
+        WHERE id IS NOT NULL AND author_category IS NOT NULL""",
+    )
+    categories_by_topic, languages_by_topic = defaultdict(Counter), defaultdict(Counter)
+    for video, category, language in labelled:
+        categories_by_topic[main_topics[video]][category] += 1
+        languages_by_topic[main_topics[video]][language] += 1
+
+    def purity(counts_by_topic):
+        return sum(max(counts.values()) for counts in counts_by_topic.values()) / len(labelled)
+
+    assert purity(categories_by_topic) >= 0.7
+    assert purity(languages_by_topic) <= 0.6
+
+
 SANE_ROWS = {
     categories.author_category_model: (
         "predicted_category IS NOT NULL AND confidence BETWEEN 0 AND 1"
