@@ -42,6 +42,7 @@ ARGUMENTS = {
     "root": dict(help="the folder below which the databases are kept"),
     "statement": dict(help="Spark SQL over the warehouse's tables"),
     "--batches": dict(type=int, default=1, help="commit the work in this many parts"),
+    "--defer": dict(type=int, default=0, help="rewrite the tables only after this many batches"),
     "--every": dict(help='keep running, at an interval such as "1 minute"'),
     "--flat-only": dict(action="store_true", help="ignore the scraper's own JSON layout"),
     "--out": dict(help="write the result to this new Parquet folder instead of showing it"),
@@ -74,9 +75,9 @@ def watch(warehouse: Warehouse, landing: str, zone: str, every: str | None) -> N
     watch_landing(warehouse, landing, every, zone)
 
 
-def transform(warehouse: Warehouse, flat_only: bool, batches: int) -> None:
+def transform(warehouse: Warehouse, flat_only: bool, batches: int, defer: int) -> None:
     """Merge the pending staged documents into creators and videos."""
-    run_transform(warehouse, FLAT_ONLY if flat_only else BOTH_LAYOUTS, batches)
+    run_transform(warehouse, FLAT_ONLY if flat_only else BOTH_LAYOUTS, batches, defer)
 
 
 def load(warehouse: Warehouse) -> None:
@@ -92,7 +93,7 @@ def label(warehouse: Warehouse, labels: str) -> None:
 def run(warehouse: Warehouse, landing: str, zone: str) -> None:
     """Stage, transform and load, one after the other."""
     stage(warehouse, landing, zone)
-    transform(warehouse, flat_only=False, batches=1)
+    run_transform(warehouse, BOTH_LAYOUTS)
     load(warehouse)
 
 
@@ -140,7 +141,7 @@ COMMANDS = {
     "crawl": (crawl, "warehouse", "data", "landing"),
     "stage": (stage, "warehouse", "landing", "--zone"),
     "watch": (watch, "warehouse", "landing", "--zone", "--every"),
-    "transform": (transform, "warehouse", "--flat-only", "--batches"),
+    "transform": (transform, "warehouse", "--flat-only", "--batches", "--defer"),
     "load": (load, "warehouse"),
     "label": (label, "warehouse", "labels"),
     "run": (run, "warehouse", "landing", "--zone"),

@@ -1,7 +1,7 @@
 """Reducing repeated sightings of a key to one row, and merging them into a table.
 
-Everything here is an aggregation that combines on the map side, so a key with a third of all
-rows sends one row per task through the shuffle.
+The reduction is an aggregation that combines on the map side, so a key with a third of all rows
+sends one row per task through the shuffle.
 """
 
 from __future__ import annotations
@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clipmill.operators.lookup import fits_broadcast
+
 
 def collapse(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], keep_first: Sequence[str] = ()
@@ -50,7 +52,7 @@ def upsert(
         winner, fallback = ("_old", "_new") if name in keep_first else ("_new", "_old")
         return F.expr(f"IF({winner} IS NULL, {fallback}.{name}, {winner}.{name}) AS {name}")
 
-    return old.join(new, list(keys), "full").select(
+    return _full_join(old, new, list(keys)).select(
         *(name if name in keys else merged(name) for name in target.columns)
     )
 
@@ -70,3 +72,11 @@ def flag_new(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
     """``after`` with ``is_new`` true for the keys that were not in ``before``."""
     known = before.select(key, F.lit(False).alias("is_new"))
     return after.join(known, key, "left").fillna({"is_new": True})
+
+
+def _full_join(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
+    """Spark shuffles both sides of any full join. If ``new`` is small, only old keys need be."""
+    if not fits_broadcast(new) or fits_broadcast(old):
+        return old.join(new, keys, "full")
+    inserted = new.join(old, keys, "left_anti")
+    return old.join(F.broadcast(new), keys, "left").unionByName(inserted, allowMissingColumns=True)

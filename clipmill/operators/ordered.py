@@ -92,18 +92,14 @@ class OrderedGroups:
     """
 
     def __init__(
-        self,
-        rows: DataFrame,
-        keys: Sequence[str],
-        order: Sequence[str],
-        min_block_rows: int | None = None,
+        self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], min_blocks: int = 0
     ) -> None:
         self._keys, self._order = keys, order
         self._group_hash = F.xxhash64(F.lit(0), *keys)
         self._place = F.struct(self._group_hash.alias("group_hash"), *order)
         places = rows.select(self._place.alias("place"))
         self._place_type = places.schema["place"].dataType
-        self._cuts = _sample_cuts(places, min_block_rows)
+        self._cuts = _sample_cuts(places, min_blocks)
 
     def with_block(self, rows: DataFrame, name: str) -> DataFrame:
         """``rows`` with a block number that rises along each cut group, and else is ``UNCUT``."""
@@ -158,11 +154,11 @@ def scan(
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:
     """Number all rows without gaps from ``after + 1``, in an ``order`` that tells them apart."""
-    placed = OrderedGroups(rows, [], order, min_block_rows=1).with_block(rows, "_block")
+    placed = OrderedGroups(rows, [], order, min_blocks=1).with_block(rows, "_block")
     sizes = dict(placed.groupBy("_block").count().collect())
-    blocks = range(max(sizes, default=0))
+    blocks = range(UNCUT, max(sizes, default=UNCUT))
     offsets = list(accumulate((sizes.get(block, 0) for block in blocks), initial=after))
-    offset = F.get(F.from_json(F.lit(str(offsets)), "array<bigint>"), "_block")
+    offset = F.from_json(F.lit(str(offsets)), "array<bigint>")[F.col("_block") - UNCUT]
     in_block = F.row_number().over(Window.partitionBy("_block").orderBy(*order))
     return placed.withColumn(name, offset + in_block).drop("_block")
 
@@ -189,10 +185,10 @@ def exact_median(
     return middle.groupBy(*keys).agg(F.avg(value).alias(name))
 
 
-def _sample_cuts(places: DataFrame, min_block_rows: int | None) -> list[Row]:
+def _sample_cuts(places: DataFrame, min_blocks: int) -> list[Row]:
     """The ``group_hash`` and ``json`` of one place per block's worth of rows in a single group."""
     sample = (
-        block_sample(places, min_block_rows)
+        block_sample(places, min_blocks)
         .select("place.group_hash", F.to_json("place").alias("json"))
         .collect()
     )

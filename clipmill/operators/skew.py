@@ -23,12 +23,12 @@ MAX_BLOCKS = 8_192
 SAMPLES_PER_BLOCK = 16
 
 
-def block_sample(rows: DataFrame, min_block_rows: int | None = None) -> DataFrame:
+def block_sample(rows: DataFrame, min_blocks: int = 0) -> DataFrame:
     """About ``SAMPLES_PER_BLOCK`` rows per block, sorted. They are always few enough to collect."""
     spark, size = rows.sparkSession, rows.count()
-    setting = int(spark.conf.get(MIN_BLOCK_ROWS_SETTING, str(DEFAULT_MIN_BLOCK_ROWS)))
-    most_blocks = min(BLOCKS_PER_TASK * parallelism(spark), MAX_BLOCKS)
-    wanted = SAMPLES_PER_BLOCK * min(most_blocks, size // (min_block_rows or setting))
+    block_rows = int(spark.conf.get(MIN_BLOCK_ROWS_SETTING, str(DEFAULT_MIN_BLOCK_ROWS)))
+    blocks = min(size // block_rows, BLOCKS_PER_TASK * parallelism(spark), MAX_BLOCKS)
+    wanted = SAMPLES_PER_BLOCK * max(blocks, min_blocks)
     sample = rows.sample(min(1.0, wanted / max(size, 1)), seed=0)
     return sample.orderBy(*rows.columns).limit(2 * wanted)
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipmill.functions.documents import parse_array, with_json_fields
-from clipmill.operators.lineage import materialize, materialize_and_measure
+from clipmill.operators.lineage import materialize
 from clipmill.operators.lookup import lookup
 from clipmill.operators.ordered import group_sum, scan, sum_before
 from clipmill.schemas import LANDING_FILES
@@ -63,14 +63,13 @@ def read_arrays(listing: DataFrame, root: str) -> DataFrame:
     """``parse_files`` for listed files of any size, from any writer.
 
     A large file gives several rows if it is an array, and else one. Either way it has no text.
+    The listing is read more than once, so it should be materialized.
     """
     spark = listing.sparkSession
     limit = int(spark.conf.get(PART_BYTES_SETTING, str(DEFAULT_PART_BYTES)))
     is_large, effort = F.col("size") > limit, F.sum(F.col("size") + OPEN_COST_BYTES)
-    listing, large_files, worthwhile_tasks = materialize_and_measure(
-        listing, F.count_if(is_large), F.ceil(effort / MIN_TASK_BYTES)
-    )
-    tasks = min(worthwhile_tasks or 1, parallelism(spark))
+    large_files, tasks = listing.agg(F.count_if(is_large), F.ceil(effort / MIN_TASK_BYTES)).first()
+    tasks = min(tasks or 1, parallelism(spark))
     arrays = parse_files(files.read_files(listing.where(~is_large), root, limit, tasks))
     if not large_files:
         return arrays
@@ -117,7 +116,8 @@ def read_typed(spark: SparkSession, root: str, fields: Mapping[str, tuple[str, s
 
     A corrupt file gives no rows.
     """
-    elements = with_elements(read_arrays(files.list_files(spark, root), root).drop("file_text"))
+    listing = materialize(files.list_files(spark, root))
+    elements = with_elements(read_arrays(listing, root).drop("file_text"))
     return with_json_fields(elements.where(F.col("element").startswith("{")), "element", fields)
 
 

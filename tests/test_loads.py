@@ -72,6 +72,7 @@ def test_bad_files_and_elements_are_set_aside_once(warehouse, landing):
         ("not_an_object", 2, "x"),
     ]
     assert rows_of(warehouse[STAGING_RAW].read(), "device_id", "raw_json") == [("a", "{}")]
+    assert len(warehouse[FILE_LOG].labels()) == 1
 
 
 def test_files_read_in_parts_equal_files_read_whole(spark, landing):

@@ -17,7 +17,7 @@ from clipmill.operators.merge import collapse, upsert, without_stored
 from clipmill.operators.similarity import similar_sets
 from clipmill.session import session_settings
 from clipmill.sources import folders
-from tests.support.compare import largest_partition_share, rows_of
+from tests.support.compare import largest_partition_share, physical_plan, rows_of
 
 UNCOALESCED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -61,11 +61,12 @@ def test_scan_equals_a_pass_over_each_sorted_group(any_size, rows, readings):
     ).collect()
     assert len(result) == len(readings)
     for row in result:
-        group = [(step, value) for key, step, value in readings if key == row.key]
+        own_key, own_step = row.key, row.step
+        group = [(step, value) for key, step, value in readings if key == own_key]
         known = [value for _, value in group if value is not None]
-        earlier = [value for step, value in group if step < row.step and value is not None]
+        earlier = [value for step, value in group if step < own_step and value is not None]
         assert row.previous == (earlier[-1] if earlier else None)
-        assert row.following == min((step for step, _ in group if step > row.step), default=None)
+        assert row.following == min((step for step, _ in group if step > own_step), default=None)
         assert (row.peak, row.so_far) == (max(earlier, default=None), sum(earlier))
         assert row.total == (sum(known) if known else None)
 
@@ -136,12 +137,18 @@ def test_merging_batches_equals_applying_rows_one_by_one(spark, first, second):
     assert rows_of(table) == sorted(expected.values())
 
 
+def test_a_few_changes_are_merged_without_shuffling_a_large_target(spark):
+    target = spark.range(1_000_000).selectExpr("id", "'old' AS fixed", "'old' AS latest")
+    new = spark.range(-1, 1).selectExpr("id", "'new' AS fixed", "string(NULL) AS latest")
+    merged = upsert(target, new, ["id"], ["fixed"])
+    assert "FullOuter" not in physical_plan(merged) and merged.count() == 1_000_001
+    first_rows = rows_of(merged.where("id < 2"))
+    assert first_rows == [(-1, "new", None), (0, "old", None), (1, "old", "old")]
+
+
 def test_without_stored_finds_serials_in_old_gaps_too(spark):
-    assert rows_of(without_stored(spark.range(3, 8), spark.range(0, 7, 2), "id")) == [
-        (3,),
-        (5,),
-        (7,),
-    ]
+    missing = without_stored(spark.range(3, 8), spark.range(0, 7, 2), "id")
+    assert rows_of(missing) == [(3,), (5,), (7,)]
 
 
 @pytest.mark.parametrize("threshold", [Fraction(2, 5), Fraction(4, 5)])
