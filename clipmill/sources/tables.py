@@ -33,10 +33,12 @@ def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame
 def read_distinct(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     """``read_table`` without repeats, for a table whose rows with equal keys are copies.
 
-    The repeated keys are found from the key column alone. If they are few enough to broadcast,
-    the surplus copies are dropped during the scan, and the wide rows are not shuffled.
+    In a large table, the repeated keys are found from the key column alone. If they are few enough
+    to broadcast, the surplus copies are dropped during the scan, and no wide row is shuffled.
     """
     rows, key = read_table(spark, data_dir, spec), list(spec.key)
+    if fits_broadcast(rows):
+        return rows.distinct()
     placed = rows.withColumn("place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
     repeated = materialize(
         placed.groupBy(*key)

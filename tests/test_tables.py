@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from clipmill.schemas import CONTROL_LOG, CRAWL_ITEMS, FACT_VIDEOS, LONG, STAGING_RAW, TableSpec
+from clipmill.session import session_settings
 from clipmill.sources.catalog import Catalog
 from clipmill.sources.relational import embedded_database
 from clipmill.sources.tables import read_distinct
@@ -98,9 +99,13 @@ def test_omitted_columns_get_defaults_and_nulls_stay_null(spark):
     assert given.processed is None and given.fetched_at is None
 
 
-def test_copies_are_read_once(spark, any_size, tmp_path):
+@pytest.mark.parametrize("broadcast_limit, shuffled", [("10m", True), ("4k", False), ("-1", True)])
+def test_copies_are_read_once(spark, tmp_path, broadcast_limit, shuffled):
     data_dir = write_tables(tmp_path, {"crawl_items": [item(1), item(2), *[item(3)] * 50, item(1)]})
-    assert rows_of(read_distinct(spark, data_dir, CRAWL_ITEMS), "seq") == [(1,), (2,), (3,)]
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        items = read_distinct(spark, data_dir, CRAWL_ITEMS)
+    assert rows_of(items, "seq") == [(1,), (2,), (3,)]
+    assert ("hashpartitioning" in physical_plan(items)) == shuffled
 
 
 def test_catalog_tables_apply_defaults_and_survive_a_second_setup(spark, tmp_path):
