@@ -54,6 +54,7 @@ def test_arrays_give_exactly_their_objects(apply, array):
         assert (elements is not None) == isinstance(expected, list), source
         for element, value in zip(elements or [], expected if elements else [], strict=True):
             assert (element or "").startswith("{") == isinstance(value, dict), source
+            # Damage can make an exponent too large for a double.
             if isinstance(value, dict) and "Infinity" not in json.dumps(value):
                 assert json.dumps(json.loads(element)) == json.dumps(value)
 
