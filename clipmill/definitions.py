@@ -15,14 +15,25 @@ from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 
-import clipmill
-
 Query = Callable[[SparkSession, str], DataFrame]
 
+WAREHOUSE_PACKAGES = (
+    "analytics",
+    "graph",
+    "models",
+    "monitoring",
+    "plans",
+    "quality",
+    "sketches",
+    "sources",
+    "streaming",
+)
+
 
 def all_queries() -> dict[str, Query]:
-    """Every query by name, grouped by package."""
-    modules = (info.name for info in pkgutil.walk_packages(clipmill.__path__, "clipmill."))
+    """Every query on the video tables by name, grouped by package."""
+    packages = (import_module(f"clipmill.{name}") for name in WAREHOUSE_PACKAGES)
+    modules = (m.name for p in packages for m in pkgutil.iter_modules(p.__path__, f"{p.__name__}."))
     return {
         name: function
         for module in modules
