@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from clipmill.llm.arrays import bounded_slices
+from clipmill.llm.arrays import bounded_slices, offsets_of, run_offsets
 from clipmill.operators.lineage import materialize, materialize_and_measure
 from clipmill.session import session_settings
 
@@ -19,6 +20,8 @@ Batches = Iterator[pa.RecordBatch]
 
 # So much text is worked on at a time, which keeps the arrays made from it in the CPU's caches.
 SLICE_BYTES = 1 << 20
+# What a row takes up in a slice besides its text.
+ROW_BYTES = 256
 
 # Once a step is stored as a table, nothing can ask for its shuffle files again.
 RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -71,14 +74,13 @@ def annotate(
 ) -> DataFrame:
     """``rows`` with the columns of ``fields``, which replace any of the same name. No shuffle.
 
-    ``compute`` gets the texts or lists of ``source``, which must not be null, about ``slice_size``
-    bytes or elements at a time. It returns one sequence for each field.
+    ``compute`` gets the texts or bytes of ``source``, which must not be null, about ``slice_size``
+    bytes at a time. It returns one sequence for each field.
     """
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for values in batches:
-            measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
-            for part in bounded_slices(measure(values).to_numpy(), slice_size):
+            for part in bounded_slices(pc.binary_length(values).to_numpy() + ROW_BYTES, slice_size):
                 columns = map(pa.array, compute(values[part]), fields.types)
                 yield pa.StructArray.from_arrays(list(columns), fields=list(fields))
 
@@ -99,6 +101,30 @@ def map_batches(
     return rows.mapInArrow(task, from_arrow_schema(fields))
 
 
+def whole_groups(
+    batches: Batches, key: str, sized_by: str, size: int = SLICE_BYTES
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Regroup rows that are sorted by an integer ``key``, whose groups must be of bounded size.
+
+    Yields as many whole groups as have about ``size`` bytes in one column, and their offsets.
+    """
+
+    def dealt(rows: pa.RecordBatch, groups: np.ndarray) -> Iterator:
+        bytes_before = offsets_of(pc.binary_length(rows[sized_by]).to_numpy())
+        for part in bounded_slices(np.diff(bytes_before[groups]), size):
+            offsets = groups[part.start : part.stop + 1]
+            yield rows[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+    unfinished = []
+    for batch in filter(len, batches):
+        rows = pa.concat_batches([*unfinished, batch])
+        groups = run_offsets(rows[key].to_numpy())
+        yield from dealt(rows, groups[:-1])
+        unfinished = [rows[groups[-2] :]]
+    for rows in unfinished:
+        yield rows, np.array([0, len(rows)])
+
+
 def finish_step(rows: DataFrame) -> DataFrame:
     """``materialize``, after which the disk that the step's shuffles took is free again."""
     with session_settings(rows.sparkSession, RELEASE_SHUFFLES):
