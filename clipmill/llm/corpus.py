@@ -23,6 +23,10 @@ SLICE_BYTES = 1 << 20
 # What a row takes up in a slice besides its text.
 ROW_BYTES = 256
 
+# Spark's default of 64 MB is held several times over between a task and its Python worker.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 7 << 20
+
 # Once a step is stored as a table, nothing can ask for its shuffle files again.
 RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -84,6 +88,7 @@ def annotate(
                 columns = map(pa.array, compute(values[part]), fields.types)
                 yield pa.StructArray.from_arrays(list(columns), fields=list(fields))
 
+    _bound_batches(rows.sparkSession)
     # Spark would evaluate a deterministic function once more for each filter on its result.
     function = F.arrow_udf(run, from_arrow_schema(fields)).asNondeterministic()
     result = unused_name(rows.withColumns(dict.fromkeys(fields.names, F.lit(0))), "result")
@@ -98,9 +103,16 @@ def map_batches(
     rows: DataFrame, task: Callable[[Batches], Batches], fields: pa.Schema
 ) -> DataFrame:
     """``mapInArrow`` with the result declared as the task builds it."""
+    _bound_batches(rows.sparkSession)
     return rows.mapInArrow(task, from_arrow_schema(fields))
 
 
+def _bound_batches(spark: SparkSession) -> None:
+    """Spark reads this setting only when a plan runs, so it stays set. A user's own value wins."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
+
+
 def whole_groups(
     batches: Batches, key: str, sized_by: str, size: int = SLICE_BYTES
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
