@@ -97,8 +97,8 @@ class ByteNetwork(NamedTuple):
                 weight -= rate * mean / (np.sqrt(square) + 1e-8)
 
     def _responses(self, patches: np.ndarray) -> np.ndarray:
-        inputs = self.embedding.take(patches, axis=0).reshape(-1, len(self.filters))
-        return (inputs @ self.filters).reshape(*patches.shape[:2], -1)
+        """One small product per place. BLAS spends no threads on those, which busy cores stall."""
+        return self.embedding.take(patches, axis=0).reshape(*patches.shape[:2], -1) @ self.filters
 
     def _read_out(self, pooled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         features = np.maximum(pooled + self.filter_bias, 0)
