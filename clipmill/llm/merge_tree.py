@@ -58,8 +58,8 @@ class MergeTable:
 
     def __init__(self, merges: Sequence[tuple[int, int, int]]) -> None:
         # A pair that is listed twice has its later rank.
-        latest = {merge[:2]: merge for merge in reversed(merges)}
-        table = np.array(list(latest.values())[::-1], np.int64).reshape(-1, 3)
+        ranks = sorted({merge[:2]: rank for rank, merge in enumerate(merges)}.values())
+        table = np.array(merges, np.int64).reshape(-1, 3)[ranks]
         self._pairs, self._merged = table[:, 0] << 32 | table[:, 1], table[:, 2].copy()
         self._no_rank = len(table)
 
