@@ -74,8 +74,8 @@ def locate_edits(versions: DataFrame, old: str, new: str) -> DataFrame:
     Null texts count as empty, repeated rows count once, and other columns are ignored.
     """
     trees = versions.select("doc_id", F.array(merkle_tree(old), merkle_tree(new)).alias("trees"))
-    pairs = trees.select(F.struct("doc_id", F.col("trees.root")).alias("pair"), "trees")
-    changed = pairs.where("pair.root[0] != pair.root[1]").dropDuplicates(["pair"])
+    pairs = trees.selectExpr("struct(doc_id, trees.root AS roots) AS pair", "trees")
+    changed = pairs.where("pair.roots[0] != pair.roots[1]").dropDuplicates(["pair"])
     sides = changed.select("pair", F.posexplode("trees").alias("side", "tree"))
     sections = sides.select("pair", "side", F.posexplode("tree.sections").alias("section", "node"))
     paragraphs = _on_one_side(sections).select(
