@@ -5,46 +5,42 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clipmill.definitions import all_queries
-from clipmill.plans.crawl import RUN_REPORTS, run_crawl
+from clipmill.definitions import all_queries, all_tables
+from clipmill.plans.crawl import run_crawl
 from clipmill.plans.dimensions import set_categories
-from clipmill.plans.end_to_end import STAR_LOADS, load_staged
+from clipmill.plans.end_to_end import load_staged, run_whole_chain
 from clipmill.plans.extract import BOTH_LAYOUTS, FLAT_ONLY
-from clipmill.plans.sightings import REJECTED_SIGHTINGS
-from clipmill.plans.staging import FILE_LOG, LANDING_QUARANTINE, run_staging
-from clipmill.plans.transform import PROCESSED_ROWS, flagged_staging, run_transform
-from clipmill.schemas import CRAWL_ITEMS, CRAWL_RUNS, FACT_VIDEOS, STAGING_RAW
+from clipmill.plans.registry import DEFAULT_FILE_PATTERN
+from clipmill.plans.staging import run_staging, stage_registered
+from clipmill.plans.transform import flagged_staging, reprocess, run_transform
+from clipmill.schemas import CRAWL_ITEMS, CRAWL_RUNS, STAGING_RAW
 from clipmill.session import build_session, concurrently
 from clipmill.sources.catalog import CORE_TABLES, Catalog, existing_tables
 from clipmill.sources.tables import Warehouse, read_table
-from clipmill.streaming.ingest import ENRICHED_FACTS, watch_landing
-
-TABLES = (
-    *(ENRICHED_FACTS if spec is FACT_VIDEOS else spec for spec in CORE_TABLES),
-    RUN_REPORTS,
-    FILE_LOG,
-    LANDING_QUARANTINE,
-    PROCESSED_ROWS,
-    REJECTED_SIGHTINGS,
-    STAR_LOADS,
-)
+from clipmill.streaming.ingest import LiveWarehouse
 
 ARGUMENTS = {
     "warehouse": dict(help="the folder that holds the warehouse's tables"),
     "data": dict(help="a folder of input tables, each as NAME.parquet"),
+    "first_day": dict(type=date.fromisoformat, help="the first day of fetching, as 2025-11-17"),
+    "last_day": dict(type=date.fromisoformat, help="the last day of fetching"),
     "labels": dict(help="a Parquet table of author_id and author_category, one row per author"),
     "landing": dict(help="the root of the landing files"),
     "name": dict(help="a query; see the list command"),
     "root": dict(help="the folder below which the databases are kept"),
     "statement": dict(help="Spark SQL over the warehouse's tables"),
     "--batches": dict(type=int, default=1, help="commit the work in this many parts"),
-    "--defer": dict(type=int, default=0, help="rewrite the tables only after this many batches"),
+    "--catalog": dict(metavar="PREFIX", help="keep the tables current under these catalog names"),
     "--every": dict(help='keep running, at an interval such as "1 minute"'),
     "--flat-only": dict(action="store_true", help="ignore the scraper's own JSON layout"),
+    "--folder": dict(default="", help="stage only this folder of the root, such as /data/clips"),
+    "--pattern": dict(default=DEFAULT_FILE_PATTERN, help="stage only the file names that fit this"),
+    "--transform": dict(action="store_true", help="also keep creators and videos current"),
     "--out": dict(help="write the result to this new Parquet folder instead of showing it"),
     "--prefix": dict(default="clipmill", help="the start of each database's name"),
     "--zone": dict(default="UTC", help="the time zone of the clocks that named the files"),
@@ -54,7 +50,7 @@ ARGUMENTS = {
 def import_tables(warehouse: Warehouse, data: str) -> None:
     """Copy existing tables into the warehouse, where it does not have them yet."""
     existing = existing_tables(warehouse.spark, data)
-    absent = [spec for spec in TABLES if spec.name in existing and not warehouse[spec].exists()]
+    absent = [s for s in CORE_TABLES if s.name in existing and not warehouse[s].exists()]
     copies = (partial(warehouse[spec].replace, existing[spec.name]) for spec in absent)
     concurrently(warehouse.spark, *copies)
 
@@ -65,19 +61,37 @@ def crawl(warehouse: Warehouse, data: str, landing: str) -> None:
     run_crawl(warehouse, runs, read_table(warehouse.spark, data, CRAWL_ITEMS), landing)
 
 
-def stage(warehouse: Warehouse, landing: str, zone: str) -> None:
+def chain(warehouse: Warehouse, data: str, landing: str) -> None:
+    """Take the new crawl attempts through landing and staging into all warehouse tables."""
+    runs = read_table(warehouse.spark, data, CRAWL_RUNS)
+    run_whole_chain(warehouse, runs, read_table(warehouse.spark, data, CRAWL_ITEMS), landing)
+
+
+def stage(warehouse: Warehouse, landing: str, zone: str, folder: str, pattern: str) -> None:
     """Stage the landing files that are new."""
-    run_staging(warehouse, landing, zone)
+    run_staging(warehouse, landing, zone, folder, pattern)
+
 
+def stage_sources(warehouse: Warehouse, landing: str, zone: str) -> None:
+    """Stage the new files that the registry's active sources claim, and log each one."""
+    stage_registered(warehouse, landing, zone)
 
-def watch(warehouse: Warehouse, landing: str, zone: str, every: str | None) -> None:
+
+def watch(
+    warehouse: Warehouse, landing: str, zone: str, every: str | None, transform: bool
+) -> None:
     """Stage landing files as a stream, until caught up or continuously."""
-    watch_landing(warehouse, landing, every, zone)
+    LiveWarehouse(warehouse, landing, zone).run(every, transform)
 
 
-def transform(warehouse: Warehouse, flat_only: bool, batches: int, defer: int) -> None:
+def transform(warehouse: Warehouse, flat_only: bool, batches: int) -> None:
     """Merge the pending staged documents into creators and videos."""
-    run_transform(warehouse, FLAT_ONLY if flat_only else BOTH_LAYOUTS, batches, defer)
+    run_transform(warehouse, FLAT_ONLY if flat_only else BOTH_LAYOUTS, batches)
+
+
+def replay(warehouse: Warehouse, first_day: date, last_day: date) -> None:
+    """Make the staged rows of some days pending again, and transform them."""
+    reprocess(warehouse, first_day, last_day)
 
 
 def load(warehouse: Warehouse) -> None:
@@ -92,14 +106,14 @@ def label(warehouse: Warehouse, labels: str) -> None:
 
 def run(warehouse: Warehouse, landing: str, zone: str) -> None:
     """Stage, transform and load, one after the other."""
-    stage(warehouse, landing, zone)
+    run_staging(warehouse, landing, zone)
     run_transform(warehouse, BOTH_LAYOUTS)
     load(warehouse)
 
 
 def compact(warehouse: Warehouse) -> None:
     """Rewrite each table as few files, and print the folders that are no longer needed."""
-    for table in (warehouse[spec] for spec in TABLES):
+    for table in (warehouse[spec] for spec in all_tables()):
         if table.exists():
             table.compact()
             for folder in table.superseded_folders():
@@ -108,9 +122,9 @@ def compact(warehouse: Warehouse) -> None:
 
 def sql(warehouse: Warehouse, statement: str, out: str | None) -> None:
     """Run a SQL query over the warehouse."""
-    for spec in TABLES:
-        rows = flagged_staging(warehouse) if spec is STAGING_RAW else warehouse[spec].read()
-        rows.createOrReplaceTempView(spec.name)
+    for spec in (*CORE_TABLES, *(spec for spec in all_tables() if warehouse[spec].exists())):
+        warehouse[spec].read().createOrReplaceTempView(spec.name)
+    flagged_staging(warehouse).createOrReplaceTempView(STAGING_RAW.name)
     _deliver(warehouse.spark.sql(statement), out)
 
 
@@ -139,9 +153,12 @@ def list_queries() -> None:
 COMMANDS = {
     "import": (import_tables, "warehouse", "data"),
     "crawl": (crawl, "warehouse", "data", "landing"),
-    "stage": (stage, "warehouse", "landing", "--zone"),
-    "watch": (watch, "warehouse", "landing", "--zone", "--every"),
-    "transform": (transform, "warehouse", "--flat-only", "--batches", "--defer"),
+    "chain": (chain, "warehouse", "data", "landing"),
+    "stage": (stage, "warehouse", "landing", "--zone", "--folder", "--pattern"),
+    "stage-sources": (stage_sources, "warehouse", "landing", "--zone"),
+    "watch": (watch, "warehouse", "landing", "--zone", "--every", "--transform"),
+    "transform": (transform, "warehouse", "--flat-only", "--batches"),
+    "replay": (replay, "warehouse", "first_day", "last_day"),
     "load": (load, "warehouse"),
     "label": (label, "warehouse", "labels"),
     "run": (run, "warehouse", "landing", "--zone"),
@@ -159,7 +176,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     for name, (command, *arguments) in COMMANDS.items():
         subparser = subparsers.add_parser(name, help=_summary(command))
         subparser.set_defaults(command=command)
-        for argument in arguments:
+        for argument in arguments + ["--catalog"] * ("warehouse" in arguments):
             subparser.add_argument(argument, **ARGUMENTS[argument])
 
     options = vars(parser.parse_args(argv))
@@ -167,7 +184,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     if command is not list_queries:
         spark = build_session()
         if "warehouse" in options:
-            options["warehouse"] = Warehouse(spark, options["warehouse"].rstrip("/"))
+            root, prefix = options["warehouse"].rstrip("/"), options.pop("catalog")
+            named = prefix and Catalog(spark, root, prefix).warehouse()
+            options["warehouse"] = named or Warehouse(spark, root)
     command(**options)
 
 

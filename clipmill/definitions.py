@@ -9,12 +9,15 @@ from __future__ import annotations
 
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from importlib import import_module
 from importlib.resources import files
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clipmill.schemas import TableSpec
+
 Query = Callable[[SparkSession, str], DataFrame]
 
 WAREHOUSE_PACKAGES = (
@@ -32,16 +35,21 @@ WAREHOUSE_PACKAGES = (
 
 def all_queries() -> dict[str, Query]:
     """Every query on the video tables by name, grouped by package."""
-    packages = (import_module(f"clipmill.{name}") for name in WAREHOUSE_PACKAGES)
-    modules = (m.name for p in packages for m in pkgutil.iter_modules(p.__path__, f"{p.__name__}."))
     return {
         name: function
-        for module in modules
-        for name, function in inspect.getmembers(import_module(module), inspect.isfunction)
-        if function.__module__ == module and _is_query(function)
+        for module in _modules()
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and _is_query(function)
     }
 
 
+def all_tables() -> list[TableSpec]:
+    """Every table that a job reads or writes, each with all columns that any job gives it."""
+    specs = (v for module in _modules() for v in vars(module).values() if isinstance(v, TableSpec))
+    widest_last = sorted(specs, key=lambda spec: (spec.name, len(spec.stored_columns)))
+    return list({spec.name: spec for spec in widest_last}.values())
+
+
 def sql_definition(query: Query) -> str | None:
     """The SQL that gives the same rows as a query, if there is one."""
     package = query.__module__.rpartition(".")[0]
@@ -49,6 +57,13 @@ def sql_definition(query: Query) -> str | None:
     return definition.read_text(encoding="utf-8") if definition.is_file() else None
 
 
+def _modules() -> Iterator[ModuleType]:
+    for name in WAREHOUSE_PACKAGES:
+        package = import_module(f"clipmill.{name}")
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            yield import_module(module.name)
+
+
 def _is_query(function: Callable) -> bool:
     signature = inspect.signature(function)
     required = [p.name for p in signature.parameters.values() if p.default is p.empty]

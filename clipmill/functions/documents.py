@@ -1,12 +1,18 @@
-"""Strict JSON parsing, and typed access to the parsed documents.
+"""Strict JSON parsing without limits, and typed access to the parsed documents.
 
-Only the top-level members that a job needs are built, each as a variant, which keeps 19-digit ids
-exact and tells JSON null from a missing key. Paths are keys joined by dots, such as ``creator.id``.
+A parsed document maps paths, keys joined by dots such as ``creator.id``, to *tagged* texts:
+
+    |text      a string, unescaped
+    12e3|      a number, true, false or null, exactly as it is written
+    {...}      an object or array, as JSON
+
+Most documents are read through Spark's variants. Those respell fractions and refuse very deep
+values or repeated keys, so just such documents take a slower pass, which cuts up their text.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,18 +20,28 @@ from pyspark.sql import functions as F
 from clipmill.functions.times import from_epoch_seconds
 from clipmill.schemas import INT, LONG, TEXT, TIME
 
-STRICT_SYNTAX = {
+# No Spark string is this long, so the parser's limits never apply.
+UNLIMITED = str(2**31 - 1)
+# Building a variant recurses, so that pass keeps the parser's limit on depth.
+SHALLOW_SYNTAX = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
+    "maxNumLen": UNLIMITED,
+    "maxStringLen": UNLIMITED,
 }
+STRICT_SYNTAX = {**SHALLOW_SYNTAX, "maxNestingDepth": UNLIMITED}
+# The parser refuses keys of 50,000 characters whatever its options, so such keys are cut for it.
+LONG_KEY = 40_000
 
-# The variant types that may be read as each SQL type. Other SQL types take whatever casts to them.
-FITTING_TYPES = {
-    INT: ["BIGINT"],
-    LONG: ["BIGINT"],
-    TEXT: ["STRING", "BIGINT", "DECIMAL", "DOUBLE"],
-}
+# The parts of JSON's grammar that regular expressions need to pass over a document.
+CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{XDigit}{4})'
+CHARACTERS = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
+NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+MARK_OR_OTHER = rf'[\[\]{{}},:]|(?:[^"\[\]{{}},:]++|"{CHARACTERS}")++'
+
+# Stands for a value that a variant does not hold as it was written.
+RESPELT = ""
 
 
 def evaluated_once(value: Column) -> Column:
@@ -35,73 +51,73 @@ def evaluated_once(value: Column) -> Column:
 
 def is_valid_json(text: Column) -> Column:
     """Whether all of the text is one JSON value of any type."""
-    return _parse_whole(text, TEXT, "%d", lambda seal: seal).isNotNull()
+    # Only a single value fits both as a member and as an element, and skipping it has no limits.
+    twice = F.concat(F.lit('{"a": '), text, F.lit(', "b": ['), text, F.lit("]}"))
+    return _is_object(F.when(text.startswith("{"), text).otherwise(twice))
 
 
 def parse_object(text: Column, paths: Iterable[str]) -> Column:
-    """The members that ``paths`` lie in; null unless all of the text is one JSON object."""
-    keys = dict.fromkeys(path.partition(".")[0] for path in paths)
-    members = ", ".join(f"`{key}`: variant" for key in (*keys, "_seal"))
-    pair = _parse_whole(text, f"struct<{members}>", '{"_seal": %d}', lambda seal: seal["_seal"])
-    return pair[0]
+    """The tagged value at each path, null if missing; null unless the text is one JSON object."""
+    paths = list(dict.fromkeys(paths))
 
+    def exact(values: Column) -> Column:
+        usable = ~F.array_contains(F.array_compact(values), RESPELT)
+        return F.when(usable, values).otherwise(_values_from_text(text, paths))
 
-def parse_array(text: Column) -> Column:
-    """The text of each element; null unless all of the text is one JSON array.
+    return F.map_from_arrays(F.lit(paths), _once(_values_from_variants(text, paths), exact))
 
-    Exactly the elements that are objects start with a brace. They keep the order of their keys
-    and all digits of their integers; fractions keep the precision of a double.
-    """
 
-    def elements(kind: str) -> Column:
-        return _parse_whole(text, f"array<{kind}>", "[%d]", lambda seal: F.get(seal, 0))[0]
-
-    def requoted(element: Column, value: Column) -> Column:
-        misleading = element.startswith("{") & (F.schema_of_variant(value) == "STRING")
-        return F.when(misleading, F.to_json(value)).otherwise(element)
-
-    # Spark unquotes the elements that are strings, which matters only if one starts with a brace.
-    ambiguous = text.contains('"{') | text.contains('"\\u007')
-    return F.when(~ambiguous, elements(TEXT)).otherwise(
-        F.zip_with(elements(TEXT), elements("variant"), requoted)
-    )
+def parse_array(text: Column) -> Column:
+    """Whether each element is an object; null unless all of the text is one JSON array."""
+    # Spark unquotes the elements that are strings. A space keeps those from starting with a brace.
+    spaced = F.replace(F.replace(text, F.lit('"{'), F.lit('" {')), F.lit('"\\u'), F.lit('" \\u'))
+    parsed = _parse_whole(spaced, "array<string>", "[%d]", lambda seal: F.get(seal, 0))[0]
+    too_deep = F.when(text.rlike(r"^\s*\[") & is_valid_json(text), _outer_pieces(text))
+    elements = F.coalesce(parsed, too_deep)
+    return F.transform(elements, lambda element: element.startswith("{").eqNullSafe(True))
 
 
-def json_value(document: Column, path: str, kind: str = "variant") -> Column:
-    """The value at a path, cast to ``kind``. As a variant it is null only if it is missing."""
-    key, dot, rest = path.partition(".")
-    return F.try_variant_get(document[key], f"${dot}{rest}", kind)
+def json_shape(text: Column) -> Column:
+    """Valid JSON without blanks, with ``""``, ``0`` and ``true`` for all values of their types."""
+    shape = F.regexp_replace(text, rf'("{CHARACTERS}")(?=\s*+:)|("){CHARACTERS}"|\s++', "$1$2$2")
+    for first, value, standard in (r"\d-", NUMBER, "0"), ("f", "false", "true"):
+        found = rf'\G(?<before>(?:[^"{first}]++|"{CHARACTERS}")*+){value}'
+        shape = F.regexp_replace(shape, found, "${before}" + standard)
+    return F.when(is_valid_json(text), _once(shape, _with_short_keys))
 
 
 def json_text(document: Column, path: str, null_as_text: bool = False) -> Column:
-    """The value at a path as unescaped text.
+    """The value at a path as unescaped text, a number as it is written.
 
     JSON null counts as missing, or with ``null_as_text`` gives the text ``null`` as it does in
     relational databases.
     """
-    text = json_value(document, path, TEXT)
-    return F.coalesce(text, F.to_json(json_value(document, path))) if null_as_text else text
+    value = document[path]
+    return F.when(value.startswith("|"), _string(value)).otherwise(_other(value, null_as_text))
 
 
 def json_subtree(document: Column, path: str, null_as_text: bool = False) -> Column:
     """The value at a path as JSON. JSON null is treated as by ``json_text``."""
-    value = json_value(document, path)
-    return F.when(F.lit(null_as_text) | ~F.is_variant_null(value), F.to_json(value))
+    value = document[path]
+    quoted = F.btrim(F.to_json(F.array(_string(value))), F.lit("[]"))
+    return F.when(value.startswith("|"), quoted).otherwise(_other(value, null_as_text))
 
 
 def json_field(document: Column, path: str, kind: str) -> Column:
     """The value at a path as the SQL type ``kind``; null unless its JSON type fits.
 
     Text takes strings and numbers. ``int`` and ``bigint`` take integers in their range, but
-    neither ``"12"`` nor ``12.0``. Times are read from epoch seconds.
+    neither ``"12"`` nor ``12.0``. Times are read from epoch seconds. Arrays and structs take
+    whatever casts to them.
     """
+    value = document[path]
     if kind == TIME:
         return from_epoch_seconds(json_field(document, path, LONG))
-    typed = json_value(document, path, kind)
-    if kind not in FITTING_TYPES:
-        return typed
-    found = F.substring_index(F.schema_of_variant(json_value(document, path)), "(", 1)
-    return F.when(found.isin(FITTING_TYPES[kind]), typed)
+    if kind == TEXT:
+        return F.when(value.rlike(r"^[|\d-]"), json_text(document, path))
+    if kind in (INT, LONG):
+        return F.rtrim(value, F.lit("|")).try_cast(kind)
+    return F.try_variant_get(F.try_parse_json(value), "$", kind)
 
 
 def with_json_fields(
@@ -116,8 +132,117 @@ def with_json_fields(
     return rows.withColumn(text, evaluated_once(document)).withColumns(typed).drop(text)
 
 
+def _string(value: Column) -> Column:
+    return F.substring(value, 2, int(UNLIMITED))
+
+
+def _other(value: Column, null_as_text: bool) -> Column:
+    text = F.rtrim(value, F.lit("|"))
+    return text if null_as_text else F.when(value != "null|", text)
+
+
+def _values_from_variants(text: Column, paths: Sequence[str]) -> Column:
+    steps = [path.partition(".") for path in paths]
+
+    def tag(value: Column) -> Column:
+        written = value.cast(TEXT)
+        return _once(
+            F.schema_of_variant(value),
+            lambda kind: F.when(kind == "STRING", F.concat(F.lit("|"), written))
+            .when(kind.isin("BIGINT", "BOOLEAN"), F.concat(written, F.lit("|")))
+            .when(kind == "VOID", "null|")
+            .when(kind.startswith("DECIMAL") | kind.rlike("DOUBLE|VARIANT"), RESPELT)
+            .otherwise(written),
+        )
+
+    def read(members: Column) -> Column:
+        values = [
+            F.try_variant_get(members[key], f"${dot}{rest}", "variant") for key, dot, rest in steps
+        ]
+        return F.when(members.isNotNull(), F.transform(F.array(*values), tag))
+
+    keys = dict.fromkeys(key for key, _, _ in steps)
+    return _once(_members(text, keys, SHALLOW_SYNTAX, "variant"), read)
+
+
+def _values_from_text(text: Column, paths: Sequence[str]) -> Column:
+    def member(pieces: Column, key: Column) -> Column:
+        def follows_key(_: Column, index: Column) -> Column:
+            return (index % 2 == 1) & (_unquoted(pieces[index - 1]) == key)
+
+        return F.try_element_at(F.filter(pieces, follows_key), F.lit(-1))
+
+    def descend(value: Column, key: Column) -> Column:
+        return F.when(value.startswith("{"), _once(_outer_pieces(value), lambda p: member(p, key)))
+
+    def tag(value: Column) -> Column:
+        return (
+            F.when(value.startswith('"'), F.concat(F.lit("|"), _unquoted(value)))
+            .when(value.rlike(r"^[\[{]"), value)
+            .otherwise(F.concat(value, F.lit("|")))
+        )
+
+    def read(top: Column) -> Column:
+        def value(path: Column) -> Column:
+            keys = F.split(path, r"\.")
+            return F.aggregate(F.slice(keys, 2, F.size(keys)), member(top, keys[0]), descend, tag)
+
+        return F.transform(F.lit(paths), value)
+
+    return F.when(_is_object(text), _once(_outer_pieces(text), read))
+
+
+def _outer_pieces(container: Column) -> Column:
+    """The elements of a valid array, or the keys and values of an object, as they are written."""
+
+    def advance(state: Column, token: Column) -> Column:
+        depth = state.depth + token.isin(*"[{").cast(INT) - token.isin(*"]}").cast(INT)
+        end = state.end + F.octet_length(token)
+        is_cut = token.isin(*"[]{},:") & (F.greatest(depth, state.depth) == 1)
+        cuts = F.when(is_cut, F.array_append(state.cuts, end)).otherwise(state.cuts)
+        return F.struct(depth.alias("depth"), end.alias("end"), cuts.alias("cuts"))
+
+    def cut(state: Column) -> Column:
+        def piece(end: Column, index: Column) -> Column:
+            start = state.cuts[index] + 1
+            data = F.substring(container.cast("binary"), start, end - start)
+            return F.btrim(data.cast(TEXT), F.lit(" \t\n\r"))
+
+        return F.transform(F.slice(state.cuts, 2, F.size(state.cuts)), piece)
+
+    start = F.expr("struct(0 AS depth, 0 AS end, array()::array<int> AS cuts)")
+    tokens = F.regexp_extract_all(container, F.lit(MARK_OR_OTHER), 0)
+    return F.aggregate(tokens, start, advance, cut)
+
+
+def _unquoted(string: Column) -> Column:
+    return F.from_json(F.concat(F.lit("["), string, F.lit("]")), "array<string>", STRICT_SYNTAX)[0]
+
+
+def _is_object(text: Column) -> Column:
+    return _members(_once(text, _with_short_keys), [], STRICT_SYNTAX).isNotNull()
+
+
+def _with_short_keys(text: Column) -> Column:
+    harmless = rf'[^"]++|"{CHARACTER}{{0,{LONG_KEY}}}+"|"{CHARACTERS}"(?!\s*+:)'
+    long_key = rf'\G((?:{harmless})*+"{CHARACTER}{{{LONG_KEY}}}+){CHARACTER}*+"'
+    shortened = F.regexp_replace(text, long_key, '$1"')
+    return F.when(F.octet_length(text) > LONG_KEY, shortened).otherwise(text)
+
+
+def _members(text: Column, keys: Iterable[str], syntax: dict, kind: str = TEXT) -> Column:
+    """A struct of some members; null unless all of the text is one object."""
+    members = ", ".join(f"`{key}`: {kind}" for key in (*keys, "_seal"))
+    seal_format, read_seal = '{"_seal": %d}', lambda seal: seal["_seal"]
+    return _parse_whole(text, f"struct<{members}>", seal_format, read_seal, syntax)[0]
+
+
 def _parse_whole(
-    text: Column, kind: str, seal_format: str, read_seal: Callable[[Column], Column]
+    text: Column,
+    kind: str,
+    seal_format: str,
+    read_seal: Callable[[Column], Column],
+    syntax: dict = STRICT_SYNTAX,
 ) -> Column:
     """An array that starts with the text's value as ``kind``; null if anything else is in the text.
 
@@ -125,14 +250,21 @@ def _parse_whole(
     inside an array that ends with a seal, the text's own hash written as another ``kind``: only a
     text that is exactly one value leaves the seal in second place.
     """
-    seal = F.xxhash64(text)
     before, after = seal_format.split("%d")
-    sealed = F.concat(F.lit('{"pair": ['), text, F.lit(f",{before}"), seal, F.lit(after + "]}"))
 
-    def checked(parsed: Column) -> Column:
-        found = read_seal(F.get(parsed["pair"], 1)).try_cast(LONG)
-        return F.when(parsed["corrupt"].isNull() & (found == seal), parsed["pair"])
+    def parse(text: Column) -> Column:
+        seal = F.xxhash64(text)
+
+        def checked(parsed: Column) -> Column:
+            found = read_seal(F.get(parsed["pair"], 1)).try_cast(LONG)
+            return F.when(parsed["corrupt"].isNull() & (found == seal), parsed["pair"])
+
+        sealed = F.concat(F.lit('{"pair": ['), text, F.lit(f",{before}"), seal, F.lit(after + "]}"))
+        return _once(F.from_json(sealed, f"pair array<{kind}>, corrupt string", syntax), checked)
+
+    return _once(text, parse)
+
 
-    # Passing the result through a lambda makes Spark parse once, however often it is named.
-    parsed = F.from_json(sealed, f"pair array<{kind}>, corrupt string", STRICT_SYNTAX)
-    return F.transform(F.array(parsed), checked)[0]
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Passing a value through a lambda makes Spark compute it once, however often it is named."""
+    return F.transform(F.array(value), use)[0]

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clipmill.operators.lookup import fits_broadcast
@@ -44,26 +44,25 @@ def upsert(
     ``keep_first`` columns of a known key keep their value, even a null. Nothing is deleted. Both
     sides must have at most one row per key; see ``collapse``.
     """
-    values = [name for name in target.columns if name not in keys]
-    old = target.select(*keys, F.struct(*values).alias("_old"))
-    new = changes.select(*keys, F.struct(*values).alias("_new"))
+    if fits_broadcast(target) or not fits_broadcast(changes):
+        return _merged(target, changes, keys, keep_first)
+    # Few changes pick the rows that they touch, and the rest of a large target is not shuffled.
+    changed = F.broadcast(changes.select(*keys))
+    untouched, touched = (target.join(changed, list(keys), how) for how in ("anti", "semi"))
+    return _merged(touched, changes, keys, keep_first).unionByName(untouched)
 
-    def merged(name: str) -> Column:
-        winner, fallback = ("_old", "_new") if name in keep_first else ("_new", "_old")
-        return F.expr(f"IF({winner} IS NULL, {fallback}.{name}, {winner}.{name}) AS {name}")
 
-    return _full_join(old, new, list(keys)).select(
-        *(name if name in keys else merged(name) for name in target.columns)
-    )
-
-
-def without_stored(rows: DataFrame, stored: DataFrame, serial: str) -> DataFrame:
+def without_stored(
+    rows: DataFrame, stored: DataFrame, serial: str, serials: DataFrame | None = None
+) -> DataFrame:
     """The rows whose serial number is not in ``stored``, which makes an append repeatable.
 
     New serial numbers are mostly above the stored ones, so their range is pushed into the scan of
-    ``stored``, where Parquet statistics skip nearly all of it.
+    ``stored``, where Parquet statistics skip nearly all of it. If ``rows`` are costly, give a
+    cheap column that holds their numbers as ``serials``.
     """
-    low, high = rows.agg(F.min(serial), F.max(serial)).first()
+    serials = rows if serials is None else serials.toDF(serial)
+    low, high = serials.agg(F.min(serial), F.max(serial)).first()
     nearby = stored.select(serial).where(F.col(serial).between(low, high))
     return rows.join(nearby, serial, "left_anti")
 
@@ -74,9 +73,14 @@ def flag_new(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
     return after.join(known, key, "left").fillna({"is_new": True})
 
 
-def _full_join(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
-    """Spark shuffles both sides of any full join. If ``new`` is small, only old keys need be."""
-    if not fits_broadcast(new) or fits_broadcast(old):
-        return old.join(new, keys, "full")
-    inserted = new.join(old, keys, "left_anti")
-    return old.join(F.broadcast(new), keys, "left").unionByName(inserted, allowMissingColumns=True)
+def _merged(
+    old: DataFrame, new: DataFrame, keys: Sequence[str], keep_first: Sequence[str]
+) -> DataFrame:
+    """An aggregation, which unlike a full join keeps Spark's size estimate sound."""
+    versions = old.selectExpr("*", "1 AS _age").union(new.selectExpr(*old.columns, "0"))
+    values = (
+        F.expr(f"{'max_by' if name in keep_first else 'min_by'}({name}, _age) AS {name}")
+        for name in old.columns
+        if name not in keys
+    )
+    return versions.groupBy(*keys).agg(*values).select(*old.columns)

@@ -152,14 +152,20 @@ def scan(
     return OrderedGroups(rows, keys, order).scan(rows, **columns)
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:
-    """Number all rows without gaps from ``after + 1``, in an ``order`` that tells them apart."""
+def number_rows(
+    rows: DataFrame, order: Sequence[str], name: str, after: int = 0, size: Column | None = None
+) -> DataFrame:
+    """Number all rows without gaps from ``after + 1``, in an ``order`` that tells them apart.
+
+    A row that stands for ``size`` things gets the first of their numbers.
+    """
+    size = F.lit(1) if size is None else size
     placed = OrderedGroups(rows, [], order, min_blocks=1).with_block(rows, "_block")
-    sizes = dict(placed.groupBy("_block").count().collect())
+    sizes = dict(placed.groupBy("_block").agg(F.sum(size)).collect())
     blocks = range(UNCUT, max(sizes, default=UNCUT))
-    offsets = list(accumulate((sizes.get(block, 0) for block in blocks), initial=after))
+    offsets = list(accumulate((sizes.get(block, 0) for block in blocks), initial=after + 1))
     offset = F.from_json(F.lit(str(offsets)), "array<bigint>")[F.col("_block") - UNCUT]
-    in_block = F.row_number().over(Window.partitionBy("_block").orderBy(*order))
+    in_block = sum_before(size).over(size, Window.partitionBy("_block").orderBy(*order))
     return placed.withColumn(name, offset + in_block).drop("_block")
 
 

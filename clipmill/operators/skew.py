@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipmill.session import parallelism
@@ -23,11 +23,14 @@ MAX_BLOCKS = 8_192
 SAMPLES_PER_BLOCK = 16
 
 
+def min_block_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(MIN_BLOCK_ROWS_SETTING, str(DEFAULT_MIN_BLOCK_ROWS)))
+
+
 def block_sample(rows: DataFrame, min_blocks: int = 0) -> DataFrame:
     """About ``SAMPLES_PER_BLOCK`` rows per block, sorted. They are always few enough to collect."""
     spark, size = rows.sparkSession, rows.count()
-    block_rows = int(spark.conf.get(MIN_BLOCK_ROWS_SETTING, str(DEFAULT_MIN_BLOCK_ROWS)))
-    blocks = min(size // block_rows, BLOCKS_PER_TASK * parallelism(spark), MAX_BLOCKS)
+    blocks = min(size // min_block_rows(spark), BLOCKS_PER_TASK * parallelism(spark), MAX_BLOCKS)
     wanted = SAMPLES_PER_BLOCK * max(blocks, min_blocks)
     sample = rows.sample(min(1.0, wanted / max(size, 1)), seed=0)
     return sample.orderBy(*rows.columns).limit(2 * wanted)
@@ -46,8 +49,8 @@ def hot_values(rows: DataFrame, keys: Sequence[str]) -> dict[str, dict[int, int]
     return {key: filled_blocks(key) for key in keys}
 
 
-def without_hot_copies(rows: DataFrame, key: str) -> DataFrame:
+def without_hot_copies(rows: DataFrame, key: str, hot_in: DataFrame) -> DataFrame:
     """``rows`` with just one of each row whose copies, equal in ``key``, would overfill a task."""
-    hot = hot_values(rows, [key])[key]
+    hot = hot_values(hot_in, [key])[key]
     is_hot = F.xxhash64(key).isin(list(hot))
     return rows.where(~is_hot).union(rows.where(is_hot).distinct()) if hot else rows

@@ -80,34 +80,31 @@ def active_sources(registry: DataFrame) -> DataFrame:
     return registry.where("is_active")
 
 
+def with_claims(files: DataFrame, registry: DataFrame) -> DataFrame:
+    """``files`` with the number of active ``sources`` that claim each, and their least id."""
+    rules = (
+        _rules(registry)
+        .groupBy("rule")
+        .agg(F.count("*").alias("sources"), F.min("id_config").alias("id_config"))
+    )
+    claims = (
+        lookup(_matches(files.select("file_path"), registry), {"rule": rules}, "file_path")
+        .groupBy("file_path")
+        .agg(F.sum("sources").alias("sources"), F.min("id_config").alias("id_config"))
+    )
+    return files.join(claims, "file_path", "left").fillna(0, "sources")
+
+
 def source_backlog(registry: DataFrame, files: DataFrame, staging: DataFrame) -> DataFrame:
     """Per active source, its landing files and those of them that are not staged yet.
 
-    ``files`` has ``file_path``, ``size`` and ``modified_at``. Each file is offered under every
-    folder above it, which turns "lies below the source's folder" into an equality join.
+    ``files`` has ``file_path``, ``size`` and ``modified_at``.
     """
-    sources = active_sources(registry).select(
-        "id_config",
-        "source_name",
-        F.col("file_path").alias("folder"),
-        F.coalesce("file_pattern", F.lit(DEFAULT_FILE_PATTERN)).alias("pattern"),
-    )
     staged = staging.select("file_path", F.lit(True).alias("staged")).distinct()
-    path, waiting = F.col("file_path"), F.col("staged").isNull()
-    depths = F.sequence(F.lit(1), F.regexp_count(path, F.lit("/")))
-    patterns = sources.groupBy("folder").agg(F.collect_set("pattern").alias("patterns"))
-    offers = (
-        files.distinct()
-        .join(staged, "file_path", "left")
-        .where(path.contains("/"))
-        .withColumn("depth", F.explode(depths))
-        .withColumn("folder", F.expr("substring_index(file_path, '/', depth)"))
-    )
+    waiting = F.col("staged").isNull()
     totals = (
-        lookup(offers, {"folder": patterns}, spread_by="file_path", how="inner")
-        .withColumn("pattern", F.explode("patterns"))
-        .where(matches_glob(base_name(path), F.col("pattern")))
-        .groupBy("folder", "pattern")
+        _matches(files.distinct().join(staged, "file_path", "left"), registry)
+        .groupBy("rule")
         .agg(
             F.count("*").alias("files"),
             F.count_if(waiting).alias("waiting_files"),
@@ -116,12 +113,41 @@ def source_backlog(registry: DataFrame, files: DataFrame, staging: DataFrame) ->
         )
     )
     return (
-        sources.join(totals, ["folder", "pattern"], "left")
-        .drop("folder", "pattern")
+        _rules(registry)
+        .join(totals, "rule", "left")
+        .drop("rule")
         .fillna(0, ["files", "waiting_files", "waiting_bytes"])
     )
 
 
+def _rules(registry: DataFrame) -> DataFrame:
+    """Each active source with its ``rule``: the folder and the name pattern of its files."""
+    pattern = F.coalesce("file_pattern", F.lit(DEFAULT_FILE_PATTERN))
+    rule = F.struct(F.col("file_path").alias("folder"), pattern.alias("pattern"))
+    return active_sources(registry).select("id_config", "source_name", rule.alias("rule"))
+
+
+def _matches(files: DataFrame, registry: DataFrame) -> DataFrame:
+    """Each file once for every distinct ``rule`` that it fits.
+
+    A file is offered under every folder above it, which turns "lies below" into an equality join.
+    """
+    path = F.col("file_path")
+    folders = _rules(registry).groupBy("rule.folder")
+    patterns = folders.agg(F.collect_set("rule.pattern").alias("patterns"))
+    offers = (
+        files.where(path.contains("/"))
+        .withColumn("depth", F.explode(F.sequence(F.lit(1), F.regexp_count(path, F.lit("/")))))
+        .withColumn("folder", F.expr("substring_index(file_path, '/', depth)"))
+    )
+    return (
+        lookup(offers, {"folder": patterns}, spread_by="file_path", how="inner")
+        .withColumn("pattern", F.explode("patterns"))
+        .where(matches_glob(base_name(path), F.col("pattern")))
+        .select(*files.columns, F.struct("folder", "pattern").alias("rule"))
+    )
+
+
 def _first_offers(offers: DataFrame, keys: list[str]) -> DataFrame:
     return collapse(offers, keys, ["attempt_id"], keep_first=offers.drop(*keys).columns)
 

@@ -3,42 +3,65 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
-from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clipmill.functions.documents import CHARACTERS, STRICT_SYNTAX, json_shape
+from clipmill.operators.lineage import materialize_and_measure
 from clipmill.schemas import STAGING_RAW
 from clipmill.sources.tables import read_table
 
-# The JSON type behind each Python type that occurs in a shape; see ``_shape``.
+# So many levels are opened by Spark's own functions, which is all that ordinary documents have.
+NATIVE_LEVELS = 6
+# The type of a value in a shape, by its first character.
 JSON_TYPES = {
-    tuple: "object",
-    frozenset: "array",
-    str: "string",
-    float: "number",
-    bool: "boolean",
-    type(None): "null",
+    "{": "object",
+    "[": "array",
+    '"': "string",
+    "0": "number",
+    "t": "boolean",
+    "n": "null",
 }
-TYPED_PATHS = pa.list_(pa.struct({"json_path": pa.string(), "json_type": pa.string()}))
-SHAPE_COUNTS = (
-    "paths array<struct<json_path: string, json_type: string>>,"
-    " document_count bigint, first_seen timestamp_ntz, last_seen timestamp_ntz"
-)
+SHAPE_TOKEN = re.compile(rf'("{CHARACTERS}"):|""|0|true|null|[\[\]{{}}]')
+SIGHTINGS = ("shape_id", "document_count", "first_seen", "last_seen")
 
 
 def profile_documents(staging: DataFrame) -> DataFrame:
     """Per JSON path and type: how many staged objects have it, when, and if the type varies.
 
-    No built-in function walks JSON of unknown depth, so each task does that itself. Documents are
-    many but their shapes are few, and only the counts per shape leave the task.
+    Documents are many but their shapes are few, so equal shapes are reduced first. Those are opened
+    level by level. Whatever lies deeper still is walked without recursion, so depth has no limit.
     """
-    shapes = staging.select("raw_json", "fetched_at").mapInArrow(_count_shapes, SHAPE_COUNTS)
+    shapes = (
+        staging.select(json_shape(F.col("raw_json")).alias("value"), "fetched_at")
+        .groupBy("value")
+        .agg(F.count("*"), F.min("fetched_at"), F.max("fetched_at"))
+        .toDF("value", *SIGHTINGS[1:])
+    )
+    values = shapes.withColumns(
+        {
+            "shape_id": F.md5("value"),
+            "json_path": F.lit("$"),
+            "json_type": F.lit(None).cast("string"),
+            "value": F.when(F.col("value").startswith("{"), F.col("value")),
+        }
+    )
+    for _ in range(NATIVE_LEVELS):
+        values = _opened(values)
+    values, unopened = materialize_and_measure(values.distinct(), F.count("value"))
+    paths = values.select(*SIGHTINGS, "json_path", "json_type")
+    if unopened:
+        walk = F.arrow_udf(_walk_all, "array<struct<json_path: string, json_type: string>>")
+        deeper = values.where("value IS NOT NULL").withColumn("below", walk("json_path", "value"))
+        paths = paths.union(deeper.select(*SIGHTINGS, F.inline("below"))).distinct()
+
     types_of_path = F.count_if(F.col("json_type") != "null").over(Window.partitionBy("json_path"))
     return (
-        shapes.select("*", F.inline("paths"))
+        paths.dropna(subset="json_type")
         .groupBy("json_path", "json_type")
         .agg(
             F.sum("document_count").alias("document_count"),
@@ -49,45 +72,59 @@ def profile_documents(staging: DataFrame) -> DataFrame:
     )
 
 
-def _count_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    # ``int`` refuses the constants NaN and Infinity, which are no JSON.
-    decoder = json.JSONDecoder(parse_int=float, parse_constant=int)
-
-    def shape_of(text: str) -> tuple:
-        try:
-            document = decoder.decode(text)
-            return _shape(document) if isinstance(document, dict) else ()
-        except (ValueError, RecursionError):
-            return ()
-
-    for batch in batches:
-        numbers: dict[tuple, int] = {}
-        shapes = [numbers.setdefault(shape_of(text), len(numbers)) for text in batch[0].to_pylist()]
-        paths = pa.array([list(set(_typed_paths(shape, "$"))) for shape in numbers], TYPED_PATHS)
-        counts = (
-            pa.table({"shape": shapes, "time": batch[1]})
-            .group_by("shape", use_threads=False)
-            .aggregate([("shape", "count"), ("time", "min"), ("time", "max")])
-        )
-        yield from counts.set_column(0, "paths", paths.take(counts["shape"])).to_batches()
+def _opened(values: DataFrame) -> DataFrame:
+    """Each row, and a row for each child of its ``value``. Only unopened containers keep theirs.
 
+    The parser gives a string without its quotes, null for null, and nothing for a very deep value.
+    """
 
-def _shape(value: Any) -> Any:
-    """An object as a tuple of (key, shape), an array as a set of shapes, a scalar as its type."""
-    kind = type(value)
-    if kind is dict:
-        return tuple(zip(value, map(_shape, value.values())))
-    return frozenset(map(_shape, value)) if kind is list else kind
+    def parsed(start: str, kind: str) -> Column:
+        value = F.col("value")
+        return F.from_json(F.when(value.startswith(start), value), kind, STRICT_SYNTAX)
+
+    types = " ".join(f"WHEN '{start}' THEN '{kind}'" for start, kind in JSON_TYPES.items())
+    children = """coalesce(
+        transform(map_entries(members), member -> struct('.' || member.key AS step, member.value)),
+        transform(array_distinct(elements), element -> struct('[]' AS step, element AS value))
+    )"""
+    below = f"""transform(coalesce(children, array()), child -> struct(
+        json_path || child.step AS json_path,
+        CASE coalesce(left(child.value || '"', 1), 'n') {types} END AS json_type,
+        IF(length(child.value) > 2 AND child.value != 'true', child.value, NULL) AS value
+    ))"""
+    itself = "struct(json_path, json_type, IF(children IS NULL, value, NULL) AS value)"
+    containers = {
+        "members": parsed("{", "map<string, string>"),
+        "elements": parsed("[", "array<string>"),
+    }
+    return (
+        values.withColumns(containers)
+        .withColumn("children", F.expr(children))
+        .selectExpr(*SIGHTINGS, f"inline(array_append({below}, {itself}))")
+    )
 
 
-def _typed_paths(shape: tuple | frozenset, path: str) -> Iterator[tuple[bytes, str]]:
-    for child in shape:
-        step, inner = (f".{child[0]}", child[1]) if isinstance(shape, tuple) else ("[]", child)
-        is_scalar = isinstance(inner, type)
-        kind = JSON_TYPES[inner if is_scalar else type(inner)]
-        yield (path + step).encode(errors="replace"), kind
-        if not is_scalar:
-            yield from _typed_paths(inner, path + step)
+def _walk_all(paths: pa.Array, shapes: pa.Array) -> pa.Array:
+    found = [list(set(_walk(*row))) for row in zip(paths.to_pylist(), shapes.to_pylist())]
+    typed_path = pa.struct({"json_path": pa.string(), "json_type": pa.string()})
+    return pa.array(found, pa.list_(typed_path))
+
+
+def _walk(path: str, shape: str) -> Iterator[tuple[bytes, str]]:
+    """The path and type of every value inside the container at ``path``."""
+    containers = []
+    for token in SHAPE_TOKEN.finditer(shape):
+        if token[1]:
+            path = f"{containers[-1][0]}.{json.loads(token[1])}"
+        elif token[0] in "]}":
+            containers.pop()
+        else:
+            kind = JSON_TYPES[token[0][0]]
+            if containers:
+                path = containers[-1][0] + "[]" if containers[-1][1] == "array" else path
+                yield path.encode(errors="replace"), kind
+            if kind in ("array", "object"):
+                containers.append((path, kind))
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

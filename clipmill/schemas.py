@@ -253,6 +253,10 @@ STAGING_RAW = TableSpec(
     defaults=dict(fetched_at=UTC_NOW, processed="false"),
     lineage=dict(pos=INT),
 )
+# Changes to staging's flags. A row's entry of the highest batch counts: processed, or ``reopened``.
+PROCESSED_ROWS = TableSpec(
+    "processed_rows", dict(id=LONG, batch_no=LONG, reopened=FLAG), defaults=dict(reopened="false")
+)
 CREATORS = TableSpec(
     "creators",
     dict(creator_id=TEXT, name=TEXT, followers=LONG, extra=TEXT),

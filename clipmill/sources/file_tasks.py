@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import codecs
 import re
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
@@ -15,18 +16,26 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
 
-Batches = Iterator[pa.RecordBatch]
+from clipmill.sources.json_arrays import array_elements
 
-MAX_NAME_LENGTH = 240
-CONTINUED = "%-/"
-CHUNK_BYTES = 8 << 20
-# Text that goes on for longer than this without ending an array element is taken as corrupt.
-MAX_ELEMENT_BYTES = 256 << 20
-IS_PUNCTUATION = bytes(code in b'",[]{}' for code in range(256))
+Batches = Iterator[pa.RecordBatch]
 
-# In a listing, folders are the entries without a size.
-LISTING = pa.schema({"stored_path": pa.string(), "size": pa.int64()})
-CONTENTS = pa.schema({"file_path": pa.string(), "part": pa.int32(), "content": pa.binary()})
+MAX_NAME_BYTES = 255
+# A path that cannot be stored as it is lies percent-encoded below this folder, in short names.
+ESCAPED = "/%escaped"
+NAME_BREAK = "/-"
+ESCAPED_NAME_LENGTH = 200
+UNFINISHED_NAME = re.compile(r"\.[0-9a-f]{32}\.tmp")
+
+CHUNK_BYTES = 1 << 20
+BATCH_BYTES = 8 << 20
+BATCH_ROWS = 10_000
+
+# Folders are the entries without a size. ``modified`` is in milliseconds since the epoch.
+LISTING = pa.schema({"stored_path": pa.string(), "size": pa.int64(), "modified": pa.int64()})
+PARTS = pa.schema({"first_pos": pa.int32(), "elements": pa.list_(pa.binary())})
+ELEMENTS = pa.schema({"pos": pa.int32(), "objects_before": pa.int64(), "content": pa.string()})
+TEXTS = pa.schema({"piece": pa.int32(), "content": pa.string()})
 PIECES = pa.schema({"file_path": pa.string(), "block": pa.int32(), "piece": pa.string()})
 
 
@@ -51,10 +60,10 @@ class Folder:
     def __init__(self, uri: str) -> None:
         self.system, self.root = fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
 
-    def read(self, path: str, chunk_bytes: int = CHUNK_BYTES) -> Iterator[bytes]:
+    def read(self, path: str) -> Iterator[bytes]:
         with self.system.open_input_file(self.root + path) as source:
-            for start in range(0, source.size(), chunk_bytes):
-                yield source.read(min(chunk_bytes, source.size() - start))
+            for start in range(0, source.size(), CHUNK_BYTES):
+                yield source.read(min(CHUNK_BYTES, source.size() - start))
 
     def write(self, path: str, chunks: Iterable[bytes]) -> None:
         """Write under a hidden name and rename, so that a lost task leaves no partial file."""
@@ -65,60 +74,104 @@ class Folder:
             output.writelines(filter(len, chunks))
         self.system.move(hidden, self.root + path)
 
-    def entries(self, path: str, recursive: bool) -> list[dict]:
-        """What lies in a folder, without the names that start with a dot or an underscore."""
+    def entries(self, path: str, recursive: bool) -> list[tuple]:
+        """The ``LISTING`` of a folder, without the files that ``write`` has not finished."""
         selector = fs.FileSelector(self.root + path, allow_not_found=True, recursive=recursive)
-        found = (
-            {"stored_path": info.path[len(self.root) :], "size": info.size}
-            for info in self.system.get_file_info(selector)
-        )
-        return [entry for entry in found if not re.search("/[._]", entry["stored_path"])]
+        found = self.system.get_file_info(selector)
+        finished = (info for info in found if not UNFINISHED_NAME.fullmatch(info.base_name))
+        return list(map(self._entry, finished))
 
+    def entry(self, path: str) -> tuple:
+        return self._entry(self.system.get_file_info(self.root + path))
 
-def stored_path(file_path: str) -> str:
-    """Where a file goes below its root; for an ordinary absolute path, that same path.
+    def _entry(self, info: fs.FileInfo) -> tuple:
+        return info.path[len(self.root) :], info.size, (info.mtime_ns or 0) // 10**6
 
-    Paths come from data, so whatever could leave the root, hide the file from Spark or upset a
-    file system is percent-encoded. ``CONTINUED`` is a folder break that is no part of the path:
-    it folds overlong names, and stands in front of relative paths.
-    """
-    absolute = re.match("/[^/]", file_path)
-    names = re.split("(?s)(?<=[^/])/(?=.)", file_path[1:] if absolute else file_path)
-    return "/" + ("" if absolute else CONTINUED) + "/".join(map(_stored_name, names))
 
+# Turns a file's entry of a listing into rows, each preceded by its size in bytes.
+Reader = Callable[[Folder, tuple], Iterator[tuple[int, tuple]]]
 
-def list_top(_: Batches, root: str, enough: int) -> Batches:
-    """List level after level until there are ``enough`` subfolders to share among tasks."""
-    folder = Folder(root)
-    unlisted = [{"stored_path": "", "size": None}]
-    while 0 < len(unlisted) < enough:
-        level = [e for parent in unlisted for e in folder.entries(parent["stored_path"], False)]
-        unlisted = [entry for entry in level if entry["size"] is None]
-        yield pa.RecordBatch.from_pylist([e for e in level if e["size"] is not None], LISTING)
-    yield pa.RecordBatch.from_pylist(unlisted, LISTING)
 
+def stored_path(file_path: str) -> str:
+    """Where a file goes below its root: that same path, if it can be stored.
 
-def list_below(listing: Batches, root: str) -> Batches:
-    """Add to a listing everything below its folders."""
+    Paths come from data. One that is relative, could leave the root, or has a name that file
+    systems refuse is escaped as a whole.
+    """
+    names = file_path.split("/")[1:]
+    unfit = re.search(rf"^[^/]|^{ESCAPED}/|/\.{{0,2}}(/|$)|[\x00:]", file_path)
+    if names and not unfit and all(len(name.encode()) <= MAX_NAME_BYTES for name in names):
+        return file_path
+    text = quote(file_path, safe="")
+    ends = reversed(range(len(text), 0, -ESCAPED_NAME_LENGTH))
+    pieces = (text[max(end - ESCAPED_NAME_LENGTH, 0) : end] for end in ends)
+    return NAME_BREAK.join([ESCAPED, *pieces])
+
+
+def list_folders(listing: Batches, root: str, recursive: bool) -> Batches:
+    """Replace each folder of a listing by its entries. A lone subfolder is listed at once too."""
     folder = Folder(root)
     for batch in listing:
-        yield batch
+        yield batch.filter(batch["size"].is_valid()).cast(LISTING)
         for path in batch.filter(batch["size"].is_null())["stored_path"].to_pylist():
-            yield pa.RecordBatch.from_pylist(folder.entries(path, True), LISTING)
+            subfolders = [(path, None, 0)]
+            while len(subfolders) == 1:
+                entries = folder.entries(subfolders[0][0], recursive)
+                subfolders = [entry for entry in entries if entry[1] is None and not recursive]
+                yield from _batches([entry for entry in entries if entry[1] is not None], LISTING)
+            yield from _batches(subfolders, LISTING)
+
+
+def array_parts(folder: Folder, entry: tuple, part_bytes: int) -> Iterator[tuple[int, tuple]]:
+    """A file's unchecked elements as ``PARTS`` of about ``part_bytes``; at least one part."""
+    first_pos, elements, held = 0, [], 0
+    for element in array_elements(folder.read(entry[0])):
+        if held >= part_bytes:
+            yield held, (first_pos, elements)
+            first_pos, elements, held = first_pos + len(elements), [], 0
+        elements.append(element)
+        held += len(element) + 1
+    yield held, (first_pos, elements)
+
+
+def checked_elements(folder: Folder, entry: tuple) -> Iterator[tuple[int, tuple]]:
+    """The ``ELEMENTS`` of a file that was found to be an array, and so must not have changed."""
+    objects = 0
+    for pos, element in enumerate(array_elements(folder.read(entry[0]))):
+        yield len(element), (pos, objects, element)
+        objects += element.startswith(b"{")
+    if folder.entry(entry[0]) != entry:
+        raise OSError(f"{entry[0]} changed while it was being read")
+
+
+def text_pieces(folder: Folder, entry: tuple) -> Iterator[tuple[int, tuple]]:
+    """A file as ``TEXTS`` of one chunk each; at least one. Bytes that are no UTF-8 are escaped."""
+    chunks = codecs.iterdecode(folder.read(entry[0]), "utf-8", "backslashreplace")
+    first = next(chunks, "")
+    yield len(first), (0, first)
+    yield from ((len(text), (piece, text)) for piece, text in enumerate(chunks, 1))
+
+
+def read_files(listing: Batches, root: str, read: Reader, fields: pa.Schema) -> Batches:
+    """Repeat each row of a listing for each result that ``read`` gives for its file."""
+    folder = Folder(root)
 
+    def extended(batch: pa.RecordBatch, rows: list[int], results: list[tuple]) -> pa.RecordBatch:
+        columns = [*batch.take(rows).columns, *map(pa.array, zip(*results), fields.types)]
+        return pa.record_batch(columns, names=[*batch.schema.names, *fields.names])
 
-def read_files(listing: Batches, root: str, part_bytes: int) -> Batches:
-    """Turn rows of (file_path, stored_path) into rows of (file_path, part, content)."""
-    folder = Folder(root)
-    parts, held = [], 0
-    for file_path, path in _rows(listing):
-        for part, content in enumerate(_array_parts(folder.read(path, part_bytes))):
-            parts.append({"file_path": file_path, "part": part, "content": content})
-            held += len(content)
-            if held >= CHUNK_BYTES:
-                yield pa.RecordBatch.from_pylist(parts, CONTENTS)
-                parts, held = [], 0
-    yield pa.RecordBatch.from_pylist(parts, CONTENTS)
+    for batch in listing:
+        rows, results, held = [], [], 0
+        for row, entry in enumerate(_rows([batch.select(LISTING.names)])):
+            for size, result in read(folder, entry):
+                rows.append(row)
+                results.append(result)
+                held += size
+                if held >= BATCH_BYTES or len(rows) == BATCH_ROWS:
+                    yield extended(batch, rows, results)
+                    rows, results, held = [], [], 0
+        if rows:
+            yield extended(batch, rows, results)
 
 
 def write_files(files: Batches, root: str) -> Batches:
@@ -155,36 +208,9 @@ def join_pieces(pieces: Batches, framing: Framing, root: str, piece_root: str) -
     return iter(())
 
 
-def _stored_name(name: str) -> str:
-    text = quote(name, safe=" ()=") or "%"
-    ends = range(len(text), 0, -MAX_NAME_LENGTH)
-    pieces = (text[max(end - MAX_NAME_LENGTH, 0) : end] for end in reversed(ends))
-    return CONTINUED.join(re.sub("^[._]", lambda c: f"%{ord(c[0]):X}", piece) for piece in pieces)
-
-
-def _array_parts(chunks: Iterator[bytes]) -> Iterator[bytes]:
-    """The text of a JSON array as shorter arrays, about one per chunk. Nothing is validated."""
-    text = next(chunks, b"")
-    for chunk in chunks:
-        if cut := _last_outer_comma(text):
-            yield text[:cut] + b"]"
-            text = b"[" + text[cut + 1 :]
-        elif len(text) > MAX_ELEMENT_BYTES:
-            text = b""
-            break
-        text += chunk
-    yield text
-
-
-def _last_outer_comma(text: bytes) -> int:
-    """The place of the last comma outside strings and one level deep; 0 if there is none."""
-    unescaped = text.replace(b"\\\\", b"__").replace(b'\\"', b"__")
-    places = np.flatnonzero(np.frombuffer(unescaped.translate(IS_PUNCTUATION), bool))
-    marks = np.frombuffer(unescaped, np.uint8)[places]
-    outside = np.cumsum(marks == ord('"')) % 2 == 0
-    steps = np.isin(marks, list(b"[{")).astype(int) - np.isin(marks, list(b"]}"))
-    depths = np.cumsum(steps * outside)
-    return places[(marks == ord(",")) & outside & (depths == 1)].max(initial=0)
+def _batches(rows: list[tuple], fields: pa.Schema) -> Batches:
+    for start in range(0, len(rows), BATCH_ROWS):
+        yield pa.record_batch(list(zip(*rows[start : start + BATCH_ROWS])), schema=fields)
 
 
 def _runs(records: Batches, separator: bytes) -> Iterator[tuple[str, int, bytes]]:

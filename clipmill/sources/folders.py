@@ -17,13 +17,13 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate results, which every executor must be able to reach.
 
-    Only a session on a single machine may leave it unset, and then gets a temporary folder.
+    Only a session in a single process may leave it unset, and then gets a temporary folder.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="clipmill-"))
     return context.getCheckpointDir()
@@ -61,8 +61,12 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
     system, location = _locate(spark, f"{literal}/{pattern}")
     depth = pattern.count("/") + 1
-    paths = (match.getPath().toString() for match in system.globStatus(location) or [])
-    return sorted("/".join(path.split("/")[-depth:]) for path in paths)
+    if not (matches := system.globStatus(location)):
+        return []
+    # Joining the paths in the JVM takes one call through the gateway, and not two per path.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return sorted("/".join(path.split("/")[-depth:]) for path in joined.split("\0"))
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

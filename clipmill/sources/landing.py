@@ -1,27 +1,30 @@
 """The landing folder: one JSON array per crawl run, under the run's own file name.
 
-Crawlers that deliver files themselves must make them appear whole, by a rename.
+Tasks cut the files into their elements as they are written, and the JVM checks each element. So no
+file is ever held whole, and no number is respelt.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipmill.functions.documents import parse_array, with_json_fields
-from clipmill.operators.lineage import materialize
-from clipmill.operators.lookup import lookup
-from clipmill.operators.ordered import group_sum, scan, sum_before
-from clipmill.schemas import LANDING_FILES
+from clipmill.functions.documents import (
+    STRICT_SYNTAX,
+    evaluated_once,
+    is_valid_json,
+    with_json_fields,
+)
+from clipmill.operators.lineage import materialize_and_measure
+from clipmill.schemas import LANDING_FILES, TEXT
 from clipmill.session import parallelism
-from clipmill.sources import files, folders
-from clipmill.sources.file_tasks import Framing
+from clipmill.sources import file_tasks, files, folders
 from clipmill.sources.tables import read_table
 
-# Each item has a line of its own, which lets ``read_back`` split a file among tasks.
-JSON_ARRAY = Framing(b"[", b",\n", b"]")
+JSON_ARRAY = file_tasks.Framing(b"[", b",\n", b"]")
 
 # A larger file than this is cut into parts of about this size, which are parsed side by side.
 PART_BYTES_SETTING = "spark.clipmill.landingPartBytes"
@@ -32,6 +35,60 @@ MIN_TASK_BYTES = 4 << 20
 OPEN_COST_BYTES = 16 << 10
 
 
+class LandingFiles:
+    """Some listed files, of any size and from any writer. Results keep the listing's columns."""
+
+    def __init__(self, listing: DataFrame, root: str) -> None:
+        spark, effort = listing.sparkSession, F.sum(F.col("size") + OPEN_COST_BYTES)
+        self._root = root
+        self._part_bytes = int(spark.conf.get(PART_BYTES_SETTING, str(DEFAULT_PART_BYTES)))
+        self._is_large = F.col("size") > self._part_bytes
+        self._listing, self.count, self._large_files, tasks = materialize_and_measure(
+            listing, F.count("*"), F.count_if(self._is_large), F.ceil(effort / MIN_TASK_BYTES)
+        )
+        self._tasks = min(tasks or 1, parallelism(spark))
+
+    def parts(self) -> DataFrame:
+        """The files' ``elements`` from ``first_pos`` on, as bytes that are not yet checked."""
+
+        def read(listing: DataFrame) -> DataFrame:
+            cut = partial(file_tasks.array_parts, part_bytes=self._part_bytes)
+            return files.read_files(listing, self._root, cut, file_tasks.PARTS, self._tasks)
+
+        small = read(self._listing.where(~self._is_large))
+        if not self._large_files:
+            return small
+        return small.union(
+            read(self._listing.where(self._is_large)).repartition("file_path", "first_pos")
+        )
+
+    def checked(self) -> DataFrame:
+        """For each file, whether it ``is_array``, and its number of ``records`` and ``objects``."""
+        valid = F.forall("elements", lambda e: F.is_valid_utf8(e) & is_valid_json(e))
+        objects = F.size(F.filter("elements", lambda element: element.startswith("{")))
+        return (
+            self.parts()
+            .withColumn("elements", F.col("elements").cast("array<string>"))
+            .withColumn("is_array", evaluated_once(valid))
+            .groupBy(*self._listing.columns)
+            .agg(
+                F.bool_and("is_array").alias("is_array"),
+                F.sum(F.size("elements")).alias("records"),
+                F.sum(objects).alias("objects"),
+            )
+        )
+
+    def elements(self, arrays: DataFrame) -> DataFrame:
+        """The ``ELEMENTS`` of some of the ``checked`` files that are arrays."""
+        read, fields = file_tasks.checked_elements, file_tasks.ELEMENTS
+        return files.read_files(arrays, self._root, read, fields, self._tasks)
+
+    def texts(self, chosen: DataFrame) -> DataFrame:
+        """The ``content`` of some of the files, a numbered ``piece`` for each mebibyte."""
+        read, fields = file_tasks.text_pieces, file_tasks.TEXTS
+        return files.read_files(chosen, self._root, read, fields, self._tasks)
+
+
 def write_arrays(items: DataFrame, root: str, order: Sequence[str]) -> None:
     """Write the ``item`` structs of each ``file_path`` as one UTF-8 JSON array, nulls kept.
 
@@ -46,69 +103,12 @@ def read_back(spark: SparkSession, root: str, item_type: str) -> DataFrame:
 
     ``place`` sorts a file's items. An empty array gives one row, with a null item.
     """
-    line = F.ltrim("value", F.lit("["))
-    return files.scan_files(spark, root, "text", "value string", lineSep="\n").select(
+    parts = LandingFiles(files.list_files(spark, root), root).parts()
+    return parts.select("file_path", "first_pos", F.posexplode_outer("elements")).select(
         "file_path",
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
-        F.from_json(F.when(F.col("value") != "[]", line), item_type).alias("item"),
-    )
-
-
-def parse_files(texts: DataFrame) -> DataFrame:
-    """Each ``file_text`` with its ``elements``, null unless it is an array, from ``first_pos``."""
-    return _parsed(texts).select("file_path", "file_text", F.lit(0).alias("first_pos"), "elements")
-
-
-def read_arrays(listing: DataFrame, root: str) -> DataFrame:
-    """``parse_files`` for listed files of any size, from any writer.
-
-    A large file gives several rows if it is an array, and else one. Either way it has no text.
-    The listing is read more than once, so it should be materialized.
-    """
-    spark = listing.sparkSession
-    limit = int(spark.conf.get(PART_BYTES_SETTING, str(DEFAULT_PART_BYTES)))
-    is_large, effort = F.col("size") > limit, F.sum(F.col("size") + OPEN_COST_BYTES)
-    large_files, tasks = listing.agg(F.count_if(is_large), F.ceil(effort / MIN_TASK_BYTES)).first()
-    tasks = min(tasks or 1, parallelism(spark))
-    arrays = parse_files(files.read_files(listing.where(~is_large), root, limit, tasks))
-    if not large_files:
-        return arrays
-    parts = _parse_parts(files.read_files(listing.where(is_large), root, limit, tasks))
-    return arrays.unionByName(parts, allowMissingColumns=True)
-
-
-def _parsed(texts: DataFrame) -> DataFrame:
-    decoded = texts.withColumn("file_text", F.try_validate_utf8("file_text"))
-    return decoded.withColumn("elements", parse_array(F.col("file_text")))
-
-
-def _parse_parts(texts: DataFrame) -> DataFrame:
-    """A file is an array if all its parts are, and no cut has left an empty one."""
-    parts = materialize(
-        _parsed(texts.repartition("file_path", "part"))
-        .drop("file_text")
-        .withColumn("length", F.array_size("elements"))
+        F.expr("first_pos + pos AS place"),
+        F.from_json(F.col("col").cast(TEXT), item_type, STRICT_SYNTAX).alias("item"),
     )
-    length, key = F.zeroifnull("length"), F.struct("file_path", "part").alias("key")
-    places = scan(
-        parts.drop("elements"),
-        ["file_path"],
-        ["part"],
-        before=sum_before(length),
-        parts=group_sum(F.lit(1)),
-        filled=group_sum((length > 0).cast("int")),
-    ).select(key, F.expr("int(before) AS first_pos"), F.expr("parts IN (1, filled) AS is_whole"))
-    return (
-        lookup(parts.select("*", key), {"key": materialize(places)}, spread_by="part")
-        .where("is_whole OR part = 0")
-        .selectExpr("file_path", "first_pos", "IF(is_whole, elements, NULL) AS elements")
-    )
-
-
-def with_elements(arrays: DataFrame) -> DataFrame:
-    """One row per ``element`` at its ``pos``, or a single row with neither if there are none."""
-    exploded = arrays.select("*", F.posexplode_outer("elements").alias("pos", "element"))
-    return exploded.withColumn("pos", F.expr("first_pos + pos")).drop("first_pos", "elements")
 
 
 def read_typed(spark: SparkSession, root: str, fields: Mapping[str, tuple[str, str]]) -> DataFrame:
@@ -116,9 +116,10 @@ def read_typed(spark: SparkSession, root: str, fields: Mapping[str, tuple[str, s
 
     A corrupt file gives no rows.
     """
-    listing = materialize(files.list_files(spark, root))
-    elements = with_elements(read_arrays(listing, root).drop("file_text"))
-    return with_json_fields(elements.where(F.col("element").startswith("{")), "element", fields)
+    listed = LandingFiles(files.list_files(spark, root), root)
+    elements = listed.elements(listed.checked().where("is_array"))
+    objects = elements.where(F.col("content").startswith("{")).select("file_path", "pos", "content")
+    return with_json_fields(objects, "content", fields)
 
 
 def restore_archive(spark: SparkSession, data_dir: str) -> str:

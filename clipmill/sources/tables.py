@@ -8,7 +8,7 @@ showing the table as it was when read. Each table takes one writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import groupby
 from typing import NamedTuple
 
@@ -23,6 +23,8 @@ from clipmill.sources import folders
 
 APPEND, UPSERT, REPLACE, REPLACE_PARTITIONS = "append", "upsert", "replace", "partitions"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# The most rows, of two numbers each, that ``read_distinct`` broadcasts as a bitmap.
+BITMAP_WORDS = 1 << 22
 
 
 def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
@@ -35,6 +37,7 @@ def read_distinct(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFr
 
     In a large table, the repeated keys are found from the key column alone. If they are few enough
     to broadcast, the surplus copies are dropped during the scan, and no wide row is shuffled.
+    Otherwise a bitmap of their hashes, of bounded size, picks the rows that need the shuffle.
     """
     rows, key = read_table(spark, data_dir, spec), list(spec.key)
     if fits_broadcast(rows):
@@ -45,10 +48,17 @@ def read_distinct(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFr
         .agg(F.min("place").alias("kept"), F.count("*").alias("copies"))
         .where("copies > 1")
     )
-    if not fits_broadcast(repeated):
-        return rows.distinct()
-    flagged = placed.join(F.broadcast(repeated), key, "left")
-    return flagged.where("kept IS NULL OR kept = place").select(*spec.columns)
+    if fits_broadcast(repeated):
+        flagged = placed.join(F.broadcast(repeated), key, "left")
+        return flagged.where("kept IS NULL OR kept = place").select(*spec.columns)
+
+    word = F.pmod(F.xxhash64(*key), F.lit(BITMAP_WORDS)).alias("word")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.hash(*key))
+    bitmap = repeated.groupBy(word).agg(F.bit_or(bit).alias("bits"))
+    flagged = rows.select("*", word).join(F.broadcast(bitmap), "word", "left")
+    suspect = F.zeroifnull("bits").bitwiseAND(bit) != 0
+    unique, suspects = (flagged.where(c).select(*spec.columns) for c in (~suspect, suspect))
+    return unique.union(suspects.distinct())
 
 
 class Write(NamedTuple):
@@ -76,12 +86,18 @@ class Table:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, spec: TableSpec, base: DataFrame | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        spec: TableSpec,
+        base: DataFrame | None = None,
+        on_write: Callable[[Table], None] | None = None,
     ) -> None:
         self.spark = spark
         self.path = path
         self.spec = spec
         self._base = base
+        self._on_write = on_write
 
     def exists(self) -> bool:
         """Whether the table has a base or has ever been written."""
@@ -94,7 +110,7 @@ class Table:
     def read(self, without: str | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or with ``without`` the rows as if that write had not happened.
 
-        ``keys`` picks rows before deferred upserts are merged, so the others are not shuffled.
+        ``keys`` picks rows before upserts are merged, so the others are not shuffled.
         """
 
         def picked(rows: DataFrame) -> DataFrame:
@@ -106,6 +122,35 @@ class Table:
             rows = self._apply(rows, mode, writes, picked(self._scan(writes)))
         return self.spec.conform(self.spark.range(1).limit(0)) if rows is None else rows
 
+    def touched_by(self, changes: DataFrame) -> DataFrame:
+        """The current rows with the keys of ``changes``, read from just their partitions."""
+        column = self.spec.partition_by
+        (partitions,) = changes.agg(F.collect_set(column)).first()
+        keys = changes.select(*self.spec.key).distinct()
+        return self.read(keys=keys).where(F.col(column).isin(partitions))
+
+    def as_sql(self, all_writes: str) -> str:
+        """``read`` as a query on a SQL table that is partitioned by the folders of the writes."""
+        spec, writes = self.spec, self._live()
+        names = ", ".join(f"'{write.folder.removeprefix('write=')}'" for write in writes)
+        source = f"{all_writes} WHERE write IN ({names or 'NULL'}) AND {self._unreplaced(writes)}"
+        if all(write.mode != UPSERT for write in writes):
+            return f"SELECT {', '.join(spec.columns)} FROM {source}"
+        picks = {column: f"max_by({column}, write)" for column in spec.columns}
+        picks |= {column: f"min_by({column}, write)" for column in spec.keep_first}
+        columns = (c if c in spec.key else f"{pick} AS {c}" for c, pick in picks.items())
+        return f"SELECT {', '.join(columns)} FROM {source} GROUP BY {', '.join(spec.key)}"
+
+    def keys(self) -> DataFrame:
+        """The key of every current row, perhaps more than once. Nothing is merged to find them."""
+        writes = self._live()
+        if not writes or any(write.mode == REPLACE_PARTITIONS for write in writes):
+            return self.read().select(*self.spec.key)
+        written = self._scan(writes).select(*self.spec.key)
+        if self._base is None or writes[0].mode == REPLACE:
+            return written
+        return written.union(self._base.select(*self.spec.key))
+
     def read_batch(self, label: str) -> DataFrame:
         """The rows of the write with this label alone."""
         writes = [write for write in self._finished() if write.label == label]
@@ -114,10 +159,10 @@ class Table:
     def append(self, rows: DataFrame, label: str = "") -> None:
         self._write(rows, APPEND, label)
 
-    def lacking(self, rows: DataFrame) -> DataFrame:
-        """The rows whose key, a serial number, is not in the table; safe to append again."""
+    def lacking(self, rows: DataFrame, serials: DataFrame | None = None) -> DataFrame:
+        """The rows whose key, a serial number, is not in the table; see ``without_stored``."""
         (serial,) = self.spec.key
-        return merge.without_stored(rows, self.read(), serial) if self.exists() else rows
+        return merge.without_stored(rows, self.keys(), serial, serials) if self.exists() else rows
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
         self._write(rows, REPLACE, label)
@@ -126,23 +171,15 @@ class Table:
         """Replace every partition that occurs in ``rows``, all at once, and leave the others."""
         self._write(rows, REPLACE_PARTITIONS, label)
 
-    def upsert(
-        self, rows: DataFrame, order: Sequence[str] = (), label: str = "", defer: int = 0
-    ) -> None:
+    def upsert(self, rows: DataFrame, order: Sequence[str] = (), label: str = "") -> None:
         """Merge ``rows`` by the table's key. If a key can repeat in them, give their ``order``.
 
-        Up to ``defer`` upserts in a row store only their changes, which ``read`` merges. Small,
-        frequent batches then don't each rewrite the table.
+        Only the changes are stored, so the cost is that of the batch. ``read`` lays them over the
+        older rows until ``compact`` folds them in.
         """
-        key, keep_first = self.spec.key, self.spec.keep_first
         if order:
-            rows = merge.collapse(rows, key, order, keep_first)
-        if not self.exists():
-            self.replace(rows, label)
-        elif sum(write.mode == UPSERT for write in self._live()) < defer:
-            self._write(rows, UPSERT, label)
-        else:
-            self.replace(merge.upsert(self.read(), self.spec.conform(rows), key, keep_first), label)
+            rows = merge.collapse(rows, self.spec.key, order, self.spec.keep_first)
+        self._write(rows, UPSERT if self.exists() else REPLACE, label)
 
     def compact(self) -> None:
         """Rewrite the current rows as one write, so that readers open few files."""
@@ -164,7 +201,9 @@ class Table:
         number = max((write.number for write in self._started()), default=0) + 1
         partitions = [self.spec.partition_by] if self.spec.partition_by else []
         rows = self.spec.conform(rows)
-        if self.spec.sort_by:
+        if self.spec.sort_by and mode == UPSERT:
+            rows = rows.sortWithinPartitions(*partitions, *self.spec.sort_by)
+        elif self.spec.sort_by:
             # Ranges split a crowded day or author over many files, and keep files disjoint.
             layout = [*partitions, *self.spec.sort_by]
             rows = rows.repartitionByRange(*layout).sortWithinPartitions(*layout)
@@ -175,6 +214,8 @@ class Table:
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             .parquet(f"{self.path}/{Write(number, mode, label).folder}")
         )
+        if self._on_write:
+            self._on_write(self)
 
     def _started(self) -> list[Write]:
         return list(map(Write.from_folder, folders.find(self.spark, self.path, "write=*")))
@@ -206,35 +247,43 @@ class Table:
             changes = merge.collapse(written, key, ["write"], keep_first) if writes[1:] else written
             return merge.upsert(rows, changes, key, keep_first)
         if mode == REPLACE_PARTITIONS:
-            rows, written = self._without_replaced(rows, writes, written)
+            rows = None if rows is None else rows.where(self._unreplaced(writes, write="''"))
+            written = written.where(self._unreplaced(writes))
         written = written.drop("write")
         return written if rows is None or mode == REPLACE else rows.unionByName(written)
 
-    def _without_replaced(
-        self, rows: DataFrame | None, writes: Sequence[Write], written: DataFrame
-    ) -> tuple[DataFrame | None, DataFrame]:
-        """Both sides without the partitions that a later write has replaced."""
+    def _unreplaced(self, writes: Sequence[Write], write: str = "write") -> str:
+        """SQL for whether none of ``writes`` after a row's own has replaced the row's partition."""
+        replacing = {write.folder for write in writes if write.mode == REPLACE_PARTITIONS}
         column = self.spec.partition_by
-        newest = {
-            name: f"{write.folder}/{name}"
-            for write in writes
-            for name in folders.find(self.spark, f"{self.path}/{write.folder}", f"{column}=*")
-        }
-        name = F.expr(f"'{column}=' || coalesce(string({column}), '{NULL_PARTITION}')")
-        folder = F.concat(F.lit("write="), "write", F.lit("/"), name)
-        kept = None if rows is None else rows.where(~name.isin(*newest))
-        return kept, written.where(folder.isin(*newest.values()))
+        pattern = f"write=*-{REPLACE_PARTITIONS}-*/{column}=*"
+        found = folders.find(self.spark, self.path, pattern) if replacing else []
+        newest = {part: f for f, part in (path.split("/") for path in found) if f in replacing}
+        if not newest:
+            return "true"
+        cases = " ".join(f"WHEN '{part}' THEN '{folder}'" for part, folder in newest.items())
+        part = f"'{column}=' || coalesce(string({column}), '{NULL_PARTITION}')"
+        return f"'write=' || {write} >= CASE {part} {cases} ELSE '' END"
 
 
 class Warehouse:
-    """The tables below one root folder. ``base`` maps table names to the rows they start with."""
+    """The tables below one root folder.
+
+    ``base`` maps table names to the rows they start with. ``on_write`` is called with a table after
+    each write to it.
+    """
 
     def __init__(
-        self, spark: SparkSession, root: str, base: Mapping[str, DataFrame] | None = None
+        self,
+        spark: SparkSession,
+        root: str,
+        base: Mapping[str, DataFrame] | None = None,
+        on_write: Callable[[Table], None] | None = None,
     ) -> None:
         self.spark = spark
         self.root = root
         self._base = base or {}
+        self._on_write = on_write
 
     @classmethod
     def scratch(cls, spark: SparkSession, data_dir: str = "", *existing: TableSpec) -> Warehouse:
@@ -243,7 +292,8 @@ class Warehouse:
         return cls(spark, folders.scratch_folder(spark, "warehouse"), base)
 
     def __getitem__(self, spec: TableSpec) -> Table:
-        return Table(self.spark, self.path(spec.name), spec, self._base.get(spec.name))
+        base = self._base.get(spec.name)
+        return Table(self.spark, self.path(spec.name), spec, base, self._on_write)
 
     def path(self, name: str) -> str:
         """Where a table, model or checkpoint of this name is kept."""

@@ -2,24 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clipmill.operators.lineage import temporary_table
 from clipmill.operators.ordered import previous, scan, sum_before
-from clipmill.schemas import CRAWL_RUNS, LONG, TEXT, TIME, TableSpec
+from clipmill.schemas import CRAWL_RUNS, DATE, LONG, TEXT, TIME, TableSpec, array_of, struct_of
 from clipmill.sources.tables import Warehouse, read_table
 from clipmill.streaming.replay import Feed, replay
 from clipmill.streaming.runner import start_stream
 
 DEVICE, ATTEMPT_ORDER = ("device_id",), ("attempt_id",)
 
-DEVICE_SESSIONS = TableSpec(
-    "device_sessions",
-    dict(device_id=TEXT, session_start=TIME, session_end=TIME, attempts=LONG, failures=LONG),
+# A device's sessions within one day. Those that midnight cuts are joined when they are read.
+SESSION = dict(session_start=TIME, session_end=TIME, attempts=LONG, failures=LONG)
+SESSION_DAYS = TableSpec(
+    "device_session_days",
+    dict(day=DATE, device_id=TEXT, sessions=array_of(struct_of(**SESSION))),
+    key=("day", "device_id"),
+    partition_by="day",
 )
 DEVICE_ALERTS = TableSpec(
     "device_alerts",
@@ -29,35 +34,55 @@ DEVICE_ALERTS = TableSpec(
 )
 FAILURE_STREAKS = TableSpec("failure_streaks", dict(device_id=TEXT, failures=LONG), key=DEVICE)
 
-# Sessions are merged before the shuffle, and their state is kept on disk instead of the heap.
-SESSION_STATE_SETTINGS = {
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+SESSION_GAP = "30 minutes"
 
 
 def start_device_sessions(
-    warehouse: Warehouse, runs: DataFrame, every: str | None = None, gap: str = "30 minutes"
+    warehouse: Warehouse, runs: DataFrame, every: str | None = None, gap: str = SESSION_GAP
 ) -> StreamingQuery:
     """Keep each device's sessions current. A late attempt may extend or join earlier sessions.
 
-    Every task merges its own attempts into sessions before the shuffle, so a busy device sends
-    few rows to the task that holds its state.
+    A batch rewrites one row for each device and day that it has attempts for. Attempts within one
+    slot of the gap's length always share a session, so a busy device sends only its slots onwards.
     """
-    sessions = runs.groupBy("device_id", F.session_window("finished_at", gap)).agg(
-        F.min("finished_at").alias("session_start"),
-        F.max("finished_at").alias("session_end"),
-        F.count("*").alias("attempts"),
-        F.count("failed_step").alias("failures"),
-    )
-    cores = warehouse.spark.sparkContext.defaultParallelism
-    settings = {**SESSION_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(cores)}
-    table = warehouse[DEVICE_SESSIONS]
-    return start_stream(
-        sessions, warehouse, table.spec.name, table.replace, every, "complete", settings
+    table = warehouse[SESSION_DAYS]
+
+    def store(batch: DataFrame, label: str) -> None:
+        day = F.col("finished_at").cast(DATE).alias("day")
+        slots = batch.groupBy(day, "device_id", F.window("finished_at", gap)).agg(
+            F.min("finished_at").alias("session_start"),
+            F.max("finished_at").alias("session_end"),
+            F.count("*").alias("attempts"),
+            F.count("failed_step").alias("failures"),
+        )
+        key = SESSION_DAYS.key
+        with temporary_table(slots.drop("window")) as new:
+            stored = table.touched_by(new).select(*key, F.inline("sessions"))
+            days = _joined_sessions(new.unionByName(stored), key, gap).groupBy(*key)
+            sessions = F.collect_list(F.struct(*SESSION)).alias("sessions")
+            table.upsert(days.agg(sessions), label=label)
+
+    return start_stream(runs, warehouse, table.spec.name, store, every)
+
+
+def device_sessions(warehouse: Warehouse, gap: str = SESSION_GAP) -> DataFrame:
+    """The current sessions, for the ``gap`` that the stream was started with."""
+    pieces = warehouse[SESSION_DAYS].read().select(*DEVICE, F.inline("sessions"))
+    return _joined_sessions(pieces, DEVICE, gap)
+
+
+def _joined_sessions(pieces: DataFrame, keys: Sequence[str], gap: str) -> DataFrame:
+    """The calendar bounds the pieces of a device, so a plain window cannot be skewed."""
+    in_order = Window.partitionBy(*keys).orderBy("session_start")
+    reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.col("session_start") > reached + F.expr(f"INTERVAL {gap}")
+    return (
+        pieces.withColumn("opens", opens)
+        .withColumn("number", F.count_if("opens").over(in_order))
+        .groupBy(*keys, "number")
+        .agg(F.min("session_start"), F.max("session_end"), F.sum("attempts"), F.sum("failures"))
+        .drop("number")
+        .toDF(*keys, *SESSION)
     )
 
 
@@ -116,7 +141,7 @@ def stream_device_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = Feed(read_table(spark, data_dir, CRAWL_RUNS), "attempt_id")
     warehouse = Warehouse.scratch(spark)
     replay(partial(start_device_sessions, warehouse, feed.stream), feed.deliver)
-    return warehouse[DEVICE_SESSIONS].read()
+    return device_sessions(warehouse)
 
 
 def stream_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,20 +3,31 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 from dataclasses import replace
 from functools import partial
+from threading import Lock
+from time import monotonic
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from clipmill.functions.run_files import base_name, named_time
 from clipmill.functions.times import date_key
+from clipmill.operators.constraints import union_all
 from clipmill.operators.lookup import lookup
-from clipmill.plans.extract import FLAT_ONLY, Layout, pending_rows
+from clipmill.operators.merge import collapse
+from clipmill.plans.extract import BOTH_LAYOUTS, FLAT_ONLY, Layout, pending_rows
 from clipmill.plans.sightings import from_items, quarantine
-from clipmill.plans.staging import FILE_LOG, stage_files
+from clipmill.plans.staging import FILE_LOG, QUARANTINED, file_states, stage_files
 from clipmill.plans.star import to_facts
-from clipmill.plans.transform import merge_creators_and_videos
+from clipmill.plans.transform import (
+    flagged_staging,
+    merge_creators_and_videos,
+    run_transform,
+    with_current_state,
+)
 from clipmill.schemas import (
     CRAWL_ITEMS,
     CREATORS,
@@ -30,41 +41,94 @@ from clipmill.schemas import (
     VIDEOS,
 )
 from clipmill.session import concurrently, session_settings
-from clipmill.sources.files import list_files, listing_settings, watch_files, write_files
-from clipmill.sources.folders import scratch_folder
+from clipmill.sources.files import list_files, listing_settings, unwatched, watch_files, write_files
+from clipmill.sources.folders import make_folder, scratch_folder
 from clipmill.sources.tables import Warehouse, read_table
 from clipmill.streaming.replay import DELIVERIES, Feed, delivery_number, replay
-from clipmill.streaming.runner import DEFERRED_UPSERTS, start_stream
+from clipmill.streaming.runner import start_stream
 
 # The fact table, with what the dimensions said about each streamed fact when it arrived.
 ENRICHED_FACTS = replace(FACT_VIDEOS, lineage=dict(author_category=TEXT, known_video=FLAG))
 
 
-def start_staging(
-    warehouse: Warehouse,
-    landing_root: str,
-    every: str | None = None,
-    zone: str = "UTC",
-    max_files: int = 100_000,
-) -> StreamingQuery:
-    """Stage each file that appears below ``landing_root`` exactly once, however late it comes."""
-    spark = warehouse.spark
-
-    def store(files: DataFrame, label: str) -> None:
-        # A file of no bytes starts a micro-batch, but Spark gives no row for it.
-        empty = list_files(spark, landing_root).where("size = 0")
-        stage_files(warehouse, files.union(empty), landing_root, label, zone)
+class LiveWarehouse:
+    """The streams that stage a landing folder, and that transform the warehouse's own staging.
 
-    files = watch_files(spark, landing_root, max_files)
-    return start_stream(files, warehouse, "staging", store, every)
+    Spark's file stream never reports a file that is empty, looks hidden or has changed. Those are
+    caught by a *sweep*, a listing of the library's own. One joins the first micro-batch, and
+    ``run`` adds one whenever ``sweep_seconds`` have passed. The streams and sweeps take turns.
+    """
 
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        landing_root: str,
+        zone: str = "UTC",
+        sweep_seconds: float = 600,
+        max_files: int = 100_000,
+    ) -> None:
+        self._warehouse, self._root, self._zone = warehouse, landing_root, zone
+        self._sweep_seconds, self._max_files = sweep_seconds, max_files
+        self._next_sweep, self._turn = monotonic(), Lock()
+
+    def start_staging(self, every: str | None = None) -> StreamingQuery:
+        """Stage each file that appears in the landing folder exactly once, however late."""
+        files = watch_files(self._warehouse.spark, self._root, self._max_files)
+        return start_stream(
+            files, self._warehouse, "staging", lambda new, _: self._stage(new), every
+        )
 
-def watch_landing(
-    warehouse: Warehouse, landing_root: str, every: str | None = None, zone: str = "UTC"
-) -> None:
-    """Run the staging stream until it has caught up, or with ``every`` until it is stopped."""
-    with session_settings(warehouse.spark, listing_settings(warehouse.spark)):
-        start_staging(warehouse, landing_root, every, zone).awaitTermination()
+    def start_transform(self, every: str | None = None) -> StreamingQuery:
+        """Merge and flag pending rows as they appear in the staging table."""
+        spark, path = self._warehouse.spark, self._warehouse[STAGING_RAW].path
+        make_folder(spark, path)
+        options = {"recursiveFileLookup": "true", "ignoreMissingFiles": "true"}
+        staged = spark.readStream.load(path, "parquet", "id bigint, processed boolean", **options)
+
+        def store(batch: DataFrame, _: str) -> None:
+            # The ledger decides what is merged: compaction and failed writes make new files too.
+            if not batch.isEmpty():
+                self._transform()
+
+        return start_stream(pending_rows(staged), self._warehouse, "staged_rows", store, every)
+
+    def run(self, every: str | None = None, transform: bool = True) -> None:
+        """Run until all has been caught up with, or with ``every`` until a stream is stopped."""
+        spark = self._warehouse.spark
+        starts = [self.start_staging, self.start_transform][: 1 + transform]
+        with session_settings(spark, listing_settings(spark)), ExitStack() as cleanup:
+            streams = []
+            for start in starts:
+                streams.append(start(every))
+                cleanup.callback(streams[-1].stop)
+                if not every:
+                    streams[-1].awaitTermination()
+            while True:
+                ended = any(stream.awaitTermination(1) for stream in streams)
+                if (self._stage(None) or ended) and transform:
+                    self._transform()
+                if ended:
+                    return
+
+    def _stage(self, new: DataFrame | None) -> bool:
+        """Stage the stream's new files, and those of a sweep if one is due. False if neither."""
+        with self._turn:
+            listings = [] if new is None else [new]
+            if monotonic() >= self._next_sweep:
+                everything = list_files(self._warehouse.spark, self._root)
+                log = self._warehouse[FILE_LOG].read().where(F.col("status") == QUARANTINED)
+                retried = log.selectExpr("file_path", "true AS retried").distinct()
+                missed = everything.join(retried, "file_path", "left")
+                listings.append(missed.where(unwatched() | F.col("retried")).drop("retried"))
+                self._next_sweep = monotonic() + self._sweep_seconds
+            if listings:
+                files = collapse(union_all(listings), ["file_path"], ["modified", "size"])
+                stage_files(self._warehouse, files, self._root, self._zone)
+            return bool(listings)
+
+    def _transform(self) -> None:
+        with self._turn:
+            run_transform(self._warehouse, BOTH_LAYOUTS)
 
 
 def start_transform(
@@ -75,11 +139,12 @@ def start_transform(
 ) -> StreamingQuery:
     """Keep ``creators`` and ``videos`` current from a stream of staged rows in id order.
 
-    The checkpoint takes the place of the ``processed`` flag.
+    This is for rows that are staged elsewhere, so the checkpoint takes the place of their flag.
+    For the warehouse's own staging, see ``LiveWarehouse``.
     """
 
     def store(batch: DataFrame, label: str) -> None:
-        merge_creators_and_videos(warehouse, batch, layouts, label, DEFERRED_UPSERTS)
+        merge_creators_and_videos(warehouse, batch, layouts, label)
 
     return start_stream(pending_rows(staged), warehouse, "transform", store, every)
 
@@ -113,13 +178,28 @@ def start_fact_append(
 
 def stream_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver the landing files to a watched folder in parts, and report what became of each."""
-    files = read_table(spark, data_dir, LANDING_FILES)
-    delivery = delivery_number(files, date_key(F.col("modified_at")))
-    warehouse, root = Warehouse.scratch(spark), scratch_folder(spark, "landing")
+    warehouse, arrival = Warehouse.scratch(spark), date_key(F.col("modified_at"))
+    _replay_files(warehouse, read_table(spark, data_dir, LANDING_FILES), arrival, transform=False)
+    states = file_states(warehouse)
+    return states.select("file_path", "status", "device_id", "fetched_at", "staged_rows")
+
+
+def stream_ingest_transform(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the warehouse live on the landing files, and give every staged row's final state."""
+    warehouse = Warehouse.scratch(spark, data_dir, STAGING_RAW, CREATORS, VIDEOS)
+    arrival = F.zeroifnull(date_key(named_time(base_name(F.col("file_path")))))
+    _replay_files(warehouse, read_table(spark, data_dir, LANDING_FILES), arrival, transform=True)
+    staged = with_current_state(warehouse, warehouse[STAGING_RAW].read())
+    return flagged_staging(warehouse, staged).select(
+        "id", "file_path", "processed", "video_id", "creator_id", "description", "creator_name"
+    )
+
+
+def _replay_files(warehouse: Warehouse, files: DataFrame, arrival: Column, transform: bool) -> None:
+    delivery, root = delivery_number(files, arrival), scratch_folder(warehouse.spark, "landing")
     for number in range(DELIVERIES):
         write_files(files.where(delivery == number), root)
-        watch_landing(warehouse, root)
-    return warehouse[FILE_LOG].read().drop("total_record")
+        LiveWarehouse(warehouse, root).run(transform=transform)
 
 
 def stream_transform(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Either side may come first, by any distance. Spark's stream-to-stream join would then keep every
 item in its state for ever, and a huge run's items all in one task. But an item has only one
-attempt, so here it is kept just until that attempt has arrived.
+attempt, so here it is stored only if it comes before that attempt.
 """
 
 from __future__ import annotations
@@ -26,42 +26,59 @@ RUN_DETAILS = dict(device_id=TEXT, run_id=TEXT, source_name=TEXT, run_succeeded=
 SEEN_ATTEMPTS = TableSpec(
     "seen_attempts", dict(attempt_id=LONG, started_at=TIME, finished_at=TIME, **RUN_DETAILS)
 )
-WAITING_ITEMS = TableSpec(
-    "waiting_items", dict(seq=LONG, attempt_id=LONG, video_id=TEXT, fetched_at=TIME)
+EARLY_ITEMS = TableSpec(
+    "early_items", dict(seq=LONG, attempt_id=LONG, video_id=TEXT, fetched_at=TIME)
 )
 MATCHED_ITEMS = TableSpec(
-    "matched_items", dict(**WAITING_ITEMS.columns, **RUN_DETAILS), key=("seq",)
+    "matched_items", dict(**EARLY_ITEMS.columns, **RUN_DETAILS), key=("seq",)
 )
 
 
 def match_batch(warehouse: Warehouse, items: DataFrame, attempts: DataFrame, label: str) -> None:
-    """Match new and waiting items with all attempts so far, and store the three tables."""
-    seen, waiting, matched = (warehouse[s] for s in (SEEN_ATTEMPTS, WAITING_ITEMS, MATCHED_ITEMS))
+    """Match new items with their attempts, and new attempts with the items that came early.
+
+    Of the stored rows only those of the batch's attempt ids are used, and nothing is rewritten.
+    """
+    seen, early, matched = (warehouse[s] for s in (SEEN_ATTEMPTS, EARLY_ITEMS, MATCHED_ITEMS))
     # Reading the tables as they were before this batch makes any partial replay safe.
-    all_attempts = seen.read(without=label).unionByName(attempts)
-    offered = waiting.read(without=label).unionByName(items)
-    pairs = lookup(offered.distinct(), {"attempt_id": all_attempts}, "seq", hot_in=offered)
+    known = _of_attempts(seen.read(without=label), items, "started_at").unionByName(attempts)
+    offered = _of_attempts(early.read(without=label), attempts, "seq").unionByName(items)
+    pairs = lookup(offered.distinct(), {"attempt_id": known}, "seq", hot_in=offered)
     with temporary_table(pairs) as joined:
         matches = joined.where("fetched_at BETWEEN started_at AND finished_at")
         concurrently(
             warehouse.spark,
             lambda: matched.append(matched.lacking(matches), label),
-            lambda: waiting.replace(joined.where("started_at IS NULL"), label),
+            lambda: early.append(joined.where("started_at IS NULL"), label),
             lambda: seen.append(attempts, label),
         )
 
 
+def waiting_items(warehouse: Warehouse) -> DataFrame:
+    """The items whose attempt has not arrived yet."""
+    seen = {"attempt_id": warehouse[SEEN_ATTEMPTS].read().select("attempt_id")}
+    return lookup(warehouse[EARLY_ITEMS].read(), seen, "seq", how="left_anti").distinct()
+
+
+def _of_attempts(stored: DataFrame, batch: DataFrame, spread_by: str) -> DataFrame:
+    """The stored rows with the batch's attempt ids, whose range lets the scan skip older files."""
+    low, high = batch.agg(F.min("attempt_id"), F.max("attempt_id")).first()
+    nearby, ids = stored.where(F.col("attempt_id").between(low, high)), batch.select("attempt_id")
+    return lookup(nearby, {"attempt_id": ids.distinct()}, spread_by, how="left_semi")
+
+
 def start_matching(
     warehouse: Warehouse, items: DataFrame, runs: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Give each item that was fetched during its attempt that attempt's device, run and outcome."""
-    items = WAITING_ITEMS.conform(items.withColumnRenamed("id", "video_id"))
+    items = EARLY_ITEMS.conform(items.withColumnRenamed("id", "video_id"))
     runs = SEEN_ATTEMPTS.conform(runs.withColumn("run_succeeded", F.col("failed_step").isNull()))
 
     def store(batch: DataFrame, label: str) -> None:
-        new_items = batch.where("seq IS NOT NULL").select(*WAITING_ITEMS.columns)
-        new_attempts = batch.where("seq IS NULL").select(*SEEN_ATTEMPTS.columns)
-        match_batch(warehouse, new_items, new_attempts, label)
+        with temporary_table(batch) as rows:
+            new_items = rows.where("seq IS NOT NULL").select(*EARLY_ITEMS.columns)
+            new_attempts = rows.where("seq IS NULL").select(*SEEN_ATTEMPTS.columns)
+            match_batch(warehouse, new_items, new_attempts, label)
 
     both = items.unionByName(runs, allowMissingColumns=True)
     return start_stream(both, warehouse, MATCHED_ITEMS.name, store, every)

@@ -2,17 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from clipmill.session import session_settings
 from clipmill.sources.tables import Warehouse
 
-# How many micro-batches store only their changes before a keyed table is rewritten.
-DEFERRED_UPSERTS = 16
-
 
 def start_stream(
     stream: DataFrame,
@@ -20,14 +16,12 @@ def start_stream(
     name: str,
     store: Callable[[DataFrame, str], None],
     every: str | None,
-    output_mode: str = "append",
-    settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Call ``store(batch, label)`` for each micro-batch, resuming from the checkpoint ``name``.
 
     The stream looks for input at an interval such as ``every="1 minute"``; with ``None`` it stops
     once it has caught up. A batch that Spark replays after a failure gets the same label, so table
-    writes that carry it happen exactly once. ``settings`` apply to this stream alone.
+    writes that carry it happen exactly once.
     """
 
     def store_labelled(batch: DataFrame, number: int) -> None:
@@ -35,11 +29,9 @@ def start_stream(
         store(batch, f"{checkpoint_id}-{number}")
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with session_settings(stream.sparkSession, settings or {}):
-        return (
-            stream.writeStream.foreachBatch(store_labelled)
-            .outputMode(output_mode)
-            .option("checkpointLocation", warehouse.path(f"checkpoints/{name}"))
-            .trigger(**trigger)
-            .start()
-        )
+    return (
+        stream.writeStream.foreachBatch(store_labelled)
+        .option("checkpointLocation", warehouse.path(f"checkpoints/{name}"))
+        .trigger(**trigger)
+        .start()
+    )

@@ -14,12 +14,12 @@ from clipmill.operators.lineage import temporary_table
 from clipmill.schemas import CRAWL_ITEMS, DATE, DOUBLE, LONG, TEXT, TIME, TableSpec
 from clipmill.sources.tables import Table, Warehouse, read_table
 from clipmill.streaming.replay import Feed, replay
-from clipmill.streaming.runner import DEFERRED_UPSERTS, start_stream
+from clipmill.streaming.runner import start_stream
 
 HASHTAG_WINDOWS = TableSpec(
     "hashtag_windows",
     dict(window_start=TIME, tag=TEXT, sightings=LONG, max_play_count=LONG),
-    key=("window_start", "tag"),
+    key=("day", "window_start", "tag"),
     lineage=dict(day=DATE),
     partition_by="day",
 )
@@ -71,17 +71,15 @@ def start_hashtag_windows(
     """Keep the sightings of each hashtag current, in windows whose length is some whole slides.
 
     Runs arrive days late and must still count, so no watermark could ever close a window. Instead
-    of keeping all of them as state, each batch adds its counts to the stored days it touches.
+    of keeping all of them as state, each batch adds its counts to the stored rows it touches.
     """
     windows, counted = warehouse[HASHTAG_WINDOWS], warehouse[COUNTED_ITEMS]
 
     def store(batch: DataFrame, label: str) -> None:
         with temporary_table(counted.lacking(batch.distinct())) as new:
-            starts = new.select(F.window("fetched_at", length, slide)["start"].alias("start"))
-            (days,) = starts.agg(F.collect_set(F.col("start").cast(DATE))).first()
-            stored = windows.read().where(F.col("day").isin(days))
-            counts = merged_counts(window_counts(new, length, slide).unionByName(stored))
-            windows.replace_partitions(counts, label)
+            with temporary_table(window_counts(new, length, slide)) as counts:
+                totals = merged_counts(counts.unionByName(windows.touched_by(counts)))
+                windows.upsert(totals, label=label)
             counted.append(new, label)
 
     sightings = items.selectExpr("seq", "fetched_at", "hashtags.name AS names", "play_count")
@@ -127,7 +125,7 @@ def start_video_velocity(
 
     def store(batch: DataFrame, label: str) -> None:
         table = warehouse[VIDEO_VELOCITY]
-        table.upsert(updated_velocities(table, batch), label=label, defer=DEFERRED_UPSERTS)
+        table.upsert(updated_velocities(table, batch), label=label)
 
     return start_stream(items, warehouse, VIDEO_VELOCITY.name, store, every)
 

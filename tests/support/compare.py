@@ -55,6 +55,10 @@ def contents(warehouse: Warehouse, *specs: TableSpec) -> dict[str, list[tuple]]:
     return {spec.name: rows_of(warehouse[spec].read()) for spec in specs}
 
 
+def stored_bytes(folder: str) -> int:
+    return sum(path.stat().st_size for path in Path(folder).rglob("*.parquet"))
+
+
 def physical_plan(frame: DataFrame) -> str:
     with session_settings(frame.sparkSession, {"spark.sql.maxMetadataStringLength": "10000"}):
         with redirect_stdout(io.StringIO()) as printed:

@@ -1,5 +1,7 @@
 """The command line, from crawl attempts to a queryable warehouse."""
 
+from pathlib import Path
+
 import pytest
 
 from clipmill.cli import main
@@ -28,6 +30,21 @@ def test_crawled_items_reach_every_layer(spark, warehouse, landing, tmp_path):
     assert rows_of(spark.read.parquet(out)) == [(3,)]
 
 
+def test_the_chain_keeps_run_ids_and_all_its_tables_compact(spark, warehouse, landing, tmp_path):
+    tables = {"crawl_runs": [attempt(1, run_id="r1")], "crawl_items": [item(1), item(2, "x")]}
+    data_dir = write_tables(tmp_path, tables)
+    for _ in range(2):
+        main(["chain", warehouse.root, data_dir, str(landing), "--catalog", "chained"])
+    main(["replay", warehouse.root, "2025-03-09", "2025-03-09"])
+    main(["compact", warehouse.root, "--catalog", "chained"])
+
+    staged = spark.table("chained_staging.staging_raw")
+    assert rows_of(staged, "id", "run_id", "processed") == [(1, "r1", True), (2, "r1", True)]
+    assert rows_of(spark.table("chained_warehouse.fact_videos"), "interaction_id") == [(1,)]
+    written = {marker.parents[1] for marker in Path(warehouse.root).glob("*/write=*/_SUCCESS")}
+    assert all("replace" in max(table.glob("write=*")).name for table in written)
+
+
 def test_importing_again_does_not_undo_later_work(spark, warehouse, tiny_dir):
     main(["import", warehouse.root, tiny_dir])
     main(["transform", warehouse.root])

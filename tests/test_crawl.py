@@ -2,6 +2,7 @@
 
 import json
 
+import pyarrow as pa
 import pytest
 
 from clipmill.plans.crawl import CRAWL_JOURNAL, RUN_REPORTS, land_runs, run_crawl
@@ -15,9 +16,9 @@ from clipmill.schemas import (
     LANDING_FILES,
 )
 from clipmill.session import session_settings
-from clipmill.sources import files
+from clipmill.sources import file_tasks, files
 from clipmill.sources.datasets import export_datasets, read_datasets
-from clipmill.sources.landing import read_back
+from clipmill.sources.landing import LandingFiles, read_back
 from clipmill.sources.tables import read_distinct, read_table
 from tests.support.compare import rows_of
 from tests.support.inputs import START, attempt, frame, item
@@ -65,16 +66,36 @@ def test_a_huge_run_is_written_and_read_by_many_tasks_in_order(spark, as_if_huge
 
 def test_any_path_comes_back_and_none_leaves_the_root(spark, tmp_path):
     names = ["/a/b", "/../../x", "rel/x", "//x", "/_a/.b", "/c:1/50%+ %41", "/é/[*]?", "d" * 600]
+    names += ["/50%+ %41", "/%escaped/-x", "/nul\0"]
     given = frame(LANDING_FILES, [dict(file_path=f"{n}.json", file_text=n) for n in names])
     root = tmp_path / "outer" / "the root"
     files.write_files(given, str(root))
 
     expected = rows_of(given, "file_path", "file_text")
     assert all(root in path.parents for path in tmp_path.rglob("*.json"))
-    read = files.read_files(files.list_files(spark, str(root)), str(root), part_bytes=1000, tasks=2)
-    assert rows_of(read, "file_path", "file_text") == expected
-    scanned = files.scan_files(spark, str(root), "text", "value string")
-    assert rows_of(scanned, "file_path", "value") == expected
+    listing = files.list_files(spark, str(root))
+    read = LandingFiles(listing, str(root)).texts(listing)
+    assert rows_of(read, "file_path", "content") == expected
+    lines = files.scan_files(spark, str(root), "text", "value string")
+    scanned = lines.select("file_path", "value")
+    passed_over = read.where(files.unwatched()).select("file_path", "content")
+    assert rows_of(scanned.union(passed_over)) == expected
+
+
+def test_each_logged_name_exists_on_disk(warehouse, landing):
+    attempts = [attempt(n, device_id=d) for n, d in enumerate(["_dev", "a%20b", "máy-1", "pc+1"])]
+    run_crawl(warehouse, frame(CRAWL_RUNS, attempts), frame(CRAWL_ITEMS, []), str(landing))
+    on_disk = sorted((path.name,) for path in (landing / "data").iterdir())
+    assert rows_of(warehouse[CONTROL_LOG].read(), "file_name") == on_disk
+
+
+def test_one_task_lists_no_two_sibling_folders(landing):
+    for path in "only/a/1.json", "only/b/2.json", "only/3.json":
+        (landing / path).parent.mkdir(parents=True, exist_ok=True)
+        (landing / path).write_text("[]")
+    start = pa.RecordBatch.from_pylist([{"stored_path": ""}], file_tasks.LISTING)
+    listed = pa.Table.from_batches(file_tasks.list_folders([start], landing.as_uri(), False))
+    assert sorted(listed["stored_path"].to_pylist()) == ["/only/3.json", "/only/a", "/only/b"]
 
 
 def test_exported_datasets_give_back_every_column(spark, any_size, tiny_dir, tmp_path):

@@ -1,7 +1,7 @@
 """Column functions. The JSON here is made up for the tests, and much of it corrupted on purpose."""
 
-import json
 from datetime import date
+from functools import partial
 
 import pyarrow as pa
 import pytest
@@ -48,20 +48,43 @@ def test_only_whole_objects_are_parsed(check):
 
 
 @pytest.mark.parametrize("array", [ARRAY, ARRAY.replace('"{}", "\\u007b"', '"plain"')])
-def test_arrays_give_exactly_their_objects(apply, array):
-    for source, elements in apply(documents.parse_array, damaged_copies(array)).items():
-        expected = strictly_parsed(source)
-        assert (elements is not None) == isinstance(expected, list), source
-        for element, value in zip(elements or [], expected if elements else [], strict=True):
-            assert (element or "").startswith("{") == isinstance(value, dict), source
-            # Damage can make an exponent too large for a double.
-            if isinstance(value, dict) and "Infinity" not in json.dumps(value):
-                assert json.dumps(json.loads(element)) == json.dumps(value)
+def test_arrays_tell_exactly_which_elements_are_objects(apply, array):
+    for source, objects in apply(documents.parse_array, damaged_copies(array)).items():
+        value = strictly_parsed(source)
+        expected = [isinstance(v, dict) for v in value] if isinstance(value, list) else None
+        assert objects == expected, source
+
+
+def test_numbers_keep_their_spelling_alone_and_in_sub_documents(check):
+    def read(reader, path):
+        return lambda value: reader(documents.parse_object(value, ["a", "a.b"]), path)
+
+    numbers = ["12345678.0", "12e3", "1e400", "-0.12345678901234567890123", "1" * 40, "7" * 2000]
+    inner = {n: f'{{"b":{n},"c":["1|","|",null,true,{{"|":"\\"é"}}]}}' for n in numbers}
+    check(read(documents.json_text, "a.b"), {f'{{"a": {inner[n]}}}': n for n in numbers})
+    check(read(documents.json_subtree, "a"), {f'{{"a": {sub}}}': sub for sub in inner.values()})
+
+
+@pytest.mark.parametrize(
+    "member",
+    [f'"a": "{"x" * 21_000_000}"', f'"a": {"[" * 30_000}{"]" * 30_000}', f'"{"k" * 60_000}": 1'],
+    ids=["long string", "deep", "long key"],
+)
+def test_no_size_makes_valid_json_invalid(apply, member):
+    def judge(text):
+        item_id = documents.json_text(documents.parse_object(text, ["id", "a"]), "id")
+        objects = documents.parse_array(F.concat(F.lit("["), text, F.lit("]")))
+        return F.struct(documents.is_valid_json(text), item_id, objects)
+
+    whole = f'{{{member}, "id": 7}}'
+    verdicts = apply(judge, [whole, whole[:-1]])
+    assert list(verdicts.values()) == [(True, "7", [True]), (False, None, None)]
 
 
 def test_json_null_is_missing_unless_asked_for_as_text(check):
     def title(null_as_text):
-        return lambda v: documents.json_text(documents.parse_object(v, ["a"]), "a.b", null_as_text)
+        parse = partial(documents.parse_object, paths=["a.b"])
+        return lambda value: documents.json_text(parse(value), "a.b", null_as_text)
 
     missing = {'{"a": null}': None, '{"a": "{\\"b\\": 1}"}': None, "{}": None}
     present = {'{"a": {"b": " x\\n"}}': " x\n", '{"a": {"b": 9223372036854775807}}': str(2**63 - 1)}

@@ -1,6 +1,7 @@
 """Staging and the warehouse loads. The files are made up, and some are corrupted on purpose."""
 
 import json
+import random
 from datetime import datetime
 
 import pytest
@@ -9,19 +10,25 @@ from clipmill.monitoring.loads import recount
 from clipmill.plans.dimensions import merge_authors, set_categories
 from clipmill.plans.end_to_end import LOAD_JOURNAL, STAR_LOADS, run_end_to_end
 from clipmill.plans.entities import joined_entities, load_entities
+from clipmill.plans.extract import BOTH_LAYOUTS
 from clipmill.plans.sightings import REJECTED_SIGHTINGS, from_items
 from clipmill.plans.staging import (
     FILE_LOG,
     LANDING_QUARANTINE,
     STAGING_JOURNAL,
+    file_states,
     run_staging,
+    stage_registered,
     without_copies,
 )
 from clipmill.plans.star import STAR, load_star
+from clipmill.plans.transform import run_transform
 from clipmill.quality.domains import item_rules, separate
 from clipmill.schemas import (
+    CONFIG_LOG,
     CONTROL_LOG,
     CRAWL_ITEMS,
+    CREATORS,
     DIM_AUTHORS,
     DIM_DATE,
     DIM_VIDEOS,
@@ -29,11 +36,10 @@ from clipmill.schemas import (
     STAGING_RAW,
 )
 from clipmill.session import session_settings
-from clipmill.sources.files import list_files
-from clipmill.sources.landing import read_arrays, with_elements
+from clipmill.sources.json_arrays import array_elements
 from clipmill.sources.tables import Warehouse, read_table
-from tests.support.compare import contents, rows_of
-from tests.support.damaged_json import damaged_copies
+from tests.support.compare import contents, rows_of, stored_bytes
+from tests.support.damaged_json import damaged_copies, strictly_parsed
 from tests.support.inputs import AS_IF_HUGE, at, frame, item
 from tests.support.stops import stopped_while_writing
 
@@ -65,29 +71,93 @@ def test_bad_files_and_elements_are_set_aside_once(warehouse, landing):
         run_staging(warehouse, str(landing))
     assert rows_of(warehouse[LANDING_QUARANTINE].read(), "reason", "pos", "content") == [
         ("bad_file_name", None, "[]"),
-        ("not_a_json_array", None, None),
         ("not_a_json_array", None, ""),
+        ("not_a_json_array", None, r'["\xff"]'),
         ("not_a_json_array", None, "[{}"),
         ("not_an_object", 1, "null"),
-        ("not_an_object", 2, "x"),
+        ("not_an_object", 2, '"x"'),
     ]
     assert rows_of(warehouse[STAGING_RAW].read(), "device_id", "raw_json") == [("a", "{}")]
     assert len(warehouse[FILE_LOG].labels()) == 1
 
 
-def test_files_read_in_parts_equal_files_read_whole(spark, landing):
-    array = r'[{"a": [1, 2], "b": "x,\"],\\"}, null, "é,😂", [3, [4]], {}, 5]'
-    for number, text in enumerate([*damaged_copies(array, 1500), "[          ]", "[1,       ]"]):
-        (landing / f"{number}.json").write_text(text, encoding="utf-8")
+ARRAY = r'[{"a": [1, 2], "b": "x,\"],\\"}, null, "é,😂", [3, [4]], {}, 5]'
+DAMAGED_ARRAYS = sorted(damaged_copies(ARRAY, 1500) | {"[        ]", "[1,       ]", "[][]", "[,]"})
 
-    def read():
-        arrays = read_arrays(list_files(spark, str(landing)), str(landing))
-        flagged = arrays.selectExpr("*", "elements IS NULL AS corrupt")
-        return rows_of(with_elements(flagged), "file_path", "corrupt", "pos", "element")
 
+@pytest.mark.parametrize("chunk", [1, 2, 5, 1000])
+def test_elements_are_valid_exactly_if_their_array_is_wherever_chunks_end(chunk):
+    for text in DAMAGED_ARRAYS:
+        data = text.encode()
+        elements = array_elements(data[at : at + chunk] for at in range(0, len(data), chunk))
+        values, whole = [strictly_parsed(e.decode()) for e in elements], strictly_parsed(text)
+        assert values == whole if isinstance(whole, list) else ValueError in values, text
+
+
+def test_files_read_in_parts_equal_files_read_whole(spark, warehouse, landing):
+    for number, text in enumerate(DAMAGED_ARRAYS):
+        (landing / NOVEMBER.replace("edge", str(number))).write_text(text, encoding="utf-8")
+    in_parts, tables = Warehouse.scratch(spark), (STAGING_RAW, LANDING_QUARANTINE, FILE_LOG)
+    run_staging(warehouse, str(landing))
     with session_settings(spark, AS_IF_HUGE):
-        in_parts = read()
-    assert in_parts == read()
+        run_staging(in_parts, str(landing))
+    assert contents(in_parts, *tables) == contents(warehouse, *tables)
+    bad = [(text,) for text in DAMAGED_ARRAYS if not isinstance(strictly_parsed(text), list)]
+    assert rows_of(in_parts[LANDING_QUARANTINE].read().where("piece = 0"), "content") == sorted(bad)
+
+
+def test_size_alone_makes_no_file_bad_and_loses_no_content(warehouse, landing):
+    text = json.dumps([{"id": 1, "text": "é" * 1_000_000 + "x" * 20_000_000}], ensure_ascii=False)
+    (landing / NOVEMBER).write_text(text, encoding="utf-8")
+    (landing / DECEMBER).write_text(text[:5_000_000], encoding="utf-8")
+    run_staging(warehouse, str(landing))
+    assert rows_of(warehouse[STAGING_RAW].read(), "raw_json") == [(text[1:-1],)]
+    pieces = rows_of(warehouse[LANDING_QUARANTINE].read(), "piece", "content")
+    assert "".join(content for _, content in pieces) == text[:5_000_000]
+
+
+def test_numbers_reach_the_creators_as_they_were_written(warehouse, landing):
+    numbers = ["12345678.0", "12e3", "1e400", "0.12345678901234567890123", "1" + "2" * 39]
+    items = [f'{{"authorMeta": {{"id": {n}, "fans": {fans}}}}}' for n, fans in enumerate(numbers)]
+    (landing / NOVEMBER).write_text(f"[{', '.join(items)}]")
+    run_staging(warehouse, str(landing))
+    run_transform(warehouse, BOTH_LAYOUTS)
+    assert rows_of(warehouse[STAGING_RAW].read(), "raw_json") == [(text,) for text in items]
+    followers = rows_of(warehouse[CREATORS].read(), "creator_id", "followers")
+    assert [count for _, count in followers] == [12345678, 12, 1, 0, None]
+
+
+def test_payloads_are_stored_once(warehouse, landing):
+    chance = random.Random(0)
+    (landing / NOVEMBER).write_text(scraped(*(chance.randbytes(500).hex() for _ in range(2000))))
+    run_staging(warehouse, str(landing))
+    assert stored_bytes(warehouse.root) < 1.05 * stored_bytes(warehouse[STAGING_RAW].path)
+
+
+def test_sources_claim_files_by_folder_and_pattern(spark, warehouse, landing):
+    paths = [f"/a/x/y/z/{NOVEMBER}", f"/a/x/w/{DECEMBER}", "/a/e.txt", "/ab/e.json", "/b/e.json"]
+    for path in paths:
+        (landing / path[1:]).parent.mkdir(parents=True, exist_ok=True)
+        (landing / path[1:]).write_text("[{}]")
+    rules = [("/a", "e*", True), ("/a/x/y", None, True), ("/b", None, False), ("/gone", None, True)]
+    sources = [
+        dict(id_config=9 - n, file_path=folder, file_pattern=pattern, is_active=active)
+        for n, (folder, pattern, active) in enumerate(rules)
+    ]
+    warehouse[CONFIG_LOG].append(frame(CONFIG_LOG, sources))
+    with stopped_while_writing(CONTROL_LOG):
+        stage_registered(warehouse, str(landing))
+    stage_registered(warehouse, str(landing))
+    assert rows_of(warehouse[CONTROL_LOG].read(), "id_config", "file_name", "status") == [
+        (8, NOVEMBER, "SUCCESS"),
+        (9, "e.txt", "FAILED"),
+        (9, DECEMBER, "SUCCESS"),
+    ]
+    assert warehouse[STAGING_RAW].read().count() == 2
+
+    by_hand = Warehouse.scratch(spark)
+    run_staging(by_hand, str(landing), folder="/a", pattern="*_30*")
+    assert rows_of(file_states(by_hand), "file_path") == [(paths[0],)]
 
 
 @pytest.mark.parametrize(

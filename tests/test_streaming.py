@@ -2,11 +2,13 @@
 
 import json
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from clipmill.plans.sightings import REJECTED_SIGHTINGS, from_items
-from clipmill.plans.staging import FILE_LOG
+from clipmill.plans.staging import FILE_LOG, file_states, run_staging
+from clipmill.plans.transform import pending_batches
 from clipmill.schemas import CRAWL_ITEMS, CRAWL_RUNS, CREATORS, STAGING_RAW, VIDEOS, ddl
 from clipmill.streaming import devices, ingest, matching, trends
 from tests.support.compare import rows_of
@@ -39,9 +41,9 @@ def runs(spark, tmp_path):
 def test_a_watched_file_is_staged_once_across_a_stop(warehouse, landing):
     (landing / "a_run_01122025T000000Z.json").write_text("[{}, {}]")
     with stopped_while_writing(FILE_LOG):
-        ingest.start_staging(warehouse, str(landing)).awaitTermination()
+        ingest.LiveWarehouse(warehouse, str(landing)).start_staging().awaitTermination()
 
-    query = ingest.start_staging(warehouse, str(landing), every="1 second")
+    query = ingest.LiveWarehouse(warehouse, str(landing)).start_staging(every="1 second")
     try:
         (landing / ".incoming").write_text("[{}]")
         (landing / ".incoming").rename(landing / "late_run_01012020T000000Z.json")
@@ -54,6 +56,78 @@ def test_a_watched_file_is_staged_once_across_a_stop(warehouse, landing):
     assert staged == [(1, "a"), (2, "a"), (3, "late")]
 
 
+@pytest.mark.parametrize("streamed", [False, True])
+def test_a_crawlers_own_names_and_half_written_files_are_staged(warehouse, landing, streamed):
+    def write(device, text):
+        with open(landing / f"{device}_run_01122025T000000Z.json", "a", encoding="utf-8") as file:
+            file.write(text)
+
+    def stage():
+        if streamed:
+            ingest.LiveWarehouse(warehouse, str(landing)).run(transform=False)
+        else:
+            run_staging(warehouse, str(landing))
+
+    names = ["_dev", "a%20b", "máy-1", "pc+1"]
+    for device in names:
+        write(device, "[{}]")
+    write("slow", "[{")
+    write("stuck", "")
+    stage()
+    write("slow", "}]")
+    stage()
+    assert rows_of(warehouse[STAGING_RAW].read(), "device_id") == [(d,) for d in [*names, "slow"]]
+    assert rows_of(file_states(warehouse), "status") == [("quarantined",), *[("staged",)] * 5]
+    assert warehouse[FILE_LOG].read().count() == 7
+
+
+def test_the_live_warehouse_follows_files_into_videos(spark, warehouse, landing):
+    def wait_for(title):
+        deadline = time.monotonic() + 120
+        while rows_of(warehouse[VIDEOS].read(), "title") != [(title,)]:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.5)
+
+    live = ingest.LiveWarehouse(warehouse, str(landing), sweep_seconds=3)
+    (landing / "a_run_01122025T000000Z.json").write_text('[{"id": "v", "title": "watched"}]')
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(live.run, every="1 second")
+        try:
+            wait_for("watched")
+            (landing / "_b_run_02122025T000000Z.json").write_text('[{"id": "v", "title": "swept"}]')
+            wait_for("swept")
+        finally:
+            for stream in spark.streams.active:
+                stream.stop()
+    running.result()
+    assert list(pending_batches(warehouse)) == []
+
+
+def test_one_row_after_a_long_history_writes_only_what_it_touches(warehouse, items, runs):
+    def send_and_run(days, first_id):
+        tags, times = [{"name": "fyp"}], dict(enumerate((at(days=d) for d in days), first_id))
+        items.send(*(item(n, attempt_id=-n, fetched_at=t, hashtags=tags) for n, t in times.items()))
+        runs.send(*(attempt(n, finished_at=t) for n, t in times.items()))
+        trends.start_hashtag_windows(warehouse, items.stream).awaitTermination()
+        devices.start_device_sessions(warehouse, runs.stream).awaitTermination()
+        matching.start_matching(warehouse, items.stream, runs.stream).awaitTermination()
+
+    send_and_run(range(40), first_id=1)
+    send_and_run([20], first_id=100)
+    specs = [trends.HASHTAG_WINDOWS, devices.SESSION_DAYS]
+    specs += [matching.EARLY_ITEMS, matching.SEEN_ATTEMPTS]
+    tables = [warehouse[spec] for spec in specs]
+    assert [table.read_batch(table.labels()[-1]).count() for table in tables] == [4, 1, 1, 1]
+
+
+def test_a_session_goes_on_over_midnight(warehouse, runs):
+    for minutes in -160, -140:
+        runs.send(attempt(minutes))
+        devices.start_device_sessions(warehouse, runs.stream).awaitTermination()
+    sessions = rows_of(devices.device_sessions(warehouse))
+    assert sessions == [("edge", at(minutes=-160), at(minutes=-140), 2, 0)]
+
+
 def test_a_replayed_transform_batch_changes_nothing(spark, warehouse, tmp_path):
     staged = Inbox(spark, tmp_path / "staged", STAGING_RAW)
 
@@ -108,7 +182,7 @@ def test_a_late_attempt_joins_two_sessions(warehouse, runs):
     for batch in ([attempt(0), attempt(60), attempt(91)], [attempt(30, failed_step="Crawl")]):
         runs.send(*batch)
         devices.start_device_sessions(warehouse, runs.stream).awaitTermination()
-    assert rows_of(warehouse[devices.DEVICE_SESSIONS].read()) == [
+    assert rows_of(devices.device_sessions(warehouse)) == [
         ("edge", at(minutes=0), at(minutes=60), 3, 1),
         ("edge", at(minutes=91), at(minutes=91), 1, 0),
     ]
@@ -130,7 +204,7 @@ def test_a_streak_spans_batches_and_a_stop_without_a_second_alert(warehouse, run
 
 @pytest.mark.parametrize(
     "stop",
-    [matching.MATCHED_ITEMS, matching.WAITING_ITEMS, matching.SEEN_ATTEMPTS],
+    [matching.MATCHED_ITEMS, matching.EARLY_ITEMS, matching.SEEN_ATTEMPTS],
     ids=lambda spec: spec.name,
 )
 def test_items_and_attempts_match_whichever_comes_first(warehouse, items, runs, stop):
@@ -146,4 +220,4 @@ def test_items_and_attempts_match_whichever_comes_first(warehouse, items, runs,
         run()
     run()
     assert rows_of(warehouse[matching.MATCHED_ITEMS].read(), "seq") == [(1,), (3,)]
-    assert rows_of(warehouse[matching.WAITING_ITEMS].read(), "seq") == [(2,)]
+    assert rows_of(matching.waiting_items(warehouse), "seq") == [(2,)]

@@ -4,12 +4,22 @@ from pathlib import Path
 
 import pytest
 
-from clipmill.schemas import CONTROL_LOG, CRAWL_ITEMS, FACT_VIDEOS, LONG, STAGING_RAW, TableSpec
+from clipmill.plans.transform import run_transform
+from clipmill.schemas import (
+    CONTROL_LOG,
+    CRAWL_ITEMS,
+    DIM_VIDEOS,
+    FACT_VIDEOS,
+    LONG,
+    STAGING_RAW,
+    VIDEOS,
+    TableSpec,
+)
 from clipmill.session import session_settings
 from clipmill.sources.catalog import Catalog
 from clipmill.sources.relational import embedded_database
 from clipmill.sources.tables import read_distinct
-from tests.support.compare import physical_plan, rows_of
+from tests.support.compare import physical_plan, rows_of, stored_bytes
 from tests.support.inputs import START, frame, item, write_tables
 from tests.support.stops import stopped_while_writing
 
@@ -48,13 +58,28 @@ def test_a_labelled_write_happens_once(warehouse):
     assert warehouse[SCORES].read().count() == 1
 
 
-@pytest.mark.parametrize("defer", [0, 2, 9])
-def test_deferring_upserts_does_not_change_the_table(spark, warehouse, defer):
+@pytest.mark.parametrize("compact_every", [1, 3, 9])
+def test_folding_upserts_in_does_not_change_the_table(spark, warehouse, compact_every):
     table = warehouse[SCORES]
-    for batch in ([(1, None), (2, 5)], [(1, 7), (3, 1)], [(3, None)], [(2, 4)], [(4, 0), (1, 8)]):
-        table.upsert(scores(*batch), defer=defer)
+    batches = [(1, None), (2, 5)], [(1, 7), (3, 1)], [(3, None)], [(2, 4)], [(4, 0), (1, 8)]
+    for number, batch in enumerate(batches, 1):
+        table.upsert(scores(*batch))
+        if number % compact_every == 0:
+            table.compact()
     assert rows_of(table.read()) == [(1, None, 8), (2, 5, 4), (3, 1, None), (4, 0, 0)]
     assert rows_of(table.read(keys=spark.range(3))) == [(1, None, 8), (2, 5, 4)]
+    assert rows_of(table.keys().distinct()) == [(1,), (2,), (3,), (4,)]
+
+
+def test_a_small_upsert_writes_a_small_share_of_a_large_table(spark, warehouse):
+    table = warehouse[DIM_VIDEOS]
+    videos = spark.range(200_000).selectExpr("id AS video_id", "md5(string(id)) AS text_content")
+    table.upsert(videos)
+    before = stored_bytes(table.path)
+    for number in range(20):
+        table.upsert(frame(DIM_VIDEOS, [dict(video_id=number, text_content="edited")]))
+    assert stored_bytes(table.path) - before < 0.02 * before
+    assert table.read().where("text_content = 'edited'").count() == 20
 
 
 def test_replacing_days_leaves_other_files_alone(warehouse):
@@ -118,6 +143,30 @@ def test_catalog_tables_apply_defaults_and_survive_a_second_setup(spark, tmp_pat
     assert rows_of(staged, "id", "processed") == [(1, False), (2, None)]
 
 
+def test_jobs_take_over_bootstrapped_tables_and_keep_their_names_current(spark, tmp_path):
+    catalog = Catalog(spark, str(tmp_path), "followed")
+    existing = {
+        "staging_raw": frame(STAGING_RAW, [dict(id=1, raw_json='{"id": "v"}', processed=False)]),
+        "videos": frame(VIDEOS, [dict(video_id="v", creator_id="c", title="old")]),
+        "fact_videos": facts((1, 1), (2, 2), (3, None)),
+    }
+    catalog.bootstrap(existing)
+    warehouse = catalog.warehouse()
+    run_transform(warehouse)
+    with stopped_while_writing(FACT_VIDEOS):
+        warehouse[FACT_VIDEOS].append(facts((4, 1)))
+    warehouse[FACT_VIDEOS].replace_partitions(facts((5, 2)))
+    catalog.warehouse()[FACT_VIDEOS].append(facts((6, 2)))
+    catalog.bootstrap(existing)
+
+    reader = spark.newSession()
+    assert rows_of(reader.table("followed_staging.staging_raw"), "processed") == [(True,)]
+    assert rows_of(reader.table("followed_dwh.videos"), "creator_id", "title") == [("c", None)]
+    named = reader.table("followed_warehouse.fact_videos")
+    assert rows_of(named, "interaction_id", "date_key") == [(1, 1), (3, None), (5, 2), (6, 2)]
+    assert named.columns == list(FACT_VIDEOS.columns)
+
+
 def test_a_relational_append_can_be_repeated(spark):
     log = frame(CONTROL_LOG, [dict(id=n, status=" ", extract_time=START) for n in range(-5, 30, 3)])
     with embedded_database(spark) as database:
