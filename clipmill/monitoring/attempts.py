@@ -38,7 +38,8 @@ def results_against_requests(runs: DataFrame, items: DataFrame) -> DataFrame:
     )
     requested, returned = F.col("requested"), F.col("returned")
     verdict = (
-        F.when(returned == 0, "empty")
+        F.when(requested.isNull(), "unknown")
+        .when(returned == 0, "empty")
         .when(returned < requested, "short")
         .when(returned > requested, "excess")
         .otherwise("ok")

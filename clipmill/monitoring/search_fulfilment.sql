@@ -4,7 +4,8 @@ WITH requests AS (
     WHERE failed_step IS NULL
 )
 SELECT r.attempt_id, tag, requested, count(DISTINCT seq) AS returned,
-       CASE WHEN returned = 0 THEN 'empty'
+       CASE WHEN requested IS NULL THEN 'unknown'
+            WHEN returned = 0 THEN 'empty'
             WHEN returned < requested THEN 'short'
             WHEN returned > requested THEN 'excess'
             ELSE 'ok' END AS verdict
