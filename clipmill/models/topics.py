@@ -5,148 +5,138 @@ unigrams (Nigam et al., 2000), fitted by expectation-maximisation. As in polylin
 (Mimno et al., 2009), a topic has one distribution for each lexicon: for the words of each
 language, and for the hashtags. Hashtags thus tie the languages together, and neither a language
 nor its filler words can become a topic.
+
+The model is a table with a row for every term. Both steps are a join and an aggregation.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial
-
-import numpy as np
-import pyarrow as pa
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clipmill.analytics.snapshots import current_videos
 from clipmill.functions.hashtags import caption_terms
 from clipmill.models.features import SEED
-from clipmill.operators.lineage import materialize, temporary_table
+from clipmill.operators.lineage import materialize, materialize_and_measure
+from clipmill.operators.lookup import lookup, repeated_lookup
 from clipmill.schemas import CRAWL_ITEMS, DOUBLE, TEXT, TableSpec, array_of
 from clipmill.sources.tables import Warehouse, read_table
 
-# The model has one weight per topic and term, so this bounds what is sent to every task.
-VOCABULARY_SIZE = 2**18
 # How many uses per topic, spread as in its lexicon, each term is given beforehand.
 PRIOR_USES = 2
 # Nearly equal first weights let the strongest divisions of the captions emerge first.
-INITIAL_SPREAD = 0.01
+INITIAL_SPREAD = 0.02
 TERMS_PER_TOPIC = 8
 HASHTAG_LEXICON = "#"
 
 TOPIC_WEIGHTS = TableSpec("topic_weights", dict(lexicon=TEXT, term=TEXT, weights=array_of(DOUBLE)))
 
-Batches = Iterator[pa.RecordBatch]
-
 
 def topic_mixes(
     warehouse: Warehouse, items: DataFrame, topics: int, iterations: int = 12
 ) -> DataFrame:
     """Each video's ``topic_mix`` and main ``topic``, with that topic's most telling terms.
 
-    A video without any known term has an even mix, and no main topic. The model is stored.
+    A video without any term has an even mix, and no main topic. The model is stored.
     """
-    indexed, lexicons, terms = _indexed_captions(items)
-    weights = np.random.default_rng(SEED).normal(0, INITIAL_SPREAD, (len(terms), topics))
-    for _ in range(iterations):
-        counts = _expected_counts(indexed, weights)
-        weights = _log_lifts(counts, lexicons)
-
-    model = {
-        "lexicon": pa.array(lexicons, pa.string()),
-        "term": pa.array(terms, pa.string()),
-        "weights": _rows_as_lists(weights),
-    }
-    warehouse[TOPIC_WEIGHTS].replace(warehouse.spark.createDataFrame(pa.table(model)))
-
-    telling = np.argsort(-counts * weights, axis=0)[:TERMS_PER_TOPIC].T
-    descriptions = F.lit([[terms[index] for index in best] for best in telling])
-    mix = F.col("topic_mix")
-    topic = F.when(F.size("terms") > 0, F.array_position(mix, F.array_max(mix)) - 1).cast("int")
-    return indexed.mapInArrow(
-        partial(_with_mixes, weights=weights), f"{indexed.schema.toDDL()}, topic_mix array<double>"
-    ).select(
+    uses = materialize(_term_uses(items))
+    noise = f"xxhash64(entry, {SEED}, {{n}}) / pow(2, 63) * {INITIAL_SPREAD}"
+    entries = materialize(uses.select("entry").dropna().distinct())
+    model = entries.withColumn("weights", _per_topic(noise, topics))
+    with repeated_lookup(uses, "entry", spread_by="video_id") as with_weights:
+        for _ in range(iterations):
+            model = _refitted(_mixes(with_weights(model.drop("counts")), topics), topics)
+        mixes = materialize(_mixes(with_weights(model.drop("counts")), topics).drop("entries"))
+    warehouse[TOPIC_WEIGHTS].replace(model.select("entry.*", "weights"))
+
+    mix, descriptions = F.col("mix"), F.lit(_telling_terms(model, topics))
+    topic = (F.array_position(mix, F.array_max(mix)) - 1).cast("int")
+    wordless = uses.where("entry IS NULL").select("video_id")
+    return mixes.unionByName(wordless, allowMissingColumns=True).select(
         "video_id",
         topic.alias("topic"),
         F.get(descriptions, topic).cast(array_of(TEXT)).alias("topic_terms"),
-        mix,
+        F.coalesce(mix, F.lit([1 / topics] * topics)).alias("topic_mix"),
     )
 
 
-def _indexed_captions(items: DataFrame) -> tuple[DataFrame, list[str], list[str]]:
-    """Each video's distinct ``terms`` as numbers; and the lexicon and text of each number."""
-
-    def entry(term: Column) -> Column:
-        lexicon = F.when(term.startswith("#"), HASHTAG_LEXICON).otherwise(F.col("language"))
-        return F.concat_ws(" ", lexicon, term)
-
-    entries = F.transform(caption_terms(F.coalesce("caption", F.lit(""))), entry)
+def _term_uses(items: DataFrame) -> DataFrame:
+    """Each video with each ``entry``, a lexicon and a term, of its caption; null if it has none."""
     videos = current_videos(items, caption="text_content", language="text_language")
-    with temporary_table(videos.select("video_id", entries.alias("entries"))) as captions:
-        counter = CountVectorizer(inputCol="entries", vocabSize=VOCABULARY_SIZE, minDF=2)
-        # Equally frequent terms come in any order, which would make the topics differ by run.
-        vocabulary = sorted(counter.fit(captions).vocabulary) or [""]
-        numbering = CountVectorizerModel.from_vocabulary(vocabulary, "entries", "counts")
-        terms = F.unwrap_udt("counts")["indices"].alias("terms")
-        indexed = materialize(numbering.transform(captions).select("video_id", terms))
-    lexicons, _, texts = zip(*(entry.rpartition(" ") for entry in vocabulary))
-    return indexed, list(lexicons), list(texts)
-
-
-def _expected_counts(indexed: DataFrame, weights: np.ndarray) -> np.ndarray:
-    """How many captions of each topic hold each term, under the current weights."""
-    schema = ", ".join(["term bigint", *(f"topic{n} double" for n in range(weights.shape[1]))])
-    per_task = indexed.select("terms").mapInArrow(partial(_count_terms, weights=weights), schema)
-    term, *totals = per_task.groupBy("term").sum(*per_task.columns[1:]).toArrow().columns
-    counts = np.zeros_like(weights)
-    counts[term.to_numpy()] = np.column_stack(totals)
-    return counts
-
-
-def _log_lifts(counts: np.ndarray, lexicons: list[str]) -> np.ndarray:
-    """The log of how much likelier each term is in each topic than overall, given its language.
-
-    A topic may lean towards hashtags or towards words, but not towards a language.
-    """
-
-    def topic_shares(group_of_term: list) -> np.ndarray:
-        names, group = np.unique(np.array(group_of_term, dtype=object), return_inverse=True)
-        sizes = _sums_by(group, counts, len(names)) + 1
-        return (sizes / sizes.sum(axis=1, keepdims=True))[group]
-
-    is_hashtag = [lexicon == HASHTAG_LEXICON for lexicon in lexicons]
-    leaning = topic_shares(is_hashtag) / topic_shares([0] * len(lexicons))
-    prior, totals = PRIOR_USES * counts.shape[1], counts.sum(axis=1, keepdims=True)
-    return np.log((counts / topic_shares(lexicons) * leaning + prior) / (totals + prior))
+    distinct = F.array_distinct(caption_terms(F.col("caption")))
+    terms = videos.withColumn("term", F.explode_outer(distinct))
+    lexicon = f"IF(startswith(term, '#'), '{HASHTAG_LEXICON}', coalesce(language, '')) AS lexicon"
+    return terms.selectExpr("video_id", f"IF(term IS NULL, NULL, struct({lexicon}, term)) AS entry")
+
+
+def _mixes(weighted_uses: DataFrame, topics: int) -> DataFrame:
+    """The expectation step: each video's ``entries``, and the probability of each topic."""
+    return (
+        weighted_uses.groupBy("video_id")
+        .agg(
+            F.collect_list("entry").alias("entries"),
+            _per_topic("sum(weights[{n}])", topics).alias("scores"),
+        )
+        .withColumn("odds", _per_topic("exp(scores[{n}] - array_max(scores))", topics))
+        .withColumn("total", _total("odds", topics))
+        .select("video_id", "entries", _per_topic("odds[{n}] / total", topics).alias("mix"))
+    )
 
 
-def _count_terms(batches: Batches, weights: np.ndarray) -> Batches:
-    counts = np.zeros_like(weights)
-    for (terms,) in (batch.columns for batch in batches):
-        mixes = _mixes(terms, weights)[terms.value_parent_indices()]
-        counts += _sums_by(terms.flatten(), mixes, len(weights))
-    (used,) = counts.any(axis=1).nonzero()
-    yield pa.record_batch({str(n): values for n, values in enumerate([used, *counts[used].T])})
+def _refitted(mixes: DataFrame, topics: int) -> DataFrame:
+    """The maximisation step: how many captions of each topic hold each entry, and its weights.
 
+    A weight is the log of how much likelier the term is in a topic than overall, given its
+    language. A topic may lean towards hashtags or towards words, but not towards a language.
+    """
+    is_hashtag = f"lexicon = '{HASHTAG_LEXICON}'"
+    counts, hashtags, words = materialize_and_measure(
+        mixes.select(F.explode("entries").alias("entry"), "mix")
+        .groupBy("entry", "entry.lexicon")
+        .agg(_per_topic("sum(mix[{n}])", topics).alias("counts")),
+        _per_topic(f"zeroifnull(sum(IF({is_hashtag}, counts[{{n}}], 0)))", topics),
+        _per_topic(f"zeroifnull(sum(IF({is_hashtag}, 0, counts[{{n}}])))", topics),
+    )
 
-def _with_mixes(batches: Batches, weights: np.ndarray) -> Batches:
-    for batch in batches:
-        yield batch.append_column("topic_mix", _rows_as_lists(_mixes(batch["terms"], weights)))
+    def leaning(own: list[float]) -> Column:
+        both = [h + w + 1 for h, w in zip(hashtags, words)]
+        return F.lit([(n + 1) / (sum(own) + topics) * sum(both) / b for n, b in zip(own, both)])
+
+    lexicons = (
+        counts.groupBy("lexicon")
+        .agg(_per_topic("sum(counts[{n}]) + 1", topics).alias("sizes"))
+        .withColumn("size", _total("sizes", topics))
+        .withColumn(
+            "leaning",
+            F.when(F.expr(is_hashtag), leaning(hashtags)).otherwise(leaning(words)),
+        )
+        .select("lexicon", _per_topic("leaning[{n}] * size / sizes[{n}]", topics).alias("scale"))
+    )
+    prior = PRIOR_USES * topics
+    lift = f"ln((counts[{{n}}] * scale[{{n}}] + {prior}) / (total + {prior}))"
+    return materialize(
+        lookup(counts, {"lexicon": lexicons}, spread_by="entry")
+        .withColumn("total", _total("counts", topics))
+        .select("entry", "counts", _per_topic(lift, topics).alias("weights"))
+    )
 
 
-def _mixes(terms: pa.ListArray, weights: np.ndarray) -> np.ndarray:
-    """The probability of each topic, for each list of terms."""
-    scores = _sums_by(terms.value_parent_indices(), weights[terms.flatten()], len(terms))
-    odds = np.exp(scores - scores.max(axis=1, keepdims=True))
-    return odds / odds.sum(axis=1, keepdims=True)
+def _telling_terms(model: DataFrame, topics: int) -> list[list[str]]:
+    """The best terms of each topic. Spark cuts each task's candidates before the shuffle."""
+    merit = F.posexplode(_per_topic("counts[{n}] * weights[{n}]", topics)).alias("topic", "merit")
+    rank = F.row_number().over(Window.partitionBy("topic").orderBy(F.desc("merit"), "entry"))
+    ranked = model.select("entry", merit).select("topic", rank.alias("rank"), "entry.term")
+    best = sorted(ranked.where(F.col("rank") <= TERMS_PER_TOPIC).collect())
+    return [[row.term for row in best if row.topic == topic] for topic in range(topics)]
 
 
-def _sums_by(group: np.ndarray | pa.Array, rows: np.ndarray, groups: int) -> np.ndarray:
-    return np.column_stack([np.bincount(group, column, groups) for column in rows.T])
+def _per_topic(expression: str, topics: int) -> Column:
+    """An array of a SQL expression for each topic ``{n}``, which stays in generated code."""
+    return F.expr(f"array({', '.join(expression.format(n=n) for n in range(topics))})")
 
 
-def _rows_as_lists(matrix: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(range(0, matrix.size + 1, matrix.shape[1]), matrix.ravel())
+def _total(array: str, topics: int) -> Column:
+    return F.expr(" + ".join(f"{array}[{n}]" for n in range(topics)))
 
 
 def caption_topics(spark: SparkSession, data_dir: str) -> DataFrame:
