@@ -1,9 +1,12 @@
 """The graph algorithms, on graphs whose answers are known."""
 
+from collections import Counter
 from itertools import combinations, pairwise
 
 import numpy as np
 
+from clipmill.analytics.hashtags import hashtag_pairs
+from clipmill.definitions import sql_definition
 from clipmill.graph import algorithms
 from clipmill.graph.themes import hashtag_communities, tag_themes
 from clipmill.schemas import CRAWL_ITEMS
@@ -71,3 +74,15 @@ def test_every_hashtag_is_in_one_community_named_after_a_member(spark, any_dir):
     members = {tag: group for group in groups_of(row[:2] for row in rows) for tag in group}
     for row in rows:
         assert row.community in members[row.tag] and row.community_size == len(members[row.tag])
+
+
+def test_communities_hold_far_more_joint_use_than_chance(spark, large_dir):
+    community = dict(rows_of(hashtag_communities(spark, large_dir), "tag", "community"))
+    ties = [row[:3] for row in sql_rows(large_dir, sql_definition(hashtag_pairs))]
+    total, inside, volumes = sum(weight for *_, weight in ties), 0, Counter()
+    for a, b, weight in ties:
+        inside += weight * (community[a] == community[b])
+        volumes[community[a]] += weight
+        volumes[community[b]] += weight
+    modularity = inside / total - sum((volume / 2 / total) ** 2 for volume in volumes.values())
+    assert modularity >= 0.15
