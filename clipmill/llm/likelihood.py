@@ -160,7 +160,8 @@ def _candidates(
     def report(batches: Batches) -> Batches:
         for block in _blocks(batches, block_bytes):
             tokens, _ = tokenize(block["text"])
-            for depth, *columns in frequent_contexts(tokens, min_share / 2 * len(tokens), max_depth):
+            min_count = min_share / 2 * len(tokens)
+            for depth, *columns in frequent_contexts(tokens, min_count, max_depth):
                 columns = [np.full(len(columns[0]), depth), *(c.view(np.int64) for c in columns)]
                 yield pa.record_batch(columns, schema=CONTEXTS)
 
@@ -242,7 +243,8 @@ def _answer(tree: SuffixTree, requests: pa.Table, shard: pa.Table) -> pa.Table:
         runs = run_offsets(owners(offsets), asked.words)
         word_counts = pack(word_counts[runs[:-1]], np.searchsorted(runs, offsets))
         scores = pack(np.log10(chances).astype(np.float32), offsets)
-        answers.append(pa.table([rows["block"], rows["shard"], word_counts, scores], schema=ANSWERS))
+        columns = [rows["block"], rows["shard"], word_counts, scores]
+        answers.append(pa.table(columns, schema=ANSWERS))
     return pa.concat_tables(answers)
 
 

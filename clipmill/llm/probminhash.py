@@ -85,7 +85,8 @@ def similarity(first: WeightedSets, second: WeightedSets) -> float:
     x, y = first.weights[shared], second.weights[places[shared]]
     order = np.argsort(x / y)
     x, y = x[order], y[order]
-    later_x, earlier_y = first.weights.sum() - x.cumsum(), second.weights.sum() - y.sum() + y.cumsum()
+    later_x = first.weights.sum() - x.cumsum()
+    earlier_y = second.weights.sum() - y.sum() + y.cumsum()
     return float((1 / (later_x / x + earlier_y / y)).sum())
 
 

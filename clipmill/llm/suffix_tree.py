@@ -2,7 +2,8 @@
 
 A node is a context, and its parent is that context without its earliest word. The root predicts
 with add-one word frequencies. Every other node discounts its own counts of next words and gives
-what that frees to its parent's prediction. See Ron, Singer and Tishby, "The power of amnesia", 1996.
+what that frees to its parent's prediction. See Ron, Singer and Tishby, "The power of amnesia:
+learning probabilistic automata with variable memory length", 1996.
 """
 
 from __future__ import annotations
@@ -128,7 +129,7 @@ class SuffixTree:
         return Pairs(*(column[order] for column in pairs)), shards[order], places[pair_of_token]
 
     def with_suffixes(self, pairs: Pairs) -> Pairs:
-        """Add up counts that were taken at the longest suffix alone, for it and all shorter ones."""
+        """Add up counts taken at the longest suffix alone, for it and all shorter ones."""
         levels = [_summed(*pairs)[0]]
         for _ in range(self.depths[-1]):
             words, nodes, counts = levels[-1]
@@ -137,7 +138,7 @@ class SuffixTree:
         return _summed(*map(np.concatenate, zip(*levels)))[0]
 
     def tallies(self, shard: Pairs) -> list[np.ndarray]:
-        """A shard's part of ``totals`` and ``types``, without the root's frequent words as types."""
+        """A shard's part of ``totals`` and ``types``. The root's types lack the frequent words."""
         counted = (shard.nodes != ROOT) | (self._own_nodes(shard.words) < 0)
         return [np.bincount(shard.nodes, part, len(self.codes)) for part in (shard.counts, counted)]
 

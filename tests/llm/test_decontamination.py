@@ -50,7 +50,8 @@ def test_whole_partial_and_scattered_items_are_found_as_by_brute_force(threshold
         pieces = chance.choice([[*words, filler], [*words[: cut + 4], filler, *words[cut:]]])
         texts.append(" ".join([prose(chance.randrange(50), number), *pieces]))
     index = ContainmentIndex(*map(pa.array, zip(*items)), threshold, 5)
-    found = [(row, *m) for row, matches in enumerate(index.search(pa.array(texts))) for m in matches]
+    results = index.search(pa.array(texts))
+    found = [(row, *match) for row, matches in enumerate(results) for match in matches]
     assert found and in_order(found) == all_pairs(enumerate(texts), items, threshold)
 
 

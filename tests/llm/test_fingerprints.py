@@ -65,8 +65,9 @@ def test_likeness_is_the_shared_length_and_one_only_for_equal_texts(versions):
 def test_differing_branches_locate_the_edits(versions):
     lines = LONG_TEXT.split("\n")
     edited = "\n".join([*lines[:10], *lines[11:500], "rewritten", *lines[501:], "appended"])
-    rows = [*[(1, LONG_TEXT, edited)] * 2, (2, "same", "same"), (3, "a\nb", "b\na"), (None, None, "x")]
-    assert rows_of(locate_edits(versions(*rows), "old", "new"), "doc_id", "change", "paragraph") == [
+    rows = [(1, LONG_TEXT, edited), (2, "same", "same"), (3, "a\nb", "b\na"), (None, None, "x")]
+    edits = locate_edits(versions(*rows, rows[0]), "old", "new")
+    assert rows_of(edits, "doc_id", "change", "paragraph") == [
         (None, "added", 0),
         (None, "removed", 0),
         (1, "added", 499),

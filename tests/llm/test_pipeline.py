@@ -8,7 +8,7 @@ from clipmill.operators.lineage import materialize
 from tests.llm.texts import ODD_ROWS, documents, in_order, mutated, numbered, prose, with_clashes
 
 ITEM = prose(30, "item")
-CLEAN = [(n, prose(120, n, language), language) for n, language in enumerate(["north", "south"] * 9)]
+CLEAN = [(n, prose(120, n, lang), lang) for n, lang in enumerate(["north", "south"] * 9)]
 PLANTED = [
     (100, None, "south"),
     (101, "1234 5678", "south"),
@@ -50,7 +50,8 @@ def test_the_run_ends_in_tokens_that_decode_to_the_kept_texts(spark, data_dir):
 
 
 @pytest.mark.parametrize(
-    "name, kept", [("language_id", 7), ("near_dedup", 9), ("decontamination", 12), ("pii", 12), ("bpe", 12)]
+    "name, kept",
+    [("language_id", 7), ("near_dedup", 9), ("decontamination", 12), ("pii", 12), ("bpe", 12)],
 )
 def test_each_stage_takes_odd_rows_and_empty_tables(spark, data_dir, name, kept):
     stage, folder = dict(corpus_pipeline.STAGES)[name], data_dir([])
