@@ -7,7 +7,8 @@
    forest rather than its pairs. Different bands deal their blocks differently, so even a huge class
    of near copies is connected by this one linear pass.
 4. Where a group of several blocks still holds more than one class, the nodes outside its largest
-   class visit every block. So no similar pair of a group is lost, and nothing is capped.
+   class visit every block. So no similar pair of a group is lost, and nothing is capped. Nodes with
+   too many shingles of their own to be linked, such as pages that only share a template, stay out.
 """
 
 from __future__ import annotations
@@ -19,10 +20,10 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipmill.llm.arrays import GOLDEN_GAMMA, mix, offsets_of
+from clipmill.llm.arrays import GOLDEN_GAMMA, mix, offsets_of, owners
 from clipmill.llm.components import LINKS, link_components
 from clipmill.llm.corpus import (
     Batches,
@@ -36,7 +37,7 @@ from clipmill.llm.corpus import (
     unused_name,
     whole_groups,
 )
-from clipmill.llm.probminhash import WeightedSets, signatures, spanning_links
+from clipmill.llm.probminhash import TOLERANCE, WeightedSets, signatures, spanning_links
 from clipmill.llm.words import SHINGLE_WORDS
 from clipmill.operators.lookup import lookup
 from clipmill.session import parallelism
@@ -49,6 +50,8 @@ BLOCK_BYTES = 4 << 20
 # What a node takes up in a block besides its text. This bounds the number of nodes in it.
 NODE_BYTES = 4 << 10
 
+SHARES = pa.schema({"shingle": pa.int64(), "node": pa.binary(), "share": pa.float64()})
+
 
 def near_duplicate_classes(
     docs: DataFrame,
@@ -154,8 +157,22 @@ class _NearDuplicateSearch:
 
     def _across_blocks(self, members: DataFrame, components: DataFrame) -> DataFrame:
         """``components`` after the links that run between the blocks of a group."""
-        members = _with_component(members, components, "group")
-        undecided, count = finish_and_measure(
+        members = self._undecided(_with_component(members, components, "group"))
+        if members is not None:
+            members = self._undecided(members.join(self._unlinkable(members), "node", "anti"))
+        if members is None:
+            return components
+        hosts = members.withColumn("party", _each("parties")).withColumn("block", _own("blocks"))
+        guests = members.where("component != largest").withColumn("block", _each("blocks"))
+        visits = hosts.withColumn("is_guest", F.lit(False)).unionByName(
+            guests.withColumns({"party": _own("parties"), "is_guest": F.lit(True)})
+        )
+        links = self._links(visits.withColumn("tile", _tile(F.col("block"), F.col("party"))))
+        return link_components(links.union(components))
+
+    def _undecided(self, members: DataFrame) -> DataFrame | None:
+        """The members of groups with several classes, if any, and how those groups are to meet."""
+        groups, count = finish_and_measure(
             members.groupBy("group", "component")
             .agg(F.sum("load").alias("load"))
             .groupBy("group")
@@ -166,16 +183,22 @@ class _NearDuplicateSearch:
             .where("parties > 0"),
             F.count("*"),
         )
-        if not count:
-            return components
-        members = lookup(members, {"group": undecided}, "node", "inner")
-        hosts = members.withColumn("party", _each("parties")).withColumn("block", _own("blocks"))
-        guests = members.where("component != largest").withColumn("block", _each("blocks"))
-        visits = hosts.withColumn("is_guest", F.lit(False)).unionByName(
-            guests.withColumns({"party": _own("parties"), "is_guest": F.lit(True)})
+        members = members.drop("largest", "parties")
+        return lookup(members, {"group": groups}, "node", "inner") if count else None
+
+    def _unlinkable(self, members: DataFrame) -> DataFrame:
+        """The nodes that share less than the threshold of their weight with all others together."""
+        texts = members.select("node", "text").dropDuplicates(["node"])
+        shingles = map_batches(texts, partial(_weight_shares, width=self._width), SHARES)
+        return finish_step(
+            shingles.groupBy("shingle")
+            .agg(F.min("node"), F.min("share"), F.count("*"))
+            .toDF(*SHARES.names, "batches")
+            .where("batches = 1 AND node IS NOT NULL")
+            .groupBy("node")
+            .agg(F.sum("share").alias("unshared"))
+            .where(F.col("unshared") > 1 - self._threshold + 2 * TOLERANCE)
         )
-        links = self._links(visits.withColumn("tile", _tile(F.col("block"), F.col("party"))))
-        return link_components(links.union(components))
 
     def _links(self, members: DataFrame) -> DataFrame:
         tiles = (
@@ -216,6 +239,17 @@ def _band_keys(texts: pa.Array, bands: int, width: int) -> list[pa.Array]:
     return [pa.ListArray.from_arrays(offsets_of(has_words * bands), keys)]
 
 
+def _weight_shares(batches: Batches, width: int) -> Batches:
+    """Each distinct shingle of a batch. If just one node holds it: that, and its share there."""
+    for batch in batches:
+        sets = WeightedSets.of_shingles(batch["text"], width)
+        rows = owners(sets.offsets)
+        shares = sets.weights / np.bincount(rows, sets.weights)[rows]
+        shingles, first, holders = np.unique(sets.elements, return_index=True, return_counts=True)
+        nodes = batch["node"].take(pa.array(rows[first], mask=holders > 1))
+        yield pa.record_batch([shingles.view(np.int64), nodes, shares[first]], schema=SHARES)
+
+
 def _verify_tiles(batches: Batches, threshold: float, width: int) -> Batches:
     for rows, tiles in whole_groups(batches, "tile", sized_by="text"):
         sets = WeightedSets.of_shingles(rows["text"], width)

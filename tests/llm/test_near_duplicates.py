@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from clipmill.llm import near_duplicates
 from clipmill.llm.components import LINKS, link_components
 from clipmill.llm.near_duplicates import (
     BLOCK_BYTES,
@@ -100,6 +101,16 @@ def test_classes_equal_all_pairs_however_small_the_blocks(block_bytes):
     assert in_order(row[:2] for row in classes.collect()) == brute_force_classes(rows)
 
 
+def test_pages_that_only_share_a_template_are_not_sent_to_every_block(monkeypatch):
+    def refuse(count):
+        raise AssertionError(f"nodes were repeated for all {count}")
+
+    monkeypatch.setattr(near_duplicates, "_each", refuse)
+    pages = [f"{prose(100, 'template')} {prose(30, number)}" for number in range(200)]
+    classes = near_duplicate_classes(numbered(*pages), block_bytes=4 * NODE_BYTES).collect()
+    assert len({row.class_id for row in classes}) == len(pages)
+
+
 def test_the_sample_corpus_equals_all_pairs(spark, as_if_huge, tiny_dir, sample_rows):
     rows = duplicate_classes(spark, tiny_dir).collect()
     assert in_order(row[:2] for row in rows) == brute_force_classes(sample_rows)
