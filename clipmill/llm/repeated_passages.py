@@ -54,8 +54,10 @@ def remove_repeated_passages(
     """
     data = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     key = F.struct("doc_id", F.xxhash64(data).alias("text_hash"))
-    rows = docs.select(key.alias("key"), data.alias("data"))
-    keyed = {"key": to_arrow_type(rows.schema["key"].dataType)}
+    # A stored key's fields are nullable, and a cast in a join would cost another shuffle.
+    key_type = docs.select(key).schema[0].dataType.toNullable()
+    rows = docs.select(key.cast(key_type).alias("key"), data.alias("data"))
+    keyed = {"key": to_arrow_type(key_type)}
     # Both joins below use all of these columns, so Spark shuffles the texts only once.
     texts = rows.groupBy("key").agg(F.first("data").alias("data"), F.count("*").alias("copies"))
 
@@ -142,7 +144,11 @@ def _find_repeats(batches: Batches, length: int) -> Batches:
 
 
 def _spans(
-    stretches: pa.RecordBatch, rows: np.ndarray, start: np.ndarray, end: np.ndarray, witness: pa.Array
+    stretches: pa.RecordBatch,
+    rows: np.ndarray,
+    start: np.ndarray,
+    end: np.ndarray,
+    witness: pa.Array,
 ) -> pa.RecordBatch:
     """Spans inside stretches as spans of their texts."""
     origin = stretches["start"].to_numpy()[rows]
