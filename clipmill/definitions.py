@@ -11,7 +11,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable, Iterator
 from importlib import import_module
-from importlib.resources import files
+from pathlib import Path
 from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,8 +52,7 @@ def all_tables() -> list[TableSpec]:
 
 def sql_definition(query: Query) -> str | None:
     """The SQL that gives the same rows as a query, if there is one."""
-    package = query.__module__.rpartition(".")[0]
-    definition = files(package) / f"{query.__name__}.sql"
+    definition = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
     return definition.read_text(encoding="utf-8") if definition.is_file() else None
 
 
