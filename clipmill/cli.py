@@ -15,6 +15,7 @@ from clipmill.plans.crawl import run_crawl
 from clipmill.plans.dimensions import set_categories
 from clipmill.plans.end_to_end import load_staged, run_whole_chain
 from clipmill.plans.extract import BOTH_LAYOUTS, FLAT_ONLY
+from clipmill.plans.purge import PURGE_JOURNAL, PURGED_TABLES, private_accounts, purge_accounts
 from clipmill.plans.registry import DEFAULT_FILE_PATTERN
 from clipmill.plans.staging import run_staging, stage_registered
 from clipmill.plans.transform import flagged_staging, reprocess, run_transform
@@ -120,6 +121,14 @@ def compact(warehouse: Warehouse) -> None:
                 print(folder)
 
 
+def purge(warehouse: Warehouse, data: str) -> None:
+    """Take out the private accounts, and print the old folders that must now be cleared."""
+    purge_accounts(warehouse, private_accounts(read_table(warehouse.spark, data, CRAWL_ITEMS)))
+    for spec in (*PURGED_TABLES, PURGE_JOURNAL):
+        for folder in warehouse[spec].dead_folders():
+            print(folder)
+
+
 def sql(warehouse: Warehouse, statement: str, out: str | None) -> None:
     """Run a SQL query over the warehouse."""
     for spec in (*CORE_TABLES, *(spec for spec in all_tables() if warehouse[spec].exists())):
@@ -163,6 +172,7 @@ COMMANDS = {
     "label": (label, "warehouse", "labels"),
     "run": (run, "warehouse", "landing", "--zone"),
     "compact": (compact, "warehouse"),
+    "purge": (purge, "warehouse", "data"),
     "sql": (sql, "warehouse", "statement", "--out"),
     "bootstrap": (bootstrap, "data", "root", "--prefix"),
     "query": (query, "name", "data", "--out"),

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 
@@ -338,3 +338,5 @@ FACT_VIDEOS = TableSpec(
     partition_by="date_key",
     sort_by=("author_id", "interaction_id"),
 )
+# The fact table, with what the dimensions said about each streamed fact when it arrived.
+ENRICHED_FACTS = replace(FACT_VIDEOS, lineage=dict(author_category=TEXT, known_video=FLAG))

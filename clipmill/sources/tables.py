@@ -195,6 +195,11 @@ class Table:
             if write not in needed and write.label != last_label
         ]
 
+    def dead_folders(self) -> list[str]:
+        """All folders but those of the current rows, unfinished ones too."""
+        live = set(self._live())
+        return [f"{self.path}/{write.folder}" for write in self._started() if write not in live]
+
     def _write(self, rows: DataFrame, mode: str, label: str) -> None:
         if label and label in self.labels():
             return

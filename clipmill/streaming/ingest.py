@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from contextlib import ExitStack
-from dataclasses import replace
 from functools import partial
 from threading import Lock
 from time import monotonic
@@ -33,11 +32,10 @@ from clipmill.schemas import (
     CREATORS,
     DIM_AUTHORS,
     DIM_VIDEOS,
+    ENRICHED_FACTS,
     FACT_VIDEOS,
-    FLAG,
     LANDING_FILES,
     STAGING_RAW,
-    TEXT,
     VIDEOS,
 )
 from clipmill.session import concurrently, session_settings
@@ -47,9 +45,6 @@ from clipmill.sources.tables import Warehouse, read_table
 from clipmill.streaming.replay import DELIVERIES, Feed, delivery_number, replay
 from clipmill.streaming.runner import start_stream
 
-# The fact table, with what the dimensions said about each streamed fact when it arrived.
-ENRICHED_FACTS = replace(FACT_VIDEOS, lineage=dict(author_category=TEXT, known_video=FLAG))
-
 
 class LiveWarehouse:
     """The streams that stage a landing folder, and that transform the warehouse's own staging.

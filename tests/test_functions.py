@@ -71,14 +71,14 @@ def test_numbers_keep_their_spelling_alone_and_in_sub_documents(check):
     ids=["long string", "deep", "long key"],
 )
 def test_no_size_makes_valid_json_invalid(apply, member):
-    def judge(text):
+    def parse(text):
         item_id = documents.json_text(documents.parse_object(text, ["id", "a"]), "id")
         objects = documents.parse_array(F.concat(F.lit("["), text, F.lit("]")))
         return F.struct(documents.is_valid_json(text), item_id, objects)
 
     whole = f'{{{member}, "id": 7}}'
-    verdicts = apply(judge, [whole, whole[:-1]])
-    assert list(verdicts.values()) == [(True, "7", [True]), (False, None, None)]
+    results = apply(parse, [whole, whole[:-1]])
+    assert list(results.values()) == [(True, "7", [True]), (False, None, None)]
 
 
 def test_json_null_is_missing_unless_asked_for_as_text(check):

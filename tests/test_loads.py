@@ -11,6 +11,7 @@ from clipmill.plans.dimensions import merge_authors, set_categories
 from clipmill.plans.end_to_end import LOAD_JOURNAL, STAR_LOADS, run_end_to_end
 from clipmill.plans.entities import joined_entities, load_entities
 from clipmill.plans.extract import BOTH_LAYOUTS
+from clipmill.plans.purge import purge_accounts
 from clipmill.plans.sightings import REJECTED_SIGHTINGS, from_items
 from clipmill.plans.staging import (
     FILE_LOG,
@@ -195,6 +196,20 @@ def test_a_second_star_load_changes_nothing(warehouse):
     ]
 
 
+def test_a_stopped_purge_remembers_the_videos_that_deleted_rows_gave_away(spark, warehouse):
+    facts = [dict(interaction_id=n, video_id=n, author_id=10 * n) for n in (1, 2)]
+    warehouse[FACT_VIDEOS].append(frame(FACT_VIDEOS, facts))
+    warehouse[DIM_VIDEOS].append(frame(DIM_VIDEOS, [dict(video_id=1), dict(video_id=2)]))
+    accounts = spark.sql("SELECT '10' AS account")
+    with stopped_while_writing(DIM_VIDEOS):
+        purge_accounts(warehouse, accounts)
+    verdicts = purge_accounts(warehouse, accounts)
+    assert rows_of(verdicts.dropna()) == [("dim_videos", "1", "video")]
+    for spec in FACT_VIDEOS, DIM_VIDEOS:
+        assert rows_of(warehouse[spec].read(), "video_id") == [(2,)]
+    assert len(warehouse[DIM_VIDEOS].dead_folders()) == 2
+
+
 def test_hand_set_categories_outlive_later_merges(warehouse):
     merge_authors(warehouse, from_items(frame(CRAWL_ITEMS, [item(1)])))
     set_categories(warehouse, frame(DIM_AUTHORS, [dict(author_id=10, author_category="food")]))
