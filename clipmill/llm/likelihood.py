@@ -4,22 +4,22 @@ As in every such tree, only contexts that make up some share of the corpus are c
 bounds their number, so the tree's shape travels with the tasks. The counts of next words have no
 bound: every word and every pair of candidate and word is counted, and they stay in a table of
 shards. To score a block of texts, its distinct pairs are sent to their shards, and the answers are
-sent back. No task sees more than a block or a shard.
+sent back. No task holds more than a block or a shard.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import replace
 from functools import partial
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
@@ -96,8 +96,7 @@ def train_suffix_tree(
     texts = docs.select(or_empty("text").alias("text"))
     tree = _candidates(texts, max_depth, min_share, block_bytes, tokens_per_shard)
     counted = map_batches(texts, partial(_count, tree=tree, size=block_bytes), PACKED_PAIRS)
-    merge = _merger(tree)
-    shards = finish_step(_by(counted, "shard").applyInArrow(merge, counted.schema))
+    shards = finish_step(map_batches(_dealt(counted, "shard"), partial(_merge, tree), PACKED_PAIRS))
 
     totals, types = _summed_by_node(shards, tree, tree.tallies, 2).astype(np.int64)
     types[ROOT] += np.count_nonzero(tree.depths == 1)
@@ -124,22 +123,20 @@ def score_texts(
     blocks = map_batches(texts, partial(_seal_blocks, size=block_bytes), fields)
     blocks = finish_step(blocks.withColumn("block", F.monotonically_increasing_id()))
     requests = map_batches(blocks, partial(_request, tree=tree), REQUESTS)
-    answers = (
-        _by(requests, "shard")
-        .cogroup(_by(model.shards, "shard"))
-        .applyInArrow(lambda asked, shard: _answer(tree, asked, shard), from_arrow_schema(ANSWERS))
-    )
+    queues = _dealt(model.shards.unionByName(requests, allowMissingColumns=True), "shard", "block")
+    answers = map_batches(queues, partial(_answer, tree), ANSWERS)
     result = StructType([texts.schema["doc_id"], *from_arrow_schema(SCORES)])
     return (
-        _by(blocks, "block")
-        .cogroup(_by(answers, "block"))
+        _dealt(blocks, "block")
+        .groupBy("block")
+        .cogroup(_dealt(answers, "block").groupBy("block"))
         .applyInArrow(lambda block, answered: _add_up(tree, block, answered), result)
     )
 
 
-def _by(rows: DataFrame, key: str) -> GroupedData:
+def _dealt(rows: DataFrame, key: str, *order: str) -> DataFrame:
     """Packed rows mean more work than their size tells Spark, so all cores are asked for."""
-    return rows.repartition(parallelism(rows.sparkSession), key).groupBy(key)
+    return rows.repartition(parallelism(rows.sparkSession), key).sortWithinPartitions(key, *order)
 
 
 def _blocks(batches: Batches, size: int) -> Batches:
@@ -171,9 +168,10 @@ def _candidates(
     )
     found = reported.where((F.col("depth") > 0) & (F.col("count") >= min_share / 2 * tokens))
     found = found.toArrow().sort_by([("depth", "ascending"), ("code", "ascending")])
-    depths, codes, parents = (np.append(0, column.to_numpy()) for column in found.columns[:3])
-    shards = max(math.ceil(tokens / tokens_per_shard), 1)
-    return SuffixTree(codes.view(np.uint64), pd.Index(codes).get_indexer(parents), depths, shards)
+    depths, codes, parents, counts = (np.append(0, column.to_numpy()) for column in found.columns)
+    parents = pd.Index(codes).get_indexer(parents)
+    spread, shards = counts // tokens_per_shard + 1, tokens // tokens_per_shard + 1
+    return SuffixTree(codes.view(np.uint64), parents, depths, spread.view(np.uint64), shards)
 
 
 def _count(batches: Batches, tree: SuffixTree, size: int) -> Batches:
@@ -182,12 +180,20 @@ def _count(batches: Batches, tree: SuffixTree, size: int) -> Batches:
         yield tree.pack(pairs, shards)
 
 
-def _merger(tree: SuffixTree) -> Callable[[pa.Table], pa.Table]:
-    def merge(rows: pa.Table) -> pa.Table:
-        pairs = tree.with_suffixes(tree.unpack(rows)[0])
-        return pa.table(tree.pack(pairs, np.full(len(pairs.words), rows["shard"][0].as_py())))
+def _by_shard(batches: Batches) -> Iterator[tuple[int, Batches]]:
+    """Each shard of sorted rows, with its rows in pieces of at most a batch."""
+    pieces = (
+        batch[start:end]
+        for batch in batches
+        for start, end in pairwise(run_offsets(batch["shard"].to_numpy()))
+    )
+    return groupby(pieces, lambda rows: rows["shard"][0].as_py())
+
 
-    return merge
+def _merge(tree: SuffixTree, batches: Batches) -> Batches:
+    for shard, pieces in _by_shard(batches):
+        pairs = tree.with_suffixes(tree.unpack(rows)[0] for rows in pieces)
+        yield tree.pack(pairs, np.full(len(pairs.words), shard))
 
 
 def _summed_by_node(
@@ -233,19 +239,23 @@ def _request(batches: Batches, tree: SuffixTree) -> Batches:
             yield asked.append_column("block", pa.repeat(block, len(asked))).select(REQUESTS.names)
 
 
-def _answer(tree: SuffixTree, requests: pa.Table, shard: pa.Table) -> pa.Table:
-    """For each request, the count of each of its words and the log10 probability of each pair."""
-    known, answers = tree.unpack(shard)[0], [ANSWERS.empty_table()]
-    for part in bounded_slices(pc.binary_length(requests["nodes"]).to_numpy(), TOKENS_PER_SHARD):
-        rows = requests[part]
-        asked, offsets = tree.unpack(rows)
-        word_counts, chances, _ = tree.predict(known, asked)
-        runs = run_offsets(owners(offsets), asked.words)
-        word_counts = pack(word_counts[runs[:-1]], np.searchsorted(runs, offsets))
-        scores = pack(np.log10(chances).astype(np.float32), offsets)
-        columns = [rows["block"], rows["shard"], word_counts, scores]
-        answers.append(pa.table(columns, schema=ANSWERS))
-    return pa.concat_tables(answers)
+def _answer(tree: SuffixTree, batches: Batches) -> Batches:
+    """For each request, the count of each of its words and the log10 probability of each pair.
+
+    A shard's own counts, if it has any, come first as the row without a block.
+    """
+    for _, pieces in _by_shard(batches):
+        for number, rows in enumerate(pieces):
+            own_rows = rows["block"].null_count
+            if not number:
+                known, _ = tree.unpack(rows[:own_rows])
+            if len(rows := rows[own_rows:].select(REQUESTS.names)):
+                asked, offsets = tree.unpack(rows)
+                counts, chances, _ = tree.predict(known, asked)
+                runs = run_offsets(owners(offsets), asked.words)
+                counts = pack(counts[runs[:-1]], np.searchsorted(runs, offsets))
+                scores = pack(np.log10(chances).astype(np.float32), offsets)
+                yield pa.record_batch([*rows.columns[:2], counts, scores], schema=ANSWERS)
 
 
 def _add_up(tree: SuffixTree, block: pa.Table, answers: pa.Table) -> pa.Table:

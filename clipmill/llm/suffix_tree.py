@@ -8,9 +8,9 @@ learning probabilistic automata with variable memory length", 1996.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -88,12 +88,14 @@ class SuffixTree:
 
     ``totals`` counts the tokens that follow a context and ``types`` the distinct ones. ``states``
     names the longest suffix of each context that was retained. The counts of single next words are
-    not here but in a table of ``shards`` rows, since they grow with the corpus.
+    not here but in a table of ``shards`` rows, since they grow with the corpus. A word that is
+    itself a context has its pairs in as many shards as that node's ``spread`` says.
     """
 
     codes: np.ndarray
     parents: np.ndarray
     depths: np.ndarray
+    spread: np.ndarray
     shards: int
     totals: np.ndarray | None = None
     types: np.ndarray | None = None
@@ -128,14 +130,14 @@ class SuffixTree:
         places[order] = np.arange(len(order))
         return Pairs(*(column[order] for column in pairs)), shards[order], places[pair_of_token]
 
-    def with_suffixes(self, pairs: Pairs) -> Pairs:
+    def with_suffixes(self, parts: Iterable[Pairs]) -> Pairs:
         """Add up counts taken at the longest suffix alone, for it and all shorter ones."""
-        levels = [_summed(*pairs)[0]]
+        levels = [reduce(_merged, map(_merged, parts))]
         for _ in range(self.depths[-1]):
             words, nodes, counts = levels[-1]
             inner = np.flatnonzero(nodes != ROOT)
             levels.append(_summed(words[inner], self.parents[nodes[inner]], counts[inner])[0])
-        return _summed(*map(np.concatenate, zip(*levels)))[0]
+        return _merged(*levels)
 
     def tallies(self, shard: Pairs) -> list[np.ndarray]:
         """A shard's part of ``totals`` and ``types``. The root's types lack the frequent words."""
@@ -198,9 +200,10 @@ class SuffixTree:
         return Pairs(words, nodes.astype(np.int64), counts), offsets
 
     def _shards_of(self, pairs: Pairs) -> np.ndarray:
-        """A word's pairs share a shard. Those of a frequent word are spread by the word before."""
-        salt = self._suffixes(1)[pairs.nodes] * (self._own_nodes(pairs.words) >= 0)
-        return ((pairs.words + self.codes[salt]) % np.uint64(self.shards)).view(np.int64)
+        """The word before decides among a word's shards, so a pair lies with its suffixes."""
+        own = self._own_nodes(pairs.words)
+        salt = self.codes[self._suffixes(1)][pairs.nodes] % np.where(own < 0, 1, self.spread[own])
+        return ((pairs.words + salt) % np.uint64(self.shards)).view(np.int64)
 
     def _own_nodes(self, words: np.ndarray) -> np.ndarray:
         """The context that is just this word, whose total is the word's count; -1 if it is rare."""
@@ -223,6 +226,10 @@ class SuffixTree:
         return pd.Index(self.codes)
 
 
+def _merged(*parts: Pairs) -> Pairs:
+    return _summed(*map(np.concatenate, zip(*parts)))[0]
+
+
 def _summed(
     words: np.ndarray, nodes: np.ndarray, counts: np.ndarray | None
 ) -> tuple[Pairs, np.ndarray]:
