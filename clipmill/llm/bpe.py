@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from functools import partial
 from itertools import chain
 from pathlib import Path
 
@@ -26,8 +27,11 @@ from clipmill.llm.merge_tree import MergeTable
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 TOKEN_ID = np.dtype("<u4")
-# The more text is encoded at a time, the more of its words are repeats.
-ENCODE_SLICE_BYTES = 8 << 20
+# More text at a time has more repeated words, but a worker needs about 25 times its size.
+ENCODE_SLICE_BYTES = 2 << 20
+
+ENCODED = {"n_tokens": pa.int64(), "token_ids": pa.binary()}
+DECODED = {"decoded": pa.string()}
 
 # A byte-level vocabulary writes printable bytes as themselves, and the others from U+0100 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -41,7 +45,7 @@ _SPECIAL = b"\xff"
 # Most of what stands between blanks is a Latin-1 word, perhaps followed by punctuation.
 _LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
 _PUNCTUATION = ".,:;!?"
-_PLAIN_PIECE = f"^(?P<letters>[{_LETTERS}]*)(?P<punctuation>[{_PUNCTUATION}]*)$"
+_PLAIN_PIECE = f"^[{_LETTERS}]*[{_PUNCTUATION}]*$"
 
 
 def vocabulary_path(name: str = DEFAULT_VOCABULARY, folder: str | None = None) -> str:
@@ -70,14 +74,8 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") ->
     A null or empty text has no tokens. Every row stays, repeated or not, and columns named like
     the new ones are replaced.
     """
-    fields = pa.schema({"n_tokens": pa.int64(), "token_ids": pa.binary()})
-    encoder = vocabulary.encoder
-
-    def encode(texts: pa.Array) -> list:
-        ids = encoder.encode(texts)
-        return [pc.binary_length(ids).to_numpy() // TOKEN_ID.itemsize, ids]
-
-    return annotate(docs, or_empty(text), fields, encode, ENCODE_SLICE_BYTES)
+    encode = partial(_encoded, vocabulary.encoder)
+    return annotate(docs, or_empty(text), pa.schema(ENCODED), encode, ENCODE_SLICE_BYTES)
 
 
 def decode_tokens(
@@ -89,11 +87,28 @@ def decode_tokens(
     ``readable`` asks for the text that they stand for. Unknown ids give nothing, and null or no ids
     the empty text. Every row stays, and a column named like the new one is replaced.
     """
-    decoder, fields = vocabulary.decoder, pa.schema({"decoded": pa.string()})
+    decoder, fields = vocabulary.decoder, pa.schema(DECODED)
     ids = F.coalesce(token_ids, F.lit(b""))
     return annotate(rows, ids, fields, lambda batch: [decoder.decode(batch, readable)])
 
 
+def encode_and_decode(
+    docs: DataFrame, vocabulary: Vocabulary, text: str = "text", readable: bool = False
+) -> DataFrame:
+    """``encode_texts`` and then ``decode_tokens``, with one Python worker per task and not two."""
+
+    def both(texts: pa.Array) -> list:
+        counts, ids = _encoded(vocabulary.encoder, texts)
+        return [counts, ids, vocabulary.decoder.decode(ids, readable)]
+
+    return annotate(docs, or_empty(text), pa.schema(ENCODED | DECODED), both, ENCODE_SLICE_BYTES)
+
+
+def _encoded(encoder: Encoder, texts: pa.Array) -> list:
+    ids = encoder.encode(texts)
+    return [pc.binary_length(ids).to_numpy() // TOKEN_ID.itemsize, ids]
+
+
 class Encoder:
     """Turns a batch of texts into packed token ids."""
 
@@ -225,8 +240,9 @@ def token_round_trip(
 ) -> DataFrame:
     """The token count of each document, with digests of its ids and of their decoded text."""
     vocabulary = Vocabulary(vocabulary_path(folder=tokenizer_dir))
-    encoded = encode_texts(read_documents(spark, data_dir), vocabulary)
-    digested = encoded.withColumn("ids_sha256", F.sha2("token_ids", 256))
-    return decode_tokens(digested, vocabulary).select(
-        "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256")
+    return encode_and_decode(read_documents(spark, data_dir), vocabulary).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )

@@ -87,6 +87,7 @@ def annotate(
             for part in bounded_slices(pc.binary_length(values).to_numpy() + ROW_BYTES, slice_size):
                 columns = map(pa.array, compute(values[part]), fields.types)
                 yield pa.StructArray.from_arrays(list(columns), fields=list(fields))
+        _release_memory()
 
     _bound_batches(rows.sparkSession)
     # Spark would evaluate a deterministic function once more for each filter on its result.
@@ -103,8 +104,19 @@ def map_batches(
     rows: DataFrame, task: Callable[[Batches], Batches], fields: pa.Schema
 ) -> DataFrame:
     """``mapInArrow`` with the result declared as the task builds it."""
+
+    def run(batches: Batches) -> Batches:
+        yield from task(batches)
+        _release_memory()
+
     _bound_batches(rows.sparkSession)
-    return rows.mapInArrow(task, from_arrow_schema(fields))
+    return rows.mapInArrow(run, from_arrow_schema(fields))
+
+
+def _release_memory() -> None:
+    """Workers outlive their tasks, and Arrow's allocator and numpy's would each keep its peak."""
+    for pool in pa.default_memory_pool(), pa.system_memory_pool():
+        pool.release_unused()
 
 
 def _bound_batches(spark: SparkSession) -> None:
