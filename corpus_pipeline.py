@@ -14,7 +14,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipmill.llm.bpe import Vocabulary, decode_tokens, encode_texts, vocabulary_path
+from clipmill.llm.bpe import Vocabulary, encode_and_decode, vocabulary_path
 from clipmill.llm.corpus import finish_step, read_benchmark, read_documents
 from clipmill.llm.decontamination import drop_contaminated
 from clipmill.llm.language import keep_identified, train_language_model
@@ -48,8 +48,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its token ids and the text that they decode to; null gives none."""
-    vocabulary = Vocabulary(vocabulary_path())
-    return decode_tokens(encode_texts(docs, vocabulary).drop("text"), vocabulary, readable=True)
+    return encode_and_decode(docs, Vocabulary(vocabulary_path()), readable=True).drop("text")
 
 
 STAGES = [
