@@ -118,6 +118,10 @@ def _looks_random(value: str) -> bool:
 
 _PHONE_WORDS = "call fax handy mobile móvil phone tel telefon telephone teléfono tél téléphone"
 _HOST_WORDS = "address client host ip server"
+_CARD_WORDS = "amex card carte credit debit karte kreditkarte mastercard tarjeta visa"
+_NUMBERING_WORDS = "invoice isbn order part serial tracking"
+# Beside another number, a card is part of a run too long for ``card``, and is a ``listed_card``.
+_BARE_CARD = "[2-6][0-9]{12,18}(?![0-9])"
 
 RECOGNIZERS = (
     Recognizer(
@@ -144,10 +148,19 @@ RECOGNIZERS = (
         r"[0-9]++(?:[ -][0-9]++)*+",
         _is_card,
         0.7,
-        support="amex card carte credit debit karte kreditkarte mastercard tarjeta visa",
-        doubt="invoice isbn order serial tracking",
+        support=_CARD_WORDS,
+        doubt=_NUMBERING_WORDS,
     ),
     Recognizer("phone", r"\+[0-9]", r"\+[0-9][ ().0-9-]+[0-9]", _is_phone, 0.7, _PHONE_WORDS),
+    Recognizer(
+        "listed_card",
+        "[0-9]{13}",
+        rf"(?<=[0-9][ -]){_BARE_CARD}|(?<![0-9]){_BARE_CARD}(?=[ -][0-9])",
+        passes_luhn,
+        0.5,
+        support=_CARD_WORDS,
+        doubt=_NUMBERING_WORDS,
+    ),
     Recognizer(
         "iban",
         "[A-Z]{2}[0-9]{2}",
@@ -183,7 +196,7 @@ RECOGNIZERS = (
         _is_social_security_number,
         0.5,
         support="security social ssn",
-        doubt="invoice order part serial",
+        doubt=_NUMBERING_WORDS,
     ),
     Recognizer("access_key", "A[KS]IA", r"\bA[KS]IA[A-Z0-9]{16}\b", bool, 0.8, "access aws key"),
     Recognizer(

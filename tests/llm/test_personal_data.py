@@ -92,6 +92,7 @@ def test_the_report_counts_and_digests_the_core_spans(spark, corpus_dir, sample_
         ("4111 1111 1111 1111", [("card", "4111 1111 1111 1111", 0.7)]),
         ("Visa: 4111 1111 1111 1111", [("card", "4111 1111 1111 1111", 1.0)]),
         ("Visa: 4111 1111 1111 1112", []),
+        ("2024 4111111111111111", [("listed_card", "4111111111111111", 0.5)]),
         ("version 1.2.3.4", [("ip", "1.2.3.4", 0.5)]),
         ("host 2001:db8::8a2e:7334", [("ipv6", "2001:db8::8a2e:7334", 1.0)]),
         ("call (212) 555-0100", [("local_phone", "(212) 555-0100", 0.6)]),
