@@ -32,6 +32,8 @@ MIN_BYTES = 200
 PILE_BYTES = 400 << 10
 # Small piles are sorted together, up to this size.
 SORT_BYTES = 96 << 10
+# A repeated row is given back in steps of this many, however often it came.
+COPIES_PER_ARRAY = 1_000
 
 STRETCH = {"start": pa.int32(), "size": pa.int32(), "anchor": pa.int64(), "sightings": pa.int32()}
 SPAN = {"start": pa.int32(), "end": pa.int32()}
@@ -86,7 +88,8 @@ def remove_repeated_passages(
     fields = pa.schema(keyed | {"copies": pa.int64()} | REMAINDER)
     return (
         map_batches(texts.join(repeats, "key", "left"), _cut_out, fields)
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+        .withColumn("owed", F.explode(F.sequence("copies", F.lit(1), F.lit(-COPIES_PER_ARRAY))))
+        .withColumn("copy", F.expr(f"explode(sequence(1, least(owed, {COPIES_PER_ARRAY})))"))
         .select("key.doc_id", *REMAINDER)
     )
 

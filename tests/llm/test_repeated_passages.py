@@ -73,7 +73,7 @@ def test_borders_overlaps_and_odd_rows_equal_brute_force(as_if_huge):
         *["x" * 200, "y" * 201, "é" * 70_000, "abc" * 67],
         LONG_TEXT[-900:],
     ]
-    rows = [*enumerate(texts), *ODD_ROWS]
+    rows = [*enumerate(texts), *ODD_ROWS, *[(50, "often")] * 2_001]
     assert removed(with_clashes(documents(rows))) == in_order(brute_force(rows, 200))
 
 
