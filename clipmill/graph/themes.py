@@ -18,7 +18,8 @@ def tag_themes(items: DataFrame, iterations: int = 8) -> DataFrame:
     """Every tag with its videos and its ``community``, which is named after its most used tag.
 
     Two tags are tied by the videos they share beyond chance, so a catch-all tag that appears with
-    everything ties nothing together. A tag without ties is a community of its own.
+    everything ties nothing together. A tag too rare for ties follows the community of most of its
+    videos, and stays alone only if none of them has one.
     """
     ties = (
         tag_pairs(items)
@@ -26,12 +27,15 @@ def tag_themes(items: DataFrame, iterations: int = 8) -> DataFrame:
         .selectExpr("tag_a AS source", "tag_b AS target", "videos_both * (1 - 1 / lift) AS weight")
     )
     found = communities(ties, iterations).toDF("tag", "label")
+    uses = materialize(tagged_videos(items).select("video_id", F.explode("tags").alias("tag")))
+    labelled = lookup(uses, {"tag": found}, spread_by="video_id")
+    by_video = {"video_id": materialize(_commonest_label(labelled, "video_id"))}
+    untied = labelled.where("label IS NULL").drop("label")
+    followers = _commonest_label(lookup(untied, by_video, "tag", hot_in=uses), "tag")
     tags = materialize(
-        tagged_videos(items)
-        .select(F.explode("tags").alias("tag"))
-        .groupBy("tag")
+        uses.groupBy("tag")
         .agg(F.count("*").alias("videos"))
-        .join(found, "tag", "left")
+        .join(found.union(followers), "tag", "left")
         .withColumn("label", F.coalesce("label", "tag"))
     )
     themes = tags.groupBy("label").agg(
@@ -43,6 +47,11 @@ def tag_themes(items: DataFrame, iterations: int = 8) -> DataFrame:
     )
 
 
+def _commonest_label(rows: DataFrame, key: str) -> DataFrame:
+    counts = rows.dropna(subset="label").groupBy(key, "label").count()
+    return counts.groupBy(key).agg(F.expr("min_by(label, struct(-count, label)) AS label"))
+
+
 def hashtag_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group all hashtags into themes by their joint use."""
     return tag_themes(read_table(spark, data_dir, CRAWL_ITEMS))

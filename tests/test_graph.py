@@ -85,4 +85,5 @@ def test_communities_hold_far_more_joint_use_than_chance(spark, large_dir):
         volumes[community[a]] += weight
         volumes[community[b]] += weight
     modularity = inside / total - sum((volume / 2 / total) ** 2 for volume in volumes.values())
-    assert modularity >= 0.15
+    assert modularity >= 0.28
+    assert list(Counter(community.values()).values()).count(1) < 0.1 * len(community)
