@@ -52,6 +52,7 @@ class TagRecommender:
             number_rows(users.withColumn("order", -F.col("users")), ["order", "tag"], "place")
         ).select("tag", "place", "users", (F.col("users") / self.population).alias("share"))
         self.authors = materialize(self._circles())
+        self.places = materialize(self._places())
 
     def recommend(self) -> DataFrame:
         """The best-scored tags that each author doesn't know yet.
@@ -61,7 +62,7 @@ class TagRecommender:
         """
         slot = F.struct("circle", "place").alias("slot")
         ranked = self._circle_rankings().select(slot, "tag", "support")
-        used = lookup(self._places().select("*", slot), {"slot": ranked}, "author_id", "inner")
+        used = lookup(self.places.select("*", slot), {"slot": ranked}, "author_id", "inner")
         candidates = (
             used.select("author_id", "circle_size", "tag", "support")
             .unionByName(self._popular_tags())
@@ -80,10 +81,7 @@ class TagRecommender:
         authors = materialize(
             lookup(self.known, {"tag": self.tags}, spread_by="author_id")
             .groupBy("author_id")
-            .agg(
-                F.min_by("tag", F.struct(-telling, "tag")).alias("circle"),
-                F.count("*").alias("known_tags"),
-            )
+            .agg(F.min_by("tag", F.struct(-telling, "tag")).alias("circle"))
         )
         sizes = authors.groupBy("circle").agg(F.count("*").alias("circle_size"))
         return lookup(authors, {"circle": sizes}, spread_by="author_id")
@@ -101,11 +99,15 @@ class TagRecommender:
         return ranked.withColumn("place", F.col("ahead") + 1)
 
     def _places(self) -> DataFrame:
-        depth = F.col("known_tags") + self.length
-        return self.authors.withColumn("place", F.explode(F.sequence(F.lit(1), depth)))
+        """A ``place`` for each of an author's known tags, after as many as a list is long."""
+        first = self.authors.selectExpr("author_id", f"explode(sequence(1, {self.length}))")
+        counted = scan(self.known, ["author_id"], ["tag"], before=sum_before(F.lit(1)))
+        further = counted.selectExpr("author_id", f"before + {self.length + 1} AS place")
+        authors = {"author_id": self.authors}
+        return lookup(further.union(first), authors, spread_by="place", hot_in=self.known)
 
     def _popular_tags(self) -> DataFrame:
-        return lookup(self._places(), {"place": self.tags}, "author_id", "inner").select(
+        return lookup(self.places, {"place": self.tags}, "author_id", "inner").select(
             "author_id", "circle_size", "tag", (PRIOR_AUTHORS * F.col("share")).alias("support")
         )
 

@@ -7,7 +7,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clipmill.operators.lineage import materialize
+from clipmill.operators.lineage import materialize, materialize_and_measure
 from clipmill.operators.lookup import lookup
 from clipmill.operators.ordered import scan, sum_before
 
@@ -69,7 +69,8 @@ def _candidates(heads: DataFrame, threshold: Fraction) -> DataFrame:
     return (
         small.alias("s")
         .join(large.alias("l"), possible)
-        .select(F.expr("s.set_id AS small"), F.expr("l.set_id AS large"), sizes.alias("sizes"))
+        .select("s.set_id", "l.set_id", "s.size", sizes)
+        .toDF("small", "large", "small_size", "sizes")
         .distinct()
     )
 
@@ -89,11 +90,39 @@ def _bucketed(heads: DataFrame, as_smaller_set: Column) -> tuple[DataFrame, Data
     )
 
 
+def _with_tokens(candidates: DataFrame, members: DataFrame) -> DataFrame:
+    """Each candidate with each token of its ``small`` set.
+
+    A set with many candidates or many tokens is spread over a grid, with a bucket of each per cell.
+    """
+    candidates, tokens = materialize(candidates), members.withColumnRenamed("set_id", "small")
+    grids, crowded = materialize_and_measure(
+        candidates.groupBy("small", F.ceil(F.col("small_size") / SETS_PER_BUCKET).alias("height"))
+        .agg(F.ceil(F.count("*") / SETS_PER_BUCKET).alias("width"))
+        .where("width * height > 1"),
+        F.count("*"),
+    )
+    if not crowded:
+        return candidates.join(tokens, "small")
+
+    def in_cells(rows: DataFrame, key: str, own: str, every: str) -> DataFrame:
+        placed = lookup(rows, {"small": grids}, spread_by=key).fillna(1, [own, every])
+        return placed.selectExpr(
+            *rows.columns,
+            f"pmod(xxhash64({key}), {own}) AS {own}",
+            f"explode(sequence(0, {every} - 1)) AS {every}",
+        )
+
+    return in_cells(candidates, "large", "width", "height").join(
+        in_cells(tokens, "token", "height", "width"), ["small", "width", "height"]
+    )
+
+
 def _verified(candidates: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:
     shared = F.col("shared")
     either = F.col("sizes") - shared
     return (
-        candidates.join(members.withColumnRenamed("set_id", "small"), "small")
+        _with_tokens(candidates, members)
         .join(members.withColumnRenamed("set_id", "large"), ["large", "token"])
         .groupBy("small", "large", "sizes")
         .agg(F.count("*").alias("shared"))
