@@ -6,13 +6,16 @@ A parsed document maps paths, keys joined by dots such as ``creator.id``, to *ta
     12e3|      a number, true, false or null, exactly as it is written
     {...}      an object or array, as JSON
 
-Most documents are read through Spark's variants. Those respell fractions and refuse very deep
-values or repeated keys, so just such documents take a slower pass, which cuts up their text.
+Most values are read through Spark's variants. Those respell fractions and refuse very deep values
+or repeated keys, so just such values take a slower pass, which cuts them out of the text.
+
+The functions take and return SQL expressions. Built from ``Column`` objects, these would take
+thousands of calls into the JVM for every job and micro-batch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,8 +34,8 @@ SHALLOW_SYNTAX = {
     "maxStringLen": UNLIMITED,
 }
 STRICT_SYNTAX = {**SHALLOW_SYNTAX, "maxNestingDepth": UNLIMITED}
-# The parser refuses keys of 50,000 characters whatever its options, so such keys are cut for it.
-LONG_KEY = 40_000
+# The parser refuses keys of 50,000 UTF-16 units whatever its options, so it gets them cut.
+LONG_KEY = 20_000
 
 # The parts of JSON's grammar that regular expressions need to pass over a document.
 CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{XDigit}{4})'
@@ -40,84 +43,80 @@ CHARACTERS = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
 NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 MARK_OR_OTHER = rf'[\[\]{{}},:]|(?:[^"\[\]{{}},:]++|"{CHARACTERS}")++'
 
-# Stands for a value that a variant does not hold as it was written.
-RESPELT = ""
-
 
-def evaluated_once(value: Column) -> Column:
+def evaluated_once(value: str) -> Column:
     """Select a costly value so that later filters use it instead of computing it again."""
-    return F.explode_outer(F.array(value))
+    return F.expr(f"explode_outer(array({value}))")
 
 
-def is_valid_json(text: Column) -> Column:
+def is_valid_json(text: str) -> str:
     """Whether all of the text is one JSON value of any type."""
     # Only a single value fits both as a member and as an element, and skipping it has no limits.
-    twice = F.concat(F.lit('{"a": '), text, F.lit(', "b": ['), text, F.lit("]}"))
-    return _is_object(F.when(text.startswith("{"), text).otherwise(twice))
+    twice = f"""concat('{{"a": ', {text}, ', "b": [', {text}, ']}}')"""
+    return _is_object(f"IF(startswith({text}, '{{'), {text}, {twice})")
 
 
-def parse_object(text: Column, paths: Iterable[str]) -> Column:
+def parse_object(text: str, paths: Iterable[str]) -> str:
     """The tagged value at each path, null if missing; null unless the text is one JSON object."""
     paths = list(dict.fromkeys(paths))
-
-    def exact(values: Column) -> Column:
-        usable = ~F.array_contains(F.array_compact(values), RESPELT)
-        return F.when(usable, values).otherwise(_values_from_text(text, paths))
-
-    return F.map_from_arrays(F.lit(paths), _once(_values_from_variants(text, paths), exact))
+    listed = f"array({', '.join(map(repr, paths))})"
+    exact = f"IF(quick IS NULL OR quick[i] = '', {_value_from_text(text, 'path')}, quick[i])"
+    values = f"""CASE WHEN array_position(quick, '') = 0 THEN quick
+                      WHEN {_is_object(text)} THEN transform({listed}, (path, i) -> {exact}) END"""
+    return f"map_from_arrays({listed}, {_let('quick', _values_from_variants(text, paths), values)})"
 
 
-def parse_array(text: Column) -> Column:
+def parse_array(text: str) -> str:
     """Whether each element is an object; null unless all of the text is one JSON array."""
     # Spark unquotes the elements that are strings. A space keeps those from starting with a brace.
-    spaced = F.replace(F.replace(text, F.lit('"{'), F.lit('" {')), F.lit('"\\u'), F.lit('" \\u'))
-    parsed = _parse_whole(spaced, "array<string>", "[%d]", lambda seal: F.get(seal, 0))[0]
-    too_deep = F.when(text.rlike(r"^\s*\[") & is_valid_json(text), _outer_pieces(text))
-    elements = F.coalesce(parsed, too_deep)
-    return F.transform(elements, lambda element: element.startswith("{").eqNullSafe(True))
+    spaced = rf"""replace(replace({text}, '"{{', '" {{'), r'"\u', r'" \u')"""
+    parsed = _parse_whole("spaced", "array<string>", "[%d]", "get(%s, 0)", STRICT_SYNTAX)
+    is_array = rf"{text} RLIKE r'^\s*\[' AND {is_valid_json(text)}"
+    too_deep = f"IF({is_array}, {_outer_pieces(text)}, NULL)"
+    elements = f"coalesce({_let('spaced', spaced, parsed)}, {too_deep})"
+    return f"transform({elements}, element -> startswith(element, '{{') IS TRUE)"
 
 
-def json_shape(text: Column) -> Column:
+def json_shape(text: str) -> str:
     """Valid JSON without blanks, with ``""``, ``0`` and ``true`` for all values of their types."""
-    shape = F.regexp_replace(text, rf'("{CHARACTERS}")(?=\s*+:)|("){CHARACTERS}"|\s++', "$1$2$2")
-    for first, value, standard in (r"\d-", NUMBER, "0"), ("f", "false", "true"):
-        found = rf'\G(?<before>(?:[^"{first}]++|"{CHARACTERS}")*+){value}'
-        shape = F.regexp_replace(shape, found, "${before}" + standard)
-    return F.when(is_valid_json(text), _once(shape, _with_short_keys))
+    key_or_string = rf'("{CHARACTERS}")(?=\s*+:)|("){CHARACTERS}"|\s++'
+    shape = f"regexp_replace({text}, r'{key_or_string}', '$1$2$2')"
+    for first, value, standard in (r"\d-", NUMBER, r"\0"), ("f", "false", "true"):
+        found = rf'\G((?:[^"{first}]++|"{CHARACTERS}")*+){value}'
+        shape = f"regexp_replace({shape}, r'{found}', r'$1{standard}')"
+    return f"IF({is_valid_json(text)}, {shape}, NULL)"
 
 
-def json_text(document: Column, path: str, null_as_text: bool = False) -> Column:
+def json_text(document: str, path: str, null_as_text: bool = False) -> str:
     """The value at a path as unescaped text, a number as it is written.
 
     JSON null counts as missing, or with ``null_as_text`` gives the text ``null`` as it does in
     relational databases.
     """
-    value = document[path]
-    return F.when(value.startswith("|"), _string(value)).otherwise(_other(value, null_as_text))
+    return _untagged(f"{document}[{path!r}]", "%s", null_as_text)
 
 
-def json_subtree(document: Column, path: str, null_as_text: bool = False) -> Column:
+def json_subtree(document: str, path: str, null_as_text: bool = False) -> str:
     """The value at a path as JSON. JSON null is treated as by ``json_text``."""
-    value = document[path]
-    quoted = F.btrim(F.to_json(F.array(_string(value))), F.lit("[]"))
-    return F.when(value.startswith("|"), quoted).otherwise(_other(value, null_as_text))
+    return _untagged(f"{document}[{path!r}]", "btrim(to_json(array(%s)), '[]')", null_as_text)
 
 
-def json_field(document: Column, path: str, kind: str) -> Column:
-    """The value at a path as the SQL type ``kind``; null unless its JSON type fits.
+def json_field(document: str, path: str, kind: str) -> Column:
+    """The column at a path, of the SQL type ``kind``; null unless its JSON type fits.
 
     Text takes strings and numbers. ``int`` and ``bigint`` take integers in their range, but
     neither ``"12"`` nor ``12.0``. Times are read from epoch seconds. Arrays and structs take
     whatever casts to them.
     """
-    value = document[path]
+    value = f"{document}[{path!r}]"
     if kind == TIME:
         return from_epoch_seconds(json_field(document, path, LONG))
     if kind == TEXT:
-        return F.when(value.rlike(r"^[|\d-]"), json_text(document, path))
+        fits = f"contains('|-0123456789', left({value}, 1))"
+        return F.expr(f"IF({fits}, {json_text(document, path)}, NULL)")
     if kind in (INT, LONG):
-        return F.rtrim(value, F.lit("|")).try_cast(kind)
-    return F.try_variant_get(F.try_parse_json(value), "$", kind)
+        return F.expr(f"try_cast(trim(TRAILING '|' FROM {value}) AS {kind})")
+    return F.expr(f"try_variant_get(try_parse_json({value}), '$', '{kind}')")
 
 
 def with_json_fields(
@@ -127,144 +126,111 @@ def with_json_fields(
 
     An unfit value nulls its own column only.
     """
-    document = parse_object(F.col(text), [path for path, _ in fields.values()])
-    typed = {name: json_field(F.col(text), *field) for name, field in fields.items()}
+    document = parse_object(text, [path for path, _ in fields.values()])
+    typed = {name: json_field(text, *field) for name, field in fields.items()}
     return rows.withColumn(text, evaluated_once(document)).withColumns(typed).drop(text)
 
 
-def _string(value: Column) -> Column:
-    return F.substring(value, 2, int(UNLIMITED))
+def _untagged(value: str, string_format: str, null_as_text: bool) -> str:
+    string = string_format % f"substring({value}, 2)"
+    return f"""CASE WHEN startswith({value}, '|') THEN {string}
+                    WHEN {null_as_text} OR {value} != 'null|' THEN trim(TRAILING '|' FROM {value})
+               END"""
 
 
-def _other(value: Column, null_as_text: bool) -> Column:
-    text = F.rtrim(value, F.lit("|"))
-    return text if null_as_text else F.when(value != "null|", text)
-
-
-def _values_from_variants(text: Column, paths: Sequence[str]) -> Column:
+def _values_from_variants(text: str, paths: Sequence[str]) -> str:
+    """The tagged values, with the empty text for one that a variant does not hold as written."""
+    tagged = """CASE WHEN kind = 'STRING' THEN '|' || string(member)
+                     WHEN kind IN ('BIGINT', 'BOOLEAN') THEN string(member) || '|'
+                     WHEN kind = 'VOID' THEN 'null|'
+                     WHEN kind RLIKE '^DECIMAL|DOUBLE|VARIANT' THEN ''
+                     ELSE string(member) END"""
+    tagged = _let("kind", "schema_of_variant(member)", tagged)
     steps = [path.partition(".") for path in paths]
-
-    def tag(value: Column) -> Column:
-        written = value.cast(TEXT)
-        return _once(
-            F.schema_of_variant(value),
-            lambda kind: F.when(kind == "STRING", F.concat(F.lit("|"), written))
-            .when(kind.isin("BIGINT", "BOOLEAN"), F.concat(written, F.lit("|")))
-            .when(kind == "VOID", "null|")
-            .when(kind.startswith("DECIMAL") | kind.rlike("DOUBLE|VARIANT"), RESPELT)
-            .otherwise(written),
-        )
-
-    def read(members: Column) -> Column:
-        values = [
-            F.try_variant_get(members[key], f"${dot}{rest}", "variant") for key, dot, rest in steps
-        ]
-        return F.when(members.isNotNull(), F.transform(F.array(*values), tag))
-
-    keys = dict.fromkeys(key for key, _, _ in steps)
-    return _once(_members(text, keys, SHALLOW_SYNTAX, "variant"), read)
-
-
-def _values_from_text(text: Column, paths: Sequence[str]) -> Column:
-    def member(pieces: Column, key: Column) -> Column:
-        def follows_key(_: Column, index: Column) -> Column:
-            return (index % 2 == 1) & (_unquoted(pieces[index - 1]) == key)
-
-        return F.try_element_at(F.filter(pieces, follows_key), F.lit(-1))
-
-    def descend(value: Column, key: Column) -> Column:
-        return F.when(value.startswith("{"), _once(_outer_pieces(value), lambda p: member(p, key)))
-
-    def tag(value: Column) -> Column:
-        return (
-            F.when(value.startswith('"'), F.concat(F.lit("|"), _unquoted(value)))
-            .when(value.rlike(r"^[\[{]"), value)
-            .otherwise(F.concat(value, F.lit("|")))
-        )
-
-    def read(top: Column) -> Column:
-        def value(path: Column) -> Column:
-            keys = F.split(path, r"\.")
-            return F.aggregate(F.slice(keys, 2, F.size(keys)), member(top, keys[0]), descend, tag)
-
-        return F.transform(F.lit(paths), value)
-
-    return F.when(_is_object(text), _once(_outer_pieces(text), read))
-
-
-def _outer_pieces(container: Column) -> Column:
+    members = (f"try_variant_get(whole.pair[0].`{k}`, '${dot}{rest}')" for k, dot, rest in steps)
+    values = f"transform(array({', '.join(members)}), member -> {tagged})"
+    return _parse_members(text, dict.fromkeys(key for key, _, _ in steps), SHALLOW_SYNTAX, values)
+
+
+def _value_from_text(text: str, path: str) -> str:
+    """The tagged value at a path of a valid object. Of equal keys, the last counts."""
+    named = f"filter(pieces, (piece, n) -> n % 2 = 1 AND {_unquoted('pieces[n - 1]')} = key)"
+    member = _let("pieces", _outer_pieces("found"), f"try_element_at({named}, -1)")
+    return rf"""aggregate(
+        split({path}, r'\.'),
+        {text},
+        (found, key) -> IF(found RLIKE r'^\s*\{{', {member}, NULL),
+        found -> CASE WHEN startswith(found, '"') THEN '|' || {_unquoted("found")}
+                      WHEN left(found, 1) IN ('[', '{{') THEN found
+                      ELSE found || '|' END
+    )"""
+
+
+def _outer_pieces(container: str) -> str:
     """The elements of a valid array, or the keys and values of an object, as they are written."""
-
-    def advance(state: Column, token: Column) -> Column:
-        depth = state.depth + token.isin(*"[{").cast(INT) - token.isin(*"]}").cast(INT)
-        end = state.end + F.octet_length(token)
-        is_cut = token.isin(*"[]{},:") & (F.greatest(depth, state.depth) == 1)
-        cuts = F.when(is_cut, F.array_append(state.cuts, end)).otherwise(state.cuts)
-        return F.struct(depth.alias("depth"), end.alias("end"), cuts.alias("cuts"))
-
-    def cut(state: Column) -> Column:
-        def piece(end: Column, index: Column) -> Column:
-            start = state.cuts[index] + 1
-            data = F.substring(container.cast("binary"), start, end - start)
-            return F.btrim(data.cast(TEXT), F.lit(" \t\n\r"))
-
-        return F.transform(F.slice(state.cuts, 2, F.size(state.cuts)), piece)
-
-    start = F.expr("struct(0 AS depth, 0 AS end, array()::array<int> AS cuts)")
-    tokens = F.regexp_extract_all(container, F.lit(MARK_OR_OTHER), 0)
-    return F.aggregate(tokens, start, advance, cut)
-
-
-def _unquoted(string: Column) -> Column:
-    return F.from_json(F.concat(F.lit("["), string, F.lit("]")), "array<string>", STRICT_SYNTAX)[0]
+    depth = "seen.depth + int(token IN ('[', '{')) - int(token IN (']', '}'))"
+    is_cut = f"token IN ('[', ']', '{{', '}}', ',', ':') AND greatest({depth}, seen.depth) = 1"
+    size = "seen.size + octet_length(token)"
+    piece = f"string(substring(binary({container}), seen.cuts[n] + 1, cut - seen.cuts[n] - 1))"
+    return rf"""aggregate(
+        regexp_extract_all({container}, r'{MARK_OR_OTHER}', 0),
+        struct(0 AS depth, 0 AS size, array()::array<int> AS cuts),
+        (seen, token) -> struct(
+            {depth} AS depth,
+            {size} AS size,
+            IF({is_cut}, seen.cuts || array({size}), seen.cuts) AS cuts
+        ),
+        seen -> transform(
+            slice(seen.cuts, 2, size(seen.cuts)), (cut, n) -> btrim({piece}, ' \t\n\r')
+        )
+    )"""
 
 
-def _is_object(text: Column) -> Column:
-    return _members(_once(text, _with_short_keys), [], STRICT_SYNTAX).isNotNull()
+def _unquoted(string: str) -> str:
+    return f"from_json('[' || {string} || ']', 'array<string>', {_options(STRICT_SYNTAX)})[0]"
 
 
-def _with_short_keys(text: Column) -> Column:
+def _is_object(text: str) -> str:
     harmless = rf'[^"]++|"{CHARACTER}{{0,{LONG_KEY}}}+"|"{CHARACTERS}"(?!\s*+:)'
     long_key = rf'\G((?:{harmless})*+"{CHARACTER}{{{LONG_KEY}}}+){CHARACTER}*+"'
-    shortened = F.regexp_replace(text, long_key, '$1"')
-    return F.when(F.octet_length(text) > LONG_KEY, shortened).otherwise(text)
+    shortened = f"""regexp_replace({text}, r'{long_key}', '$1"')"""
+    checked = f"IF(octet_length({text}) > {LONG_KEY}, {shortened}, {text})"
+    parsed = _parse_members("checked", [], STRICT_SYNTAX)
+    return f"isnotnull({_let('checked', checked, parsed)})"
 
 
-def _members(text: Column, keys: Iterable[str], syntax: dict, kind: str = TEXT) -> Column:
-    """A struct of some members; null unless all of the text is one object."""
-    members = ", ".join(f"`{key}`: {kind}" for key in (*keys, "_seal"))
-    seal_format, read_seal = '{"_seal": %d}', lambda seal: seal["_seal"]
-    return _parse_whole(text, f"struct<{members}>", seal_format, read_seal, syntax)[0]
+def _parse_members(text: str, keys: Iterable[str], syntax: Mapping[str, str], *result: str) -> str:
+    members = ", ".join(f"`{key}`: variant" for key in (*keys, "_seal"))
+    return _parse_whole(text, f"struct<{members}>", '{"_seal": %d}', "%s._seal", syntax, *result)
 
 
 def _parse_whole(
-    text: Column,
+    text: str,
     kind: str,
     seal_format: str,
-    read_seal: Callable[[Column], Column],
-    syntax: dict = STRICT_SYNTAX,
-) -> Column:
-    """An array that starts with the text's value as ``kind``; null if anything else is in the text.
+    seal_reader: str,
+    syntax: Mapping[str, str],
+    result: str = "whole.pair[0]",
+) -> str:
+    """The text's value as ``kind``, or a ``result`` made of it; null if the text holds more.
 
     Spark's parser stops after the first value and ignores what follows. So the text is parsed
     inside an array that ends with a seal, the text's own hash written as another ``kind``: only a
     text that is exactly one value leaves the seal in second place.
     """
     before, after = seal_format.split("%d")
+    sealed = f"""concat('{{"pair": [', {text}, ',{before}', xxhash64({text}), '{after}]}}')"""
+    parsed = f"from_json({sealed}, 'pair array<{kind}>, corrupt string', {_options(syntax)})"
+    seal = f"try_cast({seal_reader % 'get(whole.pair, 1)'} AS bigint)"
+    is_value = "whole.corrupt IS NULL AND get(whole.pair, 0) IS NOT NULL"
+    return _let("whole", parsed, f"IF({is_value} AND {seal} = xxhash64({text}), {result}, NULL)")
 
-    def parse(text: Column) -> Column:
-        seal = F.xxhash64(text)
-
-        def checked(parsed: Column) -> Column:
-            found = read_seal(F.get(parsed["pair"], 1)).try_cast(LONG)
-            return F.when(parsed["corrupt"].isNull() & (found == seal), parsed["pair"])
-
-        sealed = F.concat(F.lit('{"pair": ['), text, F.lit(f",{before}"), seal, F.lit(after + "]}"))
-        return _once(F.from_json(sealed, f"pair array<{kind}>, corrupt string", syntax), checked)
 
-    return _once(text, parse)
+def _options(syntax: Mapping[str, str]) -> str:
+    entries = (f"{name!r}, {value!r}" for name, value in syntax.items())
+    return f"map({', '.join(entries)})"
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+def _let(name: str, value: str, body: str) -> str:
     """Passing a value through a lambda makes Spark compute it once, however often it is named."""
-    return F.transform(F.array(value), use)[0]
+    return f"transform(array({value}), {name} -> {body})[0]"

@@ -17,13 +17,24 @@ from pyspark.sql import functions as F
 from clipmill.operators.skew import hot_values
 from clipmill.session import parallelism
 
+MAX_TASKS_IF_SMALL = 16
+
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``.
+
+    Such a table is also no burden for one task, so none of its keys needs to be divided.
+    """
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
+def spread_if_small(rows: DataFrame) -> DataFrame:
+    """Deal a table that one task would read to all cores, before costly work on each row."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(min(cores, MAX_TASKS_IF_SMALL)) if fits_broadcast(rows) else rows
+
+
 def lookup(
     rows: DataFrame,
     tables: Mapping[str, DataFrame],

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from clipmill.operators.lookup import fits_broadcast
 from clipmill.operators.skew import SAMPLES_PER_BLOCK, block_sample
 
 # The block of all rows whose group is not cut.
@@ -117,7 +118,7 @@ class OrderedGroups:
     def scan(self, rows: DataFrame, **columns: Running) -> DataFrame:
         """``rows`` with running aggregates. The order must tell the rows of a group apart."""
         if not self._cuts:
-            return self._inside(rows, self._keys, columns)
+            return _inside(rows, self._keys, self._order, columns)
         placed = self.with_block(rows, "_block").withColumn("_group", F.struct(*self._keys))
         position, in_order = F.struct(*self._order), Window.partitionBy("_group").orderBy("_block")
         carried = (
@@ -130,17 +131,11 @@ class OrderedGroups:
         totals = (c.combine(F.col(n), F.col(f"_{n}")).alias(n) for n, c in columns.items())
         # Each cut adds at most two blocks, so ``skew.MAX_BLOCKS`` bounds what is broadcast.
         return (
-            self._inside(placed, [*self._keys, "_block"], columns)
+            _inside(placed, [*self._keys, "_block"], self._order, columns)
             .join(F.broadcast(carried), ["_block", "_group"], "left")
             .select(*rows.columns, *totals)
         )
 
-    def _inside(
-        self, rows: DataFrame, partition: Sequence[str], columns: dict[str, Running]
-    ) -> DataFrame:
-        window = Window.partitionBy(*partition).orderBy(*self._order)
-        return rows.withColumns({name: c.over(c.value, window) for name, c in columns.items()})
-
     def _is_cut(self) -> Column:
         return self._group_hash.isin(sorted({cut.group_hash for cut in self._cuts}))
 
@@ -149,6 +144,8 @@ def scan(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Running
 ) -> DataFrame:
     """``OrderedGroups.scan`` for rows that are cheap enough to be sampled themselves."""
+    if fits_broadcast(rows):
+        return _inside(rows, keys, order, columns)
     return OrderedGroups(rows, keys, order).scan(rows, **columns)
 
 
@@ -160,6 +157,9 @@ def number_rows(
     A row that stands for ``size`` things gets the first of their numbers.
     """
     size = F.lit(1) if size is None else size
+    if fits_broadcast(rows):
+        before = sum_before(size).over(size, Window.orderBy(*order))
+        return rows.withColumn(name, before + (after + 1))
     placed = OrderedGroups(rows, [], order, min_blocks=1).with_block(rows, "_block")
     sizes = dict(placed.groupBy("_block").agg(F.sum(size)).collect())
     blocks = range(UNCUT, max(sizes, default=UNCUT))
@@ -191,6 +191,13 @@ def exact_median(
     return middle.groupBy(*keys).agg(F.avg(value).alias(name))
 
 
+def _inside(
+    rows: DataFrame, partition: Sequence[str], order: Sequence[str], columns: dict[str, Running]
+) -> DataFrame:
+    window = Window.partitionBy(*partition).orderBy(*order)
+    return rows.withColumns({name: c.over(c.value, window) for name, c in columns.items()})
+
+
 def _sample_cuts(places: DataFrame, min_blocks: int) -> list[Row]:
     """The ``group_hash`` and ``json`` of one place per block's worth of rows in a single group."""
     sample = (

@@ -83,9 +83,9 @@ def _names(warehouse: Warehouse, spec: TableSpec) -> DataFrame:
     """The accounts and the video that each row of a table names, as text."""
     rows, nothing = warehouse[spec].read(), F.lit(None)
     if spec is STAGING_RAW:
-        document = parse_object(F.col("raw_json"), NAMING_PATHS.values())
+        document = parse_object("raw_json", NAMING_PATHS.values())
         rows = rows.withColumn("document", evaluated_once(document))
-        named = [json_text(F.col("document"), path) for path in NAMING_PATHS.values()]
+        named = [F.expr(json_text("document", path)) for path in NAMING_PATHS.values()]
     else:
         account = F.col("author_id" if "author_id" in spec.columns else "creator_id")
         named = [account, nothing, F.col("video_id") if "video_id" in spec.columns else nothing]

@@ -51,7 +51,7 @@ def staging_rules() -> dict[str, Column]:
     """Each way in which a staged row can be unfit, by name."""
     too_long = [F.length(name) > limit for name, limit in MAX_LINEAGE_LENGTHS.items()]
     return {
-        "invalid_json": ~is_valid_json(F.col("raw_json")),
+        "invalid_json": ~F.expr(is_valid_json("raw_json")),
         "lineage_too_long": F.greatest(*too_long),
     }
 

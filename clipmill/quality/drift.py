@@ -37,7 +37,7 @@ def profile_documents(staging: DataFrame) -> DataFrame:
     level by level. Whatever lies deeper still is walked without recursion, so depth has no limit.
     """
     shapes = (
-        staging.select(json_shape(F.col("raw_json")).alias("value"), "fetched_at")
+        staging.select(F.expr(json_shape("raw_json")).alias("value"), "fetched_at")
         .groupBy("value")
         .agg(F.count("*"), F.min("fetched_at"), F.max("fetched_at"))
         .toDF("value", *SIGHTINGS[1:])

@@ -64,7 +64,7 @@ class LandingFiles:
 
     def checked(self) -> DataFrame:
         """For each file, whether it ``is_array``, and its number of ``records`` and ``objects``."""
-        valid = F.forall("elements", lambda e: F.is_valid_utf8(e) & is_valid_json(e))
+        valid = f"forall(elements, text -> is_valid_utf8(text) AND {is_valid_json('text')})"
         objects = F.size(F.filter("elements", lambda element: element.startswith("{")))
         return (
             self.parts()

@@ -31,25 +31,30 @@ def check(apply):
     return run
 
 
+def in_sql(function):
+    """A column function from one that takes and gives SQL."""
+    return lambda _: F.expr(function("value"))
+
+
 OBJECT = '{"id": "7", "skipped": [1.5, {"x": "a\\"b"}], "creator": {"name": "é", "n": null}}'
 ARRAY = '[{"id": 7311123522245589539, "n": 12.0}, null, "{}", "\\u007b", [{}], {"t": "😂\\n"}]'
 
 
 def test_validity_agrees_with_a_strict_parser(check):
     texts = damaged_copies(OBJECT)
-    check(documents.is_valid_json, {t: strictly_parsed(t) is not ValueError for t in texts})
+    check(in_sql(documents.is_valid_json), {t: strictly_parsed(t) is not ValueError for t in texts})
 
 
 def test_only_whole_objects_are_parsed(check):
     check(
-        lambda value: documents.parse_object(value, ["id", "creator.name"]).isNotNull(),
+        lambda _: F.expr(documents.parse_object("value", ["id", "creator.name"])).isNotNull(),
         {t: isinstance(strictly_parsed(t), dict) for t in damaged_copies(OBJECT)},
     )
 
 
 @pytest.mark.parametrize("array", [ARRAY, ARRAY.replace('"{}", "\\u007b"', '"plain"')])
 def test_arrays_tell_exactly_which_elements_are_objects(apply, array):
-    for source, objects in apply(documents.parse_array, damaged_copies(array)).items():
+    for source, objects in apply(in_sql(documents.parse_array), damaged_copies(array)).items():
         value = strictly_parsed(source)
         expected = [isinstance(v, dict) for v in value] if isinstance(value, list) else None
         assert objects == expected, source
@@ -57,7 +62,7 @@ def test_arrays_tell_exactly_which_elements_are_objects(apply, array):
 
 def test_numbers_keep_their_spelling_alone_and_in_sub_documents(check):
     def read(reader, path):
-        return lambda value: reader(documents.parse_object(value, ["a", "a.b"]), path)
+        return in_sql(lambda value: reader(documents.parse_object(value, ["a", "a.b"]), path))
 
     numbers = ["12345678.0", "12e3", "1e400", "-0.12345678901234567890123", "1" * 40, "7" * 2000]
     inner = {n: f'{{"b":{n},"c":["1|","|",null,true,{{"|":"\\"é"}}]}}' for n in numbers}
@@ -73,18 +78,18 @@ def test_numbers_keep_their_spelling_alone_and_in_sub_documents(check):
 def test_no_size_makes_valid_json_invalid(apply, member):
     def parse(text):
         item_id = documents.json_text(documents.parse_object(text, ["id", "a"]), "id")
-        objects = documents.parse_array(F.concat(F.lit("["), text, F.lit("]")))
-        return F.struct(documents.is_valid_json(text), item_id, objects)
+        objects = documents.parse_array(f"concat('[', {text}, ']')")
+        return f"struct({documents.is_valid_json(text)}, {item_id}, {objects})"
 
     whole = f'{{{member}, "id": 7}}'
-    results = apply(parse, [whole, whole[:-1]])
+    results = apply(in_sql(parse), [whole, whole[:-1]])
     assert list(results.values()) == [(True, "7", [True]), (False, None, None)]
 
 
 def test_json_null_is_missing_unless_asked_for_as_text(check):
     def title(null_as_text):
         parse = partial(documents.parse_object, paths=["a.b"])
-        return lambda value: documents.json_text(parse(value), "a.b", null_as_text)
+        return in_sql(lambda value: documents.json_text(parse(value), "a.b", null_as_text))
 
     missing = {'{"a": null}': None, '{"a": "{\\"b\\": 1}"}': None, "{}": None}
     present = {'{"a": {"b": " x\\n"}}': " x\n", '{"a": {"b": 9223372036854775807}}': str(2**63 - 1)}
@@ -102,7 +107,7 @@ def test_json_null_is_missing_unless_asked_for_as_text(check):
 )
 def test_typed_fields_take_only_fitting_values(check, kind, expected):
     check(
-        lambda value: documents.json_field(documents.parse_object(value, ["a"]), "a", kind),
+        lambda _: documents.json_field(documents.parse_object("value", ["a"]), "a", kind),
         {f'{{"a": {value}}}': typed for value, typed in expected.items()},
     )
 

@@ -11,6 +11,8 @@ from clipmill.sources.tables import Warehouse
 from tests.support.compare import physical_plan
 
 QUERIES = all_queries()
+# Between them, these loads, graphs and models go through every operator that the reports don't.
+JOBS = ["crawl_to_warehouse", "mention_components", "hashtag_recommendations", "caption_topics"]
 REPORTS = [
     name
     for name, query in QUERIES.items()
@@ -18,11 +20,23 @@ REPORTS = [
 ]
 
 
-@pytest.mark.parametrize("name", REPORTS)
-def test_reports_have_no_cross_join_row_udf_or_global_window(spark, as_if_huge, tiny_dir, name):
-    plan = physical_plan(QUERIES[name](spark, tiny_dir))
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
-    assert not re.search(r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition", plan)
+@pytest.fixture
+def written(spark, monkeypatch):
+    """Every DataFrame that the test has written so far, as a step or to a table."""
+    frames, frame_type = [], type(spark.range(0))
+    write = frame_type.write.fget
+    monkeypatch.setattr(frame_type, "write", property(lambda f: frames.append(f) or write(f)))
+    return frames
+
+
+@pytest.mark.parametrize("name", REPORTS + JOBS)
+def test_no_step_has_a_cross_join_row_udf_or_global_window(
+    spark, as_if_huge, tiny_dir, written, name
+):
+    result = QUERIES[name](spark, tiny_dir)
+    for plan in map(physical_plan, [*written, result]):
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
+        assert not re.search(r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition", plan)
 
 
 @pytest.mark.parametrize("name", ["hashtag_sample", "trending_videos_daily"])
