@@ -31,7 +31,7 @@ def tag_themes(items: DataFrame, iterations: int = 8) -> DataFrame:
     labelled = lookup(uses, {"tag": found}, spread_by="video_id")
     by_video = {"video_id": materialize(_commonest_label(labelled, "video_id"))}
     untied = labelled.where("label IS NULL").drop("label")
-    followers = _commonest_label(lookup(untied, by_video, "tag", hot_in=uses), "tag")
+    followers = _commonest_label(lookup(untied, by_video, "tag", hot_in=uses), "tag", min_share=0.5)
     tags = materialize(
         uses.groupBy("tag")
         .agg(F.count("*").alias("videos"))
@@ -47,9 +47,15 @@ def tag_themes(items: DataFrame, iterations: int = 8) -> DataFrame:
     )
 
 
-def _commonest_label(rows: DataFrame, key: str) -> DataFrame:
+def _commonest_label(rows: DataFrame, key: str, min_share: float = 0) -> DataFrame:
     counts = rows.dropna(subset="label").groupBy(key, "label").count()
-    return counts.groupBy(key).agg(F.expr("min_by(label, struct(-count, label)) AS label"))
+    return (
+        counts.groupBy(key)
+        .agg(F.expr("min_by(label, struct(-count, label))"), F.max("count") / F.sum("count"))
+        .toDF(key, "label", "share")
+        .where(F.col("share") > min_share)
+        .drop("share")
+    )
 
 
 def hashtag_communities(spark: SparkSession, data_dir: str) -> DataFrame:

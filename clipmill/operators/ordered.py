@@ -144,8 +144,6 @@ def scan(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Running
 ) -> DataFrame:
     """``OrderedGroups.scan`` for rows that are cheap enough to be sampled themselves."""
-    if fits_broadcast(rows):
-        return _inside(rows, keys, order, columns)
     return OrderedGroups(rows, keys, order).scan(rows, **columns)
 
 
@@ -154,7 +152,8 @@ def number_rows(
 ) -> DataFrame:
     """Number all rows without gaps from ``after + 1``, in an ``order`` that tells them apart.
 
-    A row that stands for ``size`` things gets the first of their numbers.
+    A row that stands for ``size`` things gets the first of their numbers. A table small enough to
+    broadcast is numbered by one task.
     """
     size = F.lit(1) if size is None else size
     if fits_broadcast(rows):
