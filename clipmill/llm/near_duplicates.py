@@ -128,11 +128,11 @@ class _NearDuplicateSearch:
         candidates, most_blocks = finish_and_measure(
             nodes.join(self._groups(sketches), "node"), F.max(F.array_max("groups.blocks"))
         )
-        members = candidates.select("node", "text", "load", F.inline("groups"))
-        alone = members.withColumns({"component": F.col("node"), "is_guest": F.lit(False)})
-        components = link_components(self._links(alone.withColumn("tile", _tile(_own("blocks")))))
+        alone = _members(candidates.withColumn("component", F.col("node")))
+        seats = {"tile": _tile(_own("blocks")), "is_guest": F.lit(False)}
+        components = link_components(self._links(alone.withColumns(seats)))
         if (most_blocks or 0) > 1:
-            components = self._across_blocks(members.where("blocks > 1"), components)
+            components = self._across_blocks(candidates, components)
         return finish_step(_with_component(sketches.select("doc_id", "node"), components, "doc_id"))
 
     def _groups(self, sketches: DataFrame) -> DataFrame:
@@ -155,13 +155,18 @@ class _NearDuplicateSearch:
             .agg(F.collect_set(F.struct("group", "blocks")).alias("groups"))
         )
 
-    def _across_blocks(self, members: DataFrame, components: DataFrame) -> DataFrame:
+    def _across_blocks(self, candidates: DataFrame, components: DataFrame) -> DataFrame:
         """``components`` after the links that run between the blocks of a group."""
-        members = self._undecided(_with_component(members, components, "group"))
-        if members is not None:
-            members = self._undecided(members.join(self._unlinkable(members), "node", "anti"))
-        if members is None:
+        divided = candidates.withColumn("groups", F.filter("groups", lambda g: g.blocks > 1))
+        nodes = finish_step(_with_component(divided.where("size(groups) > 0"), components, "node"))
+        undecided, most_parties = self._undecided(_members(nodes))
+        # One party of guests at most doubles the work of a group. More are worth thinning out.
+        if most_parties > 1:
+            nodes = finish_step(nodes.join(self._unlinkable(nodes), "node", "anti"))
+            undecided, most_parties = self._undecided(_members(nodes))
+        if not most_parties:
             return components
+        members = lookup(_members(nodes), {"group": undecided}, "node", "inner")
         hosts = members.withColumn("party", _each("parties")).withColumn("block", _own("blocks"))
         guests = members.where("component != largest").withColumn("block", _each("blocks"))
         visits = hosts.withColumn("is_guest", F.lit(False)).unionByName(
@@ -170,9 +175,9 @@ class _NearDuplicateSearch:
         links = self._links(visits.withColumn("tile", _tile(F.col("block"), F.col("party"))))
         return link_components(links.union(components))
 
-    def _undecided(self, members: DataFrame) -> DataFrame | None:
-        """The members of groups with several classes, if any, and how those groups are to meet."""
-        groups, count = finish_and_measure(
+    def _undecided(self, members: DataFrame) -> tuple[DataFrame, int]:
+        """The groups of several classes, with their ``parties`` of guests; and the most parties."""
+        return finish_and_measure(
             members.groupBy("group", "component")
             .agg(F.sum("load").alias("load"))
             .groupBy("group")
@@ -181,16 +186,14 @@ class _NearDuplicateSearch:
                 self._blocks(F.sum("load") - F.max("load")).alias("parties"),
             )
             .where("parties > 0"),
-            F.count("*"),
+            F.zeroifnull(F.max("parties")),
         )
-        members = members.drop("largest", "parties")
-        return lookup(members, {"group": groups}, "node", "inner") if count else None
 
-    def _unlinkable(self, members: DataFrame) -> DataFrame:
+    def _unlinkable(self, nodes: DataFrame) -> DataFrame:
         """The nodes that share less than the threshold of their weight with all others together."""
-        texts = members.select("node", "text").dropDuplicates(["node"])
+        texts = nodes.select("node", "text")
         shingles = map_batches(texts, partial(_weight_shares, width=self._width), SHARES)
-        return finish_step(
+        return (
             shingles.groupBy("shingle")
             .agg(F.min("node"), F.min("share"), F.count("*"))
             .toDF(*SHARES.names, "batches")
@@ -213,6 +216,10 @@ class _NearDuplicateSearch:
         return F.ceil(load / self._block_bytes)
 
 
+def _members(nodes: DataFrame) -> DataFrame:
+    return nodes.select("node", "text", "load", "component", F.inline("groups"))
+
+
 def _own(count: str) -> Column:
     return F.pmod(F.xxhash64("node", "group"), count)
 
