@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from clipmill.sources.folders import scratch_folder, temporary_folder
 
+# Where the running job keeps its steps. It is a property of the thread, so jobs don't mix.
+STEPS_PROPERTY = "clipmill.stepsFolder"
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a Parquet table in the shared folder, and read that.
@@ -17,7 +21,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, a table lets later passes read single columns and gives the optimizer
     its true size.
     """
-    return _stored(rows, scratch_folder(rows.sparkSession, "step"))
+    return _stored(rows, _step_folder(rows.sparkSession))
+
+
+def materialize_result(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` what ``job`` returns, and remove the steps that it stored on the way.
+
+    They go even if the job fails. Jobs nest: the result of one is a step of the job around it.
+    """
+    context, result = spark.sparkContext, _step_folder(spark)
+    outer_steps = context.getLocalProperty(STEPS_PROPERTY)
+    with temporary_folder(spark, "steps") as steps:
+        context.setLocalProperty(STEPS_PROPERTY, steps)
+        try:
+            return _stored(job(), result)
+        finally:
+            context.setLocalProperty(STEPS_PROPERTY, outer_steps)
 
 
 @contextmanager
@@ -36,6 +55,11 @@ def materialize_and_measure(rows: DataFrame, *measures: Column) -> tuple[Any, ..
     return stored, *(values[name] for name in named)
 
 
+def _step_folder(spark: SparkSession) -> str:
+    steps = spark.sparkContext.getLocalProperty(STEPS_PROPERTY)
+    return f"{steps}/step-{uuid.uuid4().hex}" if steps else scratch_folder(spark, "step")
+
+
 def _stored(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
@@ -17,6 +17,8 @@ from tests.support.odd_tables import OddTables
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        # Tests run many different plans on few rows, which never repays the optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.driver.memory": "6g",
         "spark.log.level": "ERROR",
         "spark.sql.shuffle.partitions": "8",
@@ -84,6 +86,14 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def new_tables(spark: SparkSession) -> Callable[[], int]:
+    """Counts the tables that the test has left in the shared folder so far."""
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*/*"))
+    return lambda: sum(len(list(f.rglob("_SUCCESS"))) for f in set(shared.glob("*/*")) - before)
+
+
 @pytest.fixture
 def landing(tmp_path: Path) -> Path:
     (tmp_path / "landing").mkdir()

@@ -2,6 +2,7 @@
 
 import random
 import statistics
+from concurrent.futures import ThreadPoolExecutor
 from fractions import Fraction
 from itertools import combinations
 
@@ -11,7 +12,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from clipmill.operators import constraints, ordered
-from clipmill.operators.lineage import materialize_and_measure, temporary_table
+from clipmill.operators.lineage import (
+    materialize,
+    materialize_and_measure,
+    materialize_result,
+    temporary_table,
+)
 from clipmill.operators.lookup import lookup, repeated_lookup
 from clipmill.operators.merge import collapse, upsert, without_stored
 from clipmill.operators.similarity import similar_sets
@@ -196,3 +202,27 @@ def test_a_temporary_table_is_removed_afterwards(spark):
     with temporary_table(spark.range(5)) as stored:
         assert stored.count() == 5
     assert not any(folders.exists(spark, path) for path in stored.inputFiles())
+
+
+def test_nested_jobs_leave_only_the_last_result(spark, new_tables):
+    def outer():
+        inner = materialize_result(spark, lambda: materialize(spark.range(5)).where("id > 1"))
+        assert new_tables() == 1
+        return materialize(inner).where("id < 4")
+
+    assert rows_of(materialize_result(spark, outer)) == [(2,), (3,)]
+    assert new_tables() == 1
+
+
+def test_a_failed_job_removes_its_own_steps_and_not_those_of_another_thread(spark, new_tables):
+    others = []
+
+    def job():
+        materialize(spark.range(5))
+        with ThreadPoolExecutor() as pool:
+            others.append(pool.submit(materialize, spark.range(2)).result())
+        raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        materialize_result(spark, job)
+    assert new_tables() == 1 and others[0].count() == 2
