@@ -1,6 +1,6 @@
 """Reports on a few rows whose results were worked out by hand: ties, nulls and borders."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
@@ -123,6 +123,80 @@ def test_plays_at_an_age_are_interpolated_but_never_extrapolated(report):
     ]
 
 
+def test_a_gain_counts_for_seven_days_and_a_close_without_author_precedes(report):
+    own = dict(author_id=7)
+    closes = [(1, at(days=day), plays, own) for day, plays in [(0, 10), (1, 15), (7, 12), (8, 20)]]
+    rows = facts(*closes, (2, START, 100), (2, at(days=7), 101, own))
+    assert report("author_rolling_gains", fact_videos=rows) == [
+        (7, SUNDAY, 0, 0, 1, 0),
+        (7, MONDAY, 5, 5, 1, 0),
+        (7, date(2025, 3, 16), -2, 3, 2, 0),
+        (7, date(2025, 3, 17), 8, 6, 2, 5),
+    ]
+
+
+def test_the_grain_tells_a_real_null_from_a_subtotal(report):
+    own, authors = dict(author_id=7), [dict(author_id=7, author_category="food")]
+    rows = facts((1, START, 10, own), (1, MIDNIGHT, 14, own), (2, START, 5))
+    assert report("category_weekday_cube", fact_videos=rows, dim_authors=authors) == [
+        ("both", None, None, 1, 1, 0, 0),
+        ("both", "food", None, 2, 1, 1, 4),
+        ("category", None, None, 1, 1, 0, 0),
+        ("category", "food", None, 2, 1, 1, 4),
+        ("total", None, None, 3, 2, 1, 4),
+        ("weekday", None, None, 3, 2, 1, 4),
+    ]
+
+
+def test_posting_times_are_local_and_length_bands_include_their_ends(report):
+    midnight = at(hours=14.5)
+    posts = [(midnight, duration) for duration in (1, 15, 15, 16, 60, 61)]
+    posts += [(at(hours=14.5, seconds=-1), 0), (None, 9)]
+    videos = [dict(video_id=n, create_time=time, duration=d) for n, (time, d) in enumerate(posts)]
+    rows = facts(*((n, MIDNIGHT, plays) for n, plays in enumerate([10, 15, 50, 1, 2, 3, 4, 5])))
+    assert report("posting_time_profile", fact_videos=rows, dim_videos=videos) == [
+        (1, 0, "long", 1, 3.0, 3.0),
+        (1, 0, "medium", 2, 1.5, 1.5),
+        (1, 0, "short", 3, 25.0, 15.0),
+        (7, 23, "unknown", 1, 4.0, 4.0),
+    ]
+
+
+def test_a_cohort_has_a_row_for_weeks_in_which_it_was_not_seen(report):
+    sightings = [(1, JUST_BEFORE_MIDNIGHT), (1, at(days=8)), (2, START), (2, START), (3, MIDNIGHT)]
+    rows = facts(*((video, time, None) for video, time in sightings))
+    assert report("video_cohort_retention", fact_videos=rows) == [
+        (date(2025, 3, 3), 0, 2, 2, 1.0),
+        (date(2025, 3, 3), 1, 2, 0, 0.0),
+        (date(2025, 3, 3), 2, 2, 1, 0.5),
+        (MONDAY, 0, 1, 1, 1.0),
+        (MONDAY, 1, 1, 0, 0.0),
+    ]
+
+
+def test_an_outlier_needs_enough_plays_and_a_category_with_some_spread(report):
+    # In doublings, the first five lie at 0, 1, 2, 3 and 10: the median is 2, and the deviation 1.
+    videos = [(None, 1024, likes) for likes in (1, 2, 4, 8, 1024)]
+    videos += [(None, 99, 99), (None, 500, 0), (7, 100, 1), (7, 100, 1), (7, 100, 90)]
+    rows = facts(
+        *(
+            (number, START, plays, dict(author_id=author, digg_count=likes))
+            for number, (author, plays, likes) in enumerate(videos)
+        )
+    )
+    authors = [dict(author_id=7, author_category="food")]
+    outliers = report("engagement_outliers", fact_videos=rows, dim_authors=authors)
+    assert outliers == [(4, None, 1.0, pytest.approx(0.6745 * 8))]
+
+
+def test_a_growth_curve_needs_three_unequal_closes_after_posting(report):
+    plays = {1: (9, 3, 12, 48), 2: (1, 5, 5, 5), 3: (1, 0, 2, 4)}
+    rows = facts(*((v, at(days=d), n) for v in plays for d, n in zip((0, 1, 2, 4), plays[v])))
+    videos = [dict(video_id=video, create_time=START) for video in plays]
+    curves = report("video_growth_curves", fact_videos=rows, dim_videos=videos)
+    assert curves == [pytest.approx((1, 3, 2.0, 1.0, 48.0))]
+
+
 TAGGED = [
     item(1, "9", hashtags=tags("gone"), play_count=99),
     item(2, "9", hashtags=tags("A", "a", "é", "", None), play_count=4),
@@ -150,6 +224,83 @@ def test_caption_tags_that_the_list_lacks(report):
     assert gaps == [("12", "a", 1, 0), ("12", "new", 2, 0)]
 
 
+def test_a_tag_grows_only_against_the_calendar_week_before(report):
+    times = [("1", JUST_BEFORE_MIDNIGHT), ("1", MIDNIGHT), ("3", MIDNIGHT), ("1", at(days=15))]
+    items = [item(n, v, fetched_at=t, hashtags=tags("A", "a")) for n, (v, t) in enumerate(times)]
+    assert report("hashtag_weekly_trend", crawl_items=[*items, items[1], item(9, "2")]) == [
+        ("a", date(2025, 3, 3), 1, 0.5, 0, None, True),
+        ("a", MONDAY, 2, 1.0, 1, 1.0, False),
+        ("a", date(2025, 3, 24), 1, 1.0, 0, None, False),
+    ]
+
+
+def test_a_bundle_of_tags_needs_five_videos_and_comes_with_its_subsets(report):
+    bundles = [*["cBad"] * 4, "cBa", *[""] * 5]
+    items = [item(n, str(n), hashtags=tags(*names)) for n, names in enumerate(bundles)]
+    assert report("frequent_hashtag_sets", crawl_items=items) == [
+        (list(names), len(names), 5, 0.5) for names in ("ab", "abc", "ac", "bc")
+    ]
+
+
+def test_the_first_use_of_a_sound_goes_by_code_points_and_its_week_excludes_the_end(report):
+    def use(seq, video, seconds, author="10"):
+        sound = dict(music_id="s", music_name=f"name {video}")
+        created = START_EPOCH + seconds
+        return item(seq, video, author, music_meta=sound, create_time=created, play_count=2)
+
+    items = [use(1, "9", 0), use(2, "10", 0, "11"), use(3, "3", 604_799), use(4, "4", 604_800)]
+    items.append(item(5, "0", None, music_meta=dict(music_id="s"), play_count=-1))
+    items.append(item(6, "6", music_meta=dict(music_id="")))
+    adoption = report("sound_adoption", crawl_items=items)
+    assert adoption == [("s", "name 10", 5, 2, 8, "10", "11", START, 3)]
+
+
+def test_a_feature_counts_once_per_video_among_all_of_its_language(report):
+    stickers = [{"sticker_id": name} for name in ("x", "x", "", None)]
+    subtitled = dict(video_meta={"subtitle_links": [{"language": "x"}, None]}, play_count=4)
+    items = [
+        item(1, "1", text_language="vi", effect_stickers=stickers, **subtitled),
+        item(2, "2", text_language="vi"),
+        item(3, "3", effect_stickers=stickers, play_count=-1),
+    ]
+    assert report("effect_and_subtitle_usage", crawl_items=items) == [
+        (None, "effect", "x", 1, 1.0, 0),
+        ("vi", "effect", "x", 1, 0.5, 4),
+        ("vi", "subtitle", "x", 1, 0.5, 4),
+    ]
+
+
+def test_places_add_up_their_videos_but_not_their_authors(report):
+    def visit(seq, place, city, plays):
+        location = dict(location_id=place, city_code=city, country_code="VN")
+        return item(seq, str(seq), location_meta=location, play_count=plays)
+
+    items = [visit(1, "p", "", 3), visit(2, "q", None, -1), visit(3, "", "HN", 9)]
+    assert report("location_rollup", crawl_items=items) == [
+        ("city", "VN", "unknown", None, 2, 1, 3),
+        ("country", "VN", None, None, 2, 1, 3),
+        ("place", "VN", "unknown", "p", 1, 1, 3),
+        ("place", "VN", "unknown", "q", 1, 1, 0),
+        ("total", None, None, None, 2, 1, 3),
+    ]
+
+
+def test_either_flag_makes_a_video_paid_and_like_rates_are_pooled(report):
+    items = [
+        item(1, "1", play_count=10, digg_count=1, is_ad=True),
+        item(2, "2", play_count=30, digg_count=9, is_ad=False, is_sponsored=True),
+        item(3, "3", play_count=8, digg_count=0),
+        item(4, "4", play_count=0, digg_count=0),
+        item(5, "5", play_count=5, digg_count=-1),
+        item(6, "6", "11", play_count=4, digg_count=2, is_ad=True),
+        item(7, "7", "12", play_count=4, digg_count=2),
+    ]
+    assert report("paid_vs_organic", crawl_items=items) == [
+        ("10", 2, 1, 20.0, 8.0, 0.25, 0.0),
+        ("11", 1, 0, 4.0, None, 0.5, None),
+    ]
+
+
 def test_a_week_of_followers_ends_before_monday(report):
     readings = [(JUST_BEFORE_MIDNIGHT, 0), (MIDNIGHT, 90), (MIDNIGHT, 40), (at(days=15), 30)]
     items = [item(n, fetched_at=time, author_meta=fans(c)) for n, (time, c) in enumerate(readings)]
@@ -233,6 +384,18 @@ def test_each_verdict_of_a_load(report):
     assert [verdict for _, verdict in verdicts] == expected.split()
 
 
+def test_a_recount_touches_only_successes_whose_staged_rows_differ(report):
+    logged = [("SUCCESS", "a", 5), ("SUCCESS", "b", 1), ("FAILED", "a", 5), ("SUCCESS", "c", None)]
+    runs = log(*((status, START, dict(file_name=f, total_record=n)) for status, f, n in logged))
+    staged = [dict(id=n, file_path=f"/data/{name}") for n, name in enumerate("aab")]
+    assert report("run_log_recount", control_log=runs, staging_raw=staged) == [
+        (1, 2, None, datetime(2026, 1, 1), True),
+        (2, 1, None, None, False),
+        (3, 5, None, None, False),
+        (4, None, None, None, False),
+    ]
+
+
 def test_a_search_without_a_requested_number_is_unknown(report):
     asked = [None, None, 1, 2, 0, 3]
     searched = dict(search_tags=["a", None, "a"])
