@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from clipmill.llm.arrays import bounded_slices, offsets_of, run_offsets
-from clipmill.operators.lineage import materialize, materialize_and_measure
+from clipmill.operators.lineage import materialize, materialize_and_measure, materialize_result
 from clipmill.session import session_settings
 
 Batches = Iterator[pa.RecordBatch]
@@ -155,6 +155,12 @@ def finish_step(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def finish_job(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """``finish_step`` for what ``job`` returns, after which its earlier steps are removed."""
+    with session_settings(spark, RELEASE_SHUFFLES):
+        return materialize_result(spark, job)
+
+
 def finish_and_measure(rows: DataFrame, *measures: Column) -> tuple[Any, ...]:
     """``finish_step``, followed by the values of some aggregates taken during the same pass."""
     with session_settings(rows.sparkSession, RELEASE_SHUFFLES):

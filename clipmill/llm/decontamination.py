@@ -7,7 +7,7 @@ not, each hash function gives the item and some window the same minimum with a p
 least ``t / 2``. Every such candidate is verified by its exact containment in the whole document.
 
 The benchmark is indexed in blocks of bounded size, and the corpus is scanned once for each block.
-The corpus is never shuffled.
+The search never shuffles or rewrites the corpus.
 """
 
 from __future__ import annotations
@@ -24,9 +24,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipmill.llm.arrays import mix, offsets_of, ranges, run_offsets, windows
-from clipmill.llm.corpus import annotate, or_empty, read_benchmark, read_documents, unused_name
+from clipmill.llm.corpus import (
+    annotate,
+    digest,
+    finish_job,
+    or_empty,
+    read_benchmark,
+    read_documents,
+    unused_name,
+)
 from clipmill.llm.words import SHINGLE_WORDS, shingle_hashes
 from clipmill.operators.lineage import materialize
+from clipmill.operators.lookup import lookup
 
 MIN_CONTAINMENT = 0.8
 # The chance, at most, that an item which just reaches the threshold is no candidate.
@@ -54,12 +63,7 @@ def find_contamination(
     null, and other columns than the ids and ``text`` are ignored.
     """
     blocks = _BenchmarkBlocks(benchmark, min_containment, shingle_words, block_bytes)
-    found = []
-    for index in blocks:
-        matched = index.with_matches(docs.select("doc_id", "text"), "matches")
-        pairs = matched.select("doc_id", F.inline("matches"))
-        found.append(materialize(pairs) if blocks.count > 1 else pairs)
-    return reduce(DataFrame.union, found)
+    return blocks.matches(docs.select("doc_id", "text"), F.col("doc_id"))
 
 
 def drop_contaminated(
@@ -69,13 +73,22 @@ def drop_contaminated(
     shingle_words: int = SHINGLE_WORDS,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """The rows of ``docs``, with all their columns, for which ``find_contamination`` finds none."""
-    matches = unused_name(docs, "matches")
+    """The rows of ``docs``, with all their columns, for which ``find_contamination`` finds none.
+
+    A benchmark of one block is a plain filter. With several, each scan stores only digests of the
+    texts that it catches, and one lookup then drops them all.
+    """
     blocks = _BenchmarkBlocks(benchmark, min_containment, shingle_words, block_bytes)
-    for number, index in enumerate(blocks):
-        docs = index.with_matches(materialize(docs) if number else docs, matches)
-        docs = docs.where(F.size(matches) == 0).drop(matches)
-    return docs
+    if blocks.count == 1:
+        (index,), matches = blocks, unused_name(docs, "matches")
+        return index.with_matches(docs, matches).where(F.size(matches) == 0).drop(matches)
+
+    key = digest(or_empty("text")).alias("digest")
+    caught = finish_job(
+        docs.sparkSession, lambda: blocks.matches(docs, key).groupBy("digest").count()
+    )
+    rows = docs.select(key, "doc_id", F.struct("*").alias("row"))
+    return lookup(rows, {"digest": caught}, "doc_id").where("count IS NULL").select("row.*")
 
 
 class _BenchmarkBlocks:
@@ -95,6 +108,14 @@ class _BenchmarkBlocks:
             items = self._items.where(block == number).distinct().toArrow()
             yield ContainmentIndex(*(c.combine_chunks() for c in items.columns), *self._settings)
 
+    def matches(self, docs: DataFrame, key: Column) -> DataFrame:
+        """The ``key`` of a document, with ``item_id`` and ``containment`` of each item in it."""
+        found = []
+        for index in self:
+            pairs = index.with_matches(docs, "matches").select(key, F.inline("matches"))
+            found.append(materialize(pairs) if self.count > 1 else pairs)
+        return reduce(DataFrame.union, found)
+
 
 class ContainmentIndex:
     """The MinHash signatures of some items, by size partition, and their exact shingle sets."""

@@ -3,7 +3,9 @@
 import random
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from clipmill.llm.corpus import read_benchmark
 from clipmill.llm.decontamination import (
@@ -73,6 +75,21 @@ def test_odd_rows_match_as_by_brute_force_in_any_number_of_blocks(block_bytes):
     assert_only_adds(kept, with_clashes(documents(clean)))
 
 
+def test_many_blocks_store_no_text_and_leave_one_table(as_if_huge, new_tables, monkeypatch):
+    stored, write = set(), DataFrameWriter.parquet
+
+    def record(writer, folder):
+        write(writer, folder)
+        stored.update(pq.ParquetDataset(folder).schema.names)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    copies = [(number, ITEMS[3][1]) for number in range(60)]
+    docs = with_clashes(documents(copies + ODD_ROWS)).coalesce(2)
+    kept = drop_contaminated(docs, benchmark(ITEMS), block_bytes=2_500)
+    assert_only_adds(kept, with_clashes(documents(ODD_ROWS)))
+    assert stored == {"digest", "item_id", "containment", "count"} and new_tables() == 1
+
+
 def test_the_sample_corpus_is_searched_without_a_shuffle(spark, tiny_dir, sample_rows):
     result = benchmark_contamination(spark, tiny_dir)
     expected = all_pairs(sample_rows, read_benchmark(spark, tiny_dir).collect())
