@@ -17,8 +17,6 @@ from tests.support.odd_tables import OddTables
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        # Tests run many different plans on few rows, which never repays the optimizing compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.driver.memory": "6g",
         "spark.log.level": "ERROR",
         "spark.sql.shuffle.partitions": "8",
