@@ -30,6 +30,7 @@ from clipmill.llm.corpus import (
     annotate,
     digest,
     finish_and_measure,
+    finish_job,
     finish_step,
     map_batches,
     or_empty,
@@ -117,7 +118,10 @@ class _NearDuplicateSearch:
         self._bands = math.ceil(math.log(MISS_RATE) / math.log(band_miss))
 
     def classify(self, docs: DataFrame) -> DataFrame:
-        """``doc_id``, ``node`` and ``component`` for every row."""
+        """``doc_id``, ``node`` and ``component`` for every row. No copy of a text stays stored."""
+        return finish_job(docs.sparkSession, partial(self._classify, docs))
+
+    def _classify(self, docs: DataFrame) -> DataFrame:
         load = F.octet_length(or_empty("text")).cast("bigint") + NODE_BYTES
         texts = docs.select("doc_id", _node(), or_empty("text").alias("text"), load.alias("load"))
         sketch = partial(_band_keys, bands=self._bands, width=self._width)
@@ -133,7 +137,7 @@ class _NearDuplicateSearch:
         components = link_components(self._links(alone.withColumns(seats)))
         if (most_blocks or 0) > 1:
             components = self._across_blocks(candidates, components)
-        return finish_step(_with_component(sketches.select("doc_id", "node"), components, "doc_id"))
+        return _with_component(sketches.select("doc_id", "node"), components, "doc_id")
 
     def _groups(self, sketches: DataFrame) -> DataFrame:
         """Each ``node`` that shares a band, with its ``groups`` and their numbers of blocks."""

@@ -117,12 +117,13 @@ def test_the_sample_corpus_equals_all_pairs(spark, as_if_huge, tiny_dir, sample_
     assert all(row.is_representative == (row.doc_id == row.class_id) for row in rows)
 
 
-def test_one_row_of_each_class_stays_with_its_columns():
+def test_one_row_of_each_class_stays_with_its_columns(new_tables):
     text, other = prose(200, 1), prose(50, 2)
     kept = [(3, mutated(text, 1, 0)), (7, other), (7, prose(50, 3)), (None, "alone"), (8, None)]
     dropped = [(None, text), (5, text), (7, other), (9, "")]
     result = drop_near_duplicates(with_clashes(documents(dropped + kept)))
     assert_only_adds(result, with_clashes(documents(kept)))
+    assert new_tables() == 1
 
 
 def test_an_empty_table_has_no_classes():
