@@ -4,7 +4,8 @@
 
 ``DATA`` holds ``documents.parquet`` and ``benchmark.parquet``. Each stage works on all that the one
 before it kept, and is stored as Parquet in the shared folder, so a lost executor costs part of one
-stage. All stages but the last return the columns of the documents.
+stage. That table is removed when the next is complete, so at most two stages' results are stored.
+All stages but the last return the columns of the documents.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipmill.llm.bpe import Vocabulary, encode_and_decode, vocabulary_path
-from clipmill.llm.corpus import finish_step, read_benchmark, read_documents
+from clipmill.llm.corpus import finish_job, read_benchmark, read_documents
 from clipmill.llm.decontamination import drop_contaminated
 from clipmill.llm.language import keep_identified, train_language_model
 from clipmill.llm.near_duplicates import drop_near_duplicates
@@ -62,10 +63,14 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents. An empty table passes through each of them."""
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = finish_step(stage(spark, docs, sf_dir))
-    return docs
+
+    def after(stages: list) -> DataFrame:
+        if not stages:
+            return read_documents(spark, sf_dir)
+        *earlier, (_, stage) = stages
+        return finish_job(spark, lambda: stage(spark, after(earlier), sf_dir))
+
+    return after(STAGES)
 
 
 def main() -> None:

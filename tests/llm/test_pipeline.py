@@ -41,12 +41,13 @@ def test_each_stage_acts_on_its_own_cases_and_on_no_others(spark, data_dir):
     assert docs.where("n_chars != length(text)").isEmpty()
 
 
-def test_the_run_ends_in_tokens_that_decode_to_the_kept_texts(spark, data_dir):
+def test_the_run_ends_in_tokens_that_decode_to_the_kept_texts(spark, data_dir, new_tables):
     rows = corpus_pipeline.run(spark, data_dir(CLEAN + PLANTED[:5])).collect()
     assert in_order((r.doc_id, r.decoded) for r in rows) == in_order(
         (doc_id, f"{text} ") for doc_id, text, _ in CLEAN
     )
     assert all(len(row.token_ids) == 4 * row.n_tokens > 0 for row in rows)
+    assert new_tables() == 1
 
 
 @pytest.mark.parametrize(
