@@ -23,7 +23,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from clipmill.llm.arrays import offsets_of, owners, ranges, run_offsets, unpack
-from clipmill.llm.corpus import Batches, finish_step, map_batches, read_documents, whole_groups
+from clipmill.llm.corpus import (
+    Batches,
+    finish_job,
+    finish_step,
+    map_batches,
+    read_documents,
+    whole_groups,
+)
 from clipmill.llm.suffix_buckets import Stretches, anchored_stretches, bucket_pointers
 from clipmill.operators.lookup import lookup
 from clipmill.session import parallelism
@@ -64,8 +71,9 @@ def remove_repeated_passages(
     texts = rows.groupBy("key").agg(F.first("data").alias("data"), F.count("*").alias("copies"))
 
     find = partial(_find_stretches, length=min_bytes)
-    stretches = finish_step(map_batches(rows, find, pa.schema(keyed | STRETCH)))
-    suspects = _suspects(stretches, per_pile=max(pile_bytes // (2 * min_bytes), 1))
+    stretches = map_batches(rows, find, pa.schema(keyed | STRETCH))
+    per_pile = max(pile_bytes // (2 * min_bytes), 1)
+    suspects = finish_job(docs.sparkSession, partial(_suspects, stretches, per_pile))
     pile = F.xxhash64("anchor", F.pmod(F.xxhash64("key", "start"), "piles"))
     piles = (
         texts.join(suspects, "key")
@@ -96,12 +104,13 @@ def remove_repeated_passages(
 
 def _suspects(stretches: DataFrame, per_pile: int) -> DataFrame:
     """Per text, the stretches whose anchor recurs, with the number of piles that it fills."""
+    stretches = finish_step(stretches)
     recurring = finish_step(
         stretches.groupBy("anchor")
         .agg(F.sum("sightings").alias("total"), F.ceil(F.count("*") / per_pile).alias("piles"))
         .where("total > 1")
     )
-    return finish_step(
+    return (
         lookup(stretches, {"anchor": recurring}, spread_by="key", how="inner")
         .groupBy("key")
         .agg(F.collect_set(F.struct("start", "size", "anchor", "piles")).alias("stretches"))
