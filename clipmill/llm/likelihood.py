@@ -1,60 +1,72 @@
 """Scoring texts by their probability under a probabilistic suffix tree learned from a corpus.
 
-As in every such tree, only contexts that make up some share of the corpus are candidates. That
-bounds their number, so the tree's shape travels with the tasks. The counts of next words have no
-bound: every word and every pair of candidate and word is counted, and they stay in a table of
-shards. To score a block of texts, its distinct pairs are sent to their shards, and the answers are
-sent back. No task holds more than a block or a shard.
+The tree grows with the corpus, so its contexts and their counts of next words stay in a table,
+sharded by each context's last word. Each shard tests and prunes its own contexts. To score a block
+of texts, its distinct grams are sent to their shards, and the answers are sent back. No task holds
+more than a block or a shard.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from dataclasses import replace
+from collections.abc import Iterator
+from contextlib import ExitStack
 from functools import partial
-from itertools import groupby, pairwise
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from clipmill.llm.arrays import bounded_slices, owners, pack, run_offsets, unpack
+from clipmill.llm.arrays import offsets_of, run_offsets
 from clipmill.llm.corpus import (
+    RELEASE_SHUFFLES,
     Batches,
-    finish_and_measure,
+    finish_job,
     finish_step,
     in_fold,
-    map_batches,
     or_empty,
     read_documents,
 )
-from clipmill.llm.suffix_tree import (
-    PACKED_PAIRS,
-    ROOT,
-    Pairs,
-    SuffixTree,
-    frequent_contexts,
-    tokenize,
+from clipmill.llm.suffix_tree import PACKED_LEVEL, SuffixTree, distinct, summed
+from clipmill.llm.token_blocks import (
+    ADDRESS,
+    UNSEEN,
+    Rows,
+    WordTable,
+    hashed_blocks,
+    id_blocks,
+    map_groups,
+    map_rows,
+    number_words,
+    other_columns,
+    squeeze,
+    stream_groups,
+    unsqueeze,
 )
-from clipmill.session import parallelism
+from clipmill.operators.lineage import temporary_table
+from clipmill.session import session_settings
 
 MAX_DEPTH = 3
-MIN_SHARE = 1e-5
+# The divergence test leaves one token out, so it can judge no context with fewer.
+MIN_COUNT = 2
 MIN_DIVERGENCE = 0.01
 BLOCK_BYTES = 8 << 20
 TOKENS_PER_SHARD = 1_000_000
 
-CONTEXTS = pa.schema(dict.fromkeys(["depth", "code", "parent", "count"], pa.int64()))
-REQUESTS = pa.schema([pa.field("block", pa.int64()), *PACKED_PAIRS][:-1])
-ANSWERS = pa.schema(
-    {"block": pa.int64(), "shard": pa.int64(), "word_counts": pa.binary(), "scores": pa.binary()}
+COUNTS = pa.schema({"shard": pa.int64(), "grams": pa.binary(), "counts": pa.binary()})
+# One row for each shard and depth. The shards of a spread word have their first one as ``home``.
+LEVELS = pa.schema(
+    {
+        **dict.fromkeys(["shard", "home", "depth", "n_contexts"], pa.int64()),
+        "any_passed": pa.bool_(),
+        **dict.fromkeys(PACKED_LEVEL, pa.binary()),
+    }
 )
+REQUESTS = pa.schema({**ADDRESS, "grams": pa.binary()})
+ANSWERS = pa.schema({**ADDRESS, "scores": pa.binary()})
 SCORES = pa.schema(
     {
         "n_tokens": pa.int64(),
@@ -67,17 +79,22 @@ SCORES = pa.schema(
 
 class SuffixTreeModel(NamedTuple):
     tree: SuffixTree
-    shards: DataFrame
+    words: WordTable
+    levels: DataFrame
 
     @property
     def train_tokens(self) -> int:
-        return int(self.tree.totals[ROOT])
+        return self.words.counts.tokens
+
+    def count_contexts(self) -> int:
+        """The number of retained contexts, with the empty one."""
+        return 1 + self.levels.agg(F.zeroifnull(F.sum("n_contexts"))).first()[0]
 
 
 def train_suffix_tree(
     docs: DataFrame,
     max_depth: int = MAX_DEPTH,
-    min_share: float = MIN_SHARE,
+    min_count: int = MIN_COUNT,
     min_divergence: float = MIN_DIVERGENCE,
     block_bytes: int = BLOCK_BYTES,
     tokens_per_shard: int = TOKENS_PER_SHARD,
@@ -86,24 +103,28 @@ def train_suffix_tree(
 
     Tokens are what stands between ASCII blanks, with A-Z in lower case, and one end per text. They
     are told apart by 64-bit hashes. A context of up to ``max_depth`` words is retained if it comes
-    before at least ``min_share`` of the tokens, and if its next words diverge from its parent's
+    before at least ``min_count`` tokens, and if its next words diverge from its parent's
     prediction by ``min_divergence`` bits per token. The divergence is estimated by leaving each
-    token out in turn, so sparse counts do not pass by chance. Suffixes of a retained context stay.
+    token out in turn, so no token vouches for itself. Suffixes of a retained context stay.
 
     A null or empty text is just its end, and repeated rows count each time. An empty table gives a
     model that knows no token. The two sizes divide the work and do not change the model.
     """
+    if min_count < MIN_COUNT:
+        raise ValueError(f"the least count must be {MIN_COUNT} or more")
     texts = docs.select(or_empty("text").alias("text"))
-    tree = _candidates(texts, max_depth, min_share, block_bytes, tokens_per_shard)
-    counted = map_batches(texts, partial(_count, tree=tree, size=block_bytes), PACKED_PAIRS)
-    shards = finish_step(map_batches(_dealt(counted, "shard"), partial(_merge, tree), PACKED_PAIRS))
-
-    totals, types = _summed_by_node(shards, tree, tree.tallies, 2).astype(np.int64)
-    types[ROOT] += np.count_nonzero(tree.depths == 1)
-    tree = replace(tree, totals=totals, types=types)
-    (gains,) = _summed_by_node(shards, tree, tree.gains, 1)
-    frequent = totals >= max(min_share * totals[ROOT], 2)
-    return SuffixTreeModel(tree.pruned(frequent & (gains >= min_divergence * totals)), shards)
+    with session_settings(docs.sparkSession, RELEASE_SHUFFLES), ExitStack() as tables:
+        with temporary_table(hashed_blocks(texts, block_bytes)) as hashed:
+            words = number_words(hashed, tokens_per_shard)
+            blocks = tables.enter_context(temporary_table(id_blocks(hashed, words)))
+        tree = SuffixTree(words.counts, max_depth, tokens_per_shard)
+        spread = map_rows(blocks, partial(_count_spread, tree), COUNTS)
+        spread = map_groups([spread], ["shard"], partial(_share_spread, tree), COUNTS)
+        counted = map_rows(blocks, partial(_count, tree), COUNTS)
+        learn = partial(_learn, tree, min_count, min_divergence)
+        levels = finish_step(map_groups([counted, spread], ["shard"], learn, LEVELS))
+    retained = levels.where("any_passed").select("home")
+    return SuffixTreeModel(tree, words, levels.join(F.broadcast(retained), "home", "semi"))
 
 
 def score_texts(
@@ -119,162 +140,111 @@ def score_texts(
     same answer each, and an empty table gives none. Only ``doc_id`` and ``text`` are read.
     """
     tree, texts = model.tree, docs.select("doc_id", or_empty("text").alias("text"))
-    fields = pa.schema({"rows": pa.binary()})
-    blocks = map_batches(texts, partial(_seal_blocks, size=block_bytes), fields)
-    blocks = finish_step(blocks.withColumn("block", F.monotonically_increasing_id()))
-    requests = map_batches(blocks, partial(_request, tree=tree), REQUESTS)
-    queues = _dealt(model.shards.unionByName(requests, allowMissingColumns=True), "shard", "block")
-    answers = map_batches(queues, partial(_answer, tree), ANSWERS)
-    result = StructType([texts.schema["doc_id"], *from_arrow_schema(SCORES)])
-    return (
-        _dealt(blocks, "block")
-        .groupBy("block")
-        .cogroup(_dealt(answers, "block").groupBy("block"))
-        .applyInArrow(lambda block, answered: _add_up(tree, block, answered), result)
-    )
+    hashed = hashed_blocks(texts, block_bytes)
+    blocks = finish_job(docs.sparkSession, lambda: id_blocks(finish_step(hashed), model.words))
+    requests = map_rows(blocks, partial(_request, tree), REQUESTS)
+    order = ["shard", "block", "depth"]
+    answers = map_groups([model.levels, requests], order, partial(_answer, tree), ANSWERS)
+    # Storing the answers frees the requests before the blocks are shuffled.
+    answers = finish_step(answers)
+    result = pa.schema([*to_arrow_schema(docs.select("doc_id").schema), *SCORES])
+    return stream_groups([blocks, answers], ["block", "shard"], partial(_add_up, tree), result)
 
 
-def _dealt(rows: DataFrame, key: str, *order: str) -> DataFrame:
-    """Packed rows mean more work than their size tells Spark, so all cores are asked for."""
-    return rows.repartition(parallelism(rows.sparkSession), key).sortWithinPartitions(key, *order)
+def _grams(tree: SuffixTree, block: dict) -> np.ndarray:
+    return tree.grams(unsqueeze(block["ids"]), unsqueeze(block["sizes"]))
 
 
-def _blocks(batches: Batches, size: int) -> Batches:
-    for batch in batches:
-        sizes = pc.binary_length(batch["text"]).to_numpy() + 1
-        yield from (batch[part] for part in bounded_slices(sizes, size))
+def _dealt(tree: SuffixTree, grams: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """By rising shard: its number, its distinct grams and their counts."""
+    shards = tree.shards_of(grams)
+    places, found = distinct(grams, shards)
+    shards, counts = shards[places], np.bincount(found)
+    for start, end in pairwise(run_offsets(shards)):
+        yield shards[start], grams.take(places[start:end], axis=1), counts[start:end]
 
 
-def _candidates(
-    texts: DataFrame, max_depth: int, min_share: float, block_bytes: int, tokens_per_shard: int
-) -> SuffixTree:
-    """A tree of at most ``2 / min_share`` contexts per depth that lacks no frequent one.
+def _packed(shard: int, grams: np.ndarray, counts: np.ndarray) -> dict:
+    return {"shard": shard, "grams": squeeze(grams), "counts": squeeze(counts)}
 
-    A block reports the contexts that have half of ``min_share`` in it. What blocks keep quiet about
-    is less than half of that share of the corpus, so a frequent context still shows the other half.
-    """
 
-    def report(batches: Batches) -> Batches:
-        for block in _blocks(batches, block_bytes):
-            tokens, _ = tokenize(block["text"])
-            min_count = min_share / 2 * len(tokens)
-            for depth, *columns in frequent_contexts(tokens, min_count, max_depth):
-                columns = [np.full(len(columns[0]), depth), *(c.view(np.int64) for c in columns)]
-                yield pa.record_batch(columns, schema=CONTEXTS)
-
-    reported = map_batches(texts, report, CONTEXTS).groupBy("depth", "code", "parent")
-    reported, tokens = finish_and_measure(
-        reported.agg(F.sum("count").alias("count")), F.zeroifnull(F.max("count"))
-    )
-    found = reported.where((F.col("depth") > 0) & (F.col("count") >= min_share / 2 * tokens))
-    found = found.toArrow().sort_by([("depth", "ascending"), ("code", "ascending")])
-    depths, codes, parents, counts = (np.append(0, column.to_numpy()) for column in found.columns)
-    parents = pd.Index(codes).get_indexer(parents)
-    spread, shards = counts // tokens_per_shard + 1, tokens // tokens_per_shard + 1
-    return SuffixTree(codes.view(np.uint64), parents, depths, spread.view(np.uint64), shards)
-
-
-def _count(batches: Batches, tree: SuffixTree, size: int) -> Batches:
-    for block in _blocks(batches, size):
-        pairs, shards, _ = tree.count_pairs(tokenize(block["text"])[0])
-        yield tree.pack(pairs, shards)
-
-
-def _by_shard(batches: Batches) -> Iterator[tuple[int, Batches]]:
-    """Each shard of sorted rows, with its rows in pieces of at most a batch."""
-    pieces = (
-        batch[start:end]
-        for batch in batches
-        for start, end in pairwise(run_offsets(batch["shard"].to_numpy()))
-    )
-    return groupby(pieces, lambda rows: rows["shard"][0].as_py())
+def _merged(tree: SuffixTree, rows: Rows) -> tuple[np.ndarray, ...]:
+    parts = ((tree.unpack_grams(row["grams"]), unsqueeze(row["counts"])) for row in rows)
+    return summed(parts, tree.tokens_per_shard)
 
 
-def _merge(tree: SuffixTree, batches: Batches) -> Batches:
-    for shard, pieces in _by_shard(batches):
-        pairs = tree.with_suffixes(tree.unpack(rows)[0] for rows in pieces)
-        yield tree.pack(pairs, np.full(len(pairs.words), shard))
+def _count(tree: SuffixTree, block: dict) -> Rows:
+    """A block's grams, but for those of which ``_count_spread`` tells all."""
+    grams = _grams(tree, block)
+    grams = grams.compress(~tree.is_spread(grams[1]) | (grams[2] != UNSEEN), axis=1)
+    return (_packed(*part) for part in _dealt(tree, grams))
 
 
-def _summed_by_node(
-    shards: DataFrame, tree: SuffixTree, measure: Callable[[Pairs], list], measures: int
-) -> np.ndarray:
-    """The sums over all shards of some measures that have one value per node."""
-    names = [f"measure{index}" for index in range(measures)]
-    fields = pa.schema({"node": pa.int64(), **dict.fromkeys(names, pa.float64())})
+def _count_spread(tree: SuffixTree, block: dict) -> Rows:
+    """The words that follow each spread word in a block, for that word's first shard."""
+    grams = _grams(tree, block)
+    grams = grams.compress(tree.is_spread(grams[1]), axis=1)
+    grams[2:] = UNSEEN
+    return (_packed(*part) for part in _dealt(tree, grams))
 
-    def add(batches: Batches) -> Batches:
-        sums = np.zeros((measures, len(tree.codes)))
-        for batch in batches:
-            for row in range(len(batch)):
-                sums += measure(tree.unpack(batch[row : row + 1])[0])
-        nodes = np.flatnonzero(sums.any(axis=0))
-        yield pa.record_batch([nodes, *sums[:, nodes]], schema=fields)
 
-    nodes, *columns = map_batches(shards, add, fields).groupBy("node").sum(*names).toArrow()
-    totals = np.zeros((measures, len(tree.codes)))
-    totals[:, nodes.to_numpy()] = [column.to_numpy() for column in columns]
-    return totals
+def _share_spread(tree: SuffixTree, rows: Rows) -> Rows:
+    """The words that follow one spread word in the whole corpus, for each of its shards."""
+    grams, counts = _merged(tree, rows)
+    shards = tree.shards_of_word(grams[1, 0])
+    row = _packed(shards[0], grams, counts)
+    return ({**row, "shard": shard} for shard in shards)
 
 
-def _seal_blocks(batches: Batches, size: int) -> Batches:
-    """Each block as one compressed value, so that both passes see the same texts in one order."""
-    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-    for block in _blocks(batches, size):
-        sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, block.schema, options=options) as writer:
-            writer.write_batch(block)
-        yield pa.record_batch({"rows": [sink.getvalue().to_pybytes()]})
+def _learn(tree: SuffixTree, min_count: int, min_divergence: float, rows: Rows) -> Rows:
+    first = next(rows)
+    grams, counts = _merged(tree, chain([first], rows))
+    levels, any_passed = tree.learn(grams, counts, min_count, min_divergence)
+    shard, word = first["shard"], grams[1, 0]
+    home = tree.shards_of_word(word)[0] if tree.is_spread(word) else shard
+    for depth, level in enumerate(levels, 1):
+        own = len(level.contexts) if depth > 1 or shard == home else 0
+        place = {"shard": shard, "home": home, "depth": depth}
+        yield {**place, "n_contexts": own, "any_passed": any_passed, **tree.pack_level(level)}
 
 
-def _open_block(sealed: pa.Scalar) -> pa.RecordBatch:
-    return pa.ipc.open_stream(sealed.as_py()).read_next_batch()
+def _answer(tree: SuffixTree, rows: Rows) -> Rows:
+    """For each request, the log10 probability of each of its grams.
 
+    A shard's own levels, if it has any, come first as the rows without a block.
+    """
+    levels = []
+    for row in rows:
+        if row["block"] is None:
+            levels.append(tree.unpack_level(row))
+        else:
+            scores = np.log10(tree.predict(levels, tree.unpack_grams(row["grams"])))
+            yield {**row, "scores": squeeze(scores.astype(np.float32).view(np.uint32))}
 
-def _request(batches: Batches, tree: SuffixTree) -> Batches:
-    for batch in batches:
-        for block, sealed in zip(batch["block"], batch["rows"]):
-            pairs, shards, _ = tree.count_pairs(tokenize(_open_block(sealed)["text"])[0])
-            asked = tree.pack(pairs, shards)
-            yield asked.append_column("block", pa.repeat(block, len(asked))).select(REQUESTS.names)
 
+def _request(tree: SuffixTree, block: dict) -> Rows:
+    for shard, grams, _ in _dealt(tree, _grams(tree, block)):
+        yield {"shard": shard, "block": block["block"], "grams": squeeze(grams)}
 
-def _answer(tree: SuffixTree, batches: Batches) -> Batches:
-    """For each request, the count of each of its words and the log10 probability of each pair.
 
-    A shard's own counts, if it has any, come first as the row without a block.
-    """
-    for _, pieces in _by_shard(batches):
-        for number, rows in enumerate(pieces):
-            own_rows = rows["block"].null_count
-            if not number:
-                known, _ = tree.unpack(rows[:own_rows])
-            if len(rows := rows[own_rows:].select(REQUESTS.names)):
-                asked, offsets = tree.unpack(rows)
-                counts, chances, _ = tree.predict(known, asked)
-                runs = run_offsets(owners(offsets), asked.words)
-                counts = pack(counts[runs[:-1]], np.searchsorted(runs, offsets))
-                scores = pack(np.log10(chances).astype(np.float32), offsets)
-                yield pa.record_batch([*rows.columns[:2], counts, scores], schema=ANSWERS)
-
-
-def _add_up(tree: SuffixTree, block: pa.Table, answers: pa.Table) -> pa.Table:
-    rows, answers = _open_block(block["rows"][0]), answers.sort_by("shard")
-    tokens, offsets = tokenize(rows["text"])
-    pairs, shards, pair_of_token = tree.count_pairs(tokens)
-    runs = run_offsets(shards, pairs.words)
-    word_counts = np.repeat(unpack(answers["word_counts"], np.int64)[0], np.diff(runs))
-
-    def per_text(per_pair: np.ndarray, dtype: type) -> np.ndarray:
-        return np.add.reduceat(per_pair[pair_of_token], offsets[:-1], dtype=dtype)
+def _add_up(tree: SuffixTree, rows: Rows) -> Batches:
+    """The scores of a block, which is followed by its answers in the order of its requests."""
+    block = next(rows)
+    scores = np.concatenate([unsqueeze(answer["scores"]).astype(np.uint32) for answer in rows])
+    grams, sizes = _grams(tree, block), unsqueeze(block["sizes"])
+    _, gram_of_token = distinct(grams, tree.shards_of(grams))
+
+    def per_text(per_token: np.ndarray, dtype: type) -> np.ndarray:
+        return np.add.reduceat(per_token, offsets_of(sizes)[:-1], dtype=dtype)
 
     columns = [
-        np.diff(offsets),
-        per_text(word_counts > 0, np.int64),
-        per_text(np.log10((word_counts + 1) / (tree.totals[ROOT] + tree.types[ROOT] + 1)), float),
-        per_text(unpack(answers["scores"], np.float32)[0], float),
+        other_columns(block)["doc_id"],
+        sizes,
+        per_text(grams[0] != UNSEEN, np.int64),
+        per_text(np.log10(tree.root_chances(grams[0])), float),
+        per_text(scores.view(np.float32)[gram_of_token], float),
     ]
-    return pa.table([rows["doc_id"], *columns], names=["doc_id", *SCORES.names])
+    yield pa.record_batch(columns, names=["doc_id", *SCORES.names])
 
 
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:

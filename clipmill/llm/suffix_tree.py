@@ -4,237 +4,235 @@ A node is a context, and its parent is that context without its earliest word. T
 with add-one word frequencies. Every other node discounts its own counts of next words and gives
 what that frees to its parent's prediction. See Ron, Singer and Tishby, "The power of amnesia:
 learning probabilistic automata with variable memory length", 1996.
+
+A gram is a token with the words before it. In an array of grams, row 0 holds the ids of the tokens
+and row ``d`` those of the words ``d`` places earlier, or ``UNSEEN`` beyond the start of the text.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, replace
-from functools import cached_property, reduce
+from collections.abc import Iterable
+from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
-
-from clipmill.llm.arrays import (
-    GOLDEN_GAMMA,
-    bounded_slices,
-    mix,
-    offsets_of,
-    owners,
-    pack,
-    run_offsets,
-    unpack,
-)
-from clipmill.llm.corpus import SLICE_BYTES
-from clipmill.llm.words import SPLIT_AT_BLANKS, word_hashes
-
-# The token after each text. In a context it stands for the start of the text.
-END = GOLDEN_GAMMA
-ROOT = 0
+
+from clipmill.llm.arrays import offsets_of, owners, ranges, run_offsets
+from clipmill.llm.token_blocks import UNSEEN, WordCounts, squeeze, unsqueeze
+
 DISCOUNT = 0.75
+PACKED_LEVEL = ["contexts", "types", "words", "counts"]
+
+
+class Level(NamedTuple):
+    """A shard's contexts of one depth, and how often words follow them.
+
+    A context's key joins its parent's place in the level above to its earliest word. A pair's key
+    joins its context's place to the next word. Both are sorted. ``totals`` counts the tokens that
+    follow each context, and ``types`` the distinct ones.
+    """
 
-# The pairs of one shard: distinct words, the number of pairs of each, their nodes, their counts.
-PACKED_PAIRS = pa.schema(
-    {"shard": pa.int64(), **dict.fromkeys(["words", "sizes", "nodes", "counts"], pa.binary())}
-)
-
-
-def tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashed words of at least one text, each text closed by ``END``, and the offsets."""
-    tokens, sizes = [], []
-    for part in bounded_slices(pc.binary_length(texts).to_numpy(), SLICE_BYTES):
-        words, offsets = word_hashes(texts[part], SPLIT_AT_BLANKS)
-        tokens.append(np.insert(words, offsets[1:], END))
-        sizes.append(np.diff(offsets) + 1)
-    return np.concatenate(tokens), offsets_of(np.concatenate(sizes))
-
-
-def extend(contexts: np.ndarray, earlier: np.ndarray) -> np.ndarray:
-    """The codes of contexts with one more word in front. The empty context has the code 0."""
-    return mix(contexts * GOLDEN_GAMMA + earlier)
-
-
-def frequent_contexts(
-    tokens: np.ndarray, min_count: float, max_depth: int
-) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """For each depth, the contexts that occur often enough: code, parent's code and count."""
-    places, parents = np.arange(len(tokens)), np.zeros(len(tokens), np.uint64)
-    yield 0, parents[:1], parents[:1], np.array([len(tokens)])
-    for depth in range(1, max_depth + 1):
-        earlier = tokens[places - depth]
-        found, codes = pd.factorize(extend(parents, earlier))
-        counts, parent_of = np.bincount(found), np.empty_like(codes)
-        parent_of[found] = parents
-        frequent = counts >= min_count
-        yield depth, codes[frequent], parent_of[frequent], counts[frequent]
-        going = np.flatnonzero(frequent[found] & (earlier != END))
-        places, parents = places[going], codes[found[going]]
-
-
-class Pairs(NamedTuple):
-    """How often words follow contexts. The pairs of a word are adjacent, by rising node."""
-
-    words: np.ndarray
-    nodes: np.ndarray
+    contexts: np.ndarray
+    totals: np.ndarray
+    types: np.ndarray
+    pairs: np.ndarray
     counts: np.ndarray
 
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """The candidate contexts by rising depth, and what is known about each as a whole.
+    """The root of a tree, and the rules by which all other nodes are dealt, learned and read.
 
-    ``totals`` counts the tokens that follow a context and ``types`` the distinct ones. ``states``
-    names the longest suffix of each context that was retained. The counts of single next words are
-    not here but in a table of ``shards`` rows, since they grow with the corpus. A word that is
-    itself a context has its pairs in as many shards as that node's ``spread`` says.
+    A context lies in the shard of its last word, and so with all its suffixes. A word with more
+    than ``tokens_per_shard`` tokens is spread: it has several shards to itself, among which the
+    word before it decides, and each of them holds the whole context of just that word.
     """
 
-    codes: np.ndarray
-    parents: np.ndarray
-    depths: np.ndarray
-    spread: np.ndarray
-    shards: int
-    totals: np.ndarray | None = None
-    types: np.ndarray | None = None
-    states: np.ndarray | None = None
-
-    def pruned(self, passed: np.ndarray) -> SuffixTree:
-        """The tree whose states are the contexts that passed, and their suffixes."""
-        kept, states = passed | (self.depths == 0), np.arange(len(self.codes))
-        for _ in range(self.depths[-1]):
-            kept[self.parents[kept]] = True
-        for _ in range(self.depths[-1]):
-            states = np.where(kept[states], states, self.parents[states])
-        return replace(self, states=states)
-
-    def longest_suffixes(self, tokens: np.ndarray) -> np.ndarray:
-        """For each token, the deepest state that the words before it end with."""
-        nodes, places = np.full(len(tokens), ROOT), np.arange(len(tokens))
-        for depth in range(1, self.depths[-1] + 1):
-            earlier = tokens[places - depth]
-            children = self._index.get_indexer(extend(self.codes[nodes[places]], earlier))
-            found = np.flatnonzero(children >= 0)
-            nodes[places[found]] = children[found]
-            places = places[found[earlier[found] != END]]
-        return nodes if self.states is None else self.states[nodes]
-
-    def count_pairs(self, tokens: np.ndarray) -> tuple[Pairs, np.ndarray, np.ndarray]:
-        """The distinct pairs of state and token by shard, their shards, and each token's pair."""
-        pairs, pair_of_token = _summed(tokens, self.longest_suffixes(tokens), None)
-        shards = self._shards_of(pairs)
-        order = np.argsort(shards.astype(np.min_scalar_type(self.shards)), kind="stable")
-        places = np.empty_like(order)
-        places[order] = np.arange(len(order))
-        return Pairs(*(column[order] for column in pairs)), shards[order], places[pair_of_token]
-
-    def with_suffixes(self, parts: Iterable[Pairs]) -> Pairs:
-        """Add up counts taken at the longest suffix alone, for it and all shorter ones."""
-        levels = [reduce(_merged, map(_merged, parts))]
-        for _ in range(self.depths[-1]):
-            words, nodes, counts = levels[-1]
-            inner = np.flatnonzero(nodes != ROOT)
-            levels.append(_summed(words[inner], self.parents[nodes[inner]], counts[inner])[0])
-        return _merged(*levels)
-
-    def tallies(self, shard: Pairs) -> list[np.ndarray]:
-        """A shard's part of ``totals`` and ``types``. The root's types lack the frequent words."""
-        counted = (shard.nodes != ROOT) | (self._own_nodes(shard.words) < 0)
-        return [np.bincount(shard.nodes, part, len(self.codes)) for part in (shard.counts, counted)]
-
-    def gains(self, shard: Pairs) -> list[np.ndarray]:
-        """A shard's part of the bits that each context saves over its parent, on unseen tokens."""
-        _, chances, parent_chances = self.predict(shard, shard, left_out=1)
-        bits = shard.counts * np.log2(chances / parent_chances)
-        return [np.bincount(shard.nodes, bits, len(self.codes))]
-
-    def predict(self, shard: Pairs, asked: Pairs, left_out: int = 0) -> tuple[np.ndarray, ...]:
-        """For each asked pair, the word's count and its probability at the node and its parent.
-
-        With ``left_out=1``, they are what they would be had the pair occurred once less.
+    words: WordCounts
+    depth: int
+    tokens_per_shard: int
+
+    def grams(self, ids: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The gram of each token of texts with these sizes. Dealing needs three rows at least."""
+        grams = np.full((max(self.depth, 2) + 1, len(ids)), UNSEEN, self._id_type)
+        grams[0], places = ids, ranges(1, sizes)
+        for depth in range(1, self.depth + 1):
+            grams[depth] = np.where(places >= depth, np.roll(ids, depth), UNSEEN)
+        return grams
+
+    def unpack_grams(self, data: bytes) -> np.ndarray:
+        return unsqueeze(data).astype(self._id_type).reshape(max(self.depth, 2) + 1, -1)
+
+    def is_spread(self, words: np.ndarray) -> np.ndarray:
+        return (words != UNSEEN) & (words < len(self._own_shards))
+
+    def shards_of_word(self, word: int) -> range:
+        """The shards of a word that is spread."""
+        return range(*self._own_shards[word - 1 : word + 1])
+
+    def shards_of(self, grams: np.ndarray) -> np.ndarray:
+        own, rest = self._own_shards, self.words.counts <= self.tokens_per_shard
+        shared = self.words.counts[rest] @ self.words.sizes[rest] // self.tokens_per_shard + 1
+        shards = own[-1] + grams[1] % shared
+        spread = np.flatnonzero(self.is_spread(grams[1]))
+        words = grams[1, spread] - 1
+        shards[spread] = own[words] + grams[2, spread] % np.diff(own)[words]
+        return shards
+
+    def root_chances(self, ids: np.ndarray, left_out: int = 0) -> np.ndarray:
+        words = self.words
+        return (words.of(ids) - left_out + 1) / (words.tokens - left_out + words.types + 1)
+
+    def learn(
+        self, grams: np.ndarray, counts: np.ndarray, min_count: int, min_divergence: float
+    ) -> tuple[list[Level], bool]:
+        """The retained contexts of a shard's counted grams, and whether any passed the test.
+
+        Grams that hold nothing before a spread word are its next words in the whole corpus. Its
+        context is returned in any case, as another shard may retain a longer one.
         """
-        runs = run_offsets(shard.words)
-        keys = np.append(owners(runs) << 32 | shard.nodes, np.iinfo(np.int64).max)
-        counts = np.append(shard.counts, 0)
-        words = pd.Index(shard.words[runs[:-1]]).get_indexer(asked.words) << 32
-
-        def count(wanted: np.ndarray) -> np.ndarray:
-            places = np.searchsorted(keys, wanted)
-            return counts[places] * (keys[places] == wanted)
-
-        own = self._own_nodes(asked.words)
-        word_counts = np.where(own < 0, count(words | ROOT), self.totals[own]) - left_out
-        chances = (word_counts + 1) / (self.totals[ROOT] - left_out + self.types[ROOT] + 1)
-        parent_chances = chances.copy()
-        for depth in range(1, self.depths[-1] + 1):
-            deep = np.flatnonzero(self.depths[asked.nodes] >= depth)
-            nodes = self._suffixes(depth)[asked.nodes[deep]]
-            seen, total = count(words[deep] | nodes) - left_out, self.totals[nodes] - left_out
-            types = self.types[nodes] - left_out * (seen == 0)
-            parent_chances[deep] = shorter = chances[deep]
-            mass = np.maximum(seen - DISCOUNT, 0) + DISCOUNT * types * shorter
-            chances[deep] = np.where(total > 0, mass / np.maximum(total, 1), shorter)
-        return word_counts, chances, parent_chances
-
-    def pack(self, pairs: Pairs, shards: np.ndarray) -> pa.RecordBatch:
-        """One row of ``PACKED_PAIRS`` for each shard."""
-        rows, runs = run_offsets(shards), run_offsets(shards, pairs.words)
-        runs_before = np.searchsorted(runs, rows)
-        columns = [
-            shards[rows[:-1]],
-            pack(pairs.words[runs[:-1]], runs_before),
-            pack(np.diff(runs).astype(self._node_type), runs_before),
-            pack(pairs.nodes.astype(self._node_type), rows),
-            pack(pairs.counts, rows),
-        ]
-        return pa.record_batch(columns, schema=PACKED_PAIRS)
-
-    def unpack(self, rows: pa.Table | pa.RecordBatch) -> tuple[Pairs, np.ndarray]:
-        """The pairs of packed rows, which may lack their counts, and the offsets of the rows."""
-        nodes, offsets = unpack(rows["nodes"], self._node_type)
-        sizes = unpack(rows["sizes"], self._node_type)[0]
-        words = np.repeat(unpack(rows["words"], np.uint64)[0], sizes)
-        counts = unpack(rows["counts"], np.int64)[0] if "counts" in rows.schema.names else None
-        return Pairs(words, nodes.astype(np.int64), counts), offsets
-
-    def _shards_of(self, pairs: Pairs) -> np.ndarray:
-        """The word before decides among a word's shards, so a pair lies with its suffixes."""
-        own = self._own_nodes(pairs.words)
-        salt = self.codes[self._suffixes(1)][pairs.nodes] % np.where(own < 0, 1, self.spread[own])
-        return ((pairs.words + salt) % np.uint64(self.shards)).view(np.int64)
-
-    def _own_nodes(self, words: np.ndarray) -> np.ndarray:
-        """The context that is just this word, whose total is the word's count; -1 if it is rare."""
-        runs = run_offsets(words)
-        return np.repeat(self._index.get_indexer(mix(words[runs[:-1]])), np.diff(runs))
-
-    def _suffixes(self, depth: int) -> np.ndarray:
-        """For each node, its suffix of at most this many words."""
-        nodes = np.arange(len(self.codes))
-        for _ in range(self.depths[-1] - depth):
-            nodes = np.where(self.depths[nodes] > depth, self.parents[nodes], nodes)
-        return nodes
-
-    @property
-    def _node_type(self) -> np.dtype:
-        return np.min_scalar_type(len(self.codes))
+        levels, passed = [], []
+        nodes, chances = np.zeros(len(counts), np.int64), self.root_chances(grams[0], left_out=1)
+        going = np.arange(len(counts))
+        for depth in range(1, self.depth + 1):
+            going = going[grams[depth, going] != UNSEEN]
+            weights = counts[going]
+            if depth == 1:
+                weights[self.is_spread(grams[1, going]) & (grams[2, going] != UNSEEN)] = 0
+            contexts, found = _ranked(self._keys(nodes[going], grams[depth, going]))
+            totals = np.bincount(found, weights)
+            frequent = totals >= min_count
+            contexts, totals, stay = contexts[frequent], totals[frequent], frequent[found]
+            going, weights = going[stay], weights[stay]
+            nodes[going] = (np.cumsum(frequent) - 1)[found[stay]]
+
+            pairs, found = _ranked(self._keys(nodes[going], grams[0, going]))
+            seen, owner = np.bincount(found, weights).astype(np.int64), pairs // self._base
+            types, shorter = np.bincount(owner), np.empty(len(pairs))
+            shorter[found] = chances[going]
+            left_out = _smoothed(seen - 1, totals[owner] - 1, types[owner] - (seen == 1), shorter)
+            chances[going] = left_out[found]
+            gains = np.bincount(owner, seen * np.log2(left_out / shorter))
+            levels.append(Level(contexts, totals, types, pairs, seen))
+            passed.append(gains >= min_divergence * totals)
+        any_passed = any(map(np.any, passed))
+        return self._pruned(levels, passed), any_passed
+
+    def predict(self, levels: list[Level], grams: np.ndarray) -> np.ndarray:
+        """The probability of each gram's token, after the longest context that the levels hold."""
+        chances = self.root_chances(grams[0])
+        going, nodes = np.arange(len(chances)), np.zeros(len(chances), np.int64)
+        for depth, level in enumerate(levels, 1):
+            nodes, found = _find(level.contexts, self._keys(nodes, grams[depth, going]))
+            going, nodes = going[found], nodes[found]
+            pairs, found = _find(level.pairs, self._keys(nodes, grams[0, going]))
+            seen, shorter = level.counts[pairs] * found, chances[going]
+            chances[going] = _smoothed(seen, level.totals[nodes], level.types[nodes], shorter)
+        return chances
+
+    def pack_level(self, level: Level) -> dict[str, bytes]:
+        steps, words = np.diff(level.contexts, prepend=0), level.pairs % self._base
+        return dict(zip(PACKED_LEVEL, map(squeeze, [steps, level.types, words, level.counts])))
+
+    def unpack_level(self, row: dict) -> Level:
+        steps, types, words, counts = (unsqueeze(row[name]) for name in PACKED_LEVEL)
+        nodes = owners(offsets_of(types))
+        totals = np.bincount(nodes, counts)
+        return Level(np.cumsum(steps), totals, types, self._keys(nodes, words), counts)
+
+    def _pruned(self, levels: list[Level], kept: list[np.ndarray]) -> list[Level]:
+        """The marked contexts, their suffixes and the spread words, without the empty levels."""
+        for depth in reversed(range(len(levels))):
+            if depth:
+                kept[depth - 1][levels[depth].contexts[kept[depth]] // self._base] = True
+            else:
+                kept[depth] |= self.is_spread(levels[depth].contexts)
+        pruned, places = [], np.zeros(1, np.int64)
+        for level, keep in zip(levels, kept):
+            if not keep.any():
+                break
+            parents, earliest = divmod(level.contexts[keep], self._base)
+            contexts, places = self._keys(places[parents], earliest), np.cumsum(keep) - 1
+            stay = np.repeat(keep, level.types)
+            nodes, words = divmod(level.pairs[stay], self._base)
+            pairs, counts = self._keys(places[nodes], words), level.counts[stay]
+            pruned.append(Level(contexts, level.totals[keep], level.types[keep], pairs, counts))
+        return pruned
+
+    def _keys(self, nodes: np.ndarray, words: np.ndarray) -> np.ndarray:
+        return nodes * self._base + words
 
     @cached_property
-    def _index(self) -> pd.Index:
-        return pd.Index(self.codes)
-
-
-def _merged(*parts: Pairs) -> Pairs:
-    return _summed(*map(np.concatenate, zip(*parts)))[0]
+    def _base(self) -> int:
+        return self.words.types + 1
 
+    @property
+    def _id_type(self) -> type:
+        return np.int32 if self._base <= np.iinfo(np.int32).max else np.int64
 
-def _summed(
-    words: np.ndarray, nodes: np.ndarray, counts: np.ndarray | None
-) -> tuple[Pairs, np.ndarray]:
-    """The distinct pairs with their summed counts, 1 by default, and which of them each one is."""
-    numbers, vocabulary = pd.factorize(words)
-    keys, places = np.unique(numbers << 32 | nodes, return_inverse=True)
-    sums = np.bincount(places, counts).astype(np.int64)
-    return Pairs(vocabulary[keys >> 32], keys & 0xFFFFFFFF, sums), places
+    @cached_property
+    def _own_shards(self) -> np.ndarray:
+        """The offsets of the shards of the spread words, which are those of the lowest ids."""
+        counts, sizes = self.words
+        spread = counts > self.tokens_per_shard
+        return offsets_of(np.repeat(-(-counts[spread] // self.tokens_per_shard), sizes[spread]))
+
+
+def distinct(grams: np.ndarray, shards: np.ndarray | int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """One place of each distinct gram, by shard and context, and which of them each gram is."""
+    keys = np.zeros(grams.shape[1], np.int64) + shards
+    for words in *grams[1:], grams[0]:
+        base = int(words.max(initial=0)) + 1
+        if (int(keys.max(initial=0)) + 1) * base > np.iinfo(np.int64).max:
+            _, keys = _ranked(keys)
+        keys *= base
+        keys += words
+    keys, found = _ranked(keys)
+    places = np.empty_like(keys)
+    places[found] = np.arange(len(found))
+    return places, found
+
+
+def summed(parts: Iterable[tuple[np.ndarray, np.ndarray]], room: int) -> tuple[np.ndarray, ...]:
+    """The distinct grams of counted parts, and their counts. Merges once ``room`` grams wait."""
+
+    def merged(held: list) -> tuple[np.ndarray, np.ndarray]:
+        grams, counts = (np.concatenate(column, axis=-1) for column in zip(*held))
+        held.clear()
+        places, found = distinct(grams)
+        return grams.take(places, axis=1), np.bincount(found, counts).astype(np.int64)
+
+    held, waiting = [], 0
+    for grams, counts in parts:
+        if held and waiting > max(room, len(held[0][1])):
+            held, waiting = [merged(held)], 0
+        held.append((grams, counts))
+        waiting += len(counts)
+    return merged(held)
+
+
+def _smoothed(
+    seen: np.ndarray, totals: np.ndarray, types: np.ndarray, shorter: np.ndarray
+) -> np.ndarray:
+    return (np.maximum(seen - DISCOUNT, 0) + DISCOUNT * types * shorter) / totals
+
+
+def _ranked(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys, sorted, and which of them each key is.
+
+    Where a key has room for its place in its low bits, a plain sort does, which is much faster.
+    """
+    bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + bits > 63:
+        return np.unique(keys, return_inverse=True)
+    ordered = np.sort(keys << bits | np.arange(len(keys)))
+    runs, found = run_offsets(ordered >> bits), np.empty_like(ordered)
+    found[ordered & (1 << bits) - 1] = owners(runs)
+    return ordered[runs[:-1]] >> bits, found
+
+
+def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The place of each wanted key among sorted ones, and whether it is really there."""
+    places = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return places, keys[places] == wanted

@@ -82,12 +82,35 @@ def test_scores_equal_the_plain_model_however_the_work_is_divided(sizes):
     assert {len(state) for state in plain.states} == {0, 1, 2, 3}
     assert (b"to", b"the") in plain.states and (b"a", b"of", b"the") not in plain.states
 
-    model = train_suffix_tree(with_clashes(numbered(*training)), min_share=0.004, **sizes)
+    min_count = math.ceil(0.004 * plain.totals[()])
+    model = train_suffix_tree(with_clashes(numbered(*training)), min_count=min_count, **sizes)
     scored = score_texts(with_clashes(documents(rows)), model, sizes.get("block_bytes", 1 << 20))
-    assert len(set(model.tree.states)) == len(plain.states)
+    assert model.count_contexts() == len(plain.states)
     assert_close(scored.collect(), [(doc_id, *plain.scores(text)) for doc_id, text in rows])
 
 
+def test_a_rare_context_is_retained_however_large_the_rest_of_the_corpus():
+    rare = ["red fox den north", "old fox den south"]
+    training = [*rare * 2, *["a b c " * 1000] * 100]
+    plain = PlainTree(training, depth=3, min_share=0, min_divergence=0.01)
+    assert (b"red", b"fox", b"den") in plain.states
+
+    scored = score_texts(numbered(*rare), train_suffix_tree(numbered(*training)))
+    assert_close(scored.collect(), [(n, *plain.scores(text)) for n, text in enumerate(rare)])
+
+
+@pytest.mark.parametrize("depth, min_divergence", [(0, 0.01), (1, 0.01), (3, 0.01), (4, 2.0)])
+def test_words_with_several_shards_are_tested_as_a_whole(depth, min_divergence):
+    training, texts = [*map(phrases, range(150))], [*map(phrases, range(130, 170)), "never seen"]
+    plain = PlainTree(training, depth, min_share=0, min_divergence=min_divergence)
+    model = train_suffix_tree(
+        numbered(*training), depth, min_divergence=min_divergence, tokens_per_shard=60
+    )
+    assert model.count_contexts() == len(plain.states)
+    scored = score_texts(numbered(*texts), model)
+    assert_close(scored.collect(), [(n, *plain.scores(text)) for n, text in enumerate(texts)])
+
+
 def test_the_report_learns_from_its_fold_and_beats_word_frequencies(spark, corpus_dir, sample_rows):
     def is_held_out(doc_id):
         return doc_id is not None and zlib.crc32(str(doc_id).encode()) % 7 == 2
