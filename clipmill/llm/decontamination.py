@@ -5,6 +5,7 @@ So the items are partitioned by size, and for each partition the document is cut
 longer than those items. If a share ``t`` of an item's shingles is in the document, in one piece or
 not, each hash function gives the item and some window the same minimum with a probability of at
 least ``t / 2``. Every such candidate is verified by its exact containment in the whole document.
+Items shorter than a shingle are held against the document's shingles of their own width.
 
 The benchmark is indexed in blocks of bounded size, and the corpus is scanned once for each block.
 The search never shuffles or rewrites the corpus.
@@ -33,7 +34,7 @@ from clipmill.llm.corpus import (
     read_documents,
     unused_name,
 )
-from clipmill.llm.words import SHINGLE_WORDS, shingle_hashes
+from clipmill.llm.words import SHINGLE_WORDS, plain_words, roll_shingles, shingle_hashes
 from clipmill.operators.lineage import materialize
 from clipmill.operators.lookup import lookup
 
@@ -56,7 +57,7 @@ def find_contamination(
 
     Containment is the share of the item's distinct shingles that occur anywhere in the document,
     however long, whatever the case and punctuation. A share equal to the threshold counts. An item
-    shorter than a shingle is only contained in documents of just its words. Null, empty and
+    shorter than a shingle is contained wherever all its words stand in a row. Null, empty and
     wordless texts match nothing, and an empty table gives no rows.
 
     Repeated items count once. Repeated documents each have their rows, null ids are reported as
@@ -118,19 +119,47 @@ class _BenchmarkBlocks:
 
 
 class ContainmentIndex:
-    """The MinHash signatures of some items, by size partition, and their exact shingle sets."""
+    """Some items, indexed apart for each width of shingle that they need."""
 
     def __init__(self, ids: pa.Array, texts: pa.Array, threshold: float, width: int) -> None:
-        self._threshold, self._width = threshold, width
-        functions = math.ceil(math.log(MISS_RATE) / math.log(1 - threshold / 2))
-        self._multipliers = mix(np.arange(1, functions + 1, dtype=np.uint64)) | 1
+        self._id_type = ids.type
+        widths = np.minimum(np.diff(plain_words(texts)[1]), width)
+        self._parts = [
+            _SameWidthIndex(ids.filter(widths == own), texts.filter(widths == own), threshold, own)
+            for own in np.unique(widths[widths > 0]).tolist()
+        ]
+
+    def with_matches(self, docs: DataFrame, name: str) -> DataFrame:
+        match = pa.struct({"item_id": self._id_type, "containment": pa.float64()})
+        fields = pa.schema({name: pa.list_(match)})
+        return annotate(docs, or_empty("text"), fields, lambda texts: [self.search(texts)])
 
+    def search(self, texts: pa.Array) -> list[list[tuple]]:
+        """For each text, the id and the containment of the items that it contains."""
+        words, offsets = plain_words(texts)
+        matches = [[] for _ in range(len(texts))]
+        for part in self._parts:
+            for row, found in part.search(words, offsets):
+                matches[row] += found
+        return matches
+
+
+class _SameWidthIndex:
+    """The MinHash signatures of some items, by size partition, and their exact shingle sets."""
+
+    def __init__(self, ids: pa.Array, texts: pa.Array, threshold: float, width: int) -> None:
+        self._ids, self._threshold, self._width = ids, threshold, width
         shingles, offsets = shingle_hashes(texts, width)
-        sets = [np.unique(shingles[start:end]) for start, end in pairwise(offsets) if end > start]
-        self._ids = ids.filter(np.diff(offsets) > 0)
+        sets = [np.unique(shingles[start:end]) for start, end in pairwise(offsets)]
         self._shingles = np.concatenate([shingles[:0], *sets])
         self._offsets = offsets_of([len(members) for members in sets])
 
+        functions = math.ceil(math.log(MISS_RATE) / math.log(1 - threshold / 2))
+        if len(self._shingles) == len(sets):
+            # A single shingle is its own minimum, so one function misses nothing.
+            functions = 1
+        self._multipliers = mix(np.arange(1, functions + 1, dtype=np.uint64)) | 1
+
         # A partition is named by its window: the greatest power of two within its items' sizes.
         partitions = 2 ** (np.frexp(np.diff(self._offsets))[1] - 1)
         self._windows = np.unique(partitions).tolist()
@@ -140,23 +169,16 @@ class ContainmentIndex:
         self._keys = keys[order][self._key_offsets[:-1]]
         self._items_by_key = order % max(len(sets), 1)
 
-    def with_matches(self, docs: DataFrame, name: str) -> DataFrame:
-        match = pa.struct({"item_id": self._ids.type, "containment": pa.float64()})
-        fields = pa.schema({name: pa.list_(match)})
-        return annotate(docs, or_empty("text"), fields, lambda texts: [self.search(texts)])
-
-    def search(self, texts: pa.Array) -> list[list[tuple]]:
-        """For each text, the id and the containment of the items that it contains."""
-        shingles, offsets = shingle_hashes(texts, self._width)
+    def search(self, words: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, list[tuple]]]:
+        """The number of each text that has candidates, with its matches."""
+        shingles, offsets = roll_shingles(words, offsets, self._width)
         rows, items = self._candidates(shingles, offsets)
-        matches = [[] for _ in range(len(texts))]
         for start, end in pairwise(run_offsets(rows)):
             row, candidates = rows[start], items[start:end]
             shares = self._containment(candidates, shingles[offsets[row] : offsets[row + 1]])
             enough = shares >= self._threshold
             ids = self._ids.take(candidates[enough]).to_pylist()
-            matches[row] = list(zip(ids, shares[enough].tolist()))
-        return matches
+            yield row, list(zip(ids, shares[enough].tolist()))
 
     def _signatures(
         self, shingles: np.ndarray, starts: np.ndarray, partition: np.ndarray | int

@@ -47,8 +47,19 @@ def shingle_hashes(texts: pa.Array, width: int = SHINGLE_WORDS) -> tuple[np.ndar
     Words are runs of letters, marks and digits of any script, in lower case. A text of fewer words
     is a single shingle, and one without words has none.
     """
+    return roll_shingles(*plain_words(texts), width)
+
+
+def plain_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """``word_hashes`` of the words that shingles are made of."""
     plain = pc.utf8_lower(pc.replace_substring_regex(texts, _NON_ASCII_SIGN, " "))
-    words, offsets = word_hashes(plain, SPLIT_AT_SIGNS)
+    return word_hashes(plain, SPLIT_AT_SIGNS)
+
+
+def roll_shingles(
+    words: np.ndarray, offsets: np.ndarray, width: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """``shingle_hashes`` of texts that are already split into ``plain_words``."""
     sizes = np.diff(offsets)
     starts = offsets_of(np.maximum(sizes, width))
     padded = np.zeros(starts[-1] + width, np.uint64)

@@ -37,8 +37,10 @@ def benchmark(rows):
 
 def all_pairs(rows, items, threshold=0.8):
     wanted = [(item_id, set(shingles_of(text))) for item_id, text in set(items)]
-    held = [(doc_id, set(shingles_of(text))) for doc_id, text in rows]
-    shares = ((d, i, len(item & doc) / len(item)) for d, doc in held for i, item in wanted if item)
+    wanted = [(item_id, item, len(min(item))) for item_id, item in wanted if item]
+    widths = {width for *_, width in wanted}
+    held = [(doc_id, {w: set(shingles_of(text, w)) for w in widths}) for doc_id, text in rows]
+    shares = ((d, i, len(item & doc[w]) / len(item)) for d, doc in held for i, item, w in wanted)
     return in_order(pair for pair in shares if pair[2] >= threshold)
 
 
@@ -66,8 +68,9 @@ def test_odd_rows_match_as_by_brute_force_in_any_number_of_blocks(block_bytes):
         (None, f"{ITEMS[4][1]}\n{ITEMS[5][1]}"),
         (3, " ".join(ITEMS[2][1].split()[:12])),
         (4, "yes, indeed"),
+        (6, "yes indeed it is so"),
     ]
-    clean = [*ODD_ROWS, (5, " ".join(ITEMS[2][1].split()[:11])), (6, "yes indeed it is so")]
+    clean = [*ODD_ROWS, (5, " ".join(ITEMS[2][1].split()[:11])), (7, "yes it is so indeed")]
     docs = with_clashes(documents(leaks + clean))
     found = find_contamination(docs, benchmark(items), block_bytes=block_bytes).collect()
     assert in_order(found) == all_pairs(leaks + clean, items) and (3, 14, 0.8) in found
@@ -75,6 +78,14 @@ def test_odd_rows_match_as_by_brute_force_in_any_number_of_blocks(block_bytes):
     assert_only_adds(kept, with_clashes(documents(clean)))
 
 
+def test_items_shorter_than_a_shingle_are_found_inside_longer_documents():
+    items = benchmark([(1, "Owl"), (2, "red fox"), (3, "one two three"), (4, "a b c d")])
+    texts = ["x y z a b c d owl, OWL", "the red-fox: one two three!", "red fox"]
+    near_misses = ["x y a b c", "d fox red", "fox owls one two and three"]
+    found = find_contamination(numbered(*texts, *near_misses), items).collect()
+    assert in_order(found) == [(0, 1, 1.0), (0, 4, 1.0), (1, 2, 1.0), (1, 3, 1.0), (2, 2, 1.0)]
+
+
 def test_many_blocks_store_no_text_and_leave_one_table(as_if_huge, new_tables, monkeypatch):
     stored, write = set(), DataFrameWriter.parquet
 

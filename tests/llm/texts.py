@@ -86,6 +86,7 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(map(tuple, rows), key=repr)
 
 
-def shingles_of(text: str | None) -> list[tuple[str, ...]]:
+def shingles_of(text: str | None, width: int = 5) -> list[tuple[str, ...]]:
     words = regex.findall(r"[\p{L}\p{N}\p{M}]+", (text or "").lower())
-    return [tuple(words[at : at + 5]) for at in range(max(len(words) - 4, bool(words)))]
+    starts = range(max(len(words) - width + 1, bool(words)))
+    return [tuple(words[at : at + width]) for at in starts]
