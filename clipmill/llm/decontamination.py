@@ -7,28 +7,34 @@ not, each hash function gives the item and some window the same minimum with a p
 least ``t / 2``. Every such candidate is verified by its exact containment in the whole document.
 Items shorter than a shingle are held against the document's shingles of their own width.
 
-The benchmark is indexed in blocks of bounded size, and the corpus is scanned once for each block.
-The search never shuffles or rewrites the corpus.
+Tasks index the benchmark in blocks of bounded size and store the indexes in the shared folder. The
+corpus is scanned once for each block, and is never shuffled or rewritten by the search.
 """
 
 from __future__ import annotations
 
 import math
+import pickle
 from collections.abc import Iterator
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
 from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.parquet as pq
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from clipmill.llm.arrays import mix, offsets_of, ranges, run_offsets, windows
 from clipmill.llm.corpus import (
+    Batches,
     annotate,
     digest,
     finish_job,
+    map_batches,
     or_empty,
     read_benchmark,
     read_documents,
@@ -37,6 +43,7 @@ from clipmill.llm.corpus import (
 from clipmill.llm.words import SHINGLE_WORDS, plain_words, roll_shingles, shingle_hashes
 from clipmill.operators.lineage import materialize
 from clipmill.operators.lookup import lookup
+from clipmill.sources.file_tasks import Folder
 
 MIN_CONTAINMENT = 0.8
 # The chance, at most, that an item which just reaches the threshold is no candidate.
@@ -45,6 +52,8 @@ BLOCK_BYTES = 8 << 20
 # What an item takes up in a block besides its text.
 ITEM_BYTES = 200
 
+INDEXES = pa.schema({"index": pa.binary()})
+
 
 def find_contamination(
     docs: DataFrame,
@@ -93,7 +102,7 @@ def drop_contaminated(
 
 
 class _BenchmarkBlocks:
-    """The indexes of a benchmark's blocks, built one at a time."""
+    """The indexes of a benchmark's blocks, which tasks build and store when they are asked for."""
 
     def __init__(self, items: DataFrame, threshold: float, width: int, block_bytes: int) -> None:
         if not 0 < threshold <= 1:
@@ -103,11 +112,14 @@ class _BenchmarkBlocks:
         size = self._items.agg(F.sum(F.octet_length("text") + ITEM_BYTES)).first()[0]
         self.count = math.ceil((size or 1) / block_bytes)
 
-    def __iter__(self) -> Iterator[ContainmentIndex]:
-        block = F.pmod(F.xxhash64("item_id", "text"), F.lit(self.count))
-        for number in range(self.count):
-            items = self._items.where(block == number).distinct().toArrow()
-            yield ContainmentIndex(*(c.combine_chunks() for c in items.columns), *self._settings)
+    def __iter__(self) -> Iterator[_StoredIndex]:
+        block = F.pmod(F.xxhash64("item_id", "text"), F.lit(self.count)).cast("int")
+        # Each block is a partition, so its index is the only row of a file.
+        blocks = self._items.distinct().repartitionById(self.count, block)
+        indexes = materialize(map_batches(blocks, partial(_index_block, *self._settings), INDEXES))
+        files = [file for (file,) in indexes.select(F.input_file_name()).collect()]
+        id_type = to_arrow_type(self._items.schema["item_id"].dataType)
+        return (_StoredIndex(file, id_type) for file in files or [None])
 
     def matches(self, docs: DataFrame, key: Column) -> DataFrame:
         """The ``key`` of a document, with ``item_id`` and ``containment`` of each item in it."""
@@ -118,22 +130,44 @@ class _BenchmarkBlocks:
         return reduce(DataFrame.union, found)
 
 
+def _index_block(threshold: float, width: int, batches: Batches) -> Batches:
+    if items := list(batches):
+        index = ContainmentIndex(*pa.concat_batches(items).columns, threshold, width)
+        yield pa.record_batch([[cloudpickle.dumps(index)]], schema=INDEXES)
+
+
+class _StoredIndex:
+    """The file of a block's index, which each scanning task reads. An empty benchmark has none."""
+
+    def __init__(self, file: str | None, id_type: pa.DataType) -> None:
+        self._file, self._id_type = file, id_type
+
+    def with_matches(self, docs: DataFrame, name: str) -> DataFrame:
+        match = pa.struct({"item_id": self._id_type, "containment": pa.float64()})
+        fields = pa.schema({name: pa.list_(match)})
+        return annotate(docs, or_empty("text"), fields, lambda texts: [self._search(texts)])
+
+    def _search(self, texts: pa.Array) -> list[list[tuple]]:
+        return self._index.search(texts) if self._file else [[]] * len(texts)
+
+    @cached_property
+    def _index(self) -> ContainmentIndex:
+        parent, _, name = self._file.rpartition("/")
+        content = pa.BufferReader(b"".join(Folder(parent).read(f"/{name}")))
+        (stored,) = pq.ParquetFile(content).read(use_threads=False)["index"]
+        return pickle.loads(stored.as_py())
+
+
 class ContainmentIndex:
     """Some items, indexed apart for each width of shingle that they need."""
 
     def __init__(self, ids: pa.Array, texts: pa.Array, threshold: float, width: int) -> None:
-        self._id_type = ids.type
         widths = np.minimum(np.diff(plain_words(texts)[1]), width)
         self._parts = [
             _SameWidthIndex(ids.filter(widths == own), texts.filter(widths == own), threshold, own)
             for own in np.unique(widths[widths > 0]).tolist()
         ]
 
-    def with_matches(self, docs: DataFrame, name: str) -> DataFrame:
-        match = pa.struct({"item_id": self._id_type, "containment": pa.float64()})
-        fields = pa.schema({name: pa.list_(match)})
-        return annotate(docs, or_empty("text"), fields, lambda texts: [self.search(texts)])
-
     def search(self, texts: pa.Array) -> list[list[tuple]]:
         """For each text, the id and the containment of the items that it contains."""
         words, offsets = plain_words(texts)

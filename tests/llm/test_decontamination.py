@@ -1,5 +1,6 @@
 """Benchmark items in documents, held to exact containment over all pairs."""
 
+import os
 import random
 
 import pyarrow as pa
@@ -86,6 +87,20 @@ def test_items_shorter_than_a_shingle_are_found_inside_longer_documents():
     assert in_order(found) == [(0, 1, 1.0), (0, 4, 1.0), (1, 2, 1.0), (1, 3, 1.0), (2, 2, 1.0)]
 
 
+@pytest.mark.parametrize("block_bytes", [1_000, 8 << 20])
+def test_only_tasks_index_the_benchmark(block_bytes, monkeypatch):
+    caller, build = os.getpid(), ContainmentIndex.__init__
+
+    def build_elsewhere(*arguments):
+        if os.getpid() == caller:
+            raise AssertionError("the index was built outside a task")
+        build(*arguments)
+
+    monkeypatch.setattr(ContainmentIndex, "__init__", build_elsewhere)
+    found = find_contamination(documents(ITEMS), benchmark(ITEMS), block_bytes=block_bytes)
+    assert in_order(found.collect()) == all_pairs(ITEMS, ITEMS)
+
+
 def test_many_blocks_store_no_text_and_leave_one_table(as_if_huge, new_tables, monkeypatch):
     stored, write = set(), DataFrameWriter.parquet
 
@@ -98,7 +113,7 @@ def test_many_blocks_store_no_text_and_leave_one_table(as_if_huge, new_tables, m
     docs = with_clashes(documents(copies + ODD_ROWS)).coalesce(2)
     kept = drop_contaminated(docs, benchmark(ITEMS), block_bytes=2_500)
     assert_only_adds(kept, with_clashes(documents(ODD_ROWS)))
-    assert stored == {"digest", "item_id", "containment", "count"} and new_tables() == 1
+    assert stored == {"index", "digest", "item_id", "containment", "count"} and new_tables() == 1
 
 
 def test_the_sample_corpus_is_searched_without_a_shuffle(spark, tiny_dir, sample_rows):
