@@ -39,7 +39,13 @@ from clipmill.schemas import (
     VIDEOS,
 )
 from clipmill.session import concurrently, session_settings
-from clipmill.sources.files import list_files, listing_settings, unwatched, watch_files, write_files
+from clipmill.sources.files import (
+    list_files,
+    unwatched,
+    watch_files,
+    watching_settings,
+    write_files,
+)
 from clipmill.sources.folders import make_folder, scratch_folder
 from clipmill.sources.tables import Warehouse, read_table
 from clipmill.streaming.replay import DELIVERIES, Feed, delivery_number, replay
@@ -91,7 +97,7 @@ class LiveWarehouse:
         """Run until all has been caught up with, or with ``every`` until a stream is stopped."""
         spark = self._warehouse.spark
         starts = [self.start_staging, self.start_transform][: 1 + transform]
-        with session_settings(spark, listing_settings(spark)), ExitStack() as cleanup:
+        with session_settings(spark, watching_settings(spark)), ExitStack() as cleanup:
             streams = []
             for start in starts:
                 streams.append(start(every))

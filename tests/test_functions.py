@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from clipmill.functions import documents, hashtags, run_files, text, times
+from clipmill.functions import documents, hashtags, plain_json, run_files, text, times
 from tests.support.damaged_json import damaged_copies, strictly_parsed
 from tests.support.inputs import START
 
@@ -52,6 +52,25 @@ def test_only_whole_objects_are_parsed(check):
     )
 
 
+def test_plain_documents_take_a_shortcut_to_the_same_values(spark):
+    values = ["-0", "1.50", "1e3", str(2**63 - 1), str(2**63), "true", "null", "[]", "{}", '""']
+    values += [r'"\u001f"', r'"\ud83d"', r'"\ud83d\ude02\/\b\u007f\u2028"', '{"b": 1, "b": 2}']
+    values += ['{"z": 1, "B": {"y": false, "a": "é"}}', '{"😂": 1, "ｚ": 2}', '{"DOUBLE": 1}']
+    values += ['{"a": ' * depth + "1" + "}" * depth for depth in (100, 1100)]
+    shapes = ['{"id": %s, "creator": {"z": 1, "a": 2}}', '{"creator": {"name": %s, "a": 0}}']
+    texts = [None, *damaged_copies(OBJECT), *(shape % v for shape in shapes for v in values)]
+    rows = spark.createDataFrame(pa.table({"text": texts}))
+    paths = ["id", "creator", "creator.name"]
+    parsed = documents.with_document(rows, "document", "text", paths).select(
+        "*",
+        F.expr(documents.parse_object("text", paths)).alias("general"),
+        plain_json.plain_values(F.col("text"), paths).alias("plain"),
+    )
+    by_text = {row.text: row for row in parsed.collect()}
+    assert [row for row in by_text.values() if row.document != row.general] == []
+    assert by_text[OBJECT].plain == ["|7", '{"n":null,"name":"é"}', "|é"]
+
+
 @pytest.mark.parametrize("array", [ARRAY, ARRAY.replace('"{}", "\\u007b"', '"plain"')])
 def test_arrays_tell_exactly_which_elements_are_objects(apply, array):
     for source, objects in apply(in_sql(documents.parse_array), damaged_copies(array)).items():

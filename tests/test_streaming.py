@@ -56,6 +56,21 @@ def test_a_watched_file_is_staged_once_across_a_stop(warehouse, landing):
     assert staged == [(1, "a"), (2, "a"), (3, "late")]
 
 
+def test_many_watched_files_share_few_tasks(spark, warehouse, landing, monkeypatch):
+    cores, batches = spark.sparkContext.defaultParallelism, []
+    for device in range(100 * cores):
+        (landing / f"{device}_run_01122025T000000Z.json").write_text("[{}]")
+
+    def note(_, new):
+        if new is not None:
+            batches.append((new.count(), new.rdd.getNumPartitions()))
+
+    monkeypatch.setattr(ingest.LiveWarehouse, "_stage", note)
+    ingest.LiveWarehouse(warehouse, str(landing)).run(transform=False)
+    ((files, tasks),) = batches
+    assert files == 100 * cores and tasks <= cores + 1
+
+
 @pytest.mark.parametrize("streamed", [False, True])
 def test_a_crawlers_own_names_and_half_written_files_are_staged(warehouse, landing, streamed):
     def write(device, text):
