@@ -6,11 +6,16 @@ unigrams (Nigam et al., 2000), fitted by expectation-maximisation. As in polylin
 language, and for the hashtags. Hashtags thus tie the languages together, and neither a language
 nor its filler words can become a topic.
 
-The model is a table with a row for every term. Both steps are a join and an aggregation.
+The model is a table with a row for every term. Both steps are a join and an aggregation. The
+captions are dealt to tasks once and stay there. The weights of the most common terms are broadcast
+to them, so an iteration shuffles weights only for the few uses of all the other terms.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +33,10 @@ PRIOR_USES = 2
 INITIAL_SPREAD = 0.02
 TERMS_PER_TOPIC = 8
 HASHTAG_LEXICON = "#"
+# How many entries count as common. This decides how weights travel, never what is computed.
+COMMON_ENTRIES = 1 << 17
+# A task sends one row for each entry that it holds, so it should hold many uses of each.
+USES_PER_TASK = 16 * COMMON_ENTRIES
 
 TOPIC_WEIGHTS = TableSpec("topic_weights", dict(lexicon=TEXT, term=TEXT, weights=array_of(DOUBLE)))
 
@@ -41,12 +50,11 @@ def topic_mixes(
     """
     uses = materialize(_term_uses(items))
     noise = f"xxhash64(entry, {SEED}, {{n}}) / pow(2, 63) * {INITIAL_SPREAD}"
-    entries = materialize(uses.select("entry").dropna().distinct())
-    model = entries.withColumn("weights", _per_topic(noise, topics))
-    with repeated_lookup(uses, "entry", spread_by="video_id") as with_weights:
+    with _placed(uses.dropna(subset="entry"), topics) as (placed, entries, scores):
+        model = entries.withColumn("weights", _per_topic(noise, topics))
         for _ in range(iterations):
-            model = _refitted(_mixes(with_weights(model.drop("counts")), topics), topics)
-        mixes = materialize(_mixes(with_weights(model.drop("counts")), topics).drop("entries"))
+            model = _refitted(placed.join(_mixes(scores(model), topics), "video_id"), topics)
+        mixes = materialize(_mixes(scores(model), topics))
     warehouse[TOPIC_WEIGHTS].replace(model.select("entry.*", "weights"))
 
     mix, descriptions = F.col("mix"), F.lit(_telling_terms(model, topics))
@@ -69,21 +77,57 @@ def _term_uses(items: DataFrame) -> DataFrame:
     return terms.selectExpr("video_id", f"IF(term IS NULL, NULL, struct({lexicon}, term)) AS entry")
 
 
-def _mixes(weighted_uses: DataFrame, topics: int) -> DataFrame:
-    """The expectation step: each video's ``entries``, and the probability of each topic."""
+@contextmanager
+def _placed(
+    uses: DataFrame, topics: int
+) -> Iterator[tuple[DataFrame, DataFrame, Callable[[DataFrame], DataFrame]]]:
+    """The uses, cached by video; their entries; and a function from a model to videos' ``scores``.
+
+    A score is the sum of the weights of a video's entries. Both tables mark the ``common`` entries.
+    """
+    entries, vocabulary, size = materialize_and_measure(
+        uses.groupBy("entry").count(), F.count("*"), F.sum("count")
+    )
+    tasks = max((size or 0) // USES_PER_TASK + 1, uses.sparkSession.sparkContext.defaultParallelism)
+    most_used = entries.orderBy(F.desc("count"), "entry").limit(COMMON_ENTRIES)
+    common = materialize(most_used.selectExpr("entry", "true AS common"))
+
+    def marked(rows: DataFrame) -> DataFrame:
+        return rows.join(F.broadcast(common), "entry", "left").fillna({"common": False})
+
+    def summed(weighted: DataFrame, name: str) -> DataFrame:
+        sums = _per_topic("zeroifnull(sum(weights[{n}]))", topics)
+        return weighted.groupBy("video_id").agg(sums.alias(name))
+
+    def scores(model: DataFrame) -> DataFrame:
+        weights = model.select("entry", "weights")
+        near = placed.join(F.broadcast(weights.where("common")), "entry", "left")
+        if vocabulary <= COMMON_ENTRIES:
+            return summed(near, "scores")
+        far = with_weights(weights.where("NOT common")).drop("entry").repartition(tasks, "video_id")
+        both = summed(near, "near").join(summed(far, "far").hint("merge"), "video_id", "left")
+        total = _per_topic("near[{n}] + zeroifnull(far[{n}])", topics)
+        return both.select("video_id", total.alias("scores"))
+
+    with ExitStack() as cleanup:
+        placed = marked(uses).repartition(tasks, "video_id").sortWithinPartitions("video_id")
+        cleanup.callback(placed.persist().unpersist)
+        # Spark relies on the partitioning of a cache only once it is filled, which this pass does.
+        rare = materialize(placed.where("NOT common").drop("common"))
+        with_weights = cleanup.enter_context(repeated_lookup(rare, "entry", spread_by="video_id"))
+        yield placed.hint("merge"), marked(entries.drop("count")), scores
+
+
+def _mixes(scores: DataFrame, topics: int) -> DataFrame:
+    """The expectation step: the probability of each topic for each video."""
     return (
-        weighted_uses.groupBy("video_id")
-        .agg(
-            F.collect_list("entry").alias("entries"),
-            _per_topic("sum(weights[{n}])", topics).alias("scores"),
-        )
-        .withColumn("odds", _per_topic("exp(scores[{n}] - array_max(scores))", topics))
+        scores.withColumn("odds", _per_topic("exp(scores[{n}] - array_max(scores))", topics))
         .withColumn("total", _total("odds", topics))
-        .select("video_id", "entries", _per_topic("odds[{n}] / total", topics).alias("mix"))
+        .select("video_id", _per_topic("odds[{n}] / total", topics).alias("mix"))
     )
 
 
-def _refitted(mixes: DataFrame, topics: int) -> DataFrame:
+def _refitted(mixed_uses: DataFrame, topics: int) -> DataFrame:
     """The maximisation step: how many captions of each topic hold each entry, and its weights.
 
     A weight is the log of how much likelier the term is in a topic than overall, given its
@@ -91,9 +135,9 @@ def _refitted(mixes: DataFrame, topics: int) -> DataFrame:
     """
     is_hashtag = f"lexicon = '{HASHTAG_LEXICON}'"
     counts, hashtags, words = materialize_and_measure(
-        mixes.select(F.explode("entries").alias("entry"), "mix")
-        .groupBy("entry", "entry.lexicon")
-        .agg(_per_topic("sum(mix[{n}])", topics).alias("counts")),
+        mixed_uses.groupBy("entry", "entry.lexicon", "common").agg(
+            _per_topic("sum(mix[{n}])", topics).alias("counts")
+        ),
         _per_topic(f"zeroifnull(sum(IF({is_hashtag}, counts[{{n}}], 0)))", topics),
         _per_topic(f"zeroifnull(sum(IF({is_hashtag}, 0, counts[{{n}}])))", topics),
     )
@@ -102,7 +146,7 @@ def _refitted(mixes: DataFrame, topics: int) -> DataFrame:
         both = [h + w + 1 for h, w in zip(hashtags, words)]
         return F.lit([(n + 1) / (sum(own) + topics) * sum(both) / b for n, b in zip(own, both)])
 
-    lexicons = (
+    lexicons = materialize(
         counts.groupBy("lexicon")
         .agg(_per_topic("sum(counts[{n}]) + 1", topics).alias("sizes"))
         .withColumn("size", _total("sizes", topics))
@@ -114,10 +158,10 @@ def _refitted(mixes: DataFrame, topics: int) -> DataFrame:
     )
     prior = PRIOR_USES * topics
     lift = f"ln((counts[{{n}}] * scale[{{n}}] + {prior}) / (total + {prior}))"
-    return materialize(
+    return (
         lookup(counts, {"lexicon": lexicons}, spread_by="entry")
         .withColumn("total", _total("counts", topics))
-        .select("entry", "counts", _per_topic(lift, topics).alias("weights"))
+        .select("entry", "common", "counts", _per_topic(lift, topics).alias("weights"))
     )
 
 

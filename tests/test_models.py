@@ -1,6 +1,7 @@
 """The models: accuracy on held-out rows, no leaks from them, and sane output on odd tables."""
 
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -11,7 +12,7 @@ from clipmill.models import categories, plays, recommendations, segments, topics
 from clipmill.models.evaluation import MODEL_METRICS
 from clipmill.schemas import COUNTERS, CRAWL_ITEMS, DIM_AUTHORS, DIM_VIDEOS, FACT_VIDEOS
 from clipmill.sources.tables import read_table
-from tests.support.compare import rows_of, sql_rows
+from tests.support.compare import physical_plan, rows_of, sql_rows
 from tests.support.inputs import frame, item
 
 
@@ -128,6 +129,36 @@ def test_topics_separate_captions_with_different_words(warehouse):
         assert set(row.topic_terms) <= set(vocabularies[number % 2])
 
 
+def mixed_captions():
+    # Captions made up for the test: each has some frequent words, and one of its own.
+    chance, words = random.Random(0), [f"word{n}" for n in range(8)] + ["#a", "#b"]
+    captions = (" ".join([*chance.sample(words, n % 4), f"own{n}"]) for n in range(60))
+    return frame(CRAWL_ITEMS, (item(n, str(n), text_content=c) for n, c in enumerate(captions)))
+
+
+def test_iterations_shuffle_no_use_of_a_common_term(warehouse, as_if_huge, monkeypatch):
+    plans, refitted = [], topics._refitted
+
+    def noted(uses, count):
+        plans.append(physical_plan(uses))
+        return refitted(uses, count)
+
+    monkeypatch.setattr(topics, "_refitted", noted)
+    topics.topic_mixes(warehouse, mixed_captions(), topics=2, iterations=1)
+    (plan,) = plans
+    assert not re.search(r"Exchange hashpartitioning\(video_id.*\n.*weights", plan)
+
+
+def test_mixes_do_not_depend_on_which_terms_are_common(warehouse, as_if_huge, monkeypatch):
+    def mixes():
+        rows = topics.topic_mixes(warehouse, mixed_captions(), topics=2, iterations=2).collect()
+        return np.array([row.topic_mix for row in sorted(rows)])
+
+    all_common = mixes()
+    monkeypatch.setattr(topics, "COMMON_ENTRIES", 5)
+    assert len(all_common) == 60 and mixes() == pytest.approx(all_common, abs=1e-12)
+
+
 def test_topics_follow_author_categories_across_languages(spark, large_dir):
     main_topics = dict(rows_of(topics.caption_topics(spark, large_dir), "video_id", "topic"))
     labelled = sql_rows(
